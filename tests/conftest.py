@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import Stop, write_tables
 from wattshed.session import build_session
+from wattshed.sinks.table import StoredTable
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +57,29 @@ def output_dir(tmp_path):
 def inputs(tmp_path_factory):
     """Writes the given tables to a new input folder and returns its path. The other tables are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("inputs"), **tables)
+
+
+@pytest.fixture
+def stopping_after(monkeypatch):
+    """A context in which the application dies right after its n-th write to any table."""
+
+    @contextmanager
+    def stop_after(n_writes):
+        writes = count(1)
+
+        def interrupted(write):
+            def attempt(table, rows):
+                number = next(writes)
+                if number <= n_writes:
+                    write(table, rows)
+                if number >= n_writes:
+                    raise Stop("stopped on purpose")
+
+            return attempt
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            for name in ("_append", "_overwrite_partitions"):
+                patch.setattr(StoredTable, name, interrupted(getattr(StoredTable, name)))
+            yield
+
+    return stop_after

@@ -24,6 +24,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands in for the application being killed."""
+
+
 def at(day, hour=0, minute=0):
     """A wall-clock time, counted from the start of January 2025."""
     return datetime(2025, 1, 1) + timedelta(days=day - 1, hours=hour, minutes=minute)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.forecasting.protocol import hold_out
-from wattshed.forecasting.ridge import daily_harmonics
+from wattshed.functions.calendar import daily_harmonics
 from wattshed.operators.windows import Lookback
 from wattshed.plans.features import DAY, WEEK
 from wattshed.plans.series import AREA, AREA_HOUR, TARGET, forecast_columns, market_columns
@@ -22,7 +22,7 @@ _INPUT_LIMIT = 5.0
 def deficit_probabilities(market_hours: DataFrame, forecast_hours: DataFrame, penalty: float = 0.001) -> DataFrame:
     """Train on all areas' training hours and give each validation hour its ``probability`` of a deficit.
 
-    Without any training hour the answer is 0.5.
+    Without any training hour the answer is 0.5; if all of them have the same sign, it is that sign.
     """
     hours = market_columns(market_hours, "net", "ptf").withColumnRenamed("net", TARGET)
     history = hold_out(hours).join(forecast_columns(forecast_hours, "demand", "wind"), AREA_HOUR, "left")
@@ -33,8 +33,10 @@ def deficit_probabilities(market_hours: DataFrame, forecast_hours: DataFrame, pe
         "deficit-examples",
     ).withColumns({"features": array_to_vector("inputs"), "label": F.col("is_deficit").cast("double")})
     training, validation = examples.where(~F.col("is_validation")), examples.where("is_validation")
-    if training.isEmpty():
-        return validation.select(*AREA_HOUR, "is_deficit", F.lit(0.5).alias("probability"))
+    share = training.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        constant = F.lit(0.5 if share is None else share)
+        return validation.select(*AREA_HOUR, "is_deficit", constant.alias("probability"))
 
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     learner = LogisticRegression(family="binomial", regParam=penalty, maxIter=50, tol=1e-5)
@@ -58,4 +60,4 @@ def _inputs() -> Column:
     ]
     scaled = [*[F.try_divide(value, size) for value in past], *ramps]
     bounded = [_INPUT_LIMIT * F.tanh(F.coalesce(value, F.lit(0.0)) / _INPUT_LIMIT) for value in scaled]
-    return F.array(*bounded, *daily_harmonics().values())
+    return F.array(*bounded, *daily_harmonics("ts").values())

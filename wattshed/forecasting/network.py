@@ -1,0 +1,134 @@
+"""A small quantile network, pretrained on all areas at once, for use where no foundation model is installed.
+
+Training is data-parallel: in every pass each partition improves its own copy of the weights on its stretches
+of history, and Spark averages the copies. Only that one average is collected.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattshed.forecasting.pretrained import COVARIATES, PretrainedModel, gather_stretches, slide_windows
+from wattshed.forecasting.protocol import HORIZONS
+from wattshed.operators.intervals import expand_intervals
+from wattshed.operators.quantiles import QUANTILE_LEVELS
+from wattshed.workspace import cached
+
+CONTEXT_HOURS = 72
+
+_RECENT_HOURS, _HIDDEN = 24, 32
+_INPUTS = _RECENT_HOURS + 2 + (len(HORIZONS) + 1) * len(COVARIATES)
+_OUTPUTS = len(HORIZONS) * len(QUANTILE_LEVELS)
+_STRETCH_HOURS, _STRETCHES_PER_TASK = 256, 64
+_BATCH_SIZE, _MIN_STEPS, _MOMENTUM, _DECAY = 128, 60, 0.9, 0.003
+
+
+@dataclass(frozen=True)
+class QuantileNetwork:
+    """One hidden layer beside a linear path, on windows that are scaled by their own context."""
+
+    weights: np.ndarray
+
+    def predict(self, past: np.ndarray, covariates: np.ndarray) -> np.ndarray:
+        inputs, level, size = _encode(past, covariates)
+        return level[:, :, None] + size[:, :, None] * _forward(self.weights, inputs)[1]
+
+    def as_model(self) -> PretrainedModel:
+        return PretrainedModel(lambda: self, CONTEXT_HOURS)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame([(self.weights.tolist(),)], "weights array<double>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QuantileNetwork:
+        return cls(np.array(spark.read.parquet(path).first().weights))
+
+
+def pretrain(history: DataFrame, passes: int = 6, rate: float = 0.05) -> QuantileNetwork:
+    """Minimise the pinball loss over every training hour of every area. Validation hours are never seen."""
+    hour = F.col("hour_no")
+    first, last = (F.floor((hour + shift) / _STRETCH_HOURS) for shift in (1 - len(HORIZONS), CONTEXT_HOURS))
+    training = history.where(~F.col("is_validation"))
+    shared = expand_intervals(training, first, last, "stretch").withColumn("opens", F.col("stretch") * _STRETCH_HOURS)
+    n_tasks = math.ceil(training.count() / (_STRETCH_HOURS * _STRETCHES_PER_TASK)) or 1
+    stretches = gather_stretches(shared.repartition(n_tasks, "area_id", "opens")).sortWithinPartitions("area_id", "opens")
+
+    hidden_weights = np.random.default_rng(0).normal(0, _INPUTS**-0.5, _INPUTS * _HIDDEN)
+    weights = np.concatenate([hidden_weights, np.zeros((_INPUTS + _HIDDEN) * _OUTPUTS)])
+    with cached(stretches):
+        for done in range(passes):
+            weights = _train_once(stretches, weights, rate * (1 - done / passes), seed=done)
+    return QuantileNetwork(weights)
+
+
+def _train_once(stretches: DataFrame, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            inputs, labels = map(np.concatenate, zip(*map(_examples, batch.itertuples())))
+            if len(inputs):
+                weights = _descend(start, inputs, labels, rate, seed)
+                yield pd.DataFrame({"index": range(len(weights)), "weight": weights, "n": len(inputs)})
+
+    copies = stretches.mapInPandas(improve, "index int, weight double, n bigint")
+    mean = (F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")
+    averaged = copies.groupBy("index").agg(mean).toArrow().sort_by("index")
+    return averaged["weight"].to_numpy() if len(averaged) else start
+
+
+def _examples(stretch: tuple) -> tuple[np.ndarray, np.ndarray]:
+    windows = slide_windows(stretch, CONTEXT_HOURS, _STRETCH_HOURS)
+    inputs, level, size = _encode(windows.past, windows.covariates)
+    return inputs, (windows.actuals - level) / size
+
+
+def _encode(past: np.ndarray, covariates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The network's inputs, and the level and size by which the target was scaled."""
+    level, size = _moments(past)
+    usual, spread = _moments(covariates[:, :CONTEXT_HOURS])
+    last_known = np.take_along_axis(past, -1 - np.isnan(past[:, ::-1]).argmin(axis=1, keepdims=True), axis=1)
+    recent = (np.hstack([past[:, -_RECENT_HOURS:], last_known]) - level) / size
+    ahead = (covariates[:, CONTEXT_HOURS - 1 :] - usual) / spread
+    inputs = np.hstack([recent, np.ones_like(level), *ahead.swapaxes(0, 1)])
+    return np.nan_to_num(inputs).clip(-4, 4), level, size
+
+
+def _moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of the known hours; the latter is never zero."""
+    known = ~np.isnan(values)
+    n = known.sum(axis=1, keepdims=True).clip(1)
+    mean = np.where(known, values, 0).sum(axis=1, keepdims=True) / n
+    return mean, np.sqrt(np.where(known, (values - mean) ** 2, 0).sum(axis=1, keepdims=True) / n) + 1e-6
+
+
+def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs beside the hidden activations, and the scaled quantiles."""
+    hidden, output = _layers(weights)
+    activations = np.hstack([inputs, np.tanh(inputs @ hidden)])
+    return activations, (activations @ output).reshape(len(inputs), len(HORIZONS), len(QUANTILE_LEVELS))
+
+
+def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hidden, output = np.split(weights, [_INPUTS * _HIDDEN])
+    return hidden.reshape(_INPUTS, _HIDDEN), output.reshape(-1, _OUTPUTS)
+
+
+def _descend(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    """Stochastic gradient descent with momentum, through all examples at least once."""
+    steps = max(math.ceil(len(inputs) / _BATCH_SIZE), _MIN_STEPS)
+    velocity = np.zeros_like(weights)
+    for rows in np.resize(np.random.default_rng(seed).permutation(len(inputs)), (steps, _BATCH_SIZE)):
+        activations, quantiles = _forward(weights, inputs[rows])
+        errors = labels[rows, :, None] - quantiles
+        at_output = np.where(np.isnan(errors), 0, (errors < 0) - np.array(QUANTILE_LEVELS)).reshape(len(rows), -1)
+        at_hidden = at_output @ _layers(weights)[1][_INPUTS:].T * (1 - activations[:, _INPUTS:] ** 2)
+        gradient = np.concatenate([inputs[rows].T @ at_hidden, activations.T @ at_output], axis=None) / len(rows)
+        velocity = _MOMENTUM * velocity + (1 - _MOMENTUM) * (gradient + _DECAY * weights)
+        weights = weights - rate * velocity
+    return weights

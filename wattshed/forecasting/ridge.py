@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import add
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wattshed.forecasting.protocol import HORIZONS, as_forecasts, rolling_origins
 from wattshed.forecasting.scores import AREA_HORIZON
-from wattshed.operators.quantiles import QUANTILE_PCTS
+from wattshed.functions.calendar import daily_harmonics
+from wattshed.operators.quantiles import QUANTILE_LEVELS
 from wattshed.operators.windows import Lookback
 from wattshed.plans.features import DAY, MARKET_FEATURES, TARGET_MEANS, WEEK
 from wattshed.plans.series import AREA, TARGET
@@ -25,13 +26,13 @@ _LOOKBACK = Lookback(AREA, "hour_no", reach=DAY + max(HORIZONS))
 _FLAT_VARIANCE = 1e-10
 
 
-def fit_ridge(examples: DataFrame, by: Sequence[str], inputs: Sequence[str], label: str, penalty: float) -> DataFrame:
-    """Fit ``label`` on standardised ``inputs`` per group; a null input counts as its group's mean.
+def fit_ridge(examples: DataFrame, by: Sequence[str], label: str, penalties: Mapping[str, float]) -> DataFrame:
+    """Fit ``label`` per group on the standardised inputs that ``penalties`` names; a null counts as the mean.
 
     Tasks reduce their rows to one matrix of cross products per group, and only those are shuffled, so a
     group may be of any size. The result has ``by``, ``intercept``, ``centres`` and ``weights``.
     """
-    by, inputs = list(by), list(inputs)
+    by, inputs = list(by), list(penalties)
     keys = examples.select(*by).schema.toDDL()
 
     def cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,7 +46,7 @@ def fit_ridge(examples: DataFrame, by: Sequence[str], inputs: Sequence[str], lab
 
     def solve(partials: pd.DataFrame) -> pd.DataFrame:
         size = 2 * (len(inputs) + 1)
-        means, weights = _solve(sum(partials["products"]).reshape(size, size), penalty)
+        means, weights = _solve(sum(partials["products"]).reshape(size, size), np.array([*penalties.values()]))
         return partials[by].head(1).assign(intercept=means[-1], centres=[means[:-1]], weights=[weights])
 
     return (
@@ -62,21 +63,23 @@ def ridge_prediction(inputs: Sequence[str]) -> Column:
     return reduce(add, terms, F.col("intercept"))
 
 
-def covariate_ridge(history: DataFrame, penalty: float = 10.0) -> DataFrame:
+def covariate_ridge(history: DataFrame, penalty: float = 1000.0) -> DataFrame:
     """A model for the feature table: one regression per area and horizon, plus its training residuals' quantiles.
 
     Market and calendar features are read at the target hour; whatever derives from system direction is read
     at the origin. Areas with less than a week of training hours are left out.
     """
-    frozen = materialize(history, "history")
-    training_hours = frozen.where(~F.col("is_validation")).groupBy(*AREA).agg(
+    training_hours = history.where(~F.col("is_validation")).groupBy(*AREA).agg(
         F.count("*").alias("n_hours"), F.avg(TARGET).alias("usual"), _quantiles(F.col(TARGET)).alias("usual_spread")
     )
-    examples = _examples(frozen)
+    examples = materialize(_examples(history), "examples")
     inputs = [name for name in examples.columns if name not in (*AREA_HORIZON, "ts", "is_validation", TARGET)]
     training, validation = examples.where(~F.col("is_validation")), examples.where("is_validation")
 
-    fits = materialize(fit_ridge(training, AREA_HORIZON, inputs, TARGET, penalty), "ridge")
+    # Neighbouring hours say nearly the same, so a few weeks hold little independent evidence. Only the last
+    # reading is fitted freely; every other input has to earn its weight against a strong penalty.
+    penalties = dict.fromkeys(inputs, penalty) | {"last_known": 1.0}
+    fits = materialize(fit_ridge(training, AREA_HORIZON, TARGET, penalties), "ridge")
     offsets = (
         training.join(fits, AREA_HORIZON)
         .groupBy(*AREA_HORIZON)
@@ -93,15 +96,6 @@ def covariate_ridge(history: DataFrame, penalty: float = 10.0) -> DataFrame:
     return as_forecasts(targets, F.col("prediction"), F.col("offsets"))
 
 
-def daily_harmonics(ts: str = "ts") -> dict[str, Column]:
-    """Sine and cosine of the time of day, at one and two cycles a day."""
-    return {
-        f"{name}{cycles}": wave(F.hour(ts) * (2 * np.pi * cycles / DAY))
-        for cycles in (1, 2)
-        for name, wave in (("sin", F.sin), ("cos", F.cos))
-    }
-
-
 def _examples(history: DataFrame) -> DataFrame:
     """One row per target hour and horizon, with the inputs that are known at its origin."""
     day_before = _LOOKBACK.frame(DAY, 1)
@@ -127,15 +121,15 @@ def _examples(history: DataFrame) -> DataFrame:
             "is_holiday",
             F.zeroifnull("is_fasting").alias("is_fasting"),
         )
-        .withColumns(daily_harmonics())
+        .withColumns(daily_harmonics("ts"))
     )
 
 
 def _quantiles(value: Column) -> Column:
-    return F.percentile_approx(value, [pct / 100 for pct in QUANTILE_PCTS])
+    return F.percentile_approx(value, QUANTILE_LEVELS)
 
 
-def _solve(products: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _solve(products: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Means of inputs and label, and the inputs' weights, from the cross products of ``[values, known]``."""
     k = len(products) // 2
     sums, counts, squares = np.diag(products[:k, k:]), np.diag(products[k:, k:]), np.diag(products[:k, :k])
@@ -147,5 +141,5 @@ def _solve(products: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray
     scale = np.sqrt(spread[used] / counts[-1])
     standardised = scatter[np.ix_(used, used)] / np.outer(scale, scale)
     weights = np.zeros(k - 1)
-    weights[used] = np.linalg.solve(standardised + penalty * np.eye(len(used)), scatter[used, -1] / scale) / scale
+    weights[used] = np.linalg.solve(standardised + np.diag(penalties[used]), scatter[used, -1] / scale) / scale
     return means, weights

@@ -124,6 +124,18 @@ def frequency_reserve_cost(responses: DataFrame) -> DataFrame:
     )
 
 
+def realtime_actuals(responses: DataFrame) -> DataFrame:
+    """Current generation and consumption for each hour that either has; ``surplus`` is their difference."""
+    fields = {"realtime_generation": FUELS, "realtime_consumption": ("consumption",)}
+    columns = [
+        F.max(F.when(F.col("feed") == feed, F.col(name))).alias(column_name(name))
+        for feed, names in fields.items()
+        for name in names
+    ]
+    hours = market.current_items(responses, fields, [*FUELS, "consumption"]).groupBy(*AREA_HOUR).agg(*columns)
+    return hours.withColumn("surplus", F.col("total") - F.col("consumption"))
+
+
 def pass_through_feeds(responses: DataFrame, feeds: Sequence[str] = PASS_THROUGH_FEEDS) -> DataFrame:
     """The current items in long form, one row per field, so that fields the operator adds are not lost."""
     current = market.keep_current(market.whole_items(market.answered(responses, feeds)))

@@ -73,6 +73,23 @@ def available_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.latest_rows(responses, "available_capacity").drop(*RESPONSE_VERSION)
 
 
+def generation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest day-ahead generation plan of each hour, in total and by fuel."""
+    responses = read_table(spark, data_dir, "market_responses")
+    return market.latest_rows(responses, "generation_plan").drop(*RESPONSE_VERSION)
+
+
+def marginal_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest system marginal price of each hour."""
+    responses = read_table(spark, data_dir, "market_responses")
+    return market.latest_rows(responses, "marginal_price").drop("hour", *RESPONSE_VERSION)
+
+
+def realtime_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current actual generation by fuel beside consumption, and the balance of the two."""
+    return market.realtime_actuals(read_table(spark, data_dir, "market_responses"))
+
+
 def frequency_reserve_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's frequency reserve, its price and its cost."""
     return market.frequency_reserve_cost(read_table(spark, data_dir, "market_responses"))

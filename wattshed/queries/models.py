@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.forecasting import baseline, load_shapes, protocol, recurrences, scores
 from wattshed.forecasting.deficit import deficit_probabilities
+from wattshed.forecasting.network import pretrain
 from wattshed.forecasting.quantile_lines import spread_lines
 from wattshed.forecasting.ridge import covariate_ridge
 from wattshed.jobs.backtest import SCORECARDS, export_baseline, run_backtest
 from wattshed.plans.series import TARGET, market_columns, stored_direction
 from wattshed.queries import features
 from wattshed.sources.tables import read_table, read_tables
-from wattshed.workspace import new_folder
+from wattshed.workspace import materialize, new_folder
+
+PRETRAINED_MODEL_SETTING = "spark.wattshed.pretrained.model"
 
 
 def imbalance_backtest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +43,11 @@ def quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.quantile_scores(_baseline_backtest(spark, data_dir))
 
 
+def best_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline quantile with the lowest error per area and horizon, with its scores."""
+    return scores.best_quantiles(_baseline_backtest(spark, data_dir))
+
+
 def quantile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the baseline's quantiles cover as often as they claim, and their pinball loss."""
     return scores.calibration(_baseline_backtest(spark, data_dir))
@@ -62,10 +72,28 @@ def next_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covariate_quantile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-day backtest of a ridge quantile model trained on each area's feature table."""
-    forecasts = protocol.backtest(features.imbalance_features(spark, data_dir), covariate_ridge)
+    forecasts = protocol.backtest(_frozen_features(spark, data_dir), covariate_ridge)
     return protocol.long_forecasts(forecasts).drop("prediction")
 
 
+def pretrained_quantile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-day backtest of one pretrained network, given each area's recent hours and features.
+
+    ``spark.wattshed.pretrained.model`` may name a ``PretrainedModel`` as ``module:attribute``. Without it, the
+    library's own small network is first pretrained on the training hours of all areas together.
+    """
+    history = protocol.hold_out(_frozen_features(spark, data_dir))
+    named = spark.conf.get(PRETRAINED_MODEL_SETTING, None)
+    model = pkgutil.resolve_name(named) if named else pretrain(history).as_model()
+    return protocol.long_forecasts(model(history))
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline and the ridge model backtested on the same hours, ranked per horizon."""
+    history = protocol.hold_out(_frozen_features(spark, data_dir))
+    return scores.leaderboard({model.__name__: model(history) for model in (baseline.seasonal_baseline, covariate_ridge)})
+
+
 def direction_sign_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a deficit in each validation hour, from one model trained across all areas."""
     return deficit_probabilities(*read_tables(spark, data_dir, "market_hours", "forecast_hours"))
@@ -97,3 +125,7 @@ def _direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return protocol.backtest(_direction(spark, data_dir), baseline.seasonal_baseline)
+
+
+def _frozen_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(features.imbalance_features(spark, data_dir), "features")

@@ -24,6 +24,12 @@ def daily_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.daily_outage(read_table(spark, data_dir, "outage_notices"))
 
 
+def unit_day_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units behind each day's unavailable MW, with the loss of each."""
+    notices = outages.parse_notices(read_table(spark, data_dir, "outage_notices"))
+    return outages.unit_day_losses(outages.governing_notices(notices))
+
+
 def hourly_outage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unavailable MW per market hour, from the notices' exact times."""
     return outages.hourly_outage_profile(*read_tables(spark, data_dir, "outage_notices", "market_hours"))
