@@ -78,7 +78,7 @@ def stopping_after(monkeypatch):
             return attempt
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            for name in ("_append", "_overwrite_partitions"):
+            for name in ("append", "_overwrite_partitions"):
                 patch.setattr(StoredTable, name, interrupted(getattr(StoredTable, name)))
             yield
 

@@ -47,15 +47,14 @@ def deficit_probabilities(market_hours: DataFrame, forecast_hours: DataFrame, pe
 
 def _inputs() -> Column:
     """What is known before an hour, scaled by the area's own past week so that areas of any size compare."""
-    week = _LOOKBACK.frame(WEEK, 1)
-    size = F.sqrt(F.avg(F.col(TARGET) * F.col(TARGET)).over(week))
+    size = _LOOKBACK.mean_of_known(F.abs(TARGET), WEEK)
     past = [
         F.last(TARGET).over(_LOOKBACK.frame(DAY, 1)),
         *[_LOOKBACK.lag(TARGET, hours) for hours in (1, 2, DAY, DAY + 1)],
-        *[F.avg(TARGET).over(_LOOKBACK.frame(hours, 1)) for hours in (DAY, WEEK)],
+        *[_LOOKBACK.mean_of_known(F.col(TARGET), hours) for hours in (DAY, WEEK)],
     ]
     ramps = [
-        F.try_divide(F.col(name) - _LOOKBACK.lag(name, 1), F.avg(F.abs(name)).over(_LOOKBACK.frame(DAY, 1)))
+        F.try_divide(F.col(name) - _LOOKBACK.lag(name, 1), _LOOKBACK.mean_of_known(F.abs(name), DAY))
         for name in _KNOWN_AHEAD
     ]
     scaled = [*[F.try_divide(value, size) for value in past], *ramps]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import pinball_loss
+from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import first_per_key
 from wattshed.plans.series import AREA, known_amounts
 from wattshed.workspace import materialize
@@ -49,8 +50,8 @@ def fit_quantile_lines(
     large_areas = pairs.groupBy(*AREA).count().where(F.col("count") > max_pairs_per_task)
     if large_areas.isEmpty():
         return pairs.groupBy(*AREA).applyInArrow(fit_area, _LINE)
-    ordinary = pairs.join(large_areas, AREA, "left_anti").groupBy(*AREA).applyInArrow(fit_area, _LINE)
-    large = _fit_across_tasks(materialize(pairs.join(large_areas, AREA, "left_semi"), "pairs"), quantile_pcts)
+    ordinary = salted_join(pairs, large_areas, AREA, "left_anti", salt="x").groupBy(*AREA).applyInArrow(fit_area, _LINE)
+    large = _fit_across_tasks(materialize(salted_join(pairs, large_areas, AREA, "left_semi", salt="x"), "pairs"), quantile_pcts)
     return ordinary.unionByName(large.select(*ordinary.columns))
 
 
@@ -103,7 +104,7 @@ def _fit_across_tasks(pairs: DataFrame, quantile_pcts: Sequence[int]) -> DataFra
     # Mean deviations are at most twice those from the median, hence the factor in the bound on the slope.
     steepest = F.try_divide(2 * F.col("y_spread") / F.least(level, 1 - level), "x_spread")
     fans = materialize(
-        pairs.join(means, AREA)
+        salted_join(pairs, means, AREA, salt="x")
         .groupBy(*AREA)
         .agg(
             F.when(F.min(x) < F.max(x), F.avg(F.abs(x - F.col("x_mean")))).otherwise(0.0).alias("x_spread"),
@@ -120,8 +121,8 @@ def _fit_across_tasks(pairs: DataFrame, quantile_pcts: Sequence[int]) -> DataFra
         slopes = slopes.select(*_FIT, "x_spread", "side", (F.col("slope") + F.col("side") * step).alias("slope"), step.alias("reach"))
         quantiles = F.percentile_approx(residual, [pct / 100 for pct in quantile_pcts], 100_000)
         own_quantile = F.element_at(quantiles, F.array_position(F.lit(list(quantile_pcts)), F.col("quantile_pct")).cast("int"))
-        lines = pairs.join(slopes, AREA).groupBy(*slopes.columns).agg(own_quantile.alias("intercept"))
-        scored = pairs.join(lines, AREA).groupBy(*lines.columns).agg(
+        lines = salted_join(pairs, slopes, AREA, salt="x").groupBy(*slopes.columns).agg(own_quantile.alias("intercept"))
+        scored = salted_join(pairs, lines, AREA, salt="x").groupBy(*lines.columns).agg(
             F.count("*").alias("n_pairs"), F.avg(pinball_loss(residual - F.col("intercept"), level)).alias("mean_loss")
         )
         fans = materialize(first_per_key(scored, _FIT, ["mean_loss", F.abs("side"), "side"]), "fans")

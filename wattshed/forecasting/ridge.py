@@ -8,12 +8,15 @@ from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.forecasting.protocol import HORIZONS, as_forecasts, rolling_origins
 from wattshed.forecasting.scores import AREA_HORIZON
 from wattshed.functions.calendar import daily_harmonics
+from wattshed.functions.evaluation import computed_once
+from wattshed.operators.joins import salted_join
 from wattshed.operators.quantiles import QUANTILE_LEVELS
 from wattshed.operators.windows import Lookback
 from wattshed.plans.features import DAY, MARKET_FEATURES, TARGET_MEANS, WEEK
@@ -44,16 +47,18 @@ def fit_ridge(examples: DataFrame, by: Sequence[str], label: str, penalties: Map
             products = [(design[rows].T @ design[rows]).ravel() for rows in groups]
             yield batch[by].iloc[[rows[0] for rows in groups]].assign(products=products)
 
-    def solve(partials: pd.DataFrame) -> pd.DataFrame:
+    def solve(partials: pa.Table) -> pa.Table:
         size = 2 * (len(inputs) + 1)
-        means, weights = _solve(sum(partials["products"]).reshape(size, size), np.array([*penalties.values()]))
-        return partials[by].head(1).assign(intercept=means[-1], centres=[means[:-1]], weights=[weights])
+        products = partials["products"].combine_chunks().flatten().to_numpy().reshape(-1, size, size)
+        means, weights = _solve(products.sum(axis=0), np.array([*penalties.values()]))
+        fit = {"intercept": means[-1:], "centres": [means[:-1]], "weights": [weights]}
+        return pa.table({key: partials[key][:1] for key in by} | fit)
 
     return (
         examples.select(*by, *inputs, label)
         .mapInPandas(cross_products, f"{keys}, products array<double>")
         .groupBy(*by)
-        .applyInPandas(solve, f"{keys}, intercept double, centres array<double>, weights array<double>")
+        .applyInArrow(solve, f"{keys}, intercept double, centres array<double>, weights array<double>")
     )
 
 
@@ -81,9 +86,10 @@ def covariate_ridge(history: DataFrame, penalty: float = 1000.0) -> DataFrame:
     penalties = dict.fromkeys(inputs, penalty) | {"last_known": 1.0}
     fits = materialize(fit_ridge(training, AREA_HORIZON, TARGET, penalties), "ridge")
     offsets = (
-        training.join(fits, AREA_HORIZON)
+        salted_join(training, fits, AREA_HORIZON)
+        .select(*AREA_HORIZON, computed_once(F.col(TARGET) - ridge_prediction(inputs)).alias("residual"))
         .groupBy(*AREA_HORIZON)
-        .agg(_quantiles(F.col(TARGET) - ridge_prediction(inputs)).alias("offsets"))
+        .agg(_quantiles(F.col("residual")).alias("offsets"))
     )
     # Gaps can leave a horizon without any training example; it then gets the area's usual distribution.
     targets = (

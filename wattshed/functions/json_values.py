@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"^-?\d+(?:\.\d+)?\z"
+_QUOTED_DECIMAL = r'^"(-?\d+(?:\.\d+)?)"$'
 
 
 def json_text(value: Column) -> Column:
@@ -15,11 +15,9 @@ def json_text(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.to_json(value).try_cast("double")
 
 
 def json_decimal(value: Column) -> Column:
     """A JSON number, or plain decimal text such as ``"-12.5"``, as a double; null for anything else."""
-    return F.when(json_text(value).rlike(_PLAIN_DECIMAL), value.try_cast("double")).otherwise(
-        json_number(value)
-    )
+    return F.regexp_replace(F.to_json(value), _QUOTED_DECIMAL, "$1").try_cast("double")

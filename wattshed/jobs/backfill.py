@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.operators.filters import fetch_cutoffs, fetched_until
-from wattshed.operators.revisions import not_superseded, without_keys
+from wattshed.operators.revisions import without_keys
 from wattshed.sinks.table import Table, by_day, by_feed_and_week
 from wattshed.sources import market
 from wattshed.sources.envelopes import landed_once
@@ -56,7 +56,7 @@ def backfill_market(
             items = parsed.where(F.col("ts").isNotNull())
             ledger.insert_new(ledger_rows(parsed, stored.read_around(items)), ["response_id"])
             stored.replace(market.keep_latest(items), FEED_HOUR, RESPONSE_VERSION)
-        progress.insert_new(due.select(*RESPONSE_VERSION).distinct(), ["response_id"])
+        progress.append(due.select(*RESPONSE_VERSION).distinct())
 
 
 def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,24 +65,23 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     In any hour, a response deletes just what the previous response with that hour inserted. A response that
     turns up after a newer one was applied counts only for the hours in which it is still the newest.
     """
-    held = stored.groupBy(*FEED_HOUR, *RESPONSE_VERSION).count()
-    offered = parsed.groupBy(*FEED_HOUR, *RESPONSE_VERSION).agg(F.count("ts").alias("count"))
-    applied = not_superseded(offered.where(F.col("ts").isNotNull()), held, FEED_HOUR, RESPONSE_VERSION)
-    replaced = F.lag("count").over(Window.partitionBy(*FEED_HOUR).orderBy(*RESPONSE_VERSION, "is_new"))
-    counts = (
-        held.withColumn("is_new", F.lit(False))
-        .unionByName(applied.withColumn("is_new", F.lit(True)))
-        .withColumn("replaced", replaced)
-        .where("is_new")
-        .groupBy("response_id")
-        .agg(
-            F.sum("replaced").alias("rows_deleted"),
-            F.sum("count").alias("rows_inserted"),
-            F.count_if(F.col("replaced").isNull()).alias("new_hours"),
-        )
+    hour, version, is_new = Window.partitionBy(*FEED_HOUR), F.struct(*RESPONSE_VERSION), F.col("is_new")
+    superseded = F.max(F.when(~is_new, version)).over(hour) > version
+    steps = {
+        "applies": F.col("ts").isNotNull() & ~superseded.eqNullSafe(True),
+        "replaced": F.lag("count", 1, 0).over(hour.orderBy(*RESPONSE_VERSION, is_new)),
+    }
+    counts = (F.col("replaced"), F.col("count"), (F.col("replaced") == 0).cast("long"))
+    return (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(parsed.withColumn("is_new", F.lit(True)))
+        .groupBy(*FEED_HOUR, *RESPONSE_VERSION, is_new)
+        .count()
+        .withColumns(steps)
+        .where(is_new)
+        .groupBy("area_id", "feed", *RESPONSE_VERSION)
+        .agg(*[F.sum(F.when(F.col("applies"), n).otherwise(0)).alias(name) for name, n in zip(LEDGER_COUNTS, counts)])
     )
-    responses = parsed.select("area_id", "feed", *RESPONSE_VERSION).distinct()
-    return responses.join(counts, "response_id", "left").fillna(0, LEDGER_COUNTS)
 
 
 def _parsed(responses: DataFrame) -> DataFrame:

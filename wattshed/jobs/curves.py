@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import to_market_time
+from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import without_keys
 from wattshed.plans.quality import RUN
 from wattshed.plans.requests import market_request_plan
@@ -35,17 +36,14 @@ def load_curves(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     applied = APPLIED_RUNS.open(spark, output_dir)
     pending = without_keys(_curve_runs(runs), applied.read(), RUN)
     expiries = pending.groupBy("area_id", F.col("expired_day").alias("day")).agg(F.max("turn").alias("last_expiry"))
-    pages = market.answered(responses, [_FEED]).join(pending, RUN, "left_semi")
+    pages = market.answered(responses, [_FEED]).join(pending.select(*RUN, "turn"), RUN)
 
     def expire_and_append() -> None:
         table = _open_curves(spark, input_dir, output_dir)
-        table.rewrite(_days(expiries), lambda stored: _with_day(stored).join(expiries, _AREA_DAY, "left_anti"))
+        table.rewrite(_days(expiries), lambda stored: salted_join(_with_day(stored), expiries, _AREA_DAY, "left_anti"))
         points = _with_day(market.scan_items(pages, [_FEED], market.FEED_FIELDS[_FEED]))
-        surviving = (
-            points.join(pending.select(*RUN, "turn"), RUN)
-            .join(expiries, _AREA_DAY, "left")
-            .where(F.col("turn") >= F.coalesce("last_expiry", "turn"))
-        )
+        dated = salted_join(points, expiries, _AREA_DAY, "left", salt="response_id")
+        surviving = dated.where(F.col("turn") >= F.coalesce("last_expiry", "turn"))
         table.insert_new(surviving, ["response_id", "position"])
 
     def report_missing_pages() -> None:
@@ -81,7 +79,7 @@ def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     )
     table.rewrite(
         _days(tally.where(F.col("n_expired") + F.col("n_repeated") > 0)),
-        lambda stored: _with_day(stored).join(limits, "area_id", "left").where(~is_expired).dropDuplicates(POINT),
+        lambda stored: salted_join(_with_day(stored), limits, ["area_id"], "left").where(~is_expired).dropDuplicates(POINT),
     )
     left = _with_day(table.read()).groupBy(*_AREA_DAY).agg(F.count("*").alias("n_after"))
     return tally.join(left, _AREA_DAY, "left").fillna({"n_after": 0})

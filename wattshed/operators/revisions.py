@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.functions.numbers import varies
+
 
 def descending(*columns: str) -> list[Column]:
     return [F.desc(column) for column in columns]
@@ -29,8 +31,7 @@ def winning_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key ``other`` lacks. Null matches null, and repeated rows of ``df`` survive."""
-    known = other.select(*[F.col(key).alias(f"_other_{key}") for key in keys]).distinct()
-    return df.join(known, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "left_anti")
+    return _anti_join(df, other.select(*keys).distinct(), keys)
 
 
 def replace_by_key(
@@ -41,16 +42,19 @@ def replace_by_key(
     With ``version`` columns, a key that is stored in a higher version is left alone, so batches may come in
     any order. A null version is the lowest. The batch must hold one version per key.
     """
-    if version:
-        batch = not_superseded(batch, stored, keys, version)
-    return without_keys(stored, batch, keys).unionByName(batch)
-
-
-def not_superseded(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored in a higher ``version``."""
-    held = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in (*keys, *version)]).distinct()
-    same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-    stored_version = F.struct(*[F.col(f"_stored_{name}").alias(name) for name in version])
-    return batch.join(held, [*same_key, stored_version > F.struct(*version)], "left_anti")
+    if not version:
+        return without_keys(stored, batch, keys).unionByName(batch)
+    rows = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
+    # An aggregate and a join instead of a window, so that Spark can split a key with very many rows.
+    losers = (
+        rows.groupBy(*keys)
+        .agg(varies("_is_new").alias("_contested"), F.max(F.struct(*version, "_is_new")).alias("_winner"))
+        .where("_contested")
+        .withColumn("_is_new", ~F.col("_winner._is_new"))
+    )
+    return _anti_join(rows, losers, [*keys, "_is_new"]).drop("_is_new")
+
+
+def _anti_join(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = unwanted.select(*[F.col(key).alias(f"_unwanted_{key}") for key in keys])
+    return df.join(renamed, [F.col(key).eqNullSafe(F.col(f"_unwanted_{key}")) for key in keys], "left_anti")

@@ -38,7 +38,8 @@ class Lookback:
         """Copy each row into every block that can see it. Several window steps may follow."""
         position = F.col(self.position)
         blocks = F.sequence(self._block_of(position), self._block_of(position + self.reach))
-        return df.withColumn("_block", F.explode(blocks))
+        # Left to itself, Spark would keep an earlier partitioning by series, and with it all blocks together.
+        return df.withColumn("_block", F.explode(blocks)).repartition(*self.by, "_block")
 
     def trim(self, padded: DataFrame) -> DataFrame:
         """Drop the copies that :meth:`pad` made."""
@@ -58,6 +59,18 @@ class Lookback:
         frame = self.frame(ending + size - 1, ending)
         return F.when(F.count(value).over(frame) == size, F.avg(value).over(frame))
 
+    def mean_of_known(self, value: Column, size: int) -> Column:
+        """Mean of whichever of the ``size`` previous positions are known.
+
+        It is a difference of running totals, so a long frame costs no more than a short one.
+        """
+
+        def total(aggregate: Column) -> Column:
+            near, far = (self.frame(size, 1).rangeBetween(Window.unboundedPreceding, -back) for back in (1, size + 1))
+            return aggregate.over(near) - F.coalesce(aggregate.over(far), F.lit(0))
+
+        return F.try_divide(total(F.sum(value)), total(F.count(value)))
+
     def _block_of(self, position: Column) -> Column:
         return F.floor(position / self.block_length)
 
@@ -80,7 +93,7 @@ def number_rows(df: DataFrame, by: Sequence[str], ts: str = "ts", block_hours: i
         .select(*by, "_block", (up_to_block - F.col("count")).alias("_offset"))
     )
     within_block = F.row_number().over(Window.partitionBy(*by, "_block").orderBy(ts))
-    return blocked.join(offsets, [*by, "_block"]).select(
+    return blocked.join(offsets.hint("shuffle_hash"), [*by, "_block"]).select(
         *df.columns, (F.col("_offset") + within_block).alias("row_no")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import peak_band
 from wattshed.operators.filters import where_known
+from wattshed.operators.joins import salted_join
 from wattshed.operators.quantiles import approx_quantiles
 from wattshed.plans.series import AREA_HOUR, market_columns
 
@@ -63,10 +64,9 @@ def outage_price_impact(curve_points: DataFrame, daily_outage: DataFrame) -> Dat
     """How much lower each hour would have cleared if the day's unavailable capacity had been offered."""
     price, supply, demand = F.col("price"), F.col("supply"), F.col("demand")
     clears_if_restored = supply + F.col("failure_mw") > demand - _VOLUME_TOLERANCE
+    points = _complete_points(curve_points).withColumn("failure_day", F.to_date("ts"))
     return (
-        _complete_points(curve_points)
-        .withColumn("failure_day", F.to_date("ts"))
-        .join(where_known(daily_outage, "failure_mw"), ["area_id", "failure_day"])
+        salted_join(points, where_known(daily_outage, "failure_mw"), ["area_id", "failure_day"], salt="supply")
         .groupBy(*AREA_HOUR, "failure_mw")
         .agg(
             F.min(F.when(supply >= demand, price)).alias("clearing_price"),

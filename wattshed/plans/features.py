@@ -11,6 +11,7 @@ from wattshed.functions.calendar import PEAK_BANDS, WEEK_PARTS, peak_band, week_
 from wattshed.functions.clock import day_anchor, hour_number
 from wattshed.functions.labels import one_hot
 from wattshed.functions.numbers import varies
+from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import descending, first_per_key
 from wattshed.operators.windows import Lookback, number_rows, trim_trailing_zeros
 from wattshed.plans.outages import daily_outage
@@ -96,8 +97,7 @@ def system_direction_splice(market_hours: DataFrame, responses: DataFrame) -> Da
     """
     newest = newest_live_responses(responses)
     stored = (
-        market_columns(market_hours, "net")
-        .join(newest.select("area_id", "cutoff"), AREA)
+        salted_join(market_columns(market_hours, "net"), newest.select("area_id", "cutoff"), AREA)
         .where(F.col("ts") < F.col("cutoff"))
         .select(*AREA_HOUR, F.col("net").alias(TARGET), F.lit("stored").alias("source"))
     )

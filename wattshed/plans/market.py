@@ -87,7 +87,7 @@ def sales_offers(responses: DataFrame) -> DataFrame:
     ]
     version = [F.max(F.when(feed == "offer_independent", F.col(name))).alias(name) for name in RESPONSE_VERSION]
     run_hours = (
-        market.items_of(of_run, fields)
+        market.items_of(of_run.repartition("area_id", "run_id"), fields)
         .groupBy("area_id", "run_id", "ts")
         .agg(*lists, *version)
         .where(F.least(*map(F.size, OFFER_FEEDS)) > 0)

@@ -12,6 +12,7 @@ from wattshed.functions.clock import epoch_seconds, from_epoch_seconds, hour_num
 from wattshed.functions.numbers import without_noise
 from wattshed.operators.filters import where_known
 from wattshed.operators.intervals import expand_intervals, merge_intervals
+from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import first_per_key
 from wattshed.plans.series import AREA_HOUR, market_columns
 
@@ -30,9 +31,12 @@ _SKETCH_BITS = 14
 
 
 def parse_notices(fetched: DataFrame) -> DataFrame:
-    """Read start and end as wall-clock times, null if unreadable, and drop plant name and reason."""
+    """Read start and end as wall-clock times, null if unreadable, and drop plant name and reason.
+
+    Most rows are verbatim repeats. They collapse first, to the earliest ``fetched_at``, and are parsed once.
+    """
     times = {name: parse_market_time(F.col(name)) for name in ("case_start", "case_end")}
-    return fetched.withColumns(times).select(*NOTICE, "fetched_at")
+    return fetched.groupBy(*NOTICE).agg(F.min("fetched_at").alias("fetched_at")).withColumns(times)
 
 
 def distinct_notices(fetched: DataFrame) -> DataFrame:
@@ -107,8 +111,9 @@ def hourly_outage_profile(fetched: DataFrame, market_hours: DataFrame) -> DataFr
         .agg(F.max("lost_mw").alias("lost_mw"))
     )
     # Clipping to the priced hours first keeps a year-long notice from expanding into hours nobody asked for.
+    clipped = salted_join(spans, priced, ["area_id"], salt="unit_name")
     losses = (
-        expand_intervals(spans.join(priced, "area_id"), F.greatest("first", "opens"), F.least("last", "closes"), "hour_no")
+        expand_intervals(clipped, F.greatest("first", "opens"), F.least("last", "closes"), "hour_no")
         .groupBy("area_id", "hour_no", "unit_name")
         .agg(F.max("lost_mw").alias("lost_mw"))
         .groupBy("area_id", "hour_no")

@@ -99,21 +99,24 @@ def revision_steps(vintages: DataFrame) -> DataFrame:
     issues = with_previous_time(
         vintages.select(*ISSUE).distinct(), ["area_id", "feed"], "issued_at", "previous_issued_at", block_hours=24
     )
-    values = _issued_values(vintages)
-    previous_values = values.withColumnsRenamed({"issued_at": "previous_issued_at", "forecast": "previous"})
-    change = F.col("forecast") - F.col("previous")
-    largest_then_earliest = F.min(F.when(change.isNotNull(), F.struct(-F.abs(change), "ts")))
-    return (
-        issues.join(values, ISSUE, "left")
-        .join(previous_values, ["area_id", "feed", "previous_issued_at", "ts"], "left")
-        .groupBy(*ISSUE, "previous_issued_at")
+    # Each value meets the last earlier value of its hour. Only those from the very previous issue are kept.
+    of_hour = Window.partitionBy(*AREA_FEED_HOUR).orderBy("issued_at")
+    steps = {
+        "previous_issued_at": F.lag("issued_at").over(of_hour),
+        "change": F.col("forecast") - F.lag("forecast").over(of_hour),
+    }
+    changes = (
+        _issued_values(vintages)
+        .withColumns(steps)
+        .groupBy(*issues.columns)
         .agg(
-            F.count(change).alias("n_hours"),
-            F.avg(change).alias("mean_change"),
-            F.max(F.abs(change)).alias("max_abs_change"),
-            largest_then_earliest["ts"].alias("max_change_ts"),
+            F.count("*").alias("n_hours"),
+            F.avg("change").alias("mean_change"),
+            F.max(F.abs("change")).alias("max_abs_change"),
+            F.min(F.struct(-F.abs("change"), "ts"))["ts"].alias("max_change_ts"),
         )
     )
+    return issues.join(changes, issues.columns, "left").fillna({"n_hours": 0})
 
 
 def missing_pinned_issues(runs: DataFrame, vintages: DataFrame) -> DataFrame:

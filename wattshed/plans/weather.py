@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import to_market_time
+from wattshed.functions.evaluation import computed_once
 from wattshed.functions.numbers import round_float
 from wattshed.operators.revisions import descending, first_per_key
 from wattshed.plans.series import AREA_HOUR, forecast_columns, market_columns
-from wattshed.sources.weather import BLOCK_VERSION, GRID, VARIABLES, expand_blocks, is_sound, scan_code_table
+from wattshed.sources.weather import BLOCK_VERSION, GRID, VARIABLES, expand_grid, is_sound, reading, scan_code_table
 
 SITES = {number: f"site_{number}" for number in range(1, 8)}
 AREA_UTC_HOUR = ["area_id", "ts_utc"]
@@ -32,20 +33,28 @@ def site_readings(blocks: DataFrame, variables: Sequence[str] = VARIABLES) -> Da
     A row comes wholly from one run, that of the newest block with the hour: a site that this run missed is
     null rather than filled from an older forecast.
     """
-    at_sites = blocks.where(F.col("site_no").isin(*SITES))
-    version = F.struct(*BLOCK_VERSION)
-    per_run = (
-        expand_blocks(_newest_per_grid(at_sites, ["area_id", "run_id", "site_no"]), variables)
-        .groupBy(*AREA_UTC_HOUR, "run_id")
+    version, lists = F.struct(*BLOCK_VERSION), F.struct(F.struct(*BLOCK_VERSION).alias("version"), *variables)
+    # The sites of a run are set side by side while still packed, which leaves a seventh of the rows to sort.
+    packed = (
+        blocks.where(F.col("site_no").isin(*SITES) & is_sound())
+        .groupBy("area_id", "run_id", *GRID)
         .agg(
-            *[
-                F.max_by(F.struct(*variables), F.when(F.col("site_no") == number, version)).alias(site)
-                for number, site in SITES.items()
-            ],
-            *[F.max(version)[name].alias(name) for name in BLOCK_VERSION],
+            F.max(version).alias("version"),
+            *[F.max_by(lists, F.when(F.col("site_no") == no, version)).alias(site) for no, site in SITES.items()],
         )
     )
-    return first_per_key(per_run, AREA_UTC_HOUR, descending(*BLOCK_VERSION)).drop("run_id")
+
+    def at_hour(site: str) -> Column:
+        values = [reading(f"{site}.{variable}").alias(variable) for variable in variables]
+        return F.struct(f"{site}.version", *values).alias(site)
+
+    per_run = (
+        expand_grid(packed)
+        .select(*AREA_UTC_HOUR, "run_id", "version", computed_once(F.struct(*map(at_hour, SITES.values()))).alias("at"))
+        .groupBy(*AREA_UTC_HOUR, "run_id")
+        .agg(F.max("version").alias("version"), *[F.max(f"at.{site}").alias(site) for site in SITES.values()])
+    )
+    return first_per_key(per_run, AREA_UTC_HOUR, descending("version")).select(*AREA_UTC_HOUR, *SITES.values(), "version.*")
 
 
 def variable_table(readings: DataFrame, variable: str) -> DataFrame:
@@ -72,12 +81,14 @@ def area_weather(blocks: DataFrame, tables: Sequence[str]) -> DataFrame:
 
     Here each site contributes its own newest forecast, from whichever run.
     """
-    variables = [NUMERIC_TABLES[table] for table in tables]
-    rows = expand_blocks(_newest_per_grid(blocks, ["area_id", "site_no"]), variables)
+    newest_first = descending(*BLOCK_VERSION)
+    unhidden = first_per_key(blocks.where(is_sound()), ["area_id", "site_no", *GRID], newest_first)
+    values = [reading(NUMERIC_TABLES[table]).alias(table) for table in tables]
+    rows = expand_grid(unhidden).select(*AREA_UTC_HOUR, "site_no", *BLOCK_VERSION, *values)
     return (
-        first_per_key(rows, [*AREA_UTC_HOUR, "site_no"], descending(*BLOCK_VERSION))
+        first_per_key(rows, [*AREA_UTC_HOUR, "site_no"], newest_first)
         .groupBy("area_id", to_market_time("ts_utc").alias("ts"))
-        .agg(F.count("*").alias("n_sites"), *[F.avg(v).alias(table) for table, v in zip(tables, variables)])
+        .agg(F.count("*").alias("n_sites"), *[F.avg(table).alias(table) for table in tables])
     )
 
 
@@ -89,8 +100,3 @@ def weather_demand_panel(blocks: DataFrame, market_hours: DataFrame, forecast_ho
         .join(forecast_columns(forecast_hours, "demand"), AREA_HOUR, "left")
         .withColumnRenamed("demand", "demand_forecast")
     )
-
-
-def _newest_per_grid(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop unsound blocks, and those that a newer one on the same grid hides, while they are still packed."""
-    return first_per_key(blocks.where(is_sound()), [*keys, *GRID], descending(*BLOCK_VERSION))

@@ -4,7 +4,7 @@ Plain Parquet has no ``MERGE``, so a change reads the partitions that the batch
 next state with DataFrame operators, and lets Spark's dynamic overwrite swap those partitions alone. The new
 state is staged first: if the application stops during the swap, the next writer finishes it from there.
 
-A table has one writer at a time. Every operation can be repeated without changing the outcome.
+A table has one writer at a time. Every operation but a plain append can be repeated without harm.
 """
 
 from __future__ import annotations
@@ -106,13 +106,17 @@ class StoredTable:
             self._overwrite_partitions(self._clustered(rows))
             self._folder.mark(_SEEDED)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at what is stored. Unlike the other operations, repeating it adds them again."""
+        self._clustered(rows).write.mode("append").partitionBy(*self._partitions).parquet(self._folder.path)
+
     def insert_new(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. Null matches null; stored rows never change."""
         if self._is_new():
-            self._append(batch)
+            self.append(batch)
             return
         with cached(self._conform(batch)) as rows:
-            self._append(without_keys(rows, self.read_around(rows), keys))
+            self.append(without_keys(rows, self.read_around(rows), keys))
 
     def insert_new_groups(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Like :meth:`insert_new` for keys with many rows, which a stopped append could leave half stored."""
@@ -189,9 +193,6 @@ class StoredTable:
             return self._no_rows
         return self._conform(self._scan(self._folder).where(self._partition_path().isin(sorted(partitions))))
 
-    def _append(self, rows: DataFrame) -> None:
-        self._clustered(rows).write.mode("append").partitionBy(*self._partitions).parquet(self._folder.path)
-
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._partitions).parquet(self._folder.path)

@@ -2,45 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.evaluation import computed_once
+
 ANY_ENTRY = "variant"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
 
-def entry_schema(time_field: str, fields: Iterable[str]) -> str:
-    """Schema of one record. Fields stay ``VARIANT`` so that a mistyped one spoils only itself."""
-    return f"struct<{', '.join([f'`{time_field}` string', *[f'`{field}` variant' for field in fields]])}>"
+def entry_schema(fields: Mapping[str, str]) -> str:
+    """The type of one record, from its fields' names and types."""
+    return "struct<" + ", ".join(f"`{name}` {kind}" for name, kind in fields.items()) + ">"
 
 
 def open_envelopes(df: DataFrame, array_field: str, entry_type: str) -> DataFrame:
-    """Parse ``body`` once and add ``is_object`` and ``entries``.
+    """Parse ``body`` and add ``is_object`` and ``entries``.
 
     ``is_object`` tells whether the whole body is one well-formed JSON object. ``entries`` is that object's
-    ``array_field``, null without such an array; an element that does not fit ``entry_type`` is null.
+    ``array_field``, null without such an array. An element or field that does not fit ``entry_type`` is null.
+
+    A body that fits the schema is parsed once. Any other gets a second look as a ``VARIANT``, which tells bad
+    syntax from a mistyped value and blanks the elements that would make ``from_json`` give up the whole array.
     """
-    # Spark's parser stops after the first value and ignores what follows. The body is therefore parsed as
-    # the first element of a pair whose second is its checksum, which is reached only if nothing trails.
+    # Both parsers stop after the first value and ignore what follows. The body is therefore parsed as the
+    # first element of a pair whose second holds its checksum, which is reached only if nothing trails.
     checksum = F.xxhash64("body")
-    pair = F.concat(F.lit("["), "body", F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]"))
-    parsed = F.try_parse_json(pair).try_cast(
-        f"array<struct<`{array_field}` array<{entry_type}>, checksum bigint>>"
+    wrapped = F.concat(F.lit('{"pair":['), "body", F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]}"))
+    schema = f"pair array<struct<`{array_field}` array<{entry_type}>, checksum bigint>>, misfit string"
+    document, closing = F.get("_parsed.pair", 0), F.get("_parsed.pair", 1)
+    fits = F.col("_parsed.misfit").isNull() & document.isNotNull() & (closing["checksum"] == checksum)
+
+    is_whole = F.try_variant_get(F.try_parse_json(wrapped), "$.pair[1].checksum", "bigint") == checksum
+    objects = F.try_variant_get(F.try_parse_json("body"), f"$.{array_field}", "array<map<string, variant>>")
+    salvaged = F.from_json(F.to_json(objects), f"array<{entry_type}>", _STRICT_JSON)
+
+    def outcome(is_object: bool, entries: Column) -> Column:
+        return F.struct(F.lit(is_object).alias("is_object"), entries.alias("entries"))
+
+    opened = (
+        F.when(fits, outcome(True, document[array_field]))
+        .when(F.col("body").rlike(r"^\s*\{") & is_whole, outcome(True, salvaged))
+        .otherwise(outcome(False, F.lit(None)))
     )
-    document, closing = F.get("_pair", 0), F.get("_pair", 1)
-    is_object = document.isNotNull() & closing["checksum"].eqNullSafe(checksum)
     return (
-        df.withColumn("_pair", _computed_once(parsed))
-        .withColumns({"is_object": is_object, "entries": F.when(is_object, document[array_field])})
-        .drop("_pair")
+        df.withColumn("_parsed", computed_once(F.from_json(wrapped, schema, _STRICT_JSON)))
+        .withColumn("_parsed", computed_once(opened))
+        .select(*df.columns, "_parsed.*")
     )
 
 
 def explode_dated(df: DataFrame, ts: Column) -> DataFrame:
     """Replace ``entries`` by one row per ``entry`` that has a ``ts``, with its zero-based ``position``."""
     entries = df.select("*", F.posexplode("entries").alias("position", "entry")).drop("entries")
-    return entries.withColumn("ts", _computed_once(ts)).where(F.col("ts").isNotNull())
+    return entries.withColumn("ts", computed_once(ts)).where(F.col("ts").isNotNull())
 
 
 def explode_fields(df: DataFrame) -> DataFrame:
@@ -52,8 +70,3 @@ def explode_fields(df: DataFrame) -> DataFrame:
 def landed_once(responses: DataFrame) -> DataFrame:
     """Drop the copies of responses that landed more than once, before any of them is parsed."""
     return responses.dropDuplicates(["response_id"])
-
-
-def _computed_once(value: Column) -> Column:
-    """Wrap a costly value in a generator. Filters stay above it; below a projection each would redo it."""
-    return F.explode(F.array(value))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import parse_market_time
-from wattshed.functions.json_values import json_number, json_text
+from wattshed.functions.json_values import json_text
 from wattshed.functions.labels import choose
 from wattshed.operators.revisions import descending, first_per_key, winning_rows
 from wattshed.sources.envelopes import ANY_ENTRY, entry_schema, explode_dated, landed_once, open_envelopes
@@ -60,6 +60,12 @@ FEED_HOUR = ("area_id", "feed", "ts")
 RESPONSE_VERSION = ("fetched_at", "response_id")
 
 
+def item_schema(fields: Sequence[str]) -> str:
+    """The declared type of an item. Text is read as ``VARIANT``, because ``string`` would accept any value."""
+    types = {name: "variant" if name in TEXT_FIELDS else "double" for name in fields}
+    return entry_schema({TIME_FIELD: "string", **types})
+
+
 def answered(responses: DataFrame, feeds: Collection[str] | None = None) -> DataFrame:
     """Responses with status 200, of the given feeds or of all. Both filters reach the scan."""
     ok = responses.where(F.col("http_status") == HTTP_OK)
@@ -68,8 +74,7 @@ def answered(responses: DataFrame, feeds: Collection[str] | None = None) -> Data
 
 def good_responses(responses: DataFrame, fields: Sequence[str] | None = ()) -> DataFrame:
     """Good responses with their ``entries``, holding the declared ``fields``; ``None`` keeps any field."""
-    entry_type = ANY_ENTRY if fields is None else entry_schema(TIME_FIELD, fields)
-    opened = open_envelopes(answered(responses), "items", entry_type)
+    opened = open_envelopes(answered(responses), "items", ANY_ENTRY if fields is None else item_schema(fields))
     return opened.where("is_object").drop("is_object", "body")
 
 
@@ -81,7 +86,7 @@ def entry_time(entry: Column) -> Column:
 def items_of(good: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The items of parsed responses, one column per field. A value of the wrong JSON type is null."""
     entry = F.col("entry")
-    values = {name: (json_text if name in TEXT_FIELDS else json_number)(entry[name]) for name in fields}
+    values = {name: json_text(entry[name]) if name in TEXT_FIELDS else entry[name] for name in fields}
     return explode_dated(good, parse_market_time(entry[TIME_FIELD])).withColumns(values).drop("entry")
 
 

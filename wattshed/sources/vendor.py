@@ -44,7 +44,8 @@ def open_payloads(payloads: DataFrame, fields: Iterable[str] | None = ()) -> Dat
 
     ``None`` keeps whatever fields the records have.
     """
-    entry_type = ANY_ENTRY if fields is None else entry_schema(TIME_FIELD, fields)
+    declared = {TIME_FIELD: "string", **dict.fromkeys(fields or (), "variant")}
+    entry_type = ANY_ENTRY if fields is None else entry_schema(declared)
     return open_envelopes(payloads, "data", entry_type).drop("body", "is_object")
 
 

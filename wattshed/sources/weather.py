@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import from_epoch_seconds
 from wattshed.functions.numbers import nan_as_missing
+from wattshed.operators.intervals import expand_intervals
 
 # The variables of a block, as the weather service names them.
 VARIABLES = (
@@ -28,22 +29,20 @@ CODE_FILE = "conditions.json"
 
 def is_sound() -> Column:
     """Whether a block's step is positive and each of its lists has exactly one entry per grid time."""
-    step = F.col("step_seconds")
-    span = F.try_subtract("end_epoch", "start_epoch")
-    grid_size = F.when(span <= 0, 0).otherwise(F.ceil(F.try_divide(span, step)))
-    fits = [F.array_size(variable) == grid_size for variable in VARIABLES]
-    return reduce(and_, fits, step > 0).eqNullSafe(True)
-
-
-def expand_blocks(blocks: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """One row per sound block and grid time ``ts_utc``, with that time's ``variables``. NaN becomes null."""
-    steps = blocks.select("*", F.posexplode(variables[0]).alias("_step", "_first"))
-    elapsed = F.col("_step").cast("long") * F.col("step_seconds")
-    return steps.select(
-        *[name for name in blocks.columns if name not in (*VARIABLES, *GRID)],
-        from_epoch_seconds(F.col("start_epoch") + elapsed).alias("ts_utc"),
-        *[nan_as_missing(F.get(variable, "_step")).alias(variable) for variable in variables],
-    )
+    fits = [F.array_size(variable) == _grid_size() for variable in VARIABLES]
+    return reduce(and_, fits, F.col("step_seconds") > 0).eqNullSafe(True)
+
+
+def expand_grid(packed: DataFrame) -> DataFrame:
+    """One row per grid time of sound blocks, as ``ts_utc`` and as the list index ``step``."""
+    elapsed = F.col("step").cast("long") * F.col("step_seconds")
+    steps = expand_intervals(packed, F.lit(0), _grid_size().cast("int") - 1, "step")
+    return steps.withColumn("ts_utc", from_epoch_seconds(F.col("start_epoch") + elapsed))
+
+
+def reading(values: Column | str) -> Column:
+    """The entry of a list at a row of :func:`expand_grid`. NaN becomes null."""
+    return nan_as_missing(F.get(values, "step"))
 
 
 def scan_code_table(code_files: DataFrame, time_of_day: str = "day") -> DataFrame:
@@ -56,3 +55,8 @@ def scan_code_table(code_files: DataFrame, time_of_day: str = "day") -> DataFram
         .agg(F.min(F.col("entry")[time_of_day]["description"]).alias("description"))
         .where(F.col("code").isNotNull())
     )
+
+
+def _grid_size() -> Column:
+    span = F.try_subtract("end_epoch", "start_epoch")
+    return F.when(span <= 0, 0).otherwise(F.ceil(F.try_divide(span, "step_seconds")))

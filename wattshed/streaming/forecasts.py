@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattshed.jobs.forecasts import PRICE_BAND_COLUMNS
-from wattshed.operators.filters import where_known
 from wattshed.plans.series import AREA_FEED_HOUR
 from wattshed.plans.vendor import first_snapshots, price_band_snapshots
 from wattshed.plans.vintages import latest_two_issues
@@ -35,9 +34,25 @@ def keep_first_price_bands(responses: DataFrame, output_dir: str) -> DataStreamW
 def keep_latest_vintages(vintages: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep each hour's newest forecast and the one it replaced."""
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        issues = F.stack(F.lit(2), "issued_at", "forecast", "previous_issued_at", "previous_forecast")
-        candidates = stored.unionByName(arrived).select(*AREA_FEED_HOUR, issues.alias("issued_at", "forecast"))
-        return latest_two_issues(where_known(candidates, "issued_at"))
-
-    return into_table(vintages, LATEST_VINTAGES, output_dir, lambda table, batch: table.merge(latest_two_issues(batch), combine))
+    def apply(table: StoredTable, batch: DataFrame) -> None:
+        table.merge(latest_two_issues(batch), _merge_latest_two)
+
+    return into_table(vintages, LATEST_VINTAGES, output_dir, apply)
+
+
+def _merge_latest_two(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The runner-up of an hour is either side's own runner-up, or the latest issue of the side that is behind."""
+    latest, behind, runner_up = F.max("issued_at"), F.min("issued_at"), F.max("previous_issued_at")
+    behind_is_second = (behind < latest) & (behind == F.greatest(behind, runner_up))
+    return (
+        stored.unionByName(arrived)
+        .groupBy(*AREA_FEED_HOUR)
+        .agg(
+            latest.alias("issued_at"),
+            F.max_by("forecast", "issued_at").alias("forecast"),
+            F.when(behind_is_second, behind).otherwise(runner_up).alias("previous_issued_at"),
+            F.when(behind_is_second, F.min_by("forecast", "issued_at"))
+            .otherwise(F.max_by("previous_forecast", "previous_issued_at"))
+            .alias("previous_forecast"),
+        )
+    )

@@ -27,9 +27,9 @@ def keep_daily_outage(fetched: DataFrame, output_dir: str) -> DataStreamWriter:
 
     def apply(daily: StoredTable, batch: DataFrame) -> None:
         kept = GOVERNING_NOTICES.open(batch.sparkSession, output_dir)
-        with cached(governing_notices(batch)) as arrived:
+        with cached(governing_notices(parse_notices(batch))) as arrived:
             kept.merge(arrived, lambda stored, rows: governing_notices(stored.unionByName(rows)))
             areas = arrived.select(*AREA).distinct()
             daily.refresh(areas, AREA, daily_totals(kept.read_around(areas).join(areas, AREA, "left_semi")))
 
-    return into_table(parse_notices(fetched), DAILY_OUTAGE, output_dir, apply)
+    return into_table(fetched, DAILY_OUTAGE, output_dir, apply)

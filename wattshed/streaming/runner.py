@@ -26,14 +26,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
     """Stream a table that is already complete, in about ``batches`` batches.
 
-    A batch is made of whole files, so a table of fewer files is first dealt out into the shared folder.
+    A batch is made of whole files, so a table of fewer files is first copied to the shared folder in pieces.
     """
     table = read_table(spark, folder, name)
-    n_files = len(table.inputFiles())
-    if n_files < batches:
-        folder, n_files = new_folder(spark, "replay"), batches * table.rdd.getNumPartitions() or batches
-        table.repartition(n_files).write.parquet(table_path(folder, name))
-    return read_stream(spark, folder, name, math.ceil(n_files / batches))
+    if len(table.inputFiles()) < batches:
+        folder = new_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path(folder, name))
+        table = read_table(spark, folder, name)
+    return read_stream(spark, folder, name, max(len(table.inputFiles()) // batches, 1))
 
 
 def into_table(
