@@ -47,10 +47,15 @@ def awkward_tables(seed):
         "market_hours": _hourly(rng, ["ptf", "smf", "net", "consumption", "wind_generation", "PTF "]),
         "forecast_hours": _hourly(rng, [*POINT_FEEDS, "Wind/2"]),
         "weather_blocks": _weather_blocks(rng, ids, runs),
-        "calendar_days": [((TODAY - n * DAY).date(), rng.choice(["holiday", "fasting", "Holiday"]), None) for n in [1, 1, 2, 5, 5, 9]],
+        "calendar_days": [
+            ((TODAY - n * DAY).date(), rng.choice(["holiday", "fasting", "Holiday"]), None) for n in [1, 1, 2, 5, 5, 9]
+        ],
     }
     tables = {name: _with_copies(rng, list(rows)) for name, rows in with_copies.items()}
-    codes = {key: {"day": {"description": f"day {key} "}, "night": {"description": "night"}} for key in ("0", "02", "2.5", "x")}
+    codes = {
+        key: {"day": {"description": f"day {key} "}, "night": {"description": "night"}}
+        for key in ("0", "02", "2.5", "x")
+    }
     code_files = [("conditions.json", json.dumps(codes)), ("other.json", '{"7": {"day": {"description": "no"}}}')]
     return tables | {"load_runs": runs, "forecast_archives": list(_archives(rng, ids)), "weather_codes": code_files}
 
@@ -75,7 +80,9 @@ def _market_time(rng, ts):
 def _envelope(rng, field, entries, odds):
     entries = [_mostly(rng, entry, NOT_OBJECTS, odds) for entry in entries]
     body = json.dumps({field: entries})
-    return _mostly(rng, f" {body}\n", [*BAD_BODIES, body[:-2], f"{body} x", body * 2, f"{body},1", f'{{"{field}":[]}}'], odds)
+    return _mostly(
+        rng, f" {body}\n", [*BAD_BODIES, body[:-2], f"{body} x", body * 2, f"{body},1", f'{{"{field}":[]}}'], odds
+    )
 
 
 def _hours(rng, first, n):
@@ -96,7 +103,9 @@ def _market_responses(rng, ids, runs):
         for feed, page in pages or [(feed, 0) for feed in JOB_FEEDS.get(job, [])]:
             failures = rng.choices([None, 429, 429, 503], k=_mostly(rng, 0, [1, 2, 3, 5], 0.3))
             for attempt, status in enumerate(failures + [200] * _mostly(rng, 1, [0, 2, 2, 2], 0.1), start=1):
-                hours = [TODAY - rng.choice([0, 14, 15]) * DAY + page * HOUR] * 4 if pages else _hours(rng, TODAY - rng.choice([30, 50]) * HOUR, 30)
+                hours = [TODAY - rng.choice([0, 14, 15]) * DAY + page * HOUR] * 4 if pages else _hours(
+                    rng, TODAY - rng.choice([30, 50]) * HOUR, 30
+                )
                 body = _envelope(rng, "items", [_market_item(rng, feed, ts) for ts in hours], 0.04)
                 fetched_at = started + rng.choice([3, 3, 3.25]) * HOUR
                 yield next(ids), run_id, area, feed, page, _mostly(rng, attempt, [1]), fetched_at, status, body
@@ -106,10 +115,14 @@ def _vendor_payload(rng, first, n_hours, fields, odds):
     records = []
     for ts in _hours(rng, first, n_hours):
         text = f"{ts:%Y-%m-%d %H:%M}"
-        record = {"From yyyy-mm-dd hh:mm": _mostly(rng, text, [None, f"{text}:00", "2025-02-30 01:00", "2025-3-9 1:00"])}
+        record = {
+            "From yyyy-mm-dd hh:mm": _mostly(rng, text, [None, f"{text}:00", "2025-02-30 01:00", "2025-3-9 1:00"])
+        }
         record |= {"To yyyy-mm-dd hh:mm": text, rng.choice(["A RUN", "UTC offset to", "perc 1:0", "RUN", "Total"]): "3"}
         for field in fields:
-            record[field] = _mostly(rng, rng.choice([100, "250", "-3", "400.0", 5e2]), [*NOT_NUMBERS, 2.5, "0.25"], odds)
+            record[field] = _mostly(
+                rng, rng.choice([100, "250", "-3", "400.0", 5e2]), [*NOT_NUMBERS, 2.5, "0.25"], odds
+            )
         records.append(record)
     return _envelope(rng, "data", records, 0.03)
 
@@ -119,7 +132,9 @@ def _vendor_responses(rng, ids, runs):
         for feed in [*POINT_FEEDS, "wind", *["price_band"] * 3, "Other feed"] if job == "latest_forecast" else []:
             fetched_at = TODAY - rng.choice([2, 3]) * DAY + rng.choice([7.99, 8, 8, 11.99, 12, 14.99, 15]) * HOUR
             fields = ["Bottom", "Average", "Top"] if feed == "price_band" else ["forecast"]
-            body = _vendor_payload(rng, TODAY - 30 * HOUR, rng.choice([8, 60]), fields, 0.1 if "price" in feed else 0.002)
+            body = _vendor_payload(
+                rng, TODAY - 30 * HOUR, rng.choice([8, 60]), fields, 0.1 if "price" in feed else 0.002
+            )
             yield next(ids), run_id, area, feed, fetched_at, body
 
 
@@ -128,10 +143,19 @@ def _archives(rng, ids):
         for ensemble in ["ens", "ens", "ensext", "ensext", "other"]:
             code, suffixes = rng.choice(["21", "a.b+"]), count()
             names = [f"{code}_{TODAY - n * DAY:%Y%m%d}{hour}00.json" for n in (3, 4, 10) for hour in ("00", "12")]
-            names += [f"{name}.{next(suffixes)}" for name in rng.sample(names, 3)] + [f"{name}.post" for name in names[:2]]
+            names += [f"{name}.{next(suffixes)}" for name in rng.sample(names, 3)] + [
+                f"{name}.post" for name in names[:2]
+            ]
             names += ["readme.txt", f"x{names[0]}", f"{code}_202502301200.json", f"{code}_202503090200.json"]
             members = [
-                (name, _mostly(rng, _vendor_payload(rng, TODAY - 5 * DAY, 130, ["Bottom", "Average", "Top"], 0.05) or "", [b'{"data":["\xff"]}']))
+                (
+                    name,
+                    _mostly(
+                        rng,
+                        _vendor_payload(rng, TODAY - 5 * DAY, 130, ["Bottom", "Average", "Top"], 0.05) or "",
+                        [b'{"data":["\xff"]}'],
+                    ),
+                )
                 for name in rng.sample(names, len(names) - 2)
             ]
             packed = zipped(members)
@@ -159,7 +183,9 @@ def _vintages(rng):
             for issued_at in sorted({day + timedelta(minutes=rng.choice(shifts)) for day in days * 2}):
                 first = issued_at.replace(minute=0, second=0) - rng.choice([0, 14]) * HOUR
                 for ts in sorted(set(_hours(rng, first, rng.choice([1, 54, 54])))):
-                    yield area, feed, issued_at, ts, _mostly(rng, 7.0 if area == STUCK_AREA else rng.randrange(8) * 70.0, [None, -5.0])
+                    yield area, feed, issued_at, ts, _mostly(
+                        rng, 7.0 if area == STUCK_AREA else rng.randrange(8) * 70.0, [None, -5.0]
+                    )
 
 
 def _notices(rng):
@@ -168,7 +194,9 @@ def _notices(rng):
             start = TODAY - rng.randrange(60) * 6 * HOUR + rng.choice([0, 0, 2.5]) * HOUR
             end = start + _mostly(rng, rng.choice([0.25, 6, 6, 12, 30]), [-30, -1, 0, 200, 9000], 0.08) * HOUR
             unit = rng.choice([None, "", "A", "a", "A ", "B:1", "Ü", "￮", "\U0001f50c", "C", "D", "E"])
-            measures = _mostly(rng, rng.choice([100.0, 100.5]), [None]), _mostly(rng, rng.choice([0.0, 40.25, 120.0]), [None])
+            measures = _mostly(rng, rng.choice([100.0, 100.5]), [None]), _mostly(
+                rng, rng.choice([0.0, 40.25, 120.0]), [None]
+            )
             for _ in range(rng.randrange(1, 4)):
                 times = _market_time(rng, start), _market_time(rng, end)
                 fetched_at = TODAY - rng.choice([0, 1, 2, 7, 8, 20]) * DAY
@@ -179,7 +207,9 @@ def _curve_points(rng):
     for area in AREAS:
         for ts in [TODAY - days * DAY + hour * HOUR for days in (0, 1, 13, 14, 15, 16, 30) for hour in (2, 9, 10, 18)]:
             for _ in range(rng.randrange(14)):
-                point = rng.choice([-10, 0, 250, 250, 777.5, 3000, 3400]), rng.randrange(6) * 100, rng.randrange(9) * 100
+                point = rng.choice(
+                    [-10, 0, 250, 250, 777.5, 3000, 3400]
+                ), rng.randrange(6) * 100, rng.randrange(9) * 100
                 yield area, ts, *[_mostly(rng, float(value), [None]) for value in point]
 
 

@@ -6,7 +6,6 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,7 +30,10 @@ def small_network(history):
 
 @pytest.fixture(scope="module")
 def feature_tables(spark, sample_dir, awkward_dir):
-    return {folder: materialize(features.imbalance_features(spark, folder), "features") for folder in (sample_dir, awkward_dir)}
+    return {
+        folder: materialize(features.imbalance_features(spark, folder), "features")
+        for folder in (sample_dir, awkward_dir)
+    }
 
 
 def labelled_hours(feature_table):
@@ -40,7 +42,9 @@ def labelled_hours(feature_table):
 
 
 @pytest.mark.parametrize(("model", "min_training_hours"), [(covariate_ridge, 168), (small_network, 1)])
-def test_learned_model_covers_every_origin_and_beats_the_usual_spread(feature_tables, data_dir, model, min_training_hours):
+def test_learned_model_covers_every_origin_and_beats_the_usual_spread(
+    feature_tables, data_dir, model, min_training_hours
+):
     forecasts = long_forecasts(backtest(feature_tables[data_dir], model)).toPandas()
     forecasts = forecasts.sort_values(["area_id", "origin", "horizon", "quantile_pct"])
     assert np.isfinite(forecasts.forecast).all()
@@ -72,9 +76,14 @@ def test_nothing_after_the_origin_reaches_a_forecast(feature_tables, sample_dir,
     # A row's lag and means cover the hours before it, so they are tainted from the second hour after the cut.
     tainted = {name: int(name != TARGET) for name in table.columns if name.startswith(TARGET)}
     altered = table.withColumns(
-        {name: F.expr(f"{name} + if(area_id = 1 AND ts > {cut} + INTERVAL {delay} HOUR, 5000, 0)") for name, delay in tainted.items()}
+        {
+            name: F.expr(f"{name} + if(area_id = 1 AND ts > {cut} + INTERVAL {delay} HOUR, 5000, 0)")
+            for name, delay in tainted.items()
+        }
+    )
+    before, after = (
+        long_forecasts(backtest(hours, model)).where(f"origin <= {cut}").drop("actual") for hours in (table, altered)
     )
-    before, after = (long_forecasts(backtest(hours, model)).where(f"origin <= {cut}").drop("actual") for hours in (table, altered))
     assert_same_rows(rows_of(after), rows_of(before))
 
 
@@ -88,7 +97,9 @@ def test_a_foundation_model_gets_each_origins_context_and_future_covariates(feat
     table = feature_tables[sample_dir]
     model = PretrainedModel(lambda: FrameNetwork(LastValuePlusPrice()), context_hours=48)
     at_origin = table.select("area_id", F.col("ts").alias("origin"), TARGET)
-    checked = backtest(table, model).join(at_origin, ["area_id", "origin"]).join(table.select("area_id", "ts", "ptf"), ["area_id", "ts"])
+    checked = backtest(table, model).join(at_origin, ["area_id", "origin"]).join(
+        table.select("area_id", "ts", "ptf"), ["area_id", "ts"]
+    )
     gaps = [gap for (gap,) in rows_of(checked, F.col("forecast")[0] - F.col(TARGET) - F.col("ptf")) if gap is not None]
     assert len(gaps) > 2000 and gaps == pytest.approx([0.05] * len(gaps))
 
@@ -106,7 +117,9 @@ def hand_made_forecasts(spark, *areas):
         for area, pairs in enumerate(areas)
         for hour, (actual, quantiles) in enumerate(pairs)
     ]
-    return spark.createDataFrame(rows, "area_id int, horizon int, ts timestamp_ntz, actual double, prediction double, forecast array<double>")
+    return spark.createDataFrame(
+        rows, "area_id int, horizon int, ts timestamp_ntz, actual double, prediction double, forecast array<double>"
+    )
 
 
 def test_scores_of_biased_flat_and_single_series(spark):
@@ -147,7 +160,9 @@ def test_backtest_job_takes_any_model_and_publishes_once(spark, feature_tables,
     assert len(list(Path(output_dir, EXPORTS, "January").glob("export_name=*"))) >= 5
     hours = feature_tables[sample_dir].select("area_id", "ts").toPandas().groupby("area_id").ts
     missing = (hours.max() - hours.min()) // timedelta(hours=1) + 1 - hours.size()
-    assert dict(rows_of(IRREGULAR_AREAS.read(spark, output_dir), "area_id", "n_missing")) == missing[missing > 0].to_dict() != {}
+    assert dict(
+        rows_of(IRREGULAR_AREAS.read(spark, output_dir), "area_id", "n_missing")
+    ) == missing[missing > 0].to_dict() != {}
 
 
 def test_exporting_again_replaces_that_export_only(spark, sample_dir, output_dir):
@@ -158,8 +173,12 @@ def test_exporting_again_replaces_that_export_only(spark, sample_dir, output_dir
     export_horizons(forecasts.where("horizon = 1").withColumn("prediction", F.lit(0.5)), output_dir, "January")
 
     expected = rows_of(forecasts, "area_id", "horizon", "ts", F.expr("if(horizon = 1, 0.5, prediction)"))
-    assert rows_of(read_exports(spark, output_dir, "January", names), "area_id", "horizon", "ts", "predictions") == expected
-    manifest = {Path(unquote(urlparse(file).path)): n for file, n in rows_of(MANIFEST.read(spark, output_dir), "file", "n_rows")}
+    assert rows_of(
+        read_exports(spark, output_dir, "January", names), "area_id", "horizon", "ts", "predictions"
+    ) == expected
+    manifest = {
+        Path(unquote(urlparse(file).path)): n for file, n in rows_of(MANIFEST.read(spark, output_dir), "file", "n_rows")
+    }
     assert manifest.keys() == set(Path(output_dir).glob("January/*/*.csv"))
     for path, n_rows in manifest.items():
         lines = [(int(line["area_id"]), line["ts"]) for line in csv.DictReader(path.read_text("utf-8").splitlines())]

@@ -25,7 +25,9 @@ def test_stream(spark, tmp_path, output_dir):
     assert rows_of(PRICE_SPREADS.read(spark, output_dir)) == [(1, at(1), 100.0, 130.0, 30.0)]
 
 
-@pytest.mark.parametrize(("command", "name"), [("job", "sweep-curves"), ("stream", "fetch-health"), ("query", "price_spread")])
+@pytest.mark.parametrize(
+    ("command", "name"), [("job", "sweep-curves"), ("stream", "fetch-health"), ("query", "price_spread")]
+)
 def test_help_lists_what_can_be_run(capsys, command, name):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])

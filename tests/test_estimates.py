@@ -75,7 +75,9 @@ def crowded_feed(spark):
     """Far more units than either sketch can hold exactly. One of them has a third of the rows."""
     unit = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id ELSE -floor(sqrt(id)) END").cast("string")
     fetched_at = F.expr("timestampadd(DAY, id % 4, TIMESTAMP_NTZ '2025-01-01 10:00:00')")
-    return spark.range(300_000).select(F.lit(1).alias("area_id"), unit.alias("unit_name"), fetched_at.alias("fetched_at"))
+    return spark.range(300_000).select(
+        F.lit(1).alias("area_id"), unit.alias("unit_name"), fetched_at.alias("fetched_at")
+    )
 
 
 def test_unit_estimates_ignore_repeats_order_and_partitioning(crowded_feed):

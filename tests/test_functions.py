@@ -25,7 +25,15 @@ def test_market_time_keeps_the_wall_clock(apply):
 
 
 def test_other_text_is_no_market_time(apply):
-    texts = [None, "", "2025-01-01", "2025-01-01 05:00:00", "2025-01-01T05:00", "2025-01-01T05:00:00.0", "2025-01-01T05:00:00\n"]
+    texts = [
+        None,
+        "",
+        "2025-01-01",
+        "2025-01-01 05:00:00",
+        "2025-01-01T05:00",
+        "2025-01-01T05:00:00.0",
+        "2025-01-01T05:00:00\n",
+    ]
     impossible = ["2025-02-29T00:00:00", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "0000-01-01T00:00:00"]
     assert set(apply(clock.parse_market_time, texts + impossible, "string")) == {None}
 

@@ -15,7 +15,9 @@ def stored_tables(output_dir):
     """The rows of every table under a location, read without the library."""
     return {
         marker.parent.name: [
-            tuple(row.values()) for path in marker.parent.glob("part_*/**/*.parquet") for row in pq.ParquetFile(path).read().to_pylist()
+            tuple(row.values()) for path in marker.parent.glob("part_*/**/*.parquet") for row in pq.ParquetFile(
+                path
+            ).read().to_pylist()
         ]
         for marker in Path(output_dir).glob("*/_TABLE")
     }
@@ -49,7 +51,9 @@ def assert_same_tables(output_dir, other_dir):
         ("backtest", [2]),
     ],
 )
-def test_restarts_and_a_rerun_leave_the_tables_of_one_clean_run(spark, awkward_dir, tmp_path, stopping_after, job, stops):
+def test_restarts_and_a_rerun_leave_the_tables_of_one_clean_run(
+    spark, awkward_dir, tmp_path, stopping_after, job, stops
+):
     JOBS[job](spark, awkward_dir, f"{tmp_path}/clean")
     for n_writes in stops:
         with stopping_after(n_writes):
@@ -61,7 +65,12 @@ def test_restarts_and_a_rerun_leave_the_tables_of_one_clean_run(spark, awkward_d
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [("daily-market", "market_responses"), ("hourly-market", "market_responses"), ("latest-forecasts", "vendor_responses"), ("weather", "weather_blocks")],
+    [
+        ("daily-market", "market_responses"),
+        ("hourly-market", "market_responses"),
+        ("latest-forecasts", "vendor_responses"),
+        ("weather", "weather_blocks"),
+    ],
 )
 def test_runs_may_be_loaded_separately_and_out_of_order(spark, awkward_dir, inputs, tmp_path, job, table):
     rows = [tuple(row.values()) for row in read_rows(awkward_dir, table)]
@@ -74,7 +83,10 @@ def test_runs_may_be_loaded_separately_and_out_of_order(spark, awkward_dir, inpu
 def test_an_incomplete_run_is_reported_until_its_last_feed_arrives(spark, inputs, output_dir):
     def load(price_status):
         statuses = dict.fromkeys(market.HOURLY_FEEDS, 200) | {"marginal_price": price_status}
-        responses = [market_response(n, feed, at(2), (at(1), {}), status=status) for n, (feed, status) in enumerate(statuses.items())]
+        responses = [
+            market_response(n, feed, at(2), (at(1), {}), status=status)
+            for n, (feed, status) in enumerate(statuses.items())
+        ]
         market.load_hourly_market(spark, inputs(market_responses=responses), output_dir)
         sizes = [table.read(spark, output_dir).count() for table in market.HOURLY_TABLES.values()]
         return sizes, rows_of(market.INCOMPLETE_HOURLY_RUNS.read(spark, output_dir))
@@ -85,21 +97,31 @@ def test_an_incomplete_run_is_reported_until_its_last_feed_arrives(spark, inputs
 
 def test_rejected_forecast_runs_are_reported_with_their_reasons(spark, inputs, output_dir):
     values = dict.fromkeys(POINT_FEEDS[:-1], "3") | {"price": "2.5", "wind": "2.7"}
-    responses = [(n, 1, 1, feed, at(1), vendor_body((at(2), {"forecast": value}))) for n, (feed, value) in enumerate(values.items())]
+    responses = [
+        (n, 1, 1, feed, at(1), vendor_body((at(2), {"forecast": value})))
+        for n, (feed, value) in enumerate(values.items())
+    ]
     forecasts.load_latest_forecasts(spark, inputs(vendor_responses=responses), output_dir)
     assert forecasts.LATEST_FORECASTS.read(spark, output_dir).isEmpty()
-    assert rows_of(forecasts.REJECTED_RUNS.read(spark, output_dir)) == [(1, 1, "no good response: demand; not whole numbers: wind")]
+    assert rows_of(forecasts.REJECTED_RUNS.read(spark, output_dir)) == [
+        (1, 1, "no good response: demand; not whole numbers: wind")
+    ]
 
 
 def test_a_stored_price_band_is_never_changed_or_extended(spark, inputs, output_dir):
     for response_id, hour, hours in [(1, 10, [0]), (2, 8, [0, 1])]:
         body = vendor_body(*[(at(2, h), {"Average": response_id}) for h in hours])
-        forecasts.capture_price_bands(spark, inputs(vendor_responses=[(response_id, 1, 1, "price_band", at(1, hour), body)]), output_dir)
+        forecasts.capture_price_bands(
+            spark, inputs(vendor_responses=[(response_id, 1, 1, "price_band", at(1, hour), body)]), output_dir
+        )
     assert rows_of(forecasts.PRICE_BANDS[1].read(spark, output_dir), "ts", "avg_price") == [(at(2), 1.0)]
 
 
 def test_a_curve_run_expires_exactly_one_day_and_reports_missing_pages(spark, inputs, output_dir):
-    pages = [market_response(page, "curve_page", at(20, 9), (at(20), {}), page_no=page, status=429 if page == 5 else 200) for page in range(23)]
+    pages = [
+        market_response(page, "curve_page", at(20, 9), (at(20), {}), page_no=page, status=429 if page == 5 else 200)
+        for page in range(23)
+    ]
     stored = [(1, at(day), 1.0, 1.0, 1.0) for day in (5, 6, 7)]
     folder = inputs(curve_points=stored, market_responses=pages, load_runs=[(1, 1, "curves", at(19, 21))])
     curves.load_curves(spark, folder, output_dir)
@@ -108,7 +130,9 @@ def test_a_curve_run_expires_exactly_one_day_and_reports_missing_pages(spark, in
 
 
 def test_a_second_sweep_removes_nothing(spark, awkward_dir, output_dir):
-    left = rows_of(curves.sweep_curves(spark, awkward_dir, output_dir).where("n_after > 0"), "area_id", "day", "n_after")
+    left = rows_of(
+        curves.sweep_curves(spark, awkward_dir, output_dir).where("n_after > 0"), "area_id", "day", "n_after"
+    )
     files = sorted(Path(output_dir).rglob("*"))
     again = rows_of(curves.sweep_curves(spark, awkward_dir, output_dir))
     assert_same_rows(again, [(area, day, n, 0, 0, n) for area, day, n in left])
@@ -139,7 +163,9 @@ def test_merging_the_same_actuals_again_changes_no_amount(spark, awkward_dir, ou
 def test_refreshed_features_equal_a_full_rebuild(spark, data_dir, output_dir):
     actuals.refresh_price_features(spark, data_dir, output_dir)
     rebuilt = actuals.price_features(actuals.merge_actuals(spark, data_dir, output_dir))
-    assert_same_rows(rows_of(actuals.PRICE_FEATURES.read(spark, output_dir)), rows_of(actuals.PRICE_FEATURES.conform(rebuilt)))
+    assert_same_rows(
+        rows_of(actuals.PRICE_FEATURES.read(spark, output_dir)), rows_of(actuals.PRICE_FEATURES.conform(rebuilt))
+    )
 
 
 def test_unsound_weather_blocks_are_reported_and_conditions_decoded(spark, inputs, output_dir):

@@ -71,7 +71,11 @@ def least_loss(x, y, level):
     """Some best line passes through two of the points, or is flat through one."""
     points = set(zip(x, y))
     lines = [(py, 0.0) for _, py in points]
-    lines += [(ay - ax * (by - ay) / (bx - ax), (by - ay) / (bx - ax)) for (ax, ay), (bx, by) in combinations(points, 2) if ax != bx]
+    lines += [
+        (ay - ax * (by - ay) / (bx - ax), (by - ay) / (bx - ax))
+        for (ax, ay), (bx, by) in combinations(points, 2)
+        if ax != bx
+    ]
     return min(mean_pinball(y - intercept - slope * x, level) for intercept, slope in lines)
 
 
@@ -116,7 +120,10 @@ def test_ridge_from_partial_sums_equals_a_direct_fit(spark):
     inputs = rng.normal([0, 5e4], [1, 300], (200, 2))
     label = inputs @ [3, 0.01] + rng.normal(size=200)
     inputs[rng.random(inputs.shape) < 0.1] = np.nan
-    rows = [(1, n, *[None if np.isnan(v) else float(v) for v in row], 0.1, None, float(y)) for n, (row, y) in enumerate(zip(inputs, label))]
+    rows = [
+        (1, n, *[None if np.isnan(v) else float(v) for v in row], 0.1, None, float(y))
+        for n, (row, y) in enumerate(zip(inputs, label))
+    ]
     examples = spark.createDataFrame(rows, "g int, n int, a double, b double, flat double, absent double, y double")
     penalties = {"a": 2.0, "b": 30.0, "flat": 1.0, "absent": 1.0}
 
@@ -147,7 +154,11 @@ def test_deficit_classifier_never_sees_the_hour_it_predicts(spark, sample_dir):
     hidden = F.expr(f"area_id = 1 AND feed <> 'ptf' AND ts >= TIMESTAMP_NTZ '{cut}'")
     altered = market_hours.withColumn("amount", F.when(hidden, -9 * F.col("amount")).otherwise(F.col("amount")))
     before, after = (
-        [row[2] for row in rows_of(deficit_probabilities(hours, forecast_hours), "area_id", "ts", "probability") if row[1] <= cut]
+        [
+            row[2]
+            for row in rows_of(deficit_probabilities(hours, forecast_hours), "area_id", "ts", "probability")
+            if row[1] <= cut
+        ]
         for hours in (market_hours, altered)
     )
     assert after == pytest.approx(before, abs=1e-8)

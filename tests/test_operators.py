@@ -15,12 +15,16 @@ from wattshed.operators.windows import Lookback, number_rows, trim_trailing_zero
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 gappy_series = st.dictionaries(
-    st.tuples(st.integers(1, 2), st.integers(-30, 30)), st.none() | st.integers(-9, 9).map(float), min_size=12, max_size=90
+    st.tuples(
+        st.integers(1, 2), st.integers(-30, 30)
+    ), st.none() | st.integers(-9, 9).map(float), min_size=12, max_size=90
 )
 
 
 def series_frame(spark, series):
-    return spark.createDataFrame([(key, at(1, hour), y) for (key, hour), y in series.items()], "key int, ts timestamp_ntz, y double")
+    return spark.createDataFrame(
+        [(key, at(1, hour), y) for (key, hour), y in series.items()], "key int, ts timestamp_ntz, y double"
+    )
 
 
 def test_replace_by_key_keeps_repeats_and_other_keys(spark):
@@ -30,7 +34,9 @@ def test_replace_by_key_keeps_repeats_and_other_keys(spark):
 
 
 def test_an_older_version_replaces_nothing(spark):
-    stored = spark.createDataFrame([(1, "old", None), (2, "old", 5), (3, "old", 9)], "key int, value string, version int")
+    stored = spark.createDataFrame(
+        [(1, "old", None), (2, "old", 5), (3, "old", 9)], "key int, value string, version int"
+    )
     batch = spark.createDataFrame([(key, "new", 5) for key in (1, 2, 3)], stored.schema)
     merged = replace_by_key(stored, batch, ["key"], ["version"])
     assert rows_of(merged, "key", "value") == [(1, "new"), (2, "new"), (3, "old")]
@@ -45,7 +51,9 @@ def test_without_keys_matches_null_with_null(spark):
 @pytest.mark.parametrize(("required", "keys"), [([], [1, 2, 3]), (["a"], [1, 2]), (["a", "b"], [1])])
 def test_side_by_side_joins_as_required(spark, required, keys):
     rows = [(1, "a", 1.0), (1, "a", 1.0), (1, "b", None), (2, "a", None), (3, "b", 3.0), (4, "c", 4.0)]
-    wide = side_by_side(spark.createDataFrame(rows, "key int, label string, v double"), ["key"], "label", "v", ["a", "b"], required)
+    wide = side_by_side(
+        spark.createDataFrame(rows, "key int, label string, v double"), ["key"], "label", "v", ["a", "b"], required
+    )
     assert rows_of(wide) == [row for row in [(1, 1.0, None), (2, None, None), (3, None, 3.0)] if row[0] in keys]
 
 
@@ -67,13 +75,20 @@ def test_row_lags_and_means_match_pandas(spark, series, block):
 def test_previous_time_is_found_across_blocks(spark, series, block):
     result = with_previous_time(series_frame(spark, series), ["key"], "ts", "previous", block)
     expected = [
-        (key, at(1, hour), max((at(1, h) for k, h in series if k == key and h < hour), default=None)) for key, hour in series
+        (
+            key,
+            at(1, hour),
+            max((at(1, h) for k, h in series if k == key and h < hour), default=None),
+        ) for key, hour in series
     ]
     assert_same_rows(rows_of(result.drop("y")), expected)
 
 
 @few_examples
-@given(spans=st.lists(st.tuples(st.integers(-60, 60), st.sampled_from([1, 1, 2, 3, 25])), min_size=8, max_size=30), block=st.integers(1, 16))
+@given(
+    spans=st.lists(st.tuples(st.integers(-60, 60), st.sampled_from([1, 1, 2, 3, 25])), min_size=8, max_size=30),
+    block=st.integers(1, 16),
+)
 def test_merged_intervals_match_a_sequential_sweep(spark, spans, block):
     expected = []
     for start, length in sorted(spans):
@@ -81,7 +96,9 @@ def test_merged_intervals_match_a_sequential_sweep(spark, spans, block):
             expected[-1] = (0, expected[-1][1], max(expected[-1][2], start + length), expected[-1][3] + 1)
         else:
             expected.append((0, start, start + length, 1))
-    intervals = spark.createDataFrame([(0, start, start + length, 1) for start, length in spans], "key int, start long, end long, n long")
+    intervals = spark.createDataFrame(
+        [(0, start, start + length, 1) for start, length in spans], "key int, start long, end long, n long"
+    )
     assert_same_rows(rows_of(merge_intervals(intervals, ["key"], {"n": F.sum}, block)), expected)
 
 

@@ -4,7 +4,13 @@ import os
 from datetime import UTC, datetime
 
 from tests.support import assert_same_rows, at, market_body, rows_of, vendor_body, zipped
-from wattshed.jobs.landing import FETCH_STATUS, QUARANTINED_ENTRIES, QUARANTINED_RESPONSES, fetch_and_land, validate_responses
+from wattshed.jobs.landing import (
+    FETCH_STATUS,
+    QUARANTINED_ENTRIES,
+    QUARANTINED_RESPONSES,
+    fetch_and_land,
+    validate_responses,
+)
 from wattshed.plans import quality, vendor
 from wattshed.plans.market import latest_rows
 from wattshed.plans.requests import market_request_plan
@@ -18,14 +24,32 @@ from wattshed.sources.weather import scan_code_table
 
 def test_only_one_whole_json_object_is_well_formed(spark):
     objects = ["{}", ' {"items": [1]}\n', '{"items": 3, "checksum": 1}']
-    others = [None, "", "[]", "1", "{", "{} x", "{}{}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', "{'a': 1}", '{"a": 01}']
-    opened = open_envelopes(spark.createDataFrame([(body,) for body in objects + others], "body string"), "items", "variant")
+    others = [
+        None,
+        "",
+        "[]",
+        "1",
+        "{",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        "{'a': 1}",
+        '{"a": 01}',
+    ]
+    opened = open_envelopes(
+        spark.createDataFrame([(body,) for body in objects + others], "body string"), "items", "variant"
+    )
     assert dict(rows_of(opened, "body", "is_object")) == dict.fromkeys(objects, True) | dict.fromkeys(others, False)
 
 
 def test_landed_files_read_like_the_input_tables(spark, tmp_path):
     landed = {
-        "market/area_id=1/run_id=1/feed=reserve_price/0.json": market_body((at(2), {"price": 1}), (at(3), {"price": 1})).encode(),
+        "market/area_id=1/run_id=1/feed=reserve_price/0.json": market_body(
+            (at(2), {"price": 1}), (at(3), {"price": 1})
+        ).encode(),
         "market/area_id=1/run_id=2/feed=reserve_price/0.json": market_body((at(3), {"price": 2})).encode(),
         "market/area_id=1/run_id=3/feed=reserve_price/0.json": b"\xff not text",
         "vendor/area_id=1/run_id=4/feed=wind/latest.json": vendor_body((at(2), {"perc 10": "7"})).encode(),
@@ -72,7 +96,12 @@ def test_planned_requests_are_fetched_landed_and_retried_only_where_they_failed(
 
 
 def test_quarantine_holds_bodies_unchanged_and_each_once(spark, inputs, output_dir):
-    answers = [(200, '{"items": [{"date": "2025-01-01T00:00:00"}, {"date": "soon"}, null]}'), (200, ' {"items": ['), (503, "{ }"), (None, None)]
+    answers = [
+        (200, '{"items": [{"date": "2025-01-01T00:00:00"}, {"date": "soon"}, null]}'),
+        (200, ' {"items": ['),
+        (503, "{ }"),
+        (None, None),
+    ]
     rows = [(n, 1, 1, "balancing", 0, 1, at(1), *answer) for n, answer in enumerate(answers)]
     folder = inputs(market_responses=rows * 2)
     for _ in range(2):

@@ -41,7 +41,9 @@ def deliver(spark, tmp_path, output_dir):
 
 
 @pytest.mark.parametrize("stream", CASES)
-def test_newest_first_with_a_stop_and_a_repeated_delivery(spark, awkward_dir, output_dir, deliver, stopping_after, stream):
+def test_newest_first_with_a_stop_and_a_repeated_delivery(
+    spark, awkward_dir, output_dir, deliver, stopping_after, stream
+):
     table, definition, order = CASES[stream]
     newest_first = sorted(read_rows(awkward_dir, STREAMS[stream][1]), key=itemgetter(order), reverse=True)
     rows = [tuple(row.values()) for row in newest_first]

@@ -14,7 +14,7 @@ from wattshed.sinks.database import Database
 from wattshed.streaming.forecasts import keep_first_price_bands, keep_latest_vintages
 from wattshed.streaming.market import emit_price_spreads, keep_direction_features, upsert_amounts, watch_fetch_health
 from wattshed.streaming.outages import append_new_notices, keep_daily_outage
-from wattshed.streaming.runner import drain, read_stream
+from wattshed.streaming.runner import drain, read_stream, start
 
 JOBS = {
     "replay-fetches": landing.replay_fetches,
@@ -62,7 +62,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, table = STREAMS[args.name]
     writer = job(read_stream(spark, args.input, table, args.files_per_batch), args.output)
     if args.follow:
-        writer.start().awaitTermination()
+        start(writer).awaitTermination()
     else:
         drain(writer)
 
@@ -90,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
         shared.set_defaults(run=run)
         return shared
 
-    def add_group(command: str, summary: str, functions: Mapping[str, Callable], shared: argparse.ArgumentParser) -> None:
+    def add_group(
+        command: str, summary: str, functions: Mapping[str, Callable], shared: argparse.ArgumentParser
+    ) -> None:
         names = commands.add_parser(command, help=summary).add_subparsers(dest="name", required=True, metavar="NAME")
         for name, function in functions.items():
             purpose = function.__doc__.partition("\n")[0].replace("``", "")
@@ -110,7 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
     add_group("query", "compute a dataset or report", all_queries(), query)
 
-    publish = commands.add_parser("publish", help="publish the hourly tables to a database", parents=[options(_publish)])
+    publish = commands.add_parser(
+        "publish", help="publish the hourly tables to a database", parents=[options(_publish)]
+    )
     publish.add_argument("--url", required=True, help="JDBC URL")
     publish.add_argument("--connections", type=int, default=8, help="most connections per table")
     return parser

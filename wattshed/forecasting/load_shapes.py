@@ -44,7 +44,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, max_passes: int = 20) -> D
         )
         centres = [[start[name] for name in SHAPE] for start in starts] or [[1.0] * len(SHAPE)]
         for _ in range(max_passes):
-            means = {row[0]: list(row[1:]) for row in _assign(frozen, centres).groupBy("cluster_no").avg(*SHAPE).collect()}
+            clusters = _assign(frozen, centres).groupBy("cluster_no").avg(*SHAPE).collect()
+            means = {number: mean for number, *mean in clusters}
             moved = [means.get(number, centre) for number, centre in enumerate(centres)]
             if moved == centres:
                 break
@@ -64,5 +65,6 @@ def _assign(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFram
     return (
         profiles.withColumn("shape", F.expr(f"array({', '.join(SHAPE)})"))
         .withColumn("squares", squares)
-        .withColumns({"cluster_no": (F.array_position("squares", nearest) - 1).cast("int"), "distance": F.sqrt(nearest)})
+        .withColumn("cluster_no", (F.array_position("squares", nearest) - 1).cast("int"))
+        .withColumn("distance", F.sqrt(nearest))
     )

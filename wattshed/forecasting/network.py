@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.forecasting.pretrained import COVARIATES, PretrainedModel, gather_stretches, slide_windows
+from wattshed.forecasting.pretrained import COVARIATES, STRETCH, PretrainedModel, gather_stretches, slide_windows
 from wattshed.forecasting.protocol import HORIZONS
 from wattshed.operators.intervals import expand_intervals
 from wattshed.operators.quantiles import QUANTILE_LEVELS
@@ -58,7 +58,8 @@ def pretrain(history: DataFrame, passes: int = 6, rate: float = 0.05) -> Quantil
     training = history.where(~F.col("is_validation"))
     shared = expand_intervals(training, first, last, "stretch").withColumn("opens", F.col("stretch") * _STRETCH_HOURS)
     n_tasks = math.ceil(training.count() / (_STRETCH_HOURS * _STRETCHES_PER_TASK)) or 1
-    stretches = gather_stretches(shared.repartition(n_tasks, "area_id", "opens")).sortWithinPartitions("area_id", "opens")
+    # A fixed layout and order make the weights the same on every run.
+    stretches = gather_stretches(shared.repartition(n_tasks, *STRETCH)).sortWithinPartitions(*STRETCH)
 
     hidden_weights = np.random.default_rng(0).normal(0, _INPUTS**-0.5, _INPUTS * _HIDDEN)
     weights = np.concatenate([hidden_weights, np.zeros((_INPUTS + _HIDDEN) * _OUTPUTS)])

@@ -24,6 +24,7 @@ from wattshed.plans.features import MARKET_FEATURES
 from wattshed.plans.series import TARGET
 
 COVARIATES = (*MARKET_FEATURES, "week_part_weekday", "is_holiday", "sin1", "cos1")
+STRETCH = ["area_id", "opens"]
 
 
 class Network(Protocol):
@@ -91,8 +92,12 @@ def gather_stretches(hours: DataFrame) -> DataFrame:
     The caller has limited each such group to a context's length before ``opens`` and a fixed span after it.
     """
     hour = F.struct("hour_no", F.array(TARGET, *COVARIATES).alias("readings"))
-    gathered = hours.withColumns(daily_harmonics("ts")).groupBy("area_id", "opens").agg(F.collect_list(hour).alias("rows"))
-    return gathered.select("area_id", "opens", F.col("rows.hour_no").alias("hours"), F.flatten("rows.readings").alias("readings"))
+    return (
+        hours.withColumns(daily_harmonics("ts"))
+        .groupBy(*STRETCH)
+        .agg(F.collect_list(hour).alias("rows"))
+        .select(*STRETCH, F.col("rows.hour_no").alias("hours"), F.flatten("rows.readings").alias("readings"))
+    )
 
 
 def slide_windows(stretch: Any, context_hours: int, span: int | None = None) -> Windows:

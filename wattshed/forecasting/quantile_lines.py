@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.numbers import pinball_loss
+from wattshed.functions.labels import choose
+from wattshed.functions.numbers import pinball_loss, varies
+from wattshed.operators.intervals import expand_intervals
 from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import first_per_key
 from wattshed.plans.series import AREA, known_amounts
@@ -29,6 +31,7 @@ _LINE = "area_id bigint, quantile_pct int, n_pairs bigint, intercept double, slo
 _LOSS_TOLERANCE = 1e-5
 _GOLDEN = (math.sqrt(5) - 1) / 2
 _SLOPES_PER_SIDE = 8
+_SKETCH_ACCURACY = 100_000
 
 
 def spread_lines(market_hours: DataFrame) -> DataFrame:
@@ -50,9 +53,10 @@ def fit_quantile_lines(
     large_areas = pairs.groupBy(*AREA).count().where(F.col("count") > max_pairs_per_task)
     if large_areas.isEmpty():
         return pairs.groupBy(*AREA).applyInArrow(fit_area, _LINE)
-    ordinary = salted_join(pairs, large_areas, AREA, "left_anti", salt="x").groupBy(*AREA).applyInArrow(fit_area, _LINE)
-    large = _fit_across_tasks(materialize(salted_join(pairs, large_areas, AREA, "left_semi", salt="x"), "pairs"), quantile_pcts)
-    return ordinary.unionByName(large.select(*ordinary.columns))
+    ordinary, large = (salted_join(pairs, large_areas, AREA, how, salt="x") for how in ("left_anti", "left_semi"))
+    in_tasks = ordinary.groupBy(*AREA).applyInArrow(fit_area, _LINE)
+    across_tasks = _fit_across_tasks(materialize(large, "pairs"), quantile_pcts)
+    return in_tasks.unionByName(across_tasks.select(*in_tasks.columns))
 
 
 def _fit_area(pairs: pa.Table, quantile_pcts: Sequence[int]) -> pa.Table:
@@ -99,32 +103,46 @@ def _golden_section(x: np.ndarray, y: np.ndarray, level: float) -> tuple[float,
 
 def _fit_across_tasks(pairs: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
     """Score a fan of slopes per pass, then narrow the fan to the neighbours of the best one."""
+    too_wide = F.col("reach") * F.col("x_spread") > _LOSS_TOLERANCE * (1 + F.col("mean_loss"))
+    fans = _widest_fans(pairs, quantile_pcts)
+    while True:
+        scored = _score_fans(pairs, fans, quantile_pcts)
+        fans = materialize(first_per_key(scored, _FIT, ["mean_loss", F.abs("side"), "side"]), "fans")
+        if fans.where(too_wide).isEmpty():
+            return fans
+
+
+def _widest_fans(pairs: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
+    """Per area and quantile, a flat ``slope`` and a ``reach`` around it that must contain the best one."""
     x, y, level = F.col("x"), F.col("y"), F.col("quantile_pct") / 100
     means = pairs.groupBy(*AREA).agg(F.avg(x).alias("x_mean"), F.avg(y).alias("y_mean"))
-    # Mean deviations are at most twice those from the median, hence the factor in the bound on the slope.
+    # Deviations from the mean are at most twice those from the median, hence the factor.
     steepest = F.try_divide(2 * F.col("y_spread") / F.least(level, 1 - level), "x_spread")
-    fans = materialize(
+    return (
         salted_join(pairs, means, AREA, salt="x")
         .groupBy(*AREA)
         .agg(
-            F.when(F.min(x) < F.max(x), F.avg(F.abs(x - F.col("x_mean")))).otherwise(0.0).alias("x_spread"),
+            F.when(varies(x), F.avg(F.abs(x - F.col("x_mean")))).otherwise(0.0).alias("x_spread"),
             F.avg(F.abs(y - F.col("y_mean"))).alias("y_spread"),
         )
         .withColumn("quantile_pct", F.explode(F.lit(list(quantile_pcts))))
-        .withColumns({"slope": F.lit(0.0), "reach": F.zeroifnull(steepest)}),
-        "fans",
+        .withColumns({"slope": F.lit(0.0), "reach": F.zeroifnull(steepest)})
+    )
+
+
+def _score_fans(pairs: DataFrame, fans: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
+    """Each fan's evenly spaced slopes with their intercepts and losses. ``reach`` becomes their spacing."""
+    side, spacing = F.col("side"), F.col("reach") / _SLOPES_PER_SIDE
+    slopes = expand_intervals(fans, F.lit(-_SLOPES_PER_SIDE), F.lit(_SLOPES_PER_SIDE), "side").select(
+        *_FIT, "x_spread", side, (F.col("slope") + side * spacing).alias("slope"), spacing.alias("reach")
+    )
+    residual, pct = F.col("y") - F.col("slope") * F.col("x"), F.col("quantile_pct")
+    quantiles = F.percentile_approx(residual, [each / 100 for each in quantile_pcts], _SKETCH_ACCURACY)
+    intercept = choose(pct, {each: quantiles[index] for index, each in enumerate(quantile_pcts)})
+    lines = salted_join(pairs, slopes, AREA, salt="x").groupBy(*slopes.columns).agg(intercept.alias("intercept"))
+    loss = pinball_loss(residual - F.col("intercept"), pct / 100)
+    return (
+        salted_join(pairs, lines, AREA, salt="x")
+        .groupBy(*lines.columns)
+        .agg(F.count("*").alias("n_pairs"), F.avg(loss).alias("mean_loss"))
     )
-    residual = y - F.col("slope") * x
-    while True:
-        step = F.col("reach") / _SLOPES_PER_SIDE
-        slopes = fans.withColumn("side", F.explode(F.sequence(F.lit(-_SLOPES_PER_SIDE), F.lit(_SLOPES_PER_SIDE))))
-        slopes = slopes.select(*_FIT, "x_spread", "side", (F.col("slope") + F.col("side") * step).alias("slope"), step.alias("reach"))
-        quantiles = F.percentile_approx(residual, [pct / 100 for pct in quantile_pcts], 100_000)
-        own_quantile = F.element_at(quantiles, F.array_position(F.lit(list(quantile_pcts)), F.col("quantile_pct")).cast("int"))
-        lines = salted_join(pairs, slopes, AREA, salt="x").groupBy(*slopes.columns).agg(own_quantile.alias("intercept"))
-        scored = salted_join(pairs, lines, AREA, salt="x").groupBy(*lines.columns).agg(
-            F.count("*").alias("n_pairs"), F.avg(pinball_loss(residual - F.col("intercept"), level)).alias("mean_loss")
-        )
-        fans = materialize(first_per_key(scored, _FIT, ["mean_loss", F.abs("side"), "side"]), "fans")
-        if fans.where(F.col("reach") * F.col("x_spread") > _LOSS_TOLERANCE * (1 + F.col("mean_loss"))).isEmpty():
-            return fans

@@ -63,8 +63,8 @@ def recursive_forecast(series: DataFrame, hours_ahead: int = 24, penalty: float
         return F.count("*") * F.covar_pop(a, b)
 
     # The normal equations of a ridge regression on two centred inputs, solved by Cramer's rule.
-    lag_lag, lag_mean, mean_mean = scatter("lag1", "lag1") + penalty, scatter("lag1", "mean3"), scatter("mean3", "mean3") + penalty
-    lag_target, mean_target = scatter("lag1", TARGET), scatter("mean3", TARGET)
+    lag_lag, mean_mean = scatter("lag1", "lag1") + penalty, scatter("mean3", "mean3") + penalty
+    lag_mean, lag_target, mean_target = scatter("lag1", "mean3"), scatter("lag1", TARGET), scatter("mean3", TARGET)
     determinant = lag_lag * mean_mean - lag_mean * lag_mean
     per_lag = F.try_divide(lag_target * mean_mean - mean_target * lag_mean, determinant)
     per_mean = F.try_divide(mean_target * lag_lag - lag_target * lag_mean, determinant)

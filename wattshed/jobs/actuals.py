@@ -38,7 +38,8 @@ def merge_actuals(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
         .otherwise("updated")
     )
     with cached(revised_actuals(responses)) as batch:
-        before = table.read_around(batch).withColumnRenamed("amount", "old_amount").withColumn("was_stored", F.lit(True))
+        stored = table.read_around(batch)
+        before = stored.withColumnRenamed("amount", "old_amount").withColumn("was_stored", F.lit(True))
         changes = materialize(batch.join(before, AREA_FEED_HOUR, "left").withColumn("action", action), "changes")
     table.replace(changes.where(F.col("action") != "unchanged"), AREA_FEED_HOUR)
     return (

@@ -77,10 +77,11 @@ def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
         ),
         "sweep",
     )
-    table.rewrite(
-        _days(tally.where(F.col("n_expired") + F.col("n_repeated") > 0)),
-        lambda stored: salted_join(_with_day(stored), limits, ["area_id"], "left").where(~is_expired).dropDuplicates(POINT),
-    )
+
+    def repair(stored: DataFrame) -> DataFrame:
+        return salted_join(_with_day(stored), limits, ["area_id"], "left").where(~is_expired).dropDuplicates(POINT)
+
+    table.rewrite(_days(tally.where(F.col("n_expired") + F.col("n_repeated") > 0)), repair)
     left = _with_day(table.read()).groupBy(*_AREA_DAY).agg(F.count("*").alias("n_after"))
     return tally.join(left, _AREA_DAY, "left").fillna({"n_after": 0})
 

@@ -26,9 +26,13 @@ VERDICTS = Table(
     "n_hours bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, fetched_at timestamp_ntz",
     by_day("fetched_at"),
 )
-QUARANTINED_RESPONSES = Table("quarantined_responses", f"{SCHEMAS['market_responses']}, verdict string", by_day("fetched_at"))
+QUARANTINED_RESPONSES = Table(
+    "quarantined_responses", f"{SCHEMAS['market_responses']}, verdict string", by_day("fetched_at")
+)
 QUARANTINED_ENTRIES = Table(
-    "quarantined_entries", "response_id bigint, position int, entry string, fetched_at timestamp_ntz", by_day("fetched_at")
+    "quarantined_entries",
+    "response_id bigint, position int, entry string, fetched_at timestamp_ntz",
+    by_day("fetched_at"),
 )
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
-def salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str = "ts") -> DataFrame:
+def salted_join(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str = "ts"
+) -> DataFrame:
     """An inner, left, semi or anti join that deals each key's rows out by the hash of the column ``salt``.
 
     A lookup with one row per area grows with the data, so it is never forced into a broadcast; Spark still

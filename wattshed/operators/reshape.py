@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,23 +30,16 @@ def side_by_side(
     collapse before the shuffle.
     """
     which = F.col(label)
-    wide = (
-        df.where(which.isin(*series))
-        .groupBy(*keys)
-        .agg(
-            *[F.max(F.when(which == name, F.col(value))).alias(name) for name in series],
-            reduce(lambda so_far, name: so_far & F.bool_or(which == name), required, F.lit(True)).alias(
-                "_complete"
-            ),
-        )
-    )
+    values = [F.max(F.when(which == name, F.col(value))).alias(name) for name in series]
+    is_complete = reduce(and_, [F.bool_or(which == name) for name in required], F.lit(True))
+    wide = df.where(which.isin(*series)).groupBy(*keys).agg(*values, is_complete.alias("_complete"))
     return wide.where("_complete").drop("_complete")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores.
+    """Give every core a share of an input that has fewer files than the cluster has cores.
 
-    Splits follow the bytes on disk, which understates the work in packed rows. A large scan is left as it is.
+    Scan splits follow the bytes on disk, which understates the work in packed rows. Many files are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df

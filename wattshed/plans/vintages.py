@@ -160,10 +160,13 @@ def missing_pinned_issues(runs: DataFrame, vintages: DataFrame) -> DataFrame:
 
 def ensemble_band_coverage(by_lead: DataFrame, market_hours: DataFrame, responses: DataFrame) -> DataFrame:
     """How often each ensemble's band held the revised actual consumption, and how wide it was, by lead day."""
-    revised = revised_actuals(responses, ["realtime_consumption"]).select(*AREA_HOUR, F.col("amount").alias("consumption"))
-    actuals = replace_by_key(market_columns(market_hours, "consumption"), revised, AREA_HOUR)
+    revised = revised_actuals(responses, ["realtime_consumption"])
+    stored = market_columns(market_hours, "consumption")
+    actuals = replace_by_key(stored, revised.select(*AREA_HOUR, F.col("amount").alias("consumption")), AREA_HOUR)
     bands = [
-        F.struct(F.lit(name).alias("ensemble"), *[F.col(ENSEMBLE_COLUMNS[name, edge]).alias(edge) for edge in ENSEMBLE_BAND])
+        F.struct(
+            F.lit(name).alias("ensemble"), *[F.col(ENSEMBLE_COLUMNS[name, edge]).alias(edge) for edge in ENSEMBLE_BAND]
+        )
         for name in ENSEMBLE_ISSUE_TIMES
     ]
     pairs = by_lead.join(actuals, AREA_HOUR).select("area_id", "lead_day", "consumption", F.inline(F.array(*bands)))

@@ -33,7 +33,8 @@ def site_readings(blocks: DataFrame, variables: Sequence[str] = VARIABLES) -> Da
     A row comes wholly from one run, that of the newest block with the hour: a site that this run missed is
     null rather than filled from an older forecast.
     """
-    version, lists = F.struct(*BLOCK_VERSION), F.struct(F.struct(*BLOCK_VERSION).alias("version"), *variables)
+    version = F.struct(*BLOCK_VERSION)
+    lists = F.struct(version.alias("version"), *variables)
     # The sites of a run are set side by side while still packed, which leaves a seventh of the rows to sort.
     packed = (
         blocks.where(F.col("site_no").isin(*SITES) & is_sound())
@@ -48,13 +49,15 @@ def site_readings(blocks: DataFrame, variables: Sequence[str] = VARIABLES) -> Da
         values = [reading(f"{site}.{variable}").alias(variable) for variable in variables]
         return F.struct(f"{site}.version", *values).alias(site)
 
+    # A run may hold blocks on different grids. Each site's struct starts with its version, so max is the newest.
     per_run = (
         expand_grid(packed)
         .select(*AREA_UTC_HOUR, "run_id", "version", computed_once(F.struct(*map(at_hour, SITES.values()))).alias("at"))
         .groupBy(*AREA_UTC_HOUR, "run_id")
         .agg(F.max("version").alias("version"), *[F.max(f"at.{site}").alias(site) for site in SITES.values()])
     )
-    return first_per_key(per_run, AREA_UTC_HOUR, descending("version")).select(*AREA_UTC_HOUR, *SITES.values(), "version.*")
+    newest_run = first_per_key(per_run, AREA_UTC_HOUR, descending("version"))
+    return newest_run.select(*AREA_UTC_HOUR, *SITES.values(), "version.*")
 
 
 def variable_table(readings: DataFrame, variable: str) -> DataFrame:

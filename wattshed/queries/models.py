@@ -62,7 +62,9 @@ def walk_forward_quantile_choice(spark: SparkSession, data_dir: str) -> DataFram
 def horizon_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the baseline's backtest as CSV, one export per horizon; returns the exports read back."""
     exported = export_baseline(spark, data_dir, new_folder(spark, "export"))
-    return exported.select("area_id", "horizon", "ts", "folder", "export_name", "predictions", *protocol.QUANTILE_COLUMNS)
+    return exported.select(
+        "area_id", "horizon", "ts", "folder", "export_name", "predictions", *protocol.QUANTILE_COLUMNS
+    )
 
 
 def next_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,9 @@ def pretrained_quantile_backtest(spark: SparkSession, data_dir: str) -> DataFram
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline and the ridge model backtested on the same hours, ranked per horizon."""
     history = protocol.hold_out(_frozen_features(spark, data_dir))
-    return scores.leaderboard({model.__name__: model(history) for model in (baseline.seasonal_baseline, covariate_ridge)})
+    return scores.leaderboard(
+        {model.__name__: model(history) for model in (baseline.seasonal_baseline, covariate_ridge)}
+    )
 
 
 def direction_sign_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

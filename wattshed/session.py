@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where a following aggregate would rather keep the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A shuffled row may be a whole compressed response, so a small partition can be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording a call site for every expression dominates the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

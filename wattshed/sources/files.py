@@ -21,7 +21,13 @@ def read_market_files(spark: SparkSession, root: str) -> DataFrame:
     return _as_table(
         _files(spark, root, "*.json"),
         "market_responses",
-        {"response_id": _file_id(), "page_no": page_no, "attempt": F.lit(1), "http_status": F.lit(HTTP_OK), "body": _text()},
+        {
+            "response_id": _file_id(),
+            "page_no": page_no,
+            "attempt": F.lit(1),
+            "http_status": F.lit(HTTP_OK),
+            "body": _text(),
+        },
     )
 
 
@@ -34,7 +40,12 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
     """``forecast_archives`` from ``area_id=1/ensemble=ens/content_code=2101/<yyyy-MM>.zip``."""
     # Taken from the path, since partition discovery would read the code as a number and lose leading zeros.
     content_code = F.regexp_extract("path", "/content_code=([^/]*)/", 1)
-    columns = {"archive_id": _file_id(), "content_code": content_code, "archive_month": _stem(), "zip_bytes": F.col("content")}
+    columns = {
+        "archive_id": _file_id(),
+        "content_code": content_code,
+        "archive_month": _stem(),
+        "zip_bytes": F.col("content"),
+    }
     return _as_table(_files(spark, root, "*.zip"), "forecast_archives", columns)
 
 

@@ -1,7 +1,7 @@
 """Streams of market responses and hourly market values.
 
-Revisions arrive days late, so there is no watermark. What a stream must remember is kept in partitioned tables
-rather than in executor state, and a batch reads only the partitions that it touches.
+Revisions arrive days late and must still count, so there is no watermark. The upsert and the features use their
+own table as their state. The spread and the health counts keep one small state row per hour or response.
 """
 
 from __future__ import annotations
@@ -109,5 +109,8 @@ def watch_fetch_health(responses: DataFrame, output_dir: str) -> DataStreamWrite
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    writer = into_table(counts, FETCH_HEALTH, output_dir, lambda table, changed: table.replace(changed, ["feed", "window_start"]))
-    return writer.outputMode("update")
+
+    def apply(table: StoredTable, changed: DataFrame) -> None:
+        table.replace(changed, ["feed", "window_start"])
+
+    return into_table(counts, FETCH_HEALTH, output_dir, apply).outputMode("update")

@@ -19,7 +19,11 @@ DAILY_OUTAGE = Table("daily_outage", "area_id bigint, failure_day date, failure_
 
 def append_new_notices(fetched: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append each notice the first time it is seen."""
-    return into_table(fetched, NOTICES, output_dir, lambda table, batch: table.insert_new(distinct_notices(batch), NOTICE))
+
+    def apply(table: StoredTable, batch: DataFrame) -> None:
+        table.insert_new(distinct_notices(batch), NOTICE)
+
+    return into_table(fetched, NOTICES, output_dir, apply)
 
 
 def keep_daily_outage(fetched: DataFrame, output_dir: str) -> DataStreamWriter:

@@ -1,7 +1,7 @@
 """Reading input tables as file streams, and running the writers of this package.
 
 Every streaming job takes a streaming DataFrame and an output location and returns a configured writer.
-Call ``start()`` on it to follow new files, or hand it to :func:`drain` to catch up and stop.
+Hand that to :func:`start` to follow new files, or to :func:`drain` to catch up and stop.
 """
 
 from __future__ import annotations
@@ -10,12 +10,19 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattshed.sinks.table import StoredTable, Table
 from wattshed.sources.tables import SCHEMAS, read_table, table_path
 from wattshed.workspace import new_folder
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow the folder of an input table as files land in it."""
@@ -51,6 +58,19 @@ def into_table(
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream. Unless the session says otherwise, its state lives on disk instead of on the heap."""
+    conf = SparkSession.active().conf
+    defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
+    for key, value in defaults.items():
+        conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key in defaults:
+            conf.unset(key)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has landed so far, batch by batch, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(writer.trigger(availableNow=True)).awaitTermination()
