@@ -72,3 +72,10 @@ def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, output
     writer = replay_table(spark, awkward_dir, "market_hours").writeStream.option("checkpointLocation", output_dir)
     drain(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
     assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == len(read_rows(awkward_dir, "market_hours"))
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, output_dir, deliver):
+    before = spark.conf.getAll
+    deliver("price-spreads", [(1, "ptf", at(1), 100.0)])
+    assert any(Path(output_dir).rglob("*.changelog"))
+    assert spark.conf.getAll == before

@@ -38,9 +38,12 @@ def load_curves(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     expiries = pending.groupBy("area_id", F.col("expired_day").alias("day")).agg(F.max("turn").alias("last_expiry"))
     pages = market.answered(responses, [_FEED]).join(pending.select(*RUN, "turn"), RUN)
 
+    def unexpired(stored: DataFrame) -> DataFrame:
+        return salted_join(_with_day(stored), expiries, _AREA_DAY, "left_anti", salt=F.spark_partition_id())
+
     def expire_and_append() -> None:
         table = _open_curves(spark, input_dir, output_dir)
-        table.rewrite(_days(expiries), lambda stored: salted_join(_with_day(stored), expiries, _AREA_DAY, "left_anti"))
+        table.rewrite(_days(expiries), unexpired)
         points = _with_day(market.scan_items(pages, [_FEED], market.FEED_FIELDS[_FEED]))
         dated = salted_join(points, expiries, _AREA_DAY, "left", salt="response_id")
         surviving = dated.where(F.col("turn") >= F.coalesce("last_expiry", "turn"))
@@ -79,7 +82,7 @@ def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     )
 
     def repair(stored: DataFrame) -> DataFrame:
-        return salted_join(_with_day(stored), limits, ["area_id"], "left").where(~is_expired).dropDuplicates(POINT)
+        return salted_join(_with_day(stored.dropDuplicates(POINT)), limits, ["area_id"], "left").where(~is_expired)
 
     table.rewrite(_days(tally.where(F.col("n_expired") + F.col("n_repeated") > 0)), repair)
     left = _with_day(table.read()).groupBy(*_AREA_DAY).agg(F.count("*").alias("n_after"))

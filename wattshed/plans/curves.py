@@ -65,8 +65,9 @@ def outage_price_impact(curve_points: DataFrame, daily_outage: DataFrame) -> Dat
     price, supply, demand = F.col("price"), F.col("supply"), F.col("demand")
     clears_if_restored = supply + F.col("failure_mw") > demand - _VOLUME_TOLERANCE
     points = _complete_points(curve_points).withColumn("failure_day", F.to_date("ts"))
+    outages = where_known(daily_outage, "failure_mw")
     return (
-        salted_join(points, where_known(daily_outage, "failure_mw"), ["area_id", "failure_day"], salt="supply")
+        salted_join(points, outages, ["area_id", "failure_day"], salt=F.spark_partition_id())
         .groupBy(*AREA_HOUR, "failure_mw")
         .agg(
             F.min(F.when(supply >= demand, price)).alias("clearing_price"),

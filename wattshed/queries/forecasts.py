@@ -23,7 +23,7 @@ def price_band_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "price-bands")
     loads.capture_price_bands(spark, data_dir, output_dir)
     stored = loads.read_all(spark, output_dir, loads.PRICE_BANDS.values())
-    return stored.drop("delivery_day", "response_id").withColumnRenamed("fetched_at", "captured_at")
+    return stored.drop("delivery_day", "response_id", "position").withColumnRenamed("fetched_at", "captured_at")
 
 
 def pinned_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def stream_daily_outage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_band_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first price band of each morning and midday window."""
     bands = _replay(spark, data_dir, "vendor_responses", forecasts.keep_first_price_bands, forecasts.CAPTURED_BANDS)
-    return bands.drop("delivery_day", "fetched_at")
+    return bands.drop("delivery_day", "fetched_at", "position")
 
 
 def stream_latest_vintage(spark: SparkSession, data_dir: str) -> DataFrame:

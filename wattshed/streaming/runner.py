@@ -7,7 +7,8 @@ Hand that to :func:`start` to follow new files, or to :func:`drain` to catch up
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,7 +53,9 @@ def into_table(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(table.open(batch.sparkSession, output_dir), batch)
+        # A stateful stream turns adaptive execution off, but table writes rely on it to size their files.
+        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(table.open(batch.sparkSession, output_dir), batch)
 
     checkpoint = f"{output_dir}/_checkpoints/{table.name}"
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -60,17 +63,26 @@ def into_table(
 
 def start(writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream. Unless the session says otherwise, its state lives on disk instead of on the heap."""
-    conf = SparkSession.active().conf
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
-    for key, value in defaults.items():
-        conf.set(key, value)
-    try:
+    spark = SparkSession.active()
+    with _settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
         return writer.start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
 
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has landed so far, batch by batch, then stop."""
     start(writer.trigger(availableNow=True)).awaitTermination()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
