@@ -1,7 +1,14 @@
 """Reading payloads from tables and from files, and fetching them. The corrupt bodies are made up."""
 
+import io
+import json
 import os
 from datetime import UTC, datetime
+from http.client import IncompleteRead
+from urllib.error import HTTPError
+from urllib.response import addinfourl
+
+import pytest
 
 from tests.support import assert_same_rows, at, market_body, rows_of, vendor_body, zipped
 from wattshed.jobs.landing import (
@@ -19,6 +26,7 @@ from wattshed.sources import files
 from wattshed.sources.envelopes import open_envelopes
 from wattshed.sources.fetch import Answer
 from wattshed.sources.tables import SCHEMAS
+from wattshed.sources.transport import HttpTransport
 from wattshed.sources.weather import scan_code_table
 
 
@@ -83,7 +91,7 @@ def test_planned_requests_are_fetched_landed_and_retried_only_where_they_failed(
 
     def healthy(request, try_no):
         assert request["feed"] == "marginal_price" and request["window_start"] == "2025-01-02T00:00:00+03:00"
-        return Answer(200, body, ids[request["feed"]], fetched_at)
+        return Answer(200, body)
 
     def outcomes():
         return rows_of(FETCH_STATUS.read(spark, output_dir), "outcome", "tries", "wait_seconds")
@@ -95,6 +103,29 @@ def test_planned_requests_are_fetched_landed_and_retried_only_where_they_failed(
     assert rows_of(market.marginal_price(spark, output_dir)) == [(1, at(8), 42.0)]
 
 
+@pytest.mark.parametrize(
+    ("failure", "answer"),
+    [
+        (None, Answer(200, "{}")),
+        (HTTPError("", 429, "", {}, None), Answer(429)),
+        (IncompleteRead(b""), Answer(None)),
+        (TimeoutError(), Answer(None)),
+    ],
+)
+def test_http_transport_posts_the_window_and_reports_failures(monkeypatch, failure, answer):
+    def urlopen(post, timeout):
+        assert post.full_url == "https://market.invalid/7/prices"
+        assert json.loads(post.data) == {"startDate": "from", "endDate": "to", "region": "north"}
+        if failure:
+            raise failure
+        return addinfourl(io.BytesIO(b"{}"), {}, post.full_url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    urls, parameters = {"prices": "https://market.invalid/{area_id}/prices"}, {"prices": {"region": "north"}}
+    request = {"area_id": 7, "feed": "prices", "window_start": "from", "window_end": "to"}
+    assert HttpTransport(urls, parameters=parameters)(request, 1) == answer
+
+
 def test_quarantine_holds_bodies_unchanged_and_each_once(spark, inputs, output_dir):
     answers = [
         (200, '{"items": [{"date": "2025-01-01T00:00:00"}, {"date": "soon"}, null]}'),

@@ -30,7 +30,8 @@ def load_curves(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Apply the curve runs that were not applied yet: each expires exactly one old day, then appends its pages.
 
     The outcome is that of applying the runs one by one in order of their start. A day that two runs fetched is
-    stored twice and a day whose run was missed stays; :func:`sweep_curves` repairs both.
+    stored twice and a day whose run was missed stays; :func:`sweep_curves` repairs both. A run is applied
+    only once, so list it in ``load_runs`` no sooner than its pages have landed.
     """
     responses, runs = read_tables(spark, input_dir, "market_responses", "load_runs")
     applied = APPLIED_RUNS.open(spark, output_dir)

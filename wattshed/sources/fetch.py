@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattshed.functions.clock import MARKET_UTC_OFFSET_HOURS
 from wattshed.operators.revisions import first_per_key
 from wattshed.sources.envelopes import landed_once
 from wattshed.sources.market import HTTP_OK
@@ -26,11 +27,15 @@ STATUS_COLUMNS = (
 )
 
 _REQUESTS_PER_BATCH = 256
+_MARKET_ZONE = timezone(timedelta(hours=MARKET_UTC_OFFSET_HOURS))
 
 
 @dataclass(frozen=True)
 class Answer:
-    """What one try brought back. A ``status`` of ``None`` is a network failure."""
+    """What one try brought back. A ``status`` of ``None`` is a network failure.
+
+    A live transport may leave out the id and the time; a successful answer then gets both.
+    """
 
     status: int | None
     body: str | None = None
@@ -84,7 +89,8 @@ def fetch_requests(
                 ]
                 yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
 
-    return requests.mapInArrow(fetch_partition, schema)
+    response_id = F.when(F.col("outcome") == "ok", F.coalesce("response_id", F.xxhash64(*REQUEST, "fetched_at")))
+    return requests.mapInArrow(fetch_partition, schema).withColumn("response_id", response_id)
 
 
 def logged_requests(responses: DataFrame, policies: Mapping[str, RetryPolicy] = FEED_POLICIES) -> DataFrame:
@@ -115,7 +121,8 @@ def _fetch(
         except OSError:
             answer = Answer(None)
         if answer.status == HTTP_OK:
-            return status | vars(answer) | {"outcome": "ok"}
+            fetched_at = answer.fetched_at or datetime.now(_MARKET_ZONE).replace(tzinfo=None)
+            return status | vars(answer) | {"outcome": "ok", "fetched_at": fetched_at}
         if policy.retry_on is not None and answer.status not in policy.retry_on:
             break
         pause = policy.wait_seconds * (try_no if policy.growing_waits else 1)
