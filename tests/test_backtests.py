@@ -17,7 +17,8 @@ from wattshed.forecasting.protocol import as_forecasts, backtest, hold_out, long
 from wattshed.forecasting.ridge import covariate_ridge
 from wattshed.forecasting.scores import best_quantiles, leaderboard, quantile_scores
 from wattshed.jobs.backtest import EXPORTS, IRREGULAR_AREAS, SCORECARDS, run_backtest
-from wattshed.plans.series import TARGET, stored_direction
+from wattshed.keys import TARGET
+from wattshed.plans.series import stored_direction
 from wattshed.queries import features, models
 from wattshed.sinks.csv_export import MANIFEST, export_horizons, read_exports
 from wattshed.sources.tables import read_table

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wattshed.forecasting.protocol import hold_out
 from wattshed.functions.calendar import daily_harmonics
+from wattshed.keys import AREA, AREA_HOUR, TARGET
 from wattshed.operators.windows import Lookback
 from wattshed.plans.features import DAY, WEEK
-from wattshed.plans.series import AREA, AREA_HOUR, TARGET, forecast_columns, market_columns
+from wattshed.plans.series import forecast_columns, market_columns
 from wattshed.workspace import materialize
 
 _LOOKBACK = Lookback(AREA, "hour_no", reach=WEEK)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import root_mean_square, varies
+from wattshed.keys import AREA_HOUR
 from wattshed.operators.filters import where_known
-from wattshed.plans.series import AREA_HOUR, known_amounts
+from wattshed.plans.series import known_amounts
 from wattshed.plans.vintages import pair_with_outcomes
 from wattshed.plans.weather import area_weather
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from wattshed.forecasting.protocol import HORIZONS
 from wattshed.functions.calendar import daily_harmonics
 from wattshed.functions.clock import from_hour_number
+from wattshed.keys import TARGET
 from wattshed.operators.quantiles import QUANTILE_LEVELS
 from wattshed.plans.features import MARKET_FEATURES
-from wattshed.plans.series import TARGET
 
 COVARIATES = (*MARKET_FEATURES, "week_part_weekday", "is_holiday", "sin1", "cos1")
 STRETCH = ["area_id", "opens"]

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.labels import choose
 from wattshed.functions.numbers import pinball_loss, varies
+from wattshed.keys import AREA
 from wattshed.operators.intervals import expand_intervals
 from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import first_per_key
-from wattshed.plans.series import AREA, known_amounts
+from wattshed.plans.series import known_amounts
 from wattshed.workspace import materialize
 
 SPREAD_QUANTILE_PCTS = (5, 50, 95)

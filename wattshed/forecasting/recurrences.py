@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import add_hours
 from wattshed.functions.numbers import ties_with
+from wattshed.keys import AREA, TARGET
 from wattshed.operators.revisions import first_per_key
 from wattshed.operators.windows import BLOCK_LENGTH, Lookback, number_rows, time_block
-from wattshed.plans.series import AREA, TARGET
 
 ALPHA_PCTS = (10, 20, 30, 40, 50, 60, 70, 80, 90)
 MIN_EXAMPLES = 24

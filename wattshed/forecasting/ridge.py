@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.forecasting.protocol import HORIZONS, as_forecasts, rolling_origins
-from wattshed.forecasting.scores import AREA_HORIZON
 from wattshed.functions.calendar import daily_harmonics
 from wattshed.functions.evaluation import computed_once
+from wattshed.keys import AREA, AREA_HORIZON, TARGET
 from wattshed.operators.joins import salted_join
 from wattshed.operators.quantiles import QUANTILE_LEVELS
 from wattshed.operators.windows import Lookback
 from wattshed.plans.features import DAY, MARKET_FEATURES, TARGET_MEANS, WEEK
-from wattshed.plans.series import AREA, TARGET
 from wattshed.workspace import materialize
 
 MIN_TRAINING_HOURS = WEEK
@@ -47,12 +46,14 @@ def fit_ridge(examples: DataFrame, by: Sequence[str], label: str, penalties: Map
             products = [(design[rows].T @ design[rows]).ravel() for rows in groups]
             yield batch[by].iloc[[rows[0] for rows in groups]].assign(products=products)
 
-    def solve(partials: pa.Table) -> pa.Table:
+    def solve(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = 2 * (len(inputs) + 1)
-        products = partials["products"].combine_chunks().flatten().to_numpy().reshape(-1, size, size)
-        means, weights = _solve(products.sum(axis=0), np.array([*penalties.values()]))
-        fit = {"intercept": means[-1:], "centres": [means[:-1]], "weights": [weights]}
-        return pa.table({key: partials[key][:1] for key in by} | fit)
+        products = np.zeros((size, size))
+        for batch in partials:
+            products += batch["products"].flatten().to_numpy().reshape(-1, size, size).sum(axis=0)
+            group = {key: batch[key][:1] for key in by}
+        means, weights = _solve(products, np.array([*penalties.values()]))
+        yield pa.record_batch(group | {"intercept": means[-1:], "centres": [means[:-1]], "weights": [weights]})
 
     return (
         examples.select(*by, *inputs, label)

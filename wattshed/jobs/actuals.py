@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.keys import AREA, AREA_FEED_HOUR, AREA_HOUR
 from wattshed.operators.windows import number_rows
 from wattshed.plans.features import BY_ROW, DAY, PRICE_LAGS, WEEK, price_lags
 from wattshed.plans.market import revised_actuals
 from wattshed.plans.prices import price_spread
-from wattshed.plans.series import AREA, AREA_FEED_HOUR, AREA_HOUR
 from wattshed.sinks.table import Table, by_week
 from wattshed.sources.tables import SCHEMAS, read_tables
 from wattshed.workspace import cached, materialize

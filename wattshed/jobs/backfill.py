@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattshed.keys import AREA_FEED_HOUR, RESPONSE_VERSION
 from wattshed.operators.filters import fetch_cutoffs, fetched_until
 from wattshed.operators.revisions import without_keys
 from wattshed.sinks.table import Table, by_day, by_feed_and_week
 from wattshed.sources import market
 from wattshed.sources.envelopes import landed_once
-from wattshed.sources.market import FEED_HOUR, RESPONSE_VERSION
 from wattshed.sources.tables import read_table
 from wattshed.workspace import cached
 
@@ -55,7 +55,7 @@ def backfill_market(
         with cached(_parsed(due)) as parsed:
             items = parsed.where(F.col("ts").isNotNull())
             ledger.insert_new(ledger_rows(parsed, stored.read_around(items)), ["response_id"])
-            stored.replace(market.keep_latest(items), FEED_HOUR, RESPONSE_VERSION)
+            stored.replace(market.keep_latest(items), AREA_FEED_HOUR, RESPONSE_VERSION)
         progress.append(due.select(*RESPONSE_VERSION).distinct())
 
 
@@ -65,7 +65,7 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     In any hour, a response deletes just what the previous response with that hour inserted. A response that
     turns up after a newer one was applied counts only for the hours in which it is still the newest.
     """
-    hour, version, is_new = Window.partitionBy(*FEED_HOUR), F.struct(*RESPONSE_VERSION), F.col("is_new")
+    hour, version, is_new = Window.partitionBy(*AREA_FEED_HOUR), F.struct(*RESPONSE_VERSION), F.col("is_new")
     superseded = F.max(F.when(~is_new, version)).over(hour) > version
     steps = {
         "applies": F.col("ts").isNotNull() & ~superseded.eqNullSafe(True),
@@ -75,7 +75,7 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         stored.withColumn("is_new", F.lit(False))
         .unionByName(parsed.withColumn("is_new", F.lit(True)))
-        .groupBy(*FEED_HOUR, *RESPONSE_VERSION, is_new)
+        .groupBy(*AREA_FEED_HOUR, *RESPONSE_VERSION, is_new)
         .count()
         .withColumns(steps)
         .where(is_new)

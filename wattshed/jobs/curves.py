@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import to_market_time
+from wattshed.keys import RUN
 from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import without_keys
-from wattshed.plans.quality import RUN
 from wattshed.plans.requests import market_request_plan
 from wattshed.sinks.table import StoredTable, Table, by_bucket, by_day, by_week
 from wattshed.sources import market

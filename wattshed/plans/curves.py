@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import peak_band
+from wattshed.keys import AREA_HOUR
 from wattshed.operators.filters import where_known
 from wattshed.operators.joins import salted_join
 from wattshed.operators.quantiles import approx_quantiles
-from wattshed.plans.series import AREA_HOUR, market_columns
+from wattshed.plans.series import market_columns
 
 PRICE_GRID = tuple(range(0, 3001, 250))
 

@@ -11,12 +11,13 @@ from wattshed.functions.calendar import PEAK_BANDS, WEEK_PARTS, peak_band, week_
 from wattshed.functions.clock import day_anchor, hour_number
 from wattshed.functions.labels import one_hot
 from wattshed.functions.numbers import varies
+from wattshed.keys import AREA, AREA_HOUR, RESPONSE_VERSION, TARGET
 from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import descending, first_per_key
 from wattshed.operators.windows import Lookback, number_rows, trim_trailing_zeros
 from wattshed.plans.outages import daily_outage
 from wattshed.plans.prices import RENEWABLE_FEEDS, price_spread
-from wattshed.plans.series import AREA, AREA_HOUR, TARGET, forecast_columns, market_columns
+from wattshed.plans.series import forecast_columns, market_columns
 from wattshed.sources import market
 from wattshed.sources.tables import read_tables
 
@@ -86,7 +87,7 @@ def generation_mix(forecast_hours: DataFrame) -> DataFrame:
 def newest_live_responses(responses: DataFrame) -> DataFrame:
     """Each area's newest good live response. Its ``cutoff``, yesterday's midnight, ends settled history."""
     good = market.good_responses(market.answered(responses, ["live_balancing"]), ["net"])
-    newest = first_per_key(good, AREA, descending(*market.RESPONSE_VERSION))
+    newest = first_per_key(good, AREA, descending(*RESPONSE_VERSION))
     return newest.withColumn("cutoff", day_anchor("fetched_at", days=-1))
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.json_values import json_number, json_text
 from wattshed.functions.labels import choose
+from wattshed.keys import AREA_FEED_HOUR, AREA_HOUR, RESPONSE_VERSION
 from wattshed.operators.filters import where_known
 from wattshed.operators.reshape import side_by_side
 from wattshed.operators.revisions import descending, first_per_key
-from wattshed.plans.series import AREA_FEED_HOUR, AREA_HOUR, market_columns
+from wattshed.plans.series import market_columns
 from wattshed.sources import market
 from wattshed.sources.envelopes import explode_fields
-from wattshed.sources.market import FEED_FIELDS, RESPONSE_VERSION
+from wattshed.sources.market import FEED_FIELDS
 
 # The fields that each day-ahead sales feed contributes, and their columns.
 OFFER_FEEDS = {

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import epoch_seconds, from_epoch_seconds, hour_number, parse_market_time
 from wattshed.functions.numbers import without_noise
+from wattshed.keys import AREA_HOUR
 from wattshed.operators.filters import where_known
 from wattshed.operators.intervals import expand_intervals, merge_intervals
 from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import first_per_key
-from wattshed.plans.series import AREA_HOUR, market_columns
+from wattshed.plans.series import market_columns
 
 NOTICE = [
     "area_id",

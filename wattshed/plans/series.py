@@ -7,14 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.keys import AREA_HOUR, TARGET
 from wattshed.operators.reshape import side_by_side
 
-AREA = ["area_id"]
-AREA_HOUR = ["area_id", "ts"]
-AREA_FEED_HOUR = ["area_id", "feed", "ts"]
-
-TARGET = "system_direction"
-
 
 def market_columns(market_hours: DataFrame, *feeds: str, required: Sequence[str] = ()) -> DataFrame:
     """One row per area and hour with a column per feed. The hour must occur in every ``required`` feed."""
@@ -32,5 +27,5 @@ def known_amounts(market_hours: DataFrame, *feeds: str) -> DataFrame:
 
 
 def stored_direction(market_hours: DataFrame) -> DataFrame:
-    """The known hours of system direction: the net imbalance in MW, positive in a deficit."""
+    """The known hours of system direction, which is stored as the feed ``net``."""
     return known_amounts(market_hours, "net").withColumnRenamed("net", TARGET)

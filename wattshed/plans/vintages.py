@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import day_anchor, minutes_between
 from wattshed.functions.labels import choose
 from wattshed.functions.numbers import root_mean_square
+from wattshed.keys import AREA_FEED_HOUR, AREA_HOUR
 from wattshed.operators.filters import where_known
 from wattshed.operators.quantiles import approx_quantiles
 from wattshed.operators.revisions import replace_by_key
 from wattshed.operators.windows import with_previous_time
 from wattshed.plans.market import revised_actuals
 from wattshed.plans.requests import vendor_issues
-from wattshed.plans.series import AREA_FEED_HOUR, AREA_HOUR, known_amounts, market_columns
+from wattshed.plans.series import known_amounts, market_columns
 from wattshed.plans.vendor import ENSEMBLE_BAND, ENSEMBLE_COLUMNS, PRICE_BAND
 from wattshed.sources.vendor import ENSEMBLE_ISSUE_TIMES, PINNED_ISSUE_TIMES, issue_minute
 

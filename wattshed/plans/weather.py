@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import to_market_time
 from wattshed.functions.evaluation import computed_once
 from wattshed.functions.numbers import round_float
+from wattshed.keys import AREA_HOUR
 from wattshed.operators.revisions import descending, first_per_key
-from wattshed.plans.series import AREA_HOUR, forecast_columns, market_columns
+from wattshed.plans.series import forecast_columns, market_columns
 from wattshed.sources.weather import BLOCK_VERSION, GRID, VARIABLES, expand_grid, is_sound, reading, scan_code_table
 
 SITES = {number: f"site_{number}" for number in range(1, 8)}

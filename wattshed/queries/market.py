@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs import actuals, backfill
 from wattshed.jobs import market as loads
+from wattshed.keys import RESPONSE_VERSION
 from wattshed.plans import market
 from wattshed.sinks.database import Database, embedded_database
-from wattshed.sources.market import RESPONSE_VERSION
 from wattshed.sources.tables import read_table, read_tables
 from wattshed.workspace import new_folder, runs_in_one_process
 

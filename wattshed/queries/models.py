@@ -12,7 +12,8 @@ from wattshed.forecasting.network import pretrain
 from wattshed.forecasting.quantile_lines import spread_lines
 from wattshed.forecasting.ridge import covariate_ridge
 from wattshed.jobs.backtest import SCORECARDS, export_baseline, run_backtest
-from wattshed.plans.series import TARGET, market_columns, stored_direction
+from wattshed.keys import TARGET
+from wattshed.plans.series import market_columns, stored_direction
 from wattshed.queries import features
 from wattshed.sources.tables import read_table, read_tables
 from wattshed.workspace import materialize, new_folder

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.jobs.curves import CURVES, load_curves, sweep_curves
+from wattshed.keys import AREA_HOUR
 from wattshed.plans import curves, outages, prices
-from wattshed.plans.series import AREA_HOUR
 from wattshed.sources.tables import read_table, read_tables
 from wattshed.workspace import new_folder
 

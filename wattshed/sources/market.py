@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import parse_market_time
 from wattshed.functions.json_values import json_text
 from wattshed.functions.labels import choose
+from wattshed.keys import AREA_FEED_HOUR, RESPONSE_VERSION
 from wattshed.operators.revisions import descending, first_per_key, winning_rows
 from wattshed.sources.envelopes import ANY_ENTRY, entry_schema, explode_dated, landed_once, open_envelopes
 
@@ -56,9 +57,6 @@ FEED_FIELDS = {
     "curve_page": ("price", "supply", "demand"),
 }
 
-FEED_HOUR = ("area_id", "feed", "ts")
-RESPONSE_VERSION = ("fetched_at", "response_id")
-
 
 def item_schema(fields: Sequence[str]) -> str:
     """The declared type of an item. Text is read as ``VARIANT``, because ``string`` would accept any value."""
@@ -107,12 +105,12 @@ def whole_items(responses: DataFrame) -> DataFrame:
 
 def keep_latest(items: DataFrame) -> DataFrame:
     """Per feed and hour, all items of the newest response that has the hour, repeats included."""
-    return winning_rows(items, FEED_HOUR, descending(*RESPONSE_VERSION))
+    return winning_rows(items, AREA_FEED_HOUR, descending(*RESPONSE_VERSION))
 
 
 def keep_current(items: DataFrame) -> DataFrame:
     """Per feed and hour, the *current item*: the last one in the newest response that has the hour."""
-    return first_per_key(items, FEED_HOUR, descending(*RESPONSE_VERSION, "position"))
+    return first_per_key(items, AREA_FEED_HOUR, descending(*RESPONSE_VERSION, "position"))
 
 
 def current_items(responses: DataFrame, feeds: Collection[str], fields: Sequence[str]) -> DataFrame:
@@ -122,7 +120,7 @@ def current_items(responses: DataFrame, feeds: Collection[str], fields: Sequence
 def current_amounts(responses: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """``area_id``, ``feed``, ``ts`` and ``amount``: the current value of one measure per feed."""
     items = current_items(responses, measures, sorted(set(measures.values())))
-    return items.select(*FEED_HOUR, feed_measure(measures).alias("amount"))
+    return items.select(*AREA_FEED_HOUR, feed_measure(measures).alias("amount"))
 
 
 def feed_measure(measures: Mapping[str, str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattshed.jobs.forecasts import PRICE_BAND_COLUMNS
-from wattshed.plans.series import AREA_FEED_HOUR
+from wattshed.keys import AREA_FEED_HOUR
 from wattshed.plans.vendor import first_snapshots, price_band_snapshots
 from wattshed.plans.vintages import latest_two_issues
 from wattshed.sinks.table import StoredTable, Table, by_week

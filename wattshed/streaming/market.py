@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattshed.functions.clock import add_hours, hour_number
+from wattshed.keys import AREA, AREA_FEED_HOUR, AREA_HOUR, RESPONSE_VERSION
 from wattshed.operators.filters import where_known
 from wattshed.operators.windows import Lookback
 from wattshed.plans.features import MEAN_SIZES, TARGET_LAG, TARGET_MEANS, target_means
 from wattshed.plans.market import ACTUAL_MEASURES, latest_amounts
-from wattshed.plans.series import AREA, AREA_FEED_HOUR, AREA_HOUR, market_columns
+from wattshed.plans.series import market_columns
 from wattshed.sinks.table import StoredTable, Table, by_day, by_week
 from wattshed.sources.fetch import HTTP_THROTTLED
-from wattshed.sources.market import HTTP_OK, RESPONSE_VERSION, answered
+from wattshed.sources.market import HTTP_OK, answered
 from wattshed.streaming.runner import into_table
 from wattshed.workspace import cached
 

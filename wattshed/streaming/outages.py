@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattshed.jobs.notices import NOTICE_COLUMNS, NOTICES
+from wattshed.keys import AREA
 from wattshed.plans.outages import NOTICE, daily_totals, distinct_notices, governing_notices, parse_notices
-from wattshed.plans.series import AREA
 from wattshed.sinks.table import StoredTable, Table, by_bucket
 from wattshed.streaming.runner import into_table
 from wattshed.workspace import cached
