@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -9,15 +11,35 @@ from wattshed.queries.definitions import has_definition, sql_definition
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The selected cases' columns and rows, as futures. On tiny data one query alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, sql_definition(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_query_matches_its_sql(request, running, folder, name):
+    expected_columns, expected = run_sql(request.getfixturevalue(folder), sql_definition(name))
+    columns, rows = running[name, folder].result()
+    assert columns == expected_columns
     assert expected, "the data must give the query something to do"
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_empty_tables_give_an_empty_result(running, folder, name):
+    columns, rows = running[name, folder].result()
+    assert columns and not rows
