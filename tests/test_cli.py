@@ -3,6 +3,7 @@ import pytest
 from tests.support import at, rows_of, write_rows
 from wattshed.cli import main
 from wattshed.jobs.forecasts import PINNED_PANEL
+from wattshed.jobs.notices import NOTICES
 from wattshed.queries import forecasts, outages
 from wattshed.streaming.market import PRICE_SPREADS
 
@@ -12,6 +13,11 @@ def test_job(spark, sample_dir, output_dir):
     assert rows_of(PINNED_PANEL.read(spark, output_dir)) == rows_of(forecasts.pinned_forecast_panel(spark, sample_dir))
 
 
+def test_job_with_an_option(spark, sample_dir, output_dir):
+    main(["job", "notices", "--input", sample_dir, "--output", output_dir, "--until", "2025-01-01"])
+    assert max(rows_of(NOTICES.read(spark, output_dir), "first_fetched_at")) <= (at(1),)
+
+
 def test_query(spark, sample_dir, output_dir):
     main(["query", "daily_outage", "--input", sample_dir, "--output", output_dir])
     assert rows_of(spark.read.parquet(output_dir)) == rows_of(outages.daily_outage(spark, sample_dir))

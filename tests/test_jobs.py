@@ -37,6 +37,7 @@ def assert_same_tables(output_dir, other_dir):
         ("validate-responses", [2]),
         ("daily-market", [3]),
         ("hourly-market", [2, 4]),
+        ("pass-through", [1]),
         ("backfill-market", [1, 2]),
         ("notices", [1]),
         ("merge-actuals", [1, 2]),
@@ -68,6 +69,7 @@ def test_restarts_and_a_rerun_leave_the_tables_of_one_clean_run(
     [
         ("daily-market", "market_responses"),
         ("hourly-market", "market_responses"),
+        ("pass-through", "market_responses"),
         ("latest-forecasts", "vendor_responses"),
         ("weather", "weather_blocks"),
     ],

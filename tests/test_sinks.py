@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, at, rows_of
 from wattshed.sinks.database import Database, embedded_database
-from wattshed.sinks.table import StoredTable, Table, by_day
+from wattshed.sinks.table import StoredTable, Table, by_day, by_week
 from wattshed.workspace import new_folder
 
 READINGS = Table("readings", "ts timestamp_ntz, value int", by_day("ts"))
@@ -67,6 +67,12 @@ def test_a_folder_with_other_files_is_never_taken_over(spark, tmp_path):
         READINGS.open(spark, str(tmp_path))
 
 
+def test_a_table_cannot_be_reopened_in_another_layout(spark, output_dir):
+    READINGS.open(spark, output_dir)
+    with pytest.raises(ValueError, match="partitioned by"):
+        Table(READINGS.name, READINGS.columns, by_week("ts")).open(spark, output_dir)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

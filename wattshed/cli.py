@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import logging
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,7 @@ JOBS = {
     "validate-responses": landing.validate_responses,
     "daily-market": market.load_daily_market,
     "hourly-market": market.load_hourly_market,
+    "pass-through": market.load_pass_through,
     "backfill-market": backfill.backfill_market,
     "notices": notices.load_notices,
     "merge-actuals": actuals.merge_actuals,
@@ -36,6 +40,16 @@ JOBS = {
     "export-baseline": backtest.export_baseline,
 }
 
+# The further arguments that some jobs take, with the type and help text of each.
+JOB_OPTIONS = {
+    "backfill-market": {
+        "instalments": (int, "number of parts to cut the backlog into"),
+        "stop_after": (int, "number of parts to apply now"),
+    },
+    "notices": {"until": (datetime.fromisoformat, "leave out later fetches")},
+    "backtest": {"model": (pkgutil.resolve_name, "the model to backtest, as module:attribute")},
+}
+
 # Each streaming job, and the input table that it follows.
 STREAMS = {
     "market-upsert": (upsert_amounts, "market_responses"),
@@ -51,11 +65,14 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wattshed").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(args.master), args)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    JOBS[args.name](spark, args.input, args.output)
+    given = {name: getattr(args, name) for name in JOB_OPTIONS.get(args.name, {}) if name in args}
+    JOBS[args.name](spark, args.input, args.output, **given)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,38 +100,40 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattshed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def options(run: Callable) -> argparse.ArgumentParser:
-        shared = argparse.ArgumentParser(add_help=False)
-        shared.add_argument("--input", required=True, help="folder that holds the input tables")
-        shared.add_argument("--master", help="Spark master, unless spark-submit names one")
-        shared.set_defaults(run=run)
-        return shared
-
-    def add_group(
-        command: str, summary: str, functions: Mapping[str, Callable], shared: argparse.ArgumentParser
-    ) -> None:
-        names = commands.add_parser(command, help=summary).add_subparsers(dest="name", required=True, metavar="NAME")
-        for name, function in functions.items():
-            purpose = function.__doc__.partition("\n")[0].replace("``", "")
-            names.add_parser(name, help=purpose, description=purpose, parents=[shared])
-
-    job = options(_run_job)
-    job.add_argument("--output", required=True, help="folder of the tables to maintain")
-    add_group("job", "run a batch job", JOBS, job)
-
-    stream = options(_run_stream)
-    stream.add_argument("--output", required=True, help="folder of the table to maintain and its checkpoint")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
-    stream.add_argument("--follow", action="store_true", help="keep running instead of stopping when caught up")
-    add_group("stream", "run a streaming job", {name: run for name, (run, _) in STREAMS.items()}, stream)
-
-    query = options(_run_query)
-    query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
-    add_group("query", "compute a dataset or report", all_queries(), query)
-
-    publish = commands.add_parser(
-        "publish", help="publish the hourly tables to a database", parents=[options(_publish)]
-    )
+    for name, job in _subcommands(commands.add_parser("job", help="run a batch job"), JOBS, _run_job).items():
+        job.add_argument("--output", required=True, help="folder of the tables to maintain")
+        for option, (kind, text) in JOB_OPTIONS.get(name, {}).items():
+            job.add_argument(f"--{option.replace('_', '-')}", type=kind, help=text, default=argparse.SUPPRESS)
+
+    writers = {name: writer for name, (writer, _) in STREAMS.items()}
+    for stream in _subcommands(commands.add_parser("stream", help="run a stream"), writers, _run_stream).values():
+        stream.add_argument("--output", required=True, help="folder of the table to maintain and its checkpoint")
+        stream.add_argument("--files-per-batch", type=int, default=1000)
+        stream.add_argument("--follow", action="store_true", help="keep running instead of stopping when caught up")
+
+    queries = commands.add_parser("query", help="compute a dataset or report")
+    for query in _subcommands(queries, all_queries(), _run_query).values():
+        query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
+
+    publish = _runnable(commands.add_parser("publish", help="publish the hourly tables to a database"), _publish)
     publish.add_argument("--url", required=True, help="JDBC URL")
     publish.add_argument("--connections", type=int, default=8, help="most connections per table")
     return parser
+
+
+def _subcommands(
+    command: argparse.ArgumentParser, functions: Mapping[str, Callable], run: Callable
+) -> dict[str, argparse.ArgumentParser]:
+    """One subcommand per function, described by the first line of its docstring."""
+    names = command.add_subparsers(dest="name", required=True, metavar="NAME")
+    purposes = {name: function.__doc__.partition("\n")[0].replace("``", "") for name, function in functions.items()}
+    return {
+        name: _runnable(names.add_parser(name, help=text, description=text), run) for name, text in purposes.items()
+    }
+
+
+def _runnable(command: argparse.ArgumentParser, run: Callable) -> argparse.ArgumentParser:
+    command.add_argument("--input", required=True, help="folder that holds the input tables")
+    command.add_argument("--master", help="Spark master, unless spark-submit names one")
+    command.set_defaults(run=run)
+    return command

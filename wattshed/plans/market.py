@@ -137,19 +137,19 @@ def realtime_actuals(responses: DataFrame) -> DataFrame:
     return hours.withColumn("surplus", F.col("total") - F.col("consumption"))
 
 
-def pass_through_feeds(responses: DataFrame, feeds: Sequence[str] = PASS_THROUGH_FEEDS) -> DataFrame:
-    """The current items in long form, one row per field, so that fields the operator adds are not lost."""
+def current_fields(responses: DataFrame, feeds: Sequence[str] = PASS_THROUGH_FEEDS) -> DataFrame:
+    """The current items in long form, one row per field, so that fields the operator adds are not lost.
+
+    The date is one of the fields, so every item has a row.
+    """
     current = market.keep_current(market.whole_items(market.answered(responses, feeds)))
     value = F.col("value")
-    return (
-        explode_fields(current)
-        .where(F.col("field_name") != market.TIME_FIELD)
-        .select(
-            *AREA_FEED_HOUR,
-            "field_name",
-            json_number(value).alias("number_value"),
-            json_text(value).alias("text_value"),
-        )
+    return explode_fields(current).select(
+        *AREA_FEED_HOUR,
+        "field_name",
+        json_number(value).alias("number_value"),
+        json_text(value).alias("text_value"),
+        *RESPONSE_VERSION,
     )
 
 

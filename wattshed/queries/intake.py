@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs import landing
+from wattshed.jobs.market import DAILY_FEEDS, HOURLY_FEEDS
 from wattshed.plans import quality, requests
 from wattshed.sources.tables import read_table, read_tables
 from wattshed.workspace import new_folder
@@ -34,6 +35,12 @@ def market_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.VERDICTS.read(spark, output_dir).drop("fetched_at")
 
 
+def rejected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market and forecast runs that cannot be loaded and must be repeated, each with its reason."""
+    responses = read_tables(spark, data_dir, "market_responses", "vendor_responses")
+    return quality.rejected_runs(*responses, {"daily_market": DAILY_FEEDS, "hourly_market": HOURLY_FEEDS})
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, new and mistyped fields per market feed and fetch day."""
     return quality.feed_schema_drift(read_table(spark, data_dir, "market_responses"))

@@ -9,6 +9,7 @@ from wattshed.jobs import market as loads
 from wattshed.keys import RESPONSE_VERSION
 from wattshed.plans import market
 from wattshed.sinks.database import Database, embedded_database
+from wattshed.sources.market import TIME_FIELD
 from wattshed.sources.tables import read_table, read_tables
 from wattshed.workspace import new_folder, runs_in_one_process
 
@@ -97,7 +98,8 @@ def frequency_reserve_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_through_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned and actual generation and consumption, with whatever fields the operator sent."""
-    return market.pass_through_feeds(read_table(spark, data_dir, "market_responses"))
+    fields = market.current_fields(read_table(spark, data_dir, "market_responses"))
+    return fields.where(fields.field_name != TIME_FIELD).drop(*RESPONSE_VERSION)
 
 
 def market_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

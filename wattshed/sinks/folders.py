@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A path on the session's Hadoop file system. It need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
@@ -28,9 +30,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._location.suffix(f"/{name}"))
 
-    def mark(self, name: str) -> None:
-        """Create an empty file, and the folder with it if need be."""
-        self._files.create(self._location.suffix(f"/{name}"), False).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Create a small new file, and the folder with it if need be."""
+        with closing(self._files.create(self._location.suffix(f"/{name}"), False)) as file:
+            file.write(text.encode())
+
+    def text_of(self, name: str) -> str:
+        with closing(self._files.open(self._location.suffix(f"/{name}"))) as file:
+            return file.readAllBytes().decode()
 
     @contextmanager
     def scratch(self) -> Iterator[Folder]:

@@ -9,6 +9,8 @@ A table has one writer at a time. Every operation but a plain append can be repe
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,7 +24,13 @@ from wattshed.operators.revisions import replace_by_key, without_keys
 from wattshed.sinks.folders import Folder
 from wattshed.workspace import cached
 
-_OWNED, _SEEDED, _STAGING, _STAGED, _PUBLISHED = "_TABLE", "_SEEDED", "_staging", "_STAGED", "_PUBLISHED"
+DEFAULT_BUCKETS = 4
+
+_log = logging.getLogger(__name__)
+
+# Markers in a table's folder, and in the folder of each staged change. Readers skip names with an underscore.
+_OWNED, _SEEDED, _STAGING = "_TABLE", "_SEEDED", "_staging"
+_STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
 
 def by_day(column: str) -> dict[str, str]:
@@ -34,10 +42,11 @@ def by_week(column: str) -> dict[str, str]:
 
 
 def by_feed_and_week(column: str) -> dict[str, str]:
+    """Feed names come from the data, so only their plain letters go into a folder name."""
     return {"part_feed": "concat('feed_', regexp_replace(feed, '[^a-z_]', ''))", **by_week(column)}
 
 
-def by_bucket(column: str, buckets: int = 4) -> dict[str, str]:
+def by_bucket(column: str, buckets: int = DEFAULT_BUCKETS) -> dict[str, str]:
     return {"part_bucket": f"pmod(xxhash64({column}), {buckets})"}
 
 
@@ -84,13 +93,19 @@ class StoredTable:
         self._schema_on_disk = self._partitioned(self._no_rows).schema
 
     def prepare(self) -> None:
+        """Claim the folder unless it holds something else, and publish what was staged but never swapped in."""
+        layout = json.dumps(self._partitions)
         if not self._folder.has(_OWNED):
             if self._folder.names():
                 raise FileExistsError(f"{self._folder.path} holds other files and is not used as a table")
-            self._folder.mark(_OWNED)
+            self._folder.mark(_OWNED, layout)
+        # In another layout, a key would be looked for in the wrong partition and stored twice.
+        elif (found := self._folder.text_of(_OWNED)) and found != layout:
+            raise ValueError(f"{self._folder.path} is partitioned by {found}, not by {layout}")
         staging = self._folder.child(_STAGING)
         for attempt in map(staging.child, staging.names()):
             if attempt.has(_STAGED) and not attempt.has(_PUBLISHED):
+                _log.warning("finishing the interrupted change %s", attempt.path)
                 self._publish(attempt)
 
     def read(self) -> DataFrame:
@@ -108,6 +123,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored. Unlike the other operations, repeating it adds them again."""
+        _log.info("appending to %s", self._folder.path)
         self._clustered(rows).write.mode("append").partitionBy(*self._partitions).parquet(self._folder.path)
 
     def insert_new(self, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -194,6 +210,7 @@ class StoredTable:
         return self._conform(self._scan(self._folder).where(self._partition_path().isin(sorted(partitions))))
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
+        _log.info("writing partitions of %s", self._folder.path)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._partitions).parquet(self._folder.path)
 

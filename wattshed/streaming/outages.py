@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattshed.jobs.notices import NOTICE_COLUMNS, NOTICES
 from wattshed.keys import AREA
 from wattshed.plans.outages import NOTICE, daily_totals, distinct_notices, governing_notices, parse_notices
-from wattshed.sinks.table import StoredTable, Table, by_bucket
+from wattshed.sinks.table import DEFAULT_BUCKETS, StoredTable, Table, by_bucket
 from wattshed.streaming.runner import into_table
 from wattshed.workspace import cached
 
@@ -26,14 +28,18 @@ def append_new_notices(fetched: DataFrame, output_dir: str) -> DataStreamWriter:
     return into_table(fetched, NOTICES, output_dir, apply)
 
 
-def keep_daily_outage(fetched: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep unavailable MW per day current. A notice that displaces another can lower or remove a day."""
+def keep_daily_outage(fetched: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+    """Keep unavailable MW per day current. A notice that displaces another can lower or remove a day.
+
+    A batch recomputes its own areas and rewrites their buckets, so choose many ``buckets`` if batches are narrow.
+    """
+    layout = by_bucket("area_id", buckets)
 
     def apply(daily: StoredTable, batch: DataFrame) -> None:
-        kept = GOVERNING_NOTICES.open(batch.sparkSession, output_dir)
+        kept = replace(GOVERNING_NOTICES, partitions=layout).open(batch.sparkSession, output_dir)
         with cached(governing_notices(parse_notices(batch))) as arrived:
             kept.merge(arrived, lambda stored, rows: governing_notices(stored.unionByName(rows)))
             areas = arrived.select(*AREA).distinct()
             daily.refresh(areas, AREA, daily_totals(kept.read_around(areas).join(areas, AREA, "left_semi")))
 
-    return into_table(fetched, DAILY_OUTAGE, output_dir, apply)
+    return into_table(fetched, replace(DAILY_OUTAGE, partitions=layout), output_dir, apply)

@@ -7,6 +7,7 @@ Hand that to :func:`start` to follow new files, or to :func:`drain` to catch up
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -64,7 +66,7 @@ def into_table(
 def start(writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream. Unless the session says otherwise, its state lives on disk instead of on the heap."""
     spark = SparkSession.active()
-    with _settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
+    with _starting, _settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
         return writer.start()
 
 
