@@ -52,7 +52,8 @@ def backfill_market(
 
     for cutoff in fetch_cutoffs(backlog(), instalments)[:stop_after]:
         due = fetched_until(backlog(), cutoff)
-        with cached(_parsed(due)) as parsed:
+        entries = market.entries_as_json(landed_once(due))
+        with cached(ITEMS.conform(entries)) as parsed:
             items = parsed.where(F.col("ts").isNotNull())
             ledger.insert_new(ledger_rows(parsed, stored.read_around(items)), ["response_id"])
             stored.replace(market.keep_latest(items), AREA_FEED_HOUR, RESPONSE_VERSION)
@@ -82,10 +83,3 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("area_id", "feed", *RESPONSE_VERSION)
         .agg(*[F.sum(F.when(F.col("applies"), n).otherwise(0)).alias(name) for name, n in zip(LEDGER_COUNTS, counts)])
     )
-
-
-def _parsed(responses: DataFrame) -> DataFrame:
-    """One row per entry of the good responses, or a single one if there are none. Only items have a ``ts``."""
-    entries = market.good_responses(landed_once(responses), None).withColumn("entry", F.explode_outer("entries"))
-    ts, item = market.entry_time(F.col("entry")), F.to_json("entry")
-    return entries.select("area_id", "feed", ts.alias("ts"), item.alias("item"), *RESPONSE_VERSION)

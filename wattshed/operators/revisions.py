@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.numbers import varies
-
 
 def descending(*columns: str) -> list[Column]:
     return [F.desc(column) for column in columns]
@@ -31,7 +29,7 @@ def winning_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key ``other`` lacks. Null matches null, and repeated rows of ``df`` survive."""
-    return _anti_join(df, other.select(*keys).distinct(), keys)
+    return _anti_join(df, other, keys)
 
 
 def replace_by_key(
@@ -40,21 +38,20 @@ def replace_by_key(
     """Delete the stored rows whose key is in ``batch``, then insert the batch, repeats included.
 
     With ``version`` columns, a key that is stored in a higher version is left alone, so batches may come in
-    any order. A null version is the lowest. The batch must hold one version per key.
+    any order. A null version is the lowest. Each side must hold one version per key.
     """
     if not version:
         return without_keys(stored, batch, keys).unionByName(batch)
-    rows = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-    # An aggregate and a join instead of a window, so that Spark can split a key with very many rows.
-    losers = (
-        rows.groupBy(*keys)
-        .agg(varies("_is_new").alias("_contested"), F.max(F.struct(*version, "_is_new")).alias("_winner"))
-        .where("_contested")
-        .withColumn("_is_new", ~F.col("_winner._is_new"))
-    )
-    return _anti_join(rows, losers, [*keys, "_is_new"]).drop("_is_new")
-
-
-def _anti_join(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = unwanted.select(*[F.col(key).alias(f"_unwanted_{key}") for key in keys])
-    return df.join(renamed, [F.col(key).eqNullSafe(F.col(f"_unwanted_{key}")) for key in keys], "left_anti")
+    # Joins instead of a window over both sides, so that Spark can split a key with very many rows.
+    own, rival = F.struct(*version), F.struct(*[F.col(f"_other_{name}").alias(name) for name in version])
+    kept = _anti_join(stored, batch, keys, version, rival >= own)
+    return kept.unionByName(_anti_join(batch, stored, keys, version, rival > own))
+
+
+def _anti_join(
+    df: DataFrame, other: DataFrame, keys: Sequence[str], compared: Sequence[str] = (), *conditions: Column
+) -> DataFrame:
+    """``conditions`` see the ``compared`` columns of ``other`` under the prefix ``_other_``."""
+    rivals = other.select(*[F.col(name).alias(f"_other_{name}") for name in (*keys, *compared)]).distinct()
+    same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
+    return df.join(rivals, [*same_key, *conditions], "left_anti")

@@ -76,16 +76,16 @@ def good_responses(responses: DataFrame, fields: Sequence[str] | None = ()) -> D
     return opened.where("is_object").drop("is_object", "body")
 
 
-def entry_time(entry: Column) -> Column:
-    """The time of an undeclared entry; null if it is no item."""
-    return parse_market_time(F.try_variant_get(entry, f"$.{TIME_FIELD}", "string"))
+def item_time(entry: Column) -> Column:
+    """The time of a declared entry; null if it is no item."""
+    return parse_market_time(entry[TIME_FIELD])
 
 
 def items_of(good: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The items of parsed responses, one column per field. A value of the wrong JSON type is null."""
     entry = F.col("entry")
     values = {name: json_text(entry[name]) if name in TEXT_FIELDS else entry[name] for name in fields}
-    return explode_dated(good, parse_market_time(entry[TIME_FIELD])).withColumns(values).drop("entry")
+    return explode_dated(good, item_time(entry)).withColumns(values).drop("entry")
 
 
 def items_with_copies(responses: DataFrame, feeds: Collection[str], fields: Sequence[str]) -> DataFrame:
@@ -100,7 +100,19 @@ def scan_items(responses: DataFrame, feeds: Collection[str], fields: Sequence[st
 
 def whole_items(responses: DataFrame) -> DataFrame:
     """The items of the good responses as ``VARIANT`` ``entry`` values, whatever fields they have."""
-    return explode_dated(good_responses(responses, None), entry_time(F.col("entry")))
+    ts = parse_market_time(F.try_variant_get("entry", f"$.{TIME_FIELD}", "string"))
+    return explode_dated(good_responses(responses, None), ts)
+
+
+def entries_as_json(responses: DataFrame) -> DataFrame:
+    """One row per entry of the good responses, or a single one if there are none. Only items have a ``ts``.
+
+    ``item`` is the entry's JSON text. Reading a body twice is cheaper than writing that text from a ``VARIANT``.
+    """
+    with_texts = open_envelopes(responses, "items", "string").withColumnRenamed("entries", "texts").drop("is_object")
+    entries = good_responses(with_texts).select("*", F.posexplode_outer("entries").alias("position", "entry"))
+    values = {"ts": item_time(F.col("entry")), "item": F.get("texts", "position")}
+    return entries.withColumns(values).drop("texts", "entries", "entry")
 
 
 def keep_latest(items: DataFrame) -> DataFrame:
