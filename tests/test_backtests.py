@@ -147,7 +147,7 @@ def test_ridge_leads_the_leaderboard(spark, sample_dir):
     assert rows_of(leaders, "model") == [("covariate_ridge",)] * 5
 
 
-def test_backtest_job_takes_any_model_and_publishes_once(spark, feature_tables, sample_dir, output_dir):
+def test_backtest_job_takes_any_model_and_publishes_once(spark, sample_dir, output_dir):
     def hindsight(history):
         targets = history.where("is_validation").withColumn("horizon", F.lit(2))
         return as_forecasts(targets, F.col(TARGET), F.lit([float(index - 3) for index in range(10)]))
@@ -159,7 +159,7 @@ def test_backtest_job_takes_any_model_and_publishes_once(spark, feature_tables,
     assert published and {row[1:] for row in published} == {(None, 0.35, 1.0)}
     assert rows_of(SCORECARDS.read(spark, output_dir), "area_id", "t1_best_q", "t2_best_q", "t2_r2") == published
     assert len(list(Path(output_dir, EXPORTS, "January").glob("export_name=*"))) >= 5
-    hours = feature_tables[sample_dir].select("area_id", "ts").toPandas().groupby("area_id").ts
+    hours = features.hourly_model_frame(spark, sample_dir).select("area_id", "ts").toPandas().groupby("area_id").ts
     missing = (hours.max() - hours.min()) // timedelta(hours=1) + 1 - hours.size()
     assert dict(
         rows_of(IRREGULAR_AREAS.read(spark, output_dir), "area_id", "n_missing")

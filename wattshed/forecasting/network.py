@@ -23,11 +23,19 @@ from wattshed.workspace import cached
 
 CONTEXT_HOURS = 72
 
-_RECENT_HOURS, _HIDDEN = 24, 32
+_RECENT_HOURS = 24
+_INPUT_LIMIT = 4.0
+_COVARIATE_SCALE = 0.1
+_HIDDEN = 32
 _INPUTS = _RECENT_HOURS + 2 + (len(HORIZONS) + 1) * len(COVARIATES)
 _OUTPUTS = len(HORIZONS) * len(QUANTILE_LEVELS)
-_STRETCH_HOURS, _STRETCHES_PER_TASK = 256, 64
-_BATCH_SIZE, _MIN_STEPS, _MOMENTUM, _DECAY = 128, 60, 0.9, 0.003
+
+_STRETCH_HOURS = 256
+_STRETCHES_PER_TASK = 64
+_BATCH_SIZE = 128
+_MIN_STEPS = 60
+_MOMENTUM = 0.9
+_DECAY = 0.003
 
 
 @dataclass(frozen=True)
@@ -96,8 +104,10 @@ def _encode(past: np.ndarray, covariates: np.ndarray) -> tuple[np.ndarray, np.nd
     last_known = np.take_along_axis(past, -1 - np.isnan(past[:, ::-1]).argmin(axis=1, keepdims=True), axis=1)
     recent = (np.hstack([past[:, -_RECENT_HOURS:], last_known]) - level) / size
     ahead = (covariates[:, CONTEXT_HOURS - 1 :] - usual) / spread
-    inputs = np.hstack([recent, np.ones_like(level), *ahead.swapaxes(0, 1)])
-    return np.nan_to_num(inputs).clip(-4, 4), level, size
+    # Covariates are many and alike. Toning them down makes weight decay bear harder on them than on the target.
+    toned_down = _COVARIATE_SCALE * ahead.clip(-_INPUT_LIMIT, _INPUT_LIMIT)
+    inputs = np.hstack([recent.clip(-_INPUT_LIMIT, _INPUT_LIMIT), np.ones_like(level), *toned_down.swapaxes(0, 1)])
+    return np.nan_to_num(inputs), level, size
 
 
 def _moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
