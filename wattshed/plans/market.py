@@ -12,7 +12,7 @@ from wattshed.functions.json_values import json_number, json_text
 from wattshed.functions.labels import choose
 from wattshed.keys import AREA_FEED_HOUR, AREA_HOUR, RESPONSE_VERSION
 from wattshed.operators.filters import where_known
-from wattshed.operators.reshape import side_by_side
+from wattshed.operators.reshape import side_by_side, spread
 from wattshed.operators.revisions import descending, first_per_key
 from wattshed.plans.series import market_columns
 from wattshed.sources import market
@@ -77,7 +77,7 @@ def sales_offers(responses: DataFrame) -> DataFrame:
     a response repeats gives one row per combination, as a join would.
     """
     fields = [field for columns in OFFER_FEEDS.values() for field in columns]
-    good = market.good_responses(market.answered(responses, OFFER_FEEDS), fields)
+    good = market.good_responses(spread(market.answered(responses, OFFER_FEEDS)), fields)
     of_run = first_per_key(good, ["area_id", "run_id", "feed"], descending(*RESPONSE_VERSION))
 
     # Each list holds the items of one hour in one response, so it is never larger than a single input row.
@@ -142,7 +142,7 @@ def current_fields(responses: DataFrame, feeds: Sequence[str] = PASS_THROUGH_FEE
 
     The date is one of the fields, so every item has a row.
     """
-    current = market.keep_current(market.whole_items(market.answered(responses, feeds)))
+    current = market.keep_current(market.whole_items(spread(market.answered(responses, feeds))))
     value = F.col("value")
     return explode_fields(current).select(
         *AREA_FEED_HOUR,

@@ -15,6 +15,7 @@ from wattshed.functions.clock import parse_market_time
 from wattshed.functions.json_values import json_text
 from wattshed.functions.labels import choose
 from wattshed.keys import AREA_FEED_HOUR, RESPONSE_VERSION
+from wattshed.operators.reshape import spread
 from wattshed.operators.revisions import descending, first_per_key, winning_rows
 from wattshed.sources.envelopes import ANY_ENTRY, entry_schema, explode_dated, landed_once, open_envelopes
 
@@ -89,8 +90,8 @@ def items_of(good: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def items_with_copies(responses: DataFrame, feeds: Collection[str], fields: Sequence[str]) -> DataFrame:
-    """The items of the good responses of ``feeds``, as often as each landed. No body is shuffled."""
-    return items_of(good_responses(answered(responses, feeds), fields), fields)
+    """The items of the good responses of ``feeds``, as often as each landed."""
+    return items_of(good_responses(spread(answered(responses, feeds)), fields), fields)
 
 
 def scan_items(responses: DataFrame, feeds: Collection[str], fields: Sequence[str]) -> DataFrame:
