@@ -103,9 +103,10 @@ def _market_responses(rng, ids, runs):
         for feed, page in pages or [(feed, 0) for feed in JOB_FEEDS.get(job, [])]:
             failures = rng.choices([None, 429, 429, 503], k=_mostly(rng, 0, [1, 2, 3, 5], 0.3))
             for attempt, status in enumerate(failures + [200] * _mostly(rng, 1, [0, 2, 2, 2], 0.1), start=1):
-                hours = [TODAY - rng.choice([0, 14, 15]) * DAY + page * HOUR] * 4 if pages else _hours(
-                    rng, TODAY - rng.choice([30, 50]) * HOUR, 30
-                )
+                if pages:
+                    hours = [TODAY - rng.choice([0, 14, 15]) * DAY + page * HOUR] * 4
+                else:
+                    hours = _hours(rng, TODAY - rng.choice([30, 50]) * HOUR, 30)
                 body = _envelope(rng, "items", [_market_item(rng, feed, ts) for ts in hours], 0.04)
                 fetched_at = started + rng.choice([3, 3, 3.25]) * HOUR
                 yield next(ids), run_id, area, feed, page, _mostly(rng, attempt, [1]), fetched_at, status, body
@@ -183,9 +184,8 @@ def _vintages(rng):
             for issued_at in sorted({day + timedelta(minutes=rng.choice(shifts)) for day in days * 2}):
                 first = issued_at.replace(minute=0, second=0) - rng.choice([0, 14]) * HOUR
                 for ts in sorted(set(_hours(rng, first, rng.choice([1, 54, 54])))):
-                    yield area, feed, issued_at, ts, _mostly(
-                        rng, 7.0 if area == STUCK_AREA else rng.randrange(8) * 70.0, [None, -5.0]
-                    )
+                    forecast = 7.0 if area == STUCK_AREA else rng.randrange(8) * 70.0
+                    yield area, feed, issued_at, ts, _mostly(rng, forecast, [None, -5.0])
 
 
 def _notices(rng):
@@ -194,9 +194,7 @@ def _notices(rng):
             start = TODAY - rng.randrange(60) * 6 * HOUR + rng.choice([0, 0, 2.5]) * HOUR
             end = start + _mostly(rng, rng.choice([0.25, 6, 6, 12, 30]), [-30, -1, 0, 200, 9000], 0.08) * HOUR
             unit = rng.choice([None, "", "A", "a", "A ", "B:1", "Ü", "￮", "\U0001f50c", "C", "D", "E"])
-            measures = _mostly(rng, rng.choice([100.0, 100.5]), [None]), _mostly(
-                rng, rng.choice([0.0, 40.25, 120.0]), [None]
-            )
+            measures = [_mostly(rng, rng.choice(mw), [None]) for mw in ([100.0, 100.5], [0.0, 40.25, 120.0])]
             for _ in range(rng.randrange(1, 4)):
                 times = _market_time(rng, start), _market_time(rng, end)
                 fetched_at = TODAY - rng.choice([0, 1, 2, 7, 8, 20]) * DAY

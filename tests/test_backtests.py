@@ -161,9 +161,8 @@ def test_backtest_job_takes_any_model_and_publishes_once(spark, sample_dir, outp
     assert len(list(Path(output_dir, EXPORTS, "January").glob("export_name=*"))) >= 5
     hours = features.hourly_model_frame(spark, sample_dir).select("area_id", "ts").toPandas().groupby("area_id").ts
     missing = (hours.max() - hours.min()) // timedelta(hours=1) + 1 - hours.size()
-    assert dict(
-        rows_of(IRREGULAR_AREAS.read(spark, output_dir), "area_id", "n_missing")
-    ) == missing[missing > 0].to_dict() != {}
+    reported = dict(rows_of(IRREGULAR_AREAS.read(spark, output_dir), "area_id", "n_missing"))
+    assert reported and reported == missing[missing > 0].to_dict()
 
 
 def test_exporting_again_replaces_that_export_only(spark, sample_dir, output_dir):
@@ -174,9 +173,8 @@ def test_exporting_again_replaces_that_export_only(spark, sample_dir, output_dir
     export_horizons(forecasts.where("horizon = 1").withColumn("prediction", F.lit(0.5)), output_dir, "January")
 
     expected = rows_of(forecasts, "area_id", "horizon", "ts", F.expr("if(horizon = 1, 0.5, prediction)"))
-    assert rows_of(
-        read_exports(spark, output_dir, "January", names), "area_id", "horizon", "ts", "predictions"
-    ) == expected
+    read_back = read_exports(spark, output_dir, "January", names)
+    assert rows_of(read_back, "area_id", "horizon", "ts", "predictions") == expected
     manifest = {
         Path(unquote(urlparse(file).path)): n for file, n in rows_of(MANIFEST.read(spark, output_dir), "file", "n_rows")
     }

@@ -15,9 +15,9 @@ def stored_tables(output_dir):
     """The rows of every table under a location, read without the library."""
     return {
         marker.parent.name: [
-            tuple(row.values()) for path in marker.parent.glob("part_*/**/*.parquet") for row in pq.ParquetFile(
-                path
-            ).read().to_pylist()
+            tuple(row.values())
+            for path in marker.parent.glob("part_*/**/*.parquet")
+            for row in pq.ParquetFile(path).read().to_pylist()
         ]
         for marker in Path(output_dir).glob("*/_TABLE")
     }

@@ -75,11 +75,8 @@ def test_row_lags_and_means_match_pandas(spark, series, block):
 def test_previous_time_is_found_across_blocks(spark, series, block):
     result = with_previous_time(series_frame(spark, series), ["key"], "ts", "previous", block)
     expected = [
-        (
-            key,
-            at(1, hour),
-            max((at(1, h) for k, h in series if k == key and h < hour), default=None),
-        ) for key, hour in series
+        (key, at(1, hour), max((at(1, h) for k, h in series if k == key and h < hour), default=None))
+        for key, hour in series
     ]
     assert_same_rows(rows_of(result.drop("y")), expected)
 

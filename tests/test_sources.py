@@ -54,10 +54,9 @@ def test_only_one_whole_json_object_is_well_formed(spark):
 
 
 def test_landed_files_read_like_the_input_tables(spark, tmp_path):
+    two_hours = market_body((at(2), {"price": 1}), (at(3), {"price": 1}))
     landed = {
-        "market/area_id=1/run_id=1/feed=reserve_price/0.json": market_body(
-            (at(2), {"price": 1}), (at(3), {"price": 1})
-        ).encode(),
+        "market/area_id=1/run_id=1/feed=reserve_price/0.json": two_hours.encode(),
         "market/area_id=1/run_id=2/feed=reserve_price/0.json": market_body((at(3), {"price": 2})).encode(),
         "market/area_id=1/run_id=3/feed=reserve_price/0.json": b"\xff not text",
         "vendor/area_id=1/run_id=4/feed=wind/latest.json": vendor_body((at(2), {"perc 10": "7"})).encode(),

@@ -64,6 +64,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, or that of the process."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)

@@ -27,21 +27,16 @@ def deficit_probabilities(market_hours: DataFrame, forecast_hours: DataFrame, pe
     """
     hours = market_columns(market_hours, "net", "ptf").withColumnRenamed("net", TARGET)
     history = hold_out(hours).join(forecast_columns(forecast_hours, "demand", "wind"), AREA_HOUR, "left")
-    examples = materialize(
-        _LOOKBACK.with_columns(history, {"inputs": _inputs()}).select(
-            *AREA_HOUR, "is_validation", (F.col(TARGET) > 0).alias("is_deficit"), "inputs"
-        ),
-        "deficit-examples",
-    ).withColumns({"features": array_to_vector("inputs"), "label": F.col("is_deficit").cast("double")})
+    described = _LOOKBACK.with_columns(history, {"inputs": _inputs(), "is_deficit": F.col(TARGET) > 0})
+    frozen = materialize(described.select(*AREA_HOUR, "is_validation", "is_deficit", "inputs"), "deficit-examples")
+    examples = frozen.withColumns({"features": array_to_vector("inputs"), "label": F.col("is_deficit").cast("double")})
     training, validation = examples.where(~F.col("is_validation")), examples.where("is_validation")
     share = training.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         constant = F.lit(0.5 if share is None else share)
         return validation.select(*AREA_HOUR, "is_deficit", constant.alias("probability"))
 
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    learner = LogisticRegression(family="binomial", regParam=penalty, maxIter=50, tol=1e-5)
-    model = learner.fit(training.withMetadata("label", two_classes))
+    model = LogisticRegression(family="binomial", regParam=penalty, maxIter=50, tol=1e-5).fit(training)
     chance = vector_to_array("probability")[1].alias("probability")
     return model.transform(validation).select(*AREA_HOUR, "is_deficit", chance)
 

@@ -49,9 +49,11 @@ class QuantileNetwork:
         return level[:, :, None] + size[:, :, None] * _forward(self.weights, inputs)[1]
 
     def as_model(self) -> PretrainedModel:
+        """This network as a model for the backtest. Its weights travel with the tasks."""
         return PretrainedModel(lambda: self, CONTEXT_HOURS)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights to a new Parquet folder, for :meth:`load`."""
         spark.createDataFrame([(self.weights.tolist(),)], "weights array<double>").write.parquet(path)
 
     @classmethod

@@ -28,6 +28,8 @@ STRETCH = ["area_id", "opens"]
 
 
 class Network(Protocol):
+    """What a pretrained network must offer. It is called once per area, with all origins together."""
+
     def predict(self, past: np.ndarray, covariates: np.ndarray) -> np.ndarray:
         """Quantiles as ``[origin, horizon, quantile]``.
 

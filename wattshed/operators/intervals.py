@@ -26,9 +26,8 @@ def merge_intervals(df: DataFrame, by: Sequence[str], totals: Totals, block_leng
     """
     start, end, block = F.col("start"), F.col("end"), F.col("_block")
     opens, closes = block * block_length, (block + 1) * block_length
-    pieces = expand_intervals(
-        df, F.floor(start / block_length), F.floor((end - 1) / block_length), "_block"
-    ).select(
+    first_block, last_block = F.floor(start / block_length), F.floor((end - 1) / block_length)
+    pieces = expand_intervals(df, first_block, last_block, "_block").select(
         *by,
         "_block",
         F.greatest(start, opens).alias("start"),

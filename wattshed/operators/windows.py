@@ -52,6 +52,7 @@ class Lookback:
         return Window.partitionBy(*self.by, "_block").orderBy(self.position).rangeBetween(-farthest, -nearest)
 
     def lag(self, value: Column | str, steps: int) -> Column:
+        """The value exactly ``steps`` positions back; null if there is no such row."""
         return F.first(value).over(self.frame(steps, steps))
 
     def trailing_mean(self, value: Column | str, size: int, ending: int = 1) -> Column:

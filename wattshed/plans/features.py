@@ -124,7 +124,7 @@ def imbalance_features(inputs: ModelInputs) -> DataFrame:
     """
     spine = number_rows(price_spread(inputs.market_hours), AREA)
     frame = _align(spine, inputs).select(*AREA_HOUR, *_FRAME_COLUMNS, "row_no")
-    demand, lagged_prices = F.col("demand"), price_lags(BY_ROW)
+    demand = F.col("demand")
     derived = {
         "demand_renewable_diff": demand - F.col("wind") - F.col("solar") - F.col("hydro"),
         "demand_diff24": demand - BY_ROW.lag(demand, DAY),
@@ -132,7 +132,7 @@ def imbalance_features(inputs: ModelInputs) -> DataFrame:
         **one_hot("is_peak", peak_band("ts"), PEAK_BANDS),
         **one_hot("week_part", week_part("ts"), WEEK_PARTS),
         TARGET_LAG: BY_ROW.lag(TARGET, 1),
-        **lagged_prices,
+        **price_lags(BY_ROW),
         **target_means(BY_ROW),
     }
     return BY_ROW.with_columns(frame, derived).where(F.col("row_no") > WEEK).drop("row_no", "smf", "smf_ptf_diff")
@@ -185,16 +185,16 @@ def feature_target_correlations(features: DataFrame) -> DataFrame:
 
 
 def _align(spine: DataFrame, inputs: ModelInputs) -> DataFrame:
-    """Left-join everything to the price hours. The hourly joins share one partitioning, so they come first."""
+    """Left-join everything to the price hours. Daily tables come first, while the rows are still narrow."""
     direction = system_direction_splice(inputs.market_hours, inputs.market_responses)
     outages = daily_outage(inputs.outage_notices).withColumnRenamed("failure_day", "day")
     special_days = inputs.calendar_days.groupBy(F.col("cal_day").alias("day")).agg(
         *[F.max(F.when(F.col("kind") == kind, 1.0)).alias(f"is_{kind}") for kind in ("holiday", "fasting")]
     )
     return (
-        spine.join(generation_mix(inputs.forecast_hours), AREA_HOUR, "left")
-        .join(direction, AREA_HOUR, "left")
+        spine.join(special_days, "day", "left")
         .join(outages, ["area_id", "day"], "left")
-        .join(special_days, "day", "left")
+        .join(generation_mix(inputs.forecast_hours), AREA_HOUR, "left")
+        .join(direction, AREA_HOUR, "left")
         .fillna({"is_holiday": 0.0})
     )

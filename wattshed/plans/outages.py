@@ -112,7 +112,7 @@ def hourly_outage_profile(fetched: DataFrame, market_hours: DataFrame) -> DataFr
         .agg(F.max("lost_mw").alias("lost_mw"))
     )
     # Clipping to the priced hours first keeps a year-long notice from expanding into hours nobody asked for.
-    clipped = salted_join(spans, priced, ["area_id"], salt="unit_name")
+    clipped = salted_join(spans, priced, ["area_id"], salt="first")
     losses = (
         expand_intervals(clipped, F.greatest("first", "opens"), F.least("last", "closes"), "hour_no")
         .groupBy("area_id", "hour_no", "unit_name")

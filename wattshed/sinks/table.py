@@ -38,6 +38,7 @@ def by_day(column: str) -> dict[str, str]:
 
 
 def by_week(column: str) -> dict[str, str]:
+    """Suits hourly tables, since loads fetch about a week at a time."""
     return {"part_week": f"trunc(CAST({column} AS DATE), 'week')"}
 
 
@@ -47,6 +48,7 @@ def by_feed_and_week(column: str) -> dict[str, str]:
 
 
 def by_bucket(column: str, buckets: int = DEFAULT_BUCKETS) -> dict[str, str]:
+    """For tables whose key has no time in it. A large bucket is still written as many files."""
     return {"part_bucket": f"pmod(xxhash64({column}), {buckets})"}
 
 
@@ -109,6 +111,7 @@ class StoredTable:
                 self._publish(attempt)
 
     def read(self) -> DataFrame:
+        """The rows stored now. Read again after a write, which may replace the files."""
         return self._no_rows if self._is_new() else self._conform(self._scan(self._folder))
 
     def read_around(self, rows: DataFrame) -> DataFrame:

@@ -127,6 +127,7 @@ def keep_current(items: DataFrame) -> DataFrame:
 
 
 def current_items(responses: DataFrame, feeds: Collection[str], fields: Sequence[str]) -> DataFrame:
+    """The current items of ``feeds``; see :func:`keep_current`."""
     return keep_current(items_with_copies(responses, feeds, fields))
 
 
