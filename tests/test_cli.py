@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import at, rows_of, write_rows
+from tests.support import at, rows_of
 from wattshed.cli import main
 from wattshed.jobs.forecasts import PINNED_PANEL
 from wattshed.jobs.notices import NOTICES
@@ -23,11 +23,9 @@ def test_query(spark, sample_dir, output_dir):
     assert rows_of(spark.read.parquet(output_dir)) == rows_of(outages.daily_outage(spark, sample_dir))
 
 
-def test_stream(spark, tmp_path, output_dir):
-    folder = tmp_path / "market_hours.parquet"
-    folder.mkdir()
-    write_rows(folder / "0.parquet", "market_hours", [(1, "ptf", at(1), 100.0), (1, "smf", at(1), 130.0)])
-    main(["stream", "price-spreads", "--input", str(tmp_path), "--output", output_dir])
+def test_stream(spark, inputs, output_dir):
+    folder = inputs(market_hours=[(1, "ptf", at(1), 100.0), (1, "smf", at(1), 130.0)])
+    main(["stream", "price-spreads", "--input", folder, "--output", output_dir])
     assert rows_of(PRICE_SPREADS.read(spark, output_dir)) == [(1, at(1), 100.0, 130.0, 30.0)]
 
 

@@ -1,5 +1,7 @@
 """Each stream ends at its batch definition, however the rows are delivered and wherever it is stopped."""
 
+import os
+import time
 from operator import itemgetter
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from wattshed.jobs.notices import NOTICES
 from wattshed.queries.definitions import sql_definition
 from wattshed.sources.tables import table_path
 from wattshed.streaming import forecasts, market, outages
-from wattshed.streaming.runner import drain, read_stream, replay_table
+from wattshed.streaming.runner import drain, read_stream, replay_table, start
 
 CASES = {
     "market-upsert": (market.LATEST_AMOUNTS, "stream_market_upsert", "fetched_at"),
@@ -67,6 +69,28 @@ def test_an_open_ended_notice_removes_the_days_of_the_one_it_displaces(spark, ou
     assert days_after(None) == []
 
 
+def test_an_old_file_in_a_new_partition_folder_still_counts(spark, tmp_path, output_dir):
+    folder = Path(table_path(tmp_path, "market_hours"))
+    folder.mkdir()
+    query = start(market.emit_price_spreads(read_stream(spark, str(tmp_path), "market_hours"), output_dir))
+    try:
+        for feed, days_old in (("ptf", 0), ("smf", 400)):
+            incoming = folder / f"_{feed}"
+            incoming.mkdir()
+            write_rows(incoming / "0.parquet", "market_hours", [(1, feed, at(1), 5.0)])
+            os.utime(incoming / "0.parquet", (0, time.time() - days_old * 86400))
+            incoming.rename(folder / f"delivery={feed}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(market.PRICE_SPREADS.read(spark, output_dir)) == [(1, at(1), 5.0, 5.0, 0.0)]
+
+
+def test_a_missing_input_is_an_error_rather_than_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, str(tmp_path), "market_hours")
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, output_dir):
     sizes = []
     writer = replay_table(spark, awkward_dir, "market_hours").writeStream.option("checkpointLocation", output_dir)

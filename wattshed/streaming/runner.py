@@ -13,7 +13,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from wattshed.sinks.folders import Folder
 from wattshed.sinks.table import StoredTable, Table
 from wattshed.sources.tables import SCHEMAS, read_table, table_path
 from wattshed.workspace import new_folder
@@ -24,13 +26,22 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+
+# By default a file source ignores files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 _starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow the folder of an input table as files land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(folder, name))
+    """Follow an input table as files land in it."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    parent, _, leaf = table_path(folder, name).rpartition("/")
+    if not Folder(spark, parent).has(leaf):
+        raise FileNotFoundError(f"there is no {leaf} in {parent}")
+    # As a pattern, the path may be a single file, or a folder whose partition folders appear only later.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(f"{parent}/{{{leaf}}}").select(*schema.names)
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
