@@ -48,7 +48,7 @@ def pinball_loss(error: Column, level: Column) -> Column:
     return F.greatest(level * error, (level - 1) * error)
 
 
-def percentile_of_sorted(values: Column, pct: int) -> Column:
+def percentile_of_sorted(values: Column, pct: Column | int) -> Column:
     """Linearly interpolated percentile of an ascending array; null if the array is empty."""
     hundredths = (F.size(values) - 1) * pct
     position = F.floor(hundredths / 100).cast("int")

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import to_market_time
-from wattshed.functions.evaluation import computed_once
-from wattshed.functions.numbers import round_float
+from wattshed.functions.numbers import nan_as_missing, round_float
 from wattshed.keys import AREA_HOUR
 from wattshed.operators.revisions import descending, first_per_key
 from wattshed.plans.series import forecast_columns, market_columns
-from wattshed.sources.weather import BLOCK_VERSION, GRID, VARIABLES, expand_grid, is_sound, reading, scan_code_table
+from wattshed.sources.weather import BLOCK_VERSION, GRID, VARIABLES, expand_grid, is_sound, scan_code_table
 
 SITES = {number: f"site_{number}" for number in range(1, 8)}
 AREA_UTC_HOUR = ["area_id", "ts_utc"]
@@ -35,35 +34,33 @@ def site_readings(blocks: DataFrame, variables: Sequence[str] = VARIABLES) -> Da
     null rather than filled from an older forecast.
     """
     version = F.struct(*BLOCK_VERSION)
-    lists = F.struct(version.alias("version"), *variables)
+    lists = F.struct(version.alias("version"), F.arrays_zip(*variables).alias("steps"))
     # The sites of a run are set side by side while still packed, which leaves a seventh of the rows to sort.
     packed = (
         blocks.where(F.col("site_no").isin(*SITES) & is_sound())
+        .withColumn("lists", lists)
         .groupBy("area_id", "run_id", *GRID)
         .agg(
             F.max(version).alias("version"),
-            *[F.max_by(lists, F.when(F.col("site_no") == no, version)).alias(site) for no, site in SITES.items()],
+            *[F.max_by("lists", F.when(F.col("site_no") == no, version)).alias(site) for no, site in SITES.items()],
         )
     )
-
-    def at_hour(site: str) -> Column:
-        values = [reading(f"{site}.{variable}").alias(variable) for variable in variables]
-        return F.struct(f"{site}.version", *values).alias(site)
-
     # A run may hold blocks on different grids. Each site's struct starts with its version, so max is the newest.
+    at_hour = {
+        site: F.struct(f"{site}.version", F.get(f"{site}.steps", "step").alias("now")) for site in SITES.values()
+    }
     per_run = (
         expand_grid(packed)
-        .select(*AREA_UTC_HOUR, "run_id", "version", computed_once(F.struct(*map(at_hour, SITES.values()))).alias("at"))
+        .withColumns(at_hour)
         .groupBy(*AREA_UTC_HOUR, "run_id")
-        .agg(F.max("version").alias("version"), *[F.max(f"at.{site}").alias(site) for site in SITES.values()])
+        .agg(*[F.max(site)["now"].alias(site) for site in at_hour], F.max("version").alias("version"))
     )
-    newest_run = first_per_key(per_run, AREA_UTC_HOUR, descending("version"))
-    return newest_run.select(*AREA_UTC_HOUR, *SITES.values(), "version.*")
+    return first_per_key(per_run, AREA_UTC_HOUR, descending("version")).select(*AREA_UTC_HOUR, *at_hour, "version.*")
 
 
 def variable_table(readings: DataFrame, variable: str) -> DataFrame:
     """One variable of :func:`site_readings`, rounded to one decimal, with a column per site."""
-    values = [round_float(F.col(site)[variable], 1).alias(site) for site in SITES.values()]
+    values = [round_float(nan_as_missing(F.col(site)[variable]), 1).alias(site) for site in SITES.values()]
     return readings.select(*AREA_UTC_HOUR, *values, *BLOCK_VERSION)
 
 
@@ -87,7 +84,7 @@ def area_weather(blocks: DataFrame, tables: Sequence[str]) -> DataFrame:
     """
     newest_first = descending(*BLOCK_VERSION)
     unhidden = first_per_key(blocks.where(is_sound()), ["area_id", "site_no", *GRID], newest_first)
-    values = [reading(NUMERIC_TABLES[table]).alias(table) for table in tables]
+    values = [nan_as_missing(F.get(NUMERIC_TABLES[table], "step")).alias(table) for table in tables]
     rows = expand_grid(unhidden).select(*AREA_UTC_HOUR, "site_no", *BLOCK_VERSION, *values)
     return (
         first_per_key(rows, [*AREA_UTC_HOUR, "site_no"], newest_first)

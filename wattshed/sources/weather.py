@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import from_epoch_seconds
-from wattshed.functions.numbers import nan_as_missing
 from wattshed.operators.intervals import expand_intervals
 
 # The variables of a block, as the weather service names them.
@@ -39,11 +38,6 @@ def expand_grid(packed: DataFrame) -> DataFrame:
     return steps.withColumn("ts_utc", from_epoch_seconds(F.col("start_epoch") + elapsed))
 
 
-def reading(values: Column | str) -> Column:
-    """The entry of a list at a row of :func:`expand_grid`. NaN becomes null."""
-    return nan_as_missing(F.get(values, "step"))
-
-
 def scan_code_table(code_files: DataFrame, time_of_day: str = "day") -> DataFrame:
     """Flatten the lookup file, a JSON object keyed by code, into a numeric ``code`` and its ``description``."""
     entries = F.from_json("body", f"map<string, struct<`{time_of_day}`: struct<description: string>>>")
