@@ -83,7 +83,8 @@ def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     )
 
     def repair(stored: DataFrame) -> DataFrame:
-        return salted_join(_with_day(stored.dropDuplicates(POINT)), limits, ["area_id"], "left").where(~is_expired)
+        points = _with_day(stored.dropDuplicates(POINT))
+        return salted_join(points, limits, ["area_id"], "left", salt=F.struct(*POINT)).where(~is_expired)
 
     table.rewrite(_days(tally.where(F.col("n_expired") + F.col("n_repeated") > 0)), repair)
     left = _with_day(table.read()).groupBy(*_AREA_DAY).agg(F.count("*").alias("n_after"))
