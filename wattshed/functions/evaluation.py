@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def computed_once(value: Column) -> Column:
     leaves a generator's output alone.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, even where ``use`` reads it for each element of an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 128
+MAX_SALTS = 4096
 
 
 def salted_join(
@@ -25,3 +28,26 @@ def salted_join(
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(SALTS)).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def skew_join(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: Column | str
+) -> DataFrame:
+    """Like ``salted_join``, for a lookup too large to copy whole: a key is dealt out in proportion to its rows.
+
+    The keys of ``df`` are counted first, so it should be cheap to read twice. Only the hashes of the
+    ``HOT_KEYS`` most frequent keys are broadcast; any other key holds at most that fraction of the rows.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    frequent = df.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
+    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = frequent.orderBy(F.desc("count"), "_key_hash").limit(HOT_KEYS).select("_key_hash", n_salts.alias("_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.withColumn("_salt", value).drop("_key_hash", "_salts")
+
+    salted = with_salt(df, F.pmod(F.xxhash64(salt), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -21,6 +21,15 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, for libraries that do not share Spark's default file system."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
+    def rename_to(self, target: Folder) -> None:
+        """Give the folder a name that is not yet taken."""
+        if self._files.exists(target._location) or not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self._files.exists(self._location):

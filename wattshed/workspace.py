@@ -8,38 +8,46 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.sinks.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a ``local`` one, whose tasks all see the same disk and memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder under ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it out, and gets a temporary one."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return (root or _local_root()).rstrip("/")
+
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattshed-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Name an unused folder that every executor can reach."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which freezes its rows and cuts its lineage."""
-    path = new_folder(df.sparkSession, purpose)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, new_folder(df.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``materialize`` whose tables last only as long as the context."""
+    with Folder(spark, shared_root(spark)).scratch() as folder:
+        yield lambda df: _written(df, f"{folder.path}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -62,3 +70,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="wattshed-")
+
+
+def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
