@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattshed.session import session_settings
 from wattshed.sinks.folders import Folder
 from wattshed.sinks.table import StoredTable, Table
 from wattshed.sources.tables import SCHEMAS, read_table, table_path
@@ -67,7 +67,7 @@ def into_table(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off, but table writes rely on it to size their files.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(table.open(batch.sparkSession, output_dir), batch)
 
     checkpoint = f"{output_dir}/_checkpoints/{table.name}"
@@ -77,25 +77,10 @@ def into_table(
 def start(writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream. Unless the session says otherwise, its state lives on disk instead of on the heap."""
     spark = SparkSession.active()
-    with _starting, _settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
+    with _starting, session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
         return writer.start()
 
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has landed so far, batch by batch, then stop."""
     start(writer.trigger(availableNow=True)).awaitTermination()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
