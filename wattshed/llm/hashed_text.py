@@ -14,6 +14,8 @@ from wattshed.llm.batches import Words, hash_strings, pack, run_bounds, scramble
 STEM_CHARS = 4
 SHAPE_RUN = 4
 REPEAT_LENGTHS = (1, 2, 5)
+# Shares are scaled up, so that a penalised fit turns to them before it turns to single words.
+SHARE_SCALE = 4.0
 _WORD, _STEM, _SHAPE, _REPEAT = range(4)
 _SHAPE_OF_BYTE = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
@@ -50,7 +52,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     present = [counted(_WORD, bare), counted(_STEM, pc.utf8_slice_codeunits(bare, 0, STEM_CHARS))]
     parts = [part._replace(values=np.ones(len(part.rows))) for part in present]
     shapes = counted(_SHAPE, _shapes(data, offsets))
-    parts.append(shapes._replace(values=np.sqrt(shapes.values / words.counts[shapes.rows])))
+    parts.append(shapes._replace(values=SHARE_SCALE * np.sqrt(shapes.values / words.counts[shapes.rows])))
     hashes = hash_strings(vocabulary)[places]
     parts += [_repeated_share(words, hashes, length) for length in REPEAT_LENGTHS]
     return SparseRows(*map(np.concatenate, zip(*parts)))
@@ -75,4 +77,4 @@ def _repeated_share(words: Words, hashes: np.ndarray, length: int) -> SparseRows
     entries = np.sort(rows << 40 | (window_hashes(hashes, length)[starts] >> 24).astype(np.int64))
     present, n_distinct = np.unique(entries[run_bounds(entries)[:-1]] >> 40, return_counts=True)
     share = 1 - n_distinct / (words.counts[present] - length + 1)
-    return SparseRows(present, _feature(_REPEAT, np.full(len(present), length << 8)), share)
+    return SparseRows(present, _feature(_REPEAT, np.full(len(present), length << 8)), SHARE_SCALE * share)

@@ -8,9 +8,11 @@ import numpy as np
 
 from wattshed.llm.hashed_text import SparseRows
 
-RIDGE = 0.01
-FEATURES_PER_STEP = 8
-_NEWTON_TOLERANCE = 1e-3
+LASSO = 1.0
+FEATURES_PER_STEP = 16
+# The penalty's corner at zero is rounded off over this width, which makes it twice differentiable.
+_CORNER = 0.01
+_NEWTON_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -30,31 +32,24 @@ class OrdinalModel:
 
 
 def fit_ordinal(matrix: SparseRows, ratings: np.ndarray, max_weights: int) -> OrdinalModel:
-    """The penalised maximum-likelihood model of ``ratings`` with at most ``max_weights`` nonzero weights.
+    """The maximum-likelihood model of ``ratings`` under a lasso penalty, with at most ``max_weights`` weights.
 
-    Features enter a few at a time, by their score test against the model so far, while one beats what the best
-    of so many useless features would reach by chance. All other words weigh nothing, so they add no noise to
-    long texts. Each step is refitted by Newton's method.
+    Features enter a few at a time, steepest first, while their gradient outweighs the penalty, and each step is
+    refitted by Newton's method. All other words weigh nothing, so they add no noise to long texts.
     """
     grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1]
     model = OrdinalModel(grades, np.log(below / (len(ratings) - below)), np.empty(0, np.int64), np.empty(0))
     candidates, columns = np.unique(matrix.features, return_inverse=True)
     scores = np.zeros(len(ratings))
-    while len(grades) > 1 and len(model.features) < min(max_weights, len(candidates)):
+    while len(grades) > 1 and (room := max_weights - len(model.features)):
         too_low, too_high = _misses(scores, model.thresholds, levels)
-        slope, curvature = too_high - too_low, too_low * (1 - too_low) + too_high * (1 - too_high)
-        # The squared slope keeps one badly fitted text from vouching for all its rare words.
-        spread = np.maximum(curvature, slope**2)
-        gradient = np.bincount(columns, matrix.values * slope[matrix.rows])
-        mass = np.bincount(columns, matrix.values * spread[matrix.rows])
-        variance = np.bincount(columns, matrix.values**2 * spread[matrix.rows]) - mass**2 / spread.sum()
-        evidence = np.where(np.isin(candidates, model.features), 0, gradient**2 / (variance + RIDGE))
-        best = np.argsort(-evidence, kind="stable")[: min(FEATURES_PER_STEP, max_weights - len(model.features))]
-        best = best[evidence[best] > np.log(len(candidates)) / 2]
-        if not len(best):
+        steepness = np.abs(np.bincount(columns, matrix.values * (too_high - too_low)[matrix.rows]))
+        waiting = np.flatnonzero((steepness > LASSO) & ~np.isin(candidates, model.features))
+        if not len(waiting):
             break
-        features = np.union1d(model.features, candidates[best])
+        entering = waiting[np.argsort(-steepness[waiting], kind="stable")[: min(FEATURES_PER_STEP, room)]]
+        features = np.union1d(model.features, candidates[entering])
         weights, design = np.zeros(len(features)), np.zeros((len(ratings), len(features)))
         weights[np.searchsorted(features, model.features)] = model.weights
         rows, places, values = _entries(matrix, features)
@@ -92,19 +87,21 @@ def _newton(
     margins = np.block([[-design[has_lower], unit[levels[has_lower] - 1]], [design[has_upper], -unit[levels[has_upper]]]])
     gaps = np.hstack([np.zeros((n_thresholds - 1, n_weights)), np.diff(unit, axis=0)])
     in_gap = np.bincount(levels)[1:-1]
-    ridge = np.r_[np.full(n_weights, RIDGE), np.full(n_thresholds, 1e-9)]
+    penalty = np.r_[np.full(n_weights, LASSO), np.full(n_thresholds, 1e-6)]
 
     def loss(point: np.ndarray) -> float:
         if (gaps @ point <= 0).any():
             return np.inf
-        return np.logaddexp(0, margins @ point).sum() - in_gap @ np.log(-np.expm1(-gaps @ point)) + ridge @ point**2 / 2
+        misfit = np.logaddexp(0, margins @ point).sum() - in_gap @ np.log(-np.expm1(-gaps @ point))
+        return misfit + penalty @ np.hypot(point, _CORNER)
 
     point = np.r_[weights, thresholds]
     while True:
         miss, pull = _sigmoid(margins @ point), np.exp(-gaps @ point) / -np.expm1(-gaps @ point)
-        gradient = miss @ margins - (in_gap * pull) @ gaps + ridge * point
+        shrinkage = penalty / np.hypot(point, _CORNER)
+        gradient = miss @ margins - (in_gap * pull) @ gaps + shrinkage * point
         hessian = (margins.T * (miss * (1 - miss))) @ margins + (gaps.T * (in_gap * pull * (1 + pull))) @ gaps
-        step = np.linalg.solve(hessian + np.diag(ridge), gradient)
+        step = np.linalg.solve(hessian + np.diag(shrinkage), gradient)
         current = loss(point)
         while loss(point - step) > current:
             step /= 2

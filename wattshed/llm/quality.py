@@ -25,7 +25,7 @@ def grades_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def train_grader(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = 10_000, max_entries: int = 6_000_000, max_weights: int = 256
+    docs: DataFrame, ratings: DataFrame, max_rows: int = 10_000, max_entries: int = 6_000_000, max_weights: int = 128
 ) -> OrdinalModel:
     """Fit the model to the documents that have a numeric ``grade`` in ``ratings``.
 
