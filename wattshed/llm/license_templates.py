@@ -84,7 +84,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
 )
 
 # Some part of this pattern occurs in any notice of the licences above.
-NOTICE_CUE = r"(?i)licen[sc]|rights reserved|public domain|permission|redistribut|creative commons|cc[ -]by|cc0|gpl"
+NOTICE_CUE = (
+    r"(?i)licen[sc]|rights reserved|public domain|permission|redistribut|creative commons"
+    r"|cc[ -]by|cc0|gpl|mpl[ -]2|apache[ -]2"
+)
 
 # Words that notices use whatever their licence.
 FILLER_WORDS = (

@@ -7,21 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from wattshed.session import session_settings
 from wattshed.workspace import Stage, scratch_tables
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Scratch tables in the shared folder. Spark drops a step's shuffle files as soon as its table is written."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        with scratch_tables(spark) as stage:
-            yield stage
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    with session_settings(spark, _RELEASE_SHUFFLES), scratch_tables(spark) as stage:
+        yield stage
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
