@@ -79,8 +79,8 @@ def least_loss(x, y, level):
     return min(mean_pinball(y - intercept - slope * x, level) for intercept, slope in lines)
 
 
-@pytest.mark.parametrize("max_pairs_per_task", [1000, 3], ids=["inside a task", "across tasks"])
-def test_quantile_lines_reach_the_least_loss(spark, max_pairs_per_task):
+@pytest.mark.parametrize("block_size", [1000, 3])
+def test_quantile_lines_reach_the_least_loss(spark, block_size):
     rng = np.random.default_rng(3)
     x = rng.normal(0, 500, 60).round()
     areas = {
@@ -91,9 +91,9 @@ def test_quantile_lines_reach_the_least_loss(spark, max_pairs_per_task):
         5: (np.array([2.0]), np.array([-3.0])),
         6: (1e4 + x / 1e5, x.round(-2)),
     }
-    rows = [(area, float(a), float(b)) for area, (xs, ys) in areas.items() for a, b in zip(xs, ys)]
-    pairs = spark.createDataFrame(rows, "area_id bigint, x double, y double")
-    lines = rows_of(fit_quantile_lines(pairs, [5, 50, 95], max_pairs_per_task))
+    rows = [(area, n // block_size, *map(float, xy)) for area in areas for n, xy in enumerate(zip(*areas[area]))]
+    pairs = spark.createDataFrame(rows, "area_id bigint, block int, x double, y double")
+    lines = rows_of(fit_quantile_lines(pairs, [5, 50, 95]))
     assert len(lines) == 3 * len(areas)
     for area, pct, n_pairs, intercept, slope, loss in lines:
         xs, ys = areas[area]
@@ -102,6 +102,22 @@ def test_quantile_lines_reach_the_least_loss(spark, max_pairs_per_task):
         assert loss <= 1.0001 * least_loss(xs, ys, pct / 100) + 1e-4
 
 
+def test_a_very_large_area_and_a_long_stuck_series_get_their_true_lines(spark):
+    # Every x of area 0 has the same thousand evenly spaced errors; area 1 never moves.
+    pairs = spark.range(900_000).selectExpr(
+        "id DIV 600000 AS area_id",
+        "id DIV 2048 AS block",
+        "IF(area_id = 0, id DIV 1000, 50D) AS x",
+        "IF(area_id = 0, 3 * x + id % 1000, 7D) AS y",
+    )
+    lines = fit_quantile_lines(pairs, [5, 50]).collect()
+    errors = np.arange(1000.0)
+    assert len(lines) == 4
+    for area, pct, n_pairs, _, slope, loss in lines:
+        expected = (300_000, 0, 0) if area else (600_000, 3, mean_pinball(errors - 10 * pct, pct / 100))
+        assert (n_pairs, round(slope, 2), loss) == pytest.approx(expected, abs=1e-4)
+
+
 def test_no_nearby_line_fits_the_spread_better(spark, data_dir):
     net, smf, ptf = (series_by_area(data_dir, feed) for feed in ("net", "smf", "ptf"))
     hours = {area: shared for area in net if (shared := sorted(net[area].keys() & smf[area] & ptf[area].keys()))}

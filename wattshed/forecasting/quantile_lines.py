@@ -1,149 +1,142 @@
-"""Linear quantile regression of the price spread on system direction.
+"""Linear quantile regression of the price spread on system direction, by cutting planes.
 
-For a given slope the best intercept is a quantile of the residuals, and the loss that remains is convex in
-the slope. So the fit is a search along one axis: inside a task for an area of ordinary size, and by repeated
-Spark aggregates for one that is too large for that.
+The pinball loss is convex in a line's height and slope. Each fit keeps a polygon of the lines that might still
+beat its best one. A pass scores trial lines spread over that polygon, block by block, and sums the blocks; each
+trial's loss and gradient then rule out a half-plane. One trial is the centroid, so every pass removes at least
+four ninths of the polygon, and usually 99 %. An empty polygon proves the best line to be within the tolerance.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import Any
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.labels import choose
-from wattshed.functions.numbers import pinball_loss, varies
+from wattshed.functions.numbers import varies
 from wattshed.keys import AREA
-from wattshed.operators.intervals import expand_intervals
 from wattshed.operators.joins import salted_join
-from wattshed.operators.revisions import first_per_key
+from wattshed.operators.reshape import stack
+from wattshed.operators.windows import time_block
 from wattshed.plans.series import known_amounts
-from wattshed.workspace import materialize
+from wattshed.workspace import materialize, scratch_tables
 
 SPREAD_QUANTILE_PCTS = (5, 50, 95)
-MAX_PAIRS_PER_TASK = 500_000
+TRIALS = 128
 
 _FIT = ["area_id", "quantile_pct"]
-_LINE = "area_id bigint, quantile_pct int, n_pairs bigint, intercept double, slope double, mean_loss double"
+_SUMS = ["loss", "by_height", "by_slope"]
 _LOSS_TOLERANCE = 1e-5
-_GOLDEN = (math.sqrt(5) - 1) / 2
-_SLOPES_PER_SIDE = 8
-_SKETCH_ACCURACY = 100_000
+_ROUNDING = 1e-9
+_GOLDEN = (5**0.5 - 1) / 2
+_SQUARE = [-1.0, -1.0, 1.0, -1.0, 1.0, 1.0, -1.0, 1.0]
 
 
 def spread_lines(market_hours: DataFrame) -> DataFrame:
     """Low, middle and high lines of marginal less day-ahead price against the net imbalance, per area."""
     pairs = known_amounts(market_hours, "net", "smf", "ptf").select(
-        *AREA, F.col("net").alias("x"), (F.col("smf") - F.col("ptf")).alias("y")
+        *AREA, time_block("ts").alias("block"), F.col("net").alias("x"), (F.col("smf") - F.col("ptf")).alias("y")
     )
     return fit_quantile_lines(pairs, SPREAD_QUANTILE_PCTS)
 
 
-def fit_quantile_lines(
-    pairs: DataFrame, quantile_pcts: Sequence[int], max_pairs_per_task: int = MAX_PAIRS_PER_TASK
-) -> DataFrame:
-    """Per area and quantile, the line of ``y`` on ``x`` with the least mean pinball loss over all its pairs."""
-
-    def fit_area(area_pairs: pa.Table) -> pa.Table:
-        return _fit_area(area_pairs, quantile_pcts)
-
-    large_areas = pairs.groupBy(*AREA).count().where(F.col("count") > max_pairs_per_task)
-    if large_areas.isEmpty():
-        return pairs.groupBy(*AREA).applyInArrow(fit_area, _LINE)
-    ordinary, large = (salted_join(pairs, large_areas, AREA, how, salt="x") for how in ("left_anti", "left_semi"))
-    in_tasks = ordinary.groupBy(*AREA).applyInArrow(fit_area, _LINE)
-    across_tasks = _fit_across_tasks(materialize(large, "pairs"), quantile_pcts)
-    return in_tasks.unionByName(across_tasks.select(*in_tasks.columns))
-
-
-def _fit_area(pairs: pa.Table, quantile_pcts: Sequence[int]) -> pa.Table:
-    ordered = pairs.sort_by([("x", "ascending"), ("y", "ascending")])
-    x, y = ordered["x"].to_numpy(), ordered["y"].to_numpy()
-    losses, intercepts, slopes = zip(*[_golden_section(x, y, pct / 100) for pct in quantile_pcts])
-    return pa.table(
-        {
-            "area_id": pa.repeat(pairs["area_id"][0], len(quantile_pcts)),
-            "quantile_pct": pa.array(quantile_pcts, pa.int32()),
-            "n_pairs": [len(x)] * len(quantile_pcts),
-            "intercept": intercepts,
-            "slope": slopes,
-            "mean_loss": losses,
-        }
-    )
-
-
-def _golden_section(x: np.ndarray, y: np.ndarray, level: float) -> tuple[float, float, float]:
-    """The ``(loss, intercept, slope)`` of the best line."""
-    rank = max(math.ceil(level * len(x)) - 1, 0)
-
-    def line(slope: float) -> tuple[float, float, float]:
-        residuals = np.partition(y - slope * x, rank)
-        errors = residuals - residuals[rank]
-        return (level * errors[rank:].sum() - (1 - level) * errors[:rank].sum()) / len(x), residuals[rank], slope
-
-    flat, x_spread = line(0.0), np.abs(x - np.median(x)).mean()
-    if x_spread == 0:
-        return flat
-    # Any steeper line is so far from the points that it loses more than the flat one.
-    high = (flat[0] / min(level, 1 - level) + np.abs(y - np.median(y)).mean()) / x_spread
-    low = -high
-    left, right = line(high - _GOLDEN * (high - low)), line(low + _GOLDEN * (high - low))
-    for _ in range(math.ceil(math.log(max(2 * high * x_spread / _LOSS_TOLERANCE, 1), 1 / _GOLDEN))):
-        if left[0] <= right[0]:
-            high = right[2]
-            left, right = line(high - _GOLDEN * (high - low)), left
-        else:
-            low = left[2]
-            left, right = right, line(low + _GOLDEN * (high - low))
-    return min(flat, left, right, key=lambda fit: fit[0])
-
-
-def _fit_across_tasks(pairs: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
-    """Score a fan of slopes per pass, then narrow the fan to the neighbours of the best one."""
-    too_wide = F.col("reach") * F.col("x_spread") > _LOSS_TOLERANCE * (1 + F.col("mean_loss"))
-    fans = _widest_fans(pairs, quantile_pcts)
-    while True:
-        scored = _score_fans(pairs, fans, quantile_pcts)
-        fans = materialize(first_per_key(scored, _FIT, ["mean_loss", F.abs("side"), "side"]), "fans")
-        if fans.where(too_wide).isEmpty():
-            return fans
-
-
-def _widest_fans(pairs: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
-    """Per area and quantile, a flat ``slope`` and a ``reach`` around it that must contain the best one."""
-    x, y, level = F.col("x"), F.col("y"), F.col("quantile_pct") / 100
-    means = pairs.groupBy(*AREA).agg(F.avg(x).alias("x_mean"), F.avg(y).alias("y_mean"))
-    # Deviations from the mean are at most twice those from the median, hence the factor.
-    steepest = F.try_divide(2 * F.col("y_spread") / F.least(level, 1 - level), "x_spread")
+def fit_quantile_lines(pairs: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
+    """Per area and quantile, the line of ``y`` on ``x`` with the least mean pinball loss over all its pairs.
+
+    ``block`` cuts an area's pairs into parts of bounded size; only the parts' sums ever meet.
+    """
+    with scratch_tables(pairs.sparkSession) as stage:
+        packed = pairs.groupBy(*AREA, "block").agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("pairs"))
+        blocks = stage(packed.select(*AREA, "block", "pairs.x", "pairs.y"))
+        fits, finished = stage(_widest_fits(blocks, quantile_pcts)), []
+        while not finished or not fits.isEmpty():
+            fits = stage(fits.join(_trial_sums(blocks, fits), _FIT).mapInPandas(_narrowed, fits.schema))
+            finished.append(fits.where("size(polygon) = 0"))
+            fits = fits.where("size(polygon) > 0")
+        intercept = (F.col("y_mean") + F.col("height") - F.col("slope") * F.col("x_mean")).alias("intercept")
+        return materialize(stack(finished).select(*_FIT, "n_pairs", intercept, "slope", "mean_loss"), "lines")
+
+
+def _widest_fits(blocks: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
+    """Polygons are in units of ``reach``: any higher or steeper line loses more than the flat one at the mean."""
+    level = F.col("quantile_pct") / 100
+    height = F.col("y_spread") * (1 + 1 / F.least(level, 1 - level))
+    run = F.when(varies("x"), F.try_divide(F.var_pop("x"), F.max("x") - F.min("x")))
+    means = [F.avg(name).alias(f"{name}_mean") for name in "xy"]
     return (
-        salted_join(pairs, means, AREA, salt="x")
+        blocks.select(*AREA, F.inline(F.arrays_zip("x", "y")))
         .groupBy(*AREA)
-        .agg(
-            F.when(varies(x), F.avg(F.abs(x - F.col("x_mean")))).otherwise(0.0).alias("x_spread"),
-            F.avg(F.abs(y - F.col("y_mean"))).alias("y_spread"),
-        )
+        .agg(F.count("*").alias("n_pairs"), *means, F.stddev_pop("y").alias("y_spread"), run.alias("run"))
         .withColumn("quantile_pct", F.explode(F.lit(list(quantile_pcts))))
-        .withColumns({"slope": F.lit(0.0), "reach": F.zeroifnull(steepest)})
+        .withColumn("reach", F.array(height, F.zeroifnull(F.try_divide(2 * height, "run"))))
+        .withColumns({"polygon": F.lit(_SQUARE), "height": F.lit(0.0), "slope": F.lit(0.0), "mean_loss": F.lit(np.inf)})
     )
 
 
-def _score_fans(pairs: DataFrame, fans: DataFrame, quantile_pcts: Sequence[int]) -> DataFrame:
-    """Each fan's evenly spaced slopes with their intercepts and losses. ``reach`` becomes their spacing."""
-    side, spacing = F.col("side"), F.col("reach") / _SLOPES_PER_SIDE
-    slopes = expand_intervals(fans, F.lit(-_SLOPES_PER_SIDE), F.lit(_SLOPES_PER_SIDE), "side").select(
-        *_FIT, "x_spread", side, (F.col("slope") + side * spacing).alias("slope"), spacing.alias("reach")
-    )
-    residual, pct = F.col("y") - F.col("slope") * F.col("x"), F.col("quantile_pct")
-    quantiles = F.percentile_approx(residual, [each / 100 for each in quantile_pcts], _SKETCH_ACCURACY)
-    intercept = choose(pct, {each: quantiles[index] for index, each in enumerate(quantile_pcts)})
-    lines = salted_join(pairs, slopes, AREA, salt="x").groupBy(*slopes.columns).agg(intercept.alias("intercept"))
-    loss = pinball_loss(residual - F.col("intercept"), pct / 100)
+def _trial_sums(blocks: DataFrame, fits: DataFrame) -> DataFrame:
+    schema = "area_id bigint, quantile_pct int, " + ", ".join(f"{name} array<double>" for name in _SUMS)
     return (
-        salted_join(pairs, lines, AREA, salt="x")
-        .groupBy(*lines.columns)
-        .agg(F.count("*").alias("n_pairs"), F.avg(loss).alias("mean_loss"))
+        salted_join(blocks, fits, AREA, salt="block")
+        .mapInPandas(_scored_blocks, schema)
+        .select(*_FIT, F.posexplode(F.arrays_zip(*_SUMS)).alias("trial", "sums"))
+        .groupBy(*_FIT, "trial")
+        .agg(*[F.sum(f"sums.{name}").alias(name) for name in _SUMS])
+        .groupBy(*_FIT)
+        .agg(F.sort_array(F.collect_list(F.struct("trial", *_SUMS))).alias("trials"))
+        .select(*_FIT, *[f"trials.{name}" for name in _SUMS])
     )
+
+
+def _scored_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(block: Any) -> tuple:
+        heights, slopes = (_trials(block.polygon) * block.reach).T
+        x = block.x - block.x_mean
+        errors = block.y - block.y_mean - heights[:, None] - slopes[:, None] * x
+        pull = block.quantile_pct / 100 - (errors < 0)
+        return block.area_id, block.quantile_pct, (pull * errors).sum(axis=1), -pull.sum(axis=1), -pull @ x
+
+    for batch in batches:
+        yield pd.DataFrame(map(scored, batch.itertuples()), columns=[*_FIT, *_SUMS])
+
+
+def _narrowed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def narrowed(fit: Any) -> tuple:
+        trials, losses = _trials(fit.polygon), fit.loss / fit.n_pairs
+        gradients = np.column_stack([fit.by_height, fit.by_slope]) * fit.reach / fit.n_pairs
+        best = min((fit.mean_loss, fit.height, fit.slope), (losses.min(), *trials[losses.argmin()] * fit.reach))
+        to_beat = best[0] - _LOSS_TOLERANCE - _ROUNDING * fit.y_spread
+        return *best, _clipped(fit.polygon, gradients, to_beat - losses + (gradients * trials).sum(axis=1))
+
+    for batch in batches:
+        changed = pd.DataFrame(map(narrowed, batch.itertuples()), columns=["mean_loss", "height", "slope", "polygon"])
+        yield batch.drop(columns=_SUMS).assign(**changed)
+
+
+def _trials(polygon: np.ndarray) -> np.ndarray:
+    """The centroid of a convex polygon, and points spread evenly over the triangles around its middle."""
+    middle = polygon.reshape(-1, 2).mean(axis=0)
+    first = polygon.reshape(-1, 2) - middle
+    second = np.roll(first, -1, axis=0)
+    areas = np.abs(first[:, 0] * second[:, 1] - first[:, 1] * second[:, 0]) + np.finfo(float).tiny
+    shares, number = areas / areas.sum(), np.arange(1, TRIALS)
+    side, along = np.divmod(np.interp(number * _GOLDEN % 1, np.r_[0, shares.cumsum()], range(len(shares) + 1)), 1)
+    rim = first[side.astype(int)] * (1 - along[:, None]) + second[side.astype(int)] * along[:, None]
+    return middle + np.vstack([shares @ (first + second) / 3, rim * np.sqrt(number / TRIALS)[:, None]])
+
+
+def _clipped(polygon: np.ndarray, normals: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The part of a convex polygon in which ``normal . point < limit`` for all of them, deepest cut first."""
+    corners, limits = polygon.reshape(-1, 2), limits.copy()
+    while len(corners) and (excesses := corners @ normals.T - limits).max() >= 0:
+        deepest = excesses.max(axis=0).argmax()
+        excess, limits[deepest], kept = excesses[:, deepest], np.inf, []
+        for corner, following, own, other in zip(corners, np.roll(corners, -1, axis=0), excess, np.roll(excess, -1)):
+            if own < 0:
+                kept.append(corner)
+            if (own < 0) != (other < 0):
+                kept.append(corner + (following - corner) * own / (own - other))
+        corners = np.array(kept)
+    return corners.ravel()
