@@ -26,6 +26,11 @@ def fetched_until(df: DataFrame, until: datetime | None) -> DataFrame:
     return df if until is None else df.where(F.col("fetched_at") <= F.lit(str(until)).cast("timestamp_ntz"))
 
 
+def fetched_since(df: DataFrame, since: datetime | None) -> DataFrame:
+    """Rows whose ``fetched_at`` is not earlier than the wall-clock time ``since``; no rows without one."""
+    return df.where(F.col("fetched_at") >= F.lit(since and str(since)).cast("timestamp_ntz"))
+
+
 def fetch_cutoffs(df: DataFrame, parts: int) -> list[datetime]:
     """The ends of ``parts`` equally long periods that cover all ``fetched_at``; none if there are no rows."""
     first, last = df.agg(F.min("fetched_at"), F.max("fetched_at")).first()

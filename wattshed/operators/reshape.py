@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,24 +22,22 @@ def side_by_side(
     value: str,
     series: Sequence[str],
     required: Sequence[str] = (),
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key and one column per listed ``label``, in a single aggregate instead of a join chain.
 
     A key is kept if every ``required`` series has a row for it, even one with a null value. Requiring all
-    series is an inner join, one of them a join to that spine, and none a full outer join. Repeated rows
-    collapse before the shuffle.
+    series is an inner join, one of them a join to that spine, and none a full outer join. The ``together``
+    series are null unless all of them have a row. Repeated rows collapse before the shuffle.
     """
     which = F.col(label)
-    values = [F.max(F.when(which == name, F.col(value))).alias(name) for name in series]
-    is_complete = reduce(and_, [F.bool_or(which == name) for name in required], F.lit(True))
-    wide = df.where(which.isin(*series)).groupBy(*keys).agg(*values, is_complete.alias("_complete"))
-    return wide.where("_complete").drop("_complete")
 
+    def has_all(names: Sequence[str]) -> Column:
+        return reduce(and_, [F.bool_or(which == name) for name in names], F.lit(True))
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has fewer files than the cluster has cores.
+    def column(name: str) -> Column:
+        own = F.max(F.when(which == name, F.col(value)))
+        return (F.when(has_all(together), own) if name in together else own).alias(name)
 
-    Scan splits follow the bytes on disk, which understates the work in packed rows. Many files are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    wide = df.where(which.isin(*series)).groupBy(*keys).agg(*map(column, series), has_all(required).alias("_complete"))
+    return wide.where("_complete").drop("_complete")

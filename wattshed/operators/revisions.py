@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.operators.joins import skew_join
+
 
 def descending(*columns: str) -> list[Column]:
     return [F.desc(column) for column in columns]
@@ -40,12 +42,22 @@ def replace_by_key(
     With ``version`` columns, a key that is stored in a higher version is left alone, so batches may come in
     any order. A null version is the lowest. Each side must hold one version per key.
     """
+    kept = outlasting(stored, batch, keys, version)
     if not version:
-        return without_keys(stored, batch, keys).unionByName(batch)
-    # Joins instead of a window over both sides, so that Spark can split a key with very many rows.
-    own, rival = F.struct(*version), F.struct(*[F.col(f"_other_{name}").alias(name) for name in version])
-    kept = _anti_join(stored, batch, keys, version, rival >= own)
-    return kept.unionByName(_anti_join(batch, stored, keys, version, rival > own))
+        return kept.unionByName(batch)
+    rival = F.struct(*[F.col(f"_other_{name}").alias(name) for name in version])
+    return kept.unionByName(_anti_join(batch, stored, keys, version, rival > F.struct(*version)))
+
+
+def outlasting(stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """The ``stored`` rows whose key ``batch`` lacks, or has in a lower ``version``.
+
+    Stored history may be full of copies of one row. They are dealt out by the scan task that read them.
+    """
+    key, own = F.struct(*keys).alias("_key"), F.struct(*version) if version else F.lit(0)
+    rivals = batch.select(*keys, *version).distinct().select(key, own.alias("_rival"))
+    paired = skew_join(stored.select("*", key), rivals, ["_key"], "left", salt=F.spark_partition_id())
+    return paired.where(F.col("_rival").isNull() | (own > F.col("_rival"))).drop("_key", "_rival")
 
 
 def _anti_join(

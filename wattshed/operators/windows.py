@@ -123,4 +123,4 @@ def trim_trailing_zeros(df: DataFrame, value: str, by: Sequence[str], ts: str =
     Meant for short groups, such as the hours of one response.
     """
     last = F.max(F.when(F.col(value) != 0, F.col(ts))).over(Window.partitionBy(*by))
-    return df.withColumn("_last", last).where(F.col(ts) <= F.coalesce("_last", ts)).drop("_last")
+    return df.withColumn("_last", last).where(~(F.col(ts) > F.col("_last")).eqNullSafe(True)).drop("_last")

@@ -4,6 +4,9 @@ Plain Parquet has no ``MERGE``, so a change reads the partitions that the batch
 next state with DataFrame operators, and lets Spark's dynamic overwrite swap those partitions alone. The new
 state is staged first: if the application stops during the swap, the next writer finishes it from there.
 
+Tables are split by time. As data grows by area, ``spark.wattshed.areaBuckets`` splits new tables by area too, so
+that a revision rewrites only its own bucket. A table keeps the count that it was created with.
+
 A table has one writer at a time. Every operation but a plain append can be repeated without harm.
 """
 
@@ -14,17 +17,21 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.operators.revisions import replace_by_key, without_keys
+from wattshed.operators.revisions import outlasting, replace_by_key, without_keys
 from wattshed.sinks.folders import Folder
-from wattshed.workspace import cached
+from wattshed.workspace import cached, run_together
+
+AREA_BUCKETS_SETTING = "spark.wattshed.areaBuckets"
 
-DEFAULT_BUCKETS = 4
+# The layout of a table whose key has no time in it. It is split by area alone, into so many times more buckets.
+BY_AREA: Mapping[str, str] = {}
+_TIMELESS_SPLIT = 4
 
 _log = logging.getLogger(__name__)
 
@@ -47,11 +54,6 @@ def by_feed_and_week(column: str) -> dict[str, str]:
     return {"part_feed": "concat('feed_', regexp_replace(feed, '[^a-z_]', ''))", **by_week(column)}
 
 
-def by_bucket(column: str, buckets: int = DEFAULT_BUCKETS) -> dict[str, str]:
-    """For tables whose key has no time in it. A large bucket is still written as many files."""
-    return {"part_bucket": f"pmod(xxhash64({column}), {buckets})"}
-
-
 @dataclass(frozen=True)
 class Table:
     """A table's folder name, its columns as DDL, and the SQL expression of each partition column.
@@ -88,7 +90,7 @@ class StoredTable:
     def __init__(self, table: Table, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = Folder(spark, f"{root}/{table.name}")
-        self._partitions = table.partitions
+        self._partitions = {**table.partitions, **self._area_buckets(table)}
         self._conform = table.conform
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items())
         self._no_rows = spark.sql(f"SELECT {nulls} WHERE false")
@@ -119,7 +121,7 @@ class StoredTable:
         return self._no_rows if self._is_new() else self._read_partitions(self._partitions_of(rows))
 
     def seed(self, rows: DataFrame) -> None:
-        """Fill the table with its starting history. Once that has succeeded, later calls do nothing."""
+        """Fill the table once, for history that may expire and must not come back. Later calls do nothing."""
         if not self._folder.has(_SEEDED):
             self._overwrite_partitions(self._clustered(rows))
             self._folder.mark(_SEEDED)
@@ -139,12 +141,18 @@ class StoredTable:
 
     def insert_new_groups(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Like :meth:`insert_new` for keys with many rows, which a stopped append could leave half stored."""
-        self.merge(batch, lambda stored, rows: stored.unionByName(without_keys(rows, stored, keys)))
+        self.merge(without_keys(batch, self.read_around(batch), keys), DataFrame.unionByName)
 
     def replace(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
         """Replace the stored rows of the batch's keys, unless they are stored in a higher ``version``."""
         self.merge(batch, lambda stored, rows: replace_by_key(stored, rows, keys, version))
 
+    def replace_over(self, history: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Like :meth:`replace`, and in the same write add the rows of ``history`` whose key is still unknown."""
+        with cached(self._conform(batch)) as rows:
+            unseen = outlasting(self._conform(history), self.read_around(history).unionByName(rows), keys)
+            self.replace(unseen.unionByName(rows), keys, version)
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``batch`` falls into as ``combine(stored, batch)``.
 
@@ -179,9 +187,15 @@ class StoredTable:
             remaining = self._partitions_of(self._scan(attempt.child("rows")))
             self._publish(attempt)
         # A dynamic overwrite only sees partitions that still have rows; the others are written empty.
-        for partition in sorted(touched - remaining):
-            if self._folder.has(partition):
-                self._no_rows.write.mode("overwrite").parquet(self._folder.child(partition).path)
+        emptied = [self._folder.child(name).path for name in sorted(touched - remaining) if self._folder.has(name)]
+        run_together(self._spark, [partial(self._no_rows.write.mode("overwrite").parquet, path) for path in emptied])
+
+    def _area_buckets(self, table: Table) -> dict[str, str]:
+        if self._folder.has(_OWNED) and (recorded := self._folder.text_of(_OWNED)):
+            return {name: value for name, value in json.loads(recorded).items() if name == "part_bucket"}
+        buckets = int(self._spark.conf.get(AREA_BUCKETS_SETTING, "1")) * (1 if table.partitions else _TIMELESS_SPLIT)
+        is_split = buckets > 1 and "area_id" in table.types
+        return {"part_bucket": f"pmod(xxhash64(area_id), {buckets})"} if is_split else {}
 
     def _is_new(self) -> bool:
         return all(name.startswith(("_", ".")) for name in self._folder.names())
