@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.json_values import json_number, json_text
 from wattshed.functions.labels import choose
-from wattshed.keys import AREA_FEED_HOUR, AREA_HOUR, RESPONSE_VERSION
+from wattshed.keys import AREA_FEED_HOUR, AREA_HOUR, RESPONSE_VERSION, RUN
 from wattshed.operators.filters import where_known
-from wattshed.operators.reshape import side_by_side, spread
-from wattshed.operators.revisions import descending, first_per_key
+from wattshed.operators.reshape import side_by_side
+from wattshed.operators.revisions import descending, first_per_key, winning_rows
 from wattshed.plans.series import market_columns
 from wattshed.sources import market
 from wattshed.sources.envelopes import explode_fields
@@ -51,9 +51,14 @@ def latest_rows(responses: DataFrame, feed: str) -> DataFrame:
     A newer response wins even where its values are null; an hour that it lacks keeps its older items.
     ``fetched_at`` and ``response_id`` tell where each row came from.
     """
-    fields = FEED_FIELDS[feed]
-    items = market.keep_latest(market.scan_items(responses, [feed], fields))
-    return items.select(*AREA_HOUR, *[F.col(f).alias(column_name(f)) for f in fields], *RESPONSE_VERSION)
+    return feed_table(market.scan_items(responses, [feed], FEED_FIELDS[feed]), feed).drop("position")
+
+
+def feed_table(entries: DataFrame, feed: str) -> DataFrame:
+    """:func:`latest_rows` from parsed entries, each row with its ``position`` in its response."""
+    columns = [F.col(field).alias(column_name(field)) for field in FEED_FIELDS[feed]]
+    items = where_known(entries, "ts").where(F.col("feed") == feed)
+    return market.keep_latest(items).select(*AREA_HOUR, *columns, *RESPONSE_VERSION, "position")
 
 
 def latest_amounts(responses: DataFrame, measures: Mapping[str, str]) -> DataFrame:
@@ -64,9 +69,13 @@ def latest_amounts(responses: DataFrame, measures: Mapping[str, str]) -> DataFra
 
 
 def balancing_volumes(responses: DataFrame) -> DataFrame:
-    """The latest up-regulation orders of each hour. ``yal_total`` is null if one of its parts is."""
-    total = F.col("yal0") + F.col("yal1") + F.col("yal2")
-    return latest_rows(responses, "balancing").withColumn("yal_total", total)
+    """The latest up-regulation orders of each hour, and their total."""
+    return with_total_orders(latest_rows(responses, "balancing"))
+
+
+def with_total_orders(orders: DataFrame) -> DataFrame:
+    """Add ``yal_total``, which is null if one of its parts is."""
+    return orders.withColumn("yal_total", F.col("yal0") + F.col("yal1") + F.col("yal2"))
 
 
 def sales_offers(responses: DataFrame) -> DataFrame:
@@ -77,9 +86,17 @@ def sales_offers(responses: DataFrame) -> DataFrame:
     a response repeats gives one row per combination, as a join would.
     """
     fields = [field for columns in OFFER_FEEDS.values() for field in columns]
-    good = market.good_responses(spread(market.answered(responses, OFFER_FEEDS)), fields)
-    of_run = first_per_key(good, ["area_id", "run_id", "feed"], descending(*RESPONSE_VERSION))
+    good = market.good_responses(market.answered(responses, OFFER_FEEDS), fields).repartition(*RUN)
+    return _offers(market.items_of(first_per_key(good, [*RUN, "feed"], descending(*RESPONSE_VERSION)), fields))
+
 
+def sales_offer_table(entries: DataFrame) -> DataFrame:
+    """:func:`sales_offers` from the parsed entries of good responses."""
+    by_run = entries.where(F.col("feed").isin(*OFFER_FEEDS)).repartition(*RUN)
+    return _offers(where_known(winning_rows(by_run, [*RUN, "feed"], descending(*RESPONSE_VERSION)), "ts"))
+
+
+def _offers(items: DataFrame) -> DataFrame:
     # Each list holds the items of one hour in one response, so it is never larger than a single input row.
     feed = F.col("feed")
     lists = [
@@ -88,8 +105,7 @@ def sales_offers(responses: DataFrame) -> DataFrame:
     ]
     version = [F.max(F.when(feed == "offer_independent", F.col(name))).alias(name) for name in RESPONSE_VERSION]
     run_hours = (
-        market.items_of(of_run.repartition("area_id", "run_id"), fields)
-        .groupBy("area_id", "run_id", "ts")
+        items.groupBy(*RUN, "ts")
         .agg(*lists, *version)
         .where(F.least(*map(F.size, OFFER_FEEDS)) > 0)
     )
@@ -142,7 +158,7 @@ def current_fields(responses: DataFrame, feeds: Sequence[str] = PASS_THROUGH_FEE
 
     The date is one of the fields, so every item has a row.
     """
-    current = market.keep_current(market.whole_items(spread(market.answered(responses, feeds))))
+    current = market.keep_current(market.whole_items(market.answered(responses, feeds)))
     value = F.col("value")
     return explode_fields(current).select(
         *AREA_FEED_HOUR,
@@ -155,8 +171,15 @@ def current_fields(responses: DataFrame, feeds: Sequence[str] = PASS_THROUGH_FEE
 
 def revised_actuals(responses: DataFrame, feeds: Sequence[str] = tuple(ACTUAL_MEASURES)) -> DataFrame:
     """The current prices, consumption and system direction, shaped and named like ``market_hours``."""
-    current = market.current_amounts(responses, {feed: ACTUAL_MEASURES[feed] for feed in feeds})
-    return current.withColumn("feed", choose(F.col("feed"), STORED_FEEDS))
+    return versioned_actuals(responses, feeds).drop(*RESPONSE_VERSION)
+
+
+def versioned_actuals(responses: DataFrame, feeds: Sequence[str] = tuple(ACTUAL_MEASURES)) -> DataFrame:
+    """:func:`revised_actuals`, each with the response that it came from."""
+    measures = {feed: ACTUAL_MEASURES[feed] for feed in feeds}
+    items = market.current_items(responses, measures, sorted(measures.values()))
+    stored_feed, amount = choose(F.col("feed"), STORED_FEEDS), market.feed_measure(measures)
+    return items.select("area_id", stored_feed.alias("feed"), "ts", amount.alias("amount"), *RESPONSE_VERSION)
 
 
 def revision_history(responses: DataFrame, measures: Mapping[str, str] = ACTUAL_MEASURES) -> DataFrame:

@@ -36,8 +36,11 @@ def parse_notices(fetched: DataFrame) -> DataFrame:
 
     Most rows are verbatim repeats. They collapse first, to the earliest ``fetched_at``, and are parsed once.
     """
-    times = {name: parse_market_time(F.col(name)) for name in ("case_start", "case_end")}
-    return fetched.groupBy(*NOTICE).agg(F.min("fetched_at").alias("fetched_at")).withColumns(times)
+    return with_parsed_times(fetched.groupBy(*NOTICE).agg(F.min("fetched_at").alias("fetched_at")))
+
+
+def with_parsed_times(fetched: DataFrame) -> DataFrame:
+    return fetched.withColumns({name: parse_market_time(F.col(name)) for name in ("case_start", "case_end")})
 
 
 def distinct_notices(fetched: DataFrame) -> DataFrame:

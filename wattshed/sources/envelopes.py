@@ -11,6 +11,9 @@ from wattshed.functions.evaluation import computed_once
 
 ANY_ENTRY = "variant"
 
+# A ``VARIANT`` holds 128 MiB and is less than eight times as long as its JSON text, so a shorter body always fits.
+_SURELY_A_VARIANT = 16 << 20
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -27,6 +30,7 @@ def open_envelopes(df: DataFrame, array_field: str, entry_type: str) -> DataFram
 
     A body that fits the schema is parsed once. Any other gets a second look as a ``VARIANT``, which tells bad
     syntax from a mistyped value and blanks the elements that would make ``from_json`` give up the whole array.
+    A well-formed body that needs this look but is too large for it stops the job rather than lose its entries.
     """
     # Both parsers stop after the first value and ignore what follows. The body is therefore parsed as the
     # first element of a pair whose second holds its checksum, which is reached only if nothing trails.
@@ -40,12 +44,18 @@ def open_envelopes(df: DataFrame, array_field: str, entry_type: str) -> DataFram
     objects = F.try_variant_get(F.try_parse_json("body"), f"$.{array_field}", "array<map<string, variant>>")
     salvaged = F.from_json(F.to_json(objects), f"array<{entry_type}>", _STRICT_JSON)
 
+    is_too_large = (F.octet_length("body") > _SURELY_A_VARIANT) & (
+        F.get_json_object(wrapped, "$.pair[1].checksum") == checksum.cast("string")
+    )
+    is_object = F.col("body").rlike(r"^\s*\{")
+
     def outcome(is_object: bool, entries: Column) -> Column:
         return F.struct(F.lit(is_object).alias("is_object"), entries.alias("entries"))
 
     opened = (
         F.when(fits, outcome(True, document[array_field]))
-        .when(F.col("body").rlike(r"^\s*\{") & is_whole, outcome(True, salvaged))
+        .when(is_object & is_whole, outcome(True, salvaged))
+        .when(is_object & is_too_large, F.raise_error("a JSON body with mistyped values is too large to salvage"))
         .otherwise(outcome(False, F.lit(None)))
     )
     return (
@@ -68,5 +78,5 @@ def explode_fields(df: DataFrame) -> DataFrame:
 
 
 def landed_once(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that landed more than once, before any of them is parsed."""
+    """Drop the copies of responses that landed more than once."""
     return responses.dropDuplicates(["response_id"])

@@ -6,20 +6,23 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattshed.functions.clock import MARKET_UTC_OFFSET_HOURS
+from wattshed.functions.labels import choose
 from wattshed.operators.revisions import first_per_key
 from wattshed.sources.envelopes import landed_once
-from wattshed.sources.market import HTTP_OK
+from wattshed.sources.market import HTTP_OK, answered
 
 HTTP_THROTTLED = 429
+DEFAULT_CONNECTIONS = 8
 REQUEST = ["area_id", "run_id", "feed", "page_no"]
 STATUS_COLUMNS = (
     "area_id bigint, run_id bigint, feed string, page_no int, "
@@ -57,6 +60,9 @@ class RetryPolicy:
     retry_on: tuple[int | None, ...] | None = None
     gives_up_as: str = "failed"
 
+    def pause_after(self, try_no: int) -> int:
+        return self.wait_seconds * (try_no if self.growing_waits else 1)
+
 
 DEFAULT_POLICY = RetryPolicy()
 FEED_POLICIES = {
@@ -71,11 +77,12 @@ def fetch_requests(
     transport: Transport,
     wait: Callable[[float], object] = time.sleep,
     policies: Mapping[str, RetryPolicy] = FEED_POLICIES,
+    connections: int = DEFAULT_CONNECTIONS,
 ) -> DataFrame:
     """One status row per request, with ``fetched_at`` and ``body`` if it succeeded.
 
-    Each partition makes its requests one after another, so the partition count limits the load on the
-    server. Every action on the result fetches again: write it before using it.
+    The requests are dealt evenly to ``connections`` tasks, each of which makes its own one after another. That
+    limits the load on the server. Every action on the result fetches again: write it before using it.
     """
     schema = StructType.fromDDL(f"{STATUS_COLUMNS}, fetched_at timestamp_ntz, body string")
     arrow_schema = to_arrow_schema(schema)
@@ -90,7 +97,20 @@ def fetch_requests(
                 yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
 
     response_id = F.when(F.col("outcome") == "ok", F.coalesce("response_id", F.xxhash64(*REQUEST, "fetched_at")))
-    return requests.mapInArrow(fetch_partition, schema).withColumn("response_id", response_id)
+    return requests.repartition(connections).mapInArrow(fetch_partition, schema).withColumn("response_id", response_id)
+
+
+def status_of_landed(responses: DataFrame, policies: Mapping[str, RetryPolicy] = FEED_POLICIES) -> DataFrame:
+    """The status rows that :func:`fetch_requests` gave for the requests whose bodies are in ``responses``."""
+
+    def waited(policy: RetryPolicy) -> Column:
+        return F.lit([0, *accumulate(map(policy.pause_after, range(1, policy.max_tries)))])
+
+    waits = choose(F.col("feed"), {feed: waited(policy) for feed, policy in policies.items()})
+    seconds = F.get(F.coalesce(waits, waited(DEFAULT_POLICY)), F.col("attempt") - 1)
+    return first_per_key(answered(responses), REQUEST, ["attempt", "response_id"]).select(
+        *REQUEST, F.expr("'ok' AS outcome"), F.expr("attempt AS tries"), seconds.alias("wait_seconds"), "response_id"
+    )
 
 
 def logged_requests(responses: DataFrame, policies: Mapping[str, RetryPolicy] = FEED_POLICIES) -> DataFrame:
@@ -125,7 +145,7 @@ def _fetch(
             return status | vars(answer) | {"outcome": "ok", "fetched_at": fetched_at}
         if policy.retry_on is not None and answer.status not in policy.retry_on:
             break
-        pause = policy.wait_seconds * (try_no if policy.growing_waits else 1)
+        pause = policy.pause_after(try_no)
         status["wait_seconds"] += pause
         wait(pause)
     return status

@@ -15,7 +15,6 @@ from wattshed.functions.clock import parse_market_time
 from wattshed.functions.json_values import json_text
 from wattshed.functions.labels import choose
 from wattshed.keys import AREA_FEED_HOUR, RESPONSE_VERSION
-from wattshed.operators.reshape import spread
 from wattshed.operators.revisions import descending, first_per_key, winning_rows
 from wattshed.sources.envelopes import ANY_ENTRY, entry_schema, explode_dated, landed_once, open_envelopes
 
@@ -58,6 +57,18 @@ FEED_FIELDS = {
     "curve_page": ("price", "supply", "demand"),
 }
 
+# The feed of outage notices, and the columns that its fields become.
+NOTICE_FEED = "market_messages"
+NOTICE_TEXTS = {
+    "orgName": "org_name",
+    "powerPlantName": "plant_name",
+    "uevcbName": "unit_name",
+    "caseStartDate": "case_start",
+    "caseEndDate": "case_end",
+    "reason": "reason",
+}
+NOTICE_MEASURES = {"operatorPower": "operator_power", "capacityAtCaseTime": "capacity_at_case_time"}
+
 
 def item_schema(fields: Sequence[str]) -> str:
     """The declared type of an item. Text is read as ``VARIANT``, because ``string`` would accept any value."""
@@ -77,6 +88,46 @@ def good_responses(responses: DataFrame, fields: Sequence[str] | None = ()) -> D
     return opened.where("is_object").drop("is_object", "body")
 
 
+def flag_good(responses: DataFrame, feeds: Collection[str], fields: Sequence[str] = ()) -> DataFrame:
+    """All responses of ``feeds``, with ``is_good`` and, for the good ones, ``entries`` in place of the body."""
+    opened = open_envelopes(responses.where(F.col("feed").isin(*feeds)), "items", item_schema(fields))
+    is_good = F.col("http_status").eqNullSafe(HTTP_OK) & F.col("is_object")
+    judged = opened.withColumns({"is_good": is_good, "entries": F.when(is_good, F.col("entries"))})
+    return judged.drop("is_object", "body")
+
+
+def parsed_entries(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """One row per entry with all fields of ``feeds``, or a single one for a response without entries.
+
+    ``is_good`` describes the response, and only items have a ``ts``. A response that landed twice counts once.
+    """
+    fields, entry = fields_of(feeds), F.posexplode_outer("entries").alias("position", "entry")
+    entries = landed_once(flag_good(responses, feeds, fields)).select("*", entry)
+    return entries.withColumns({"ts": item_time(F.col("entry")), **_field_values(fields)}).drop("entries", "entry")
+
+
+def fields_of(feeds: Collection[str]) -> list[str]:
+    """The fields that any of ``feeds`` has."""
+    return list(dict.fromkeys(field for feed in feeds for field in FEED_FIELDS[feed]))
+
+
+def notice_entries(responses: DataFrame) -> DataFrame:
+    """The entries of the good outage responses, named like ``outage_notices``. They carry no date, and all count.
+
+    A response without entries has a single row whose ``position`` is null.
+    """
+    texts, measures = dict.fromkeys(NOTICE_TEXTS, "variant"), dict.fromkeys(NOTICE_MEASURES, "double")
+    opened = open_envelopes(landed_once(answered(responses, [NOTICE_FEED])), "items", entry_schema(texts | measures))
+    entries = opened.where("is_object").select("*", F.posexplode_outer("entries").alias("position", "entry"))
+    return entries.select(
+        "area_id",
+        *RESPONSE_VERSION,
+        "position",
+        *[json_text(F.col("entry")[field]).alias(name) for field, name in NOTICE_TEXTS.items()],
+        *[F.col("entry")[field].alias(name) for field, name in NOTICE_MEASURES.items()],
+    )
+
+
 def item_time(entry: Column) -> Column:
     """The time of a declared entry; null if it is no item."""
     return parse_market_time(entry[TIME_FIELD])
@@ -84,14 +135,12 @@ def item_time(entry: Column) -> Column:
 
 def items_of(good: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The items of parsed responses, one column per field. A value of the wrong JSON type is null."""
-    entry = F.col("entry")
-    values = {name: json_text(entry[name]) if name in TEXT_FIELDS else entry[name] for name in fields}
-    return explode_dated(good, item_time(entry)).withColumns(values).drop("entry")
+    return explode_dated(good, item_time(F.col("entry"))).withColumns(_field_values(fields)).drop("entry")
 
 
 def items_with_copies(responses: DataFrame, feeds: Collection[str], fields: Sequence[str]) -> DataFrame:
     """The items of the good responses of ``feeds``, as often as each landed."""
-    return items_of(good_responses(spread(answered(responses, feeds)), fields), fields)
+    return items_of(good_responses(answered(responses, feeds), fields), fields)
 
 
 def scan_items(responses: DataFrame, feeds: Collection[str], fields: Sequence[str]) -> DataFrame:
@@ -140,3 +189,8 @@ def current_amounts(responses: DataFrame, measures: Mapping[str, str]) -> DataFr
 def feed_measure(measures: Mapping[str, str]) -> Column:
     """The value of the field that ``measures`` names for the row's feed."""
     return choose(F.col("feed"), {feed: F.col(field) for feed, field in measures.items()})
+
+
+def _field_values(fields: Sequence[str]) -> dict[str, Column]:
+    entry = F.col("entry")
+    return {name: json_text(entry[name]) if name in TEXT_FIELDS else entry[name] for name in fields}

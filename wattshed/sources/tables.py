@@ -35,8 +35,10 @@ SCHEMAS = {
         "relative_humidity_2m array<float>, precipitation array<float>, weather_code array<float>, "
         "cloud_cover array<float>, wind_speed_10m array<float>"
     ),
+    "weather_sites": "area_id bigint, site_no int, site_name string, latitude double, longitude double",
     "weather_codes": "file_name string, body string",
     "calendar_days": "cal_day date, kind string, title string",
+    "network_weights": "matrix_name string, n_rows int, n_cols int, weights array<double>",
 }
 
 
