@@ -79,6 +79,17 @@ def test_six_feeds_are_aligned_with_one_scan_and_one_shuffle(spark, sample_dir,
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_sales_offers_are_parsed_at_the_scan_and_shuffled_twice(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["sales_offers"](spark, sample_dir))
+    assert plan.count("Exchange") == 2 and "body#" not in plan.rpartition("Exchange")[0]
+
+
+def test_features_read_the_live_feed_once_and_shuffle_hours_three_times(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["imbalance_features"](spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("market_responses.parquet"), plan.count("Exchange")) == (6, 1, 14)
+    assert plan.partition("FileScan")[0].count("Exchange") == 3
+
+
 def test_a_table_reads_only_the_partitions_of_a_batch(spark, sample_dir, output_dir, plan_of):
     points = read_table(spark, sample_dir, "curve_points")
     table = Table("points", SCHEMAS["curve_points"], by_day("ts")).open(spark, output_dir)

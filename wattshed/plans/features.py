@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.calendar import PEAK_BANDS, WEEK_PARTS, peak_band, week_part
@@ -13,16 +13,18 @@ from wattshed.functions.labels import one_hot
 from wattshed.functions.numbers import varies
 from wattshed.keys import AREA, AREA_HOUR, RESPONSE_VERSION, TARGET
 from wattshed.operators.joins import salted_join
+from wattshed.operators.reshape import side_by_side
 from wattshed.operators.revisions import descending, first_per_key
-from wattshed.operators.windows import Lookback, number_rows, trim_trailing_zeros
-from wattshed.plans.outages import daily_outage
-from wattshed.plans.prices import RENEWABLE_FEEDS, price_spread
+from wattshed.operators.windows import Lookback, time_block, trim_trailing_zeros
+from wattshed.plans.outages import daily_totals, governing_notices, parse_notices
+from wattshed.plans.prices import RENEWABLE_FEEDS
 from wattshed.plans.series import forecast_columns, market_columns
 from wattshed.sources import market
 from wattshed.sources.tables import read_tables
 
 DAY, WEEK = 24, 168
 MEAN_SIZES = (3, 6, 12)
+MIX_FEEDS = ("demand", *RENEWABLE_FEEDS)
 
 BY_ROW = Lookback(AREA, "row_no", reach=WEEK)
 BY_CLOCK = Lookback(AREA, "hour_no", reach=WEEK)
@@ -42,78 +44,68 @@ MARKET_FEATURES = (
     *PRICE_LAGS,
 )
 
-_FRAME_COLUMNS = (
-    "demand",
-    "wind",
-    "hydro",
-    "solar",
-    "smf",
-    "ptf",
-    "smf_ptf_diff",
-    "failure_mw",
-    TARGET,
-    "is_holiday",
-    "is_fasting",
-)
+_MARKET_FEEDS = ("smf", "ptf", "net")
+_BLOCK_HOURS = 32 * DAY
+_AREA_BLOCK = ["area_id", "_block"]
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """The five tables that the features are built from."""
+    """What the features are built from. ``live`` is :func:`live_directions`, and ``notices`` are parsed."""
 
     market_hours: DataFrame
     forecast_hours: DataFrame
-    market_responses: DataFrame
-    outage_notices: DataFrame
+    live: DataFrame
+    notices: DataFrame
     calendar_days: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> ModelInputs:
-        return cls(*read_tables(spark, folder, *[table.name for table in fields(cls)]))
+        """The inputs as they lie in an input location, before any load."""
+        market_hours, forecast_hours, responses, fetched, calendar = read_tables(
+            spark, folder, "market_hours", "forecast_hours", "market_responses", "outage_notices", "calendar_days"
+        )
+        return cls(market_hours, forecast_hours, live_directions(responses), parse_notices(fetched), calendar)
 
 
 def generation_mix(forecast_hours: DataFrame) -> DataFrame:
     """Forecast demand, wind, hydro and solar for the hours that all six underlying feeds have."""
-    feeds = ("demand", *RENEWABLE_FEEDS)
-    return forecast_columns(forecast_hours, *feeds, required=feeds).select(
-        *AREA_HOUR,
-        "demand",
-        "wind",
-        (F.col("dam_hydro") + F.col("runofriver_hydro")).alias("hydro"),
-        (F.col("unlicensed_solar") + F.col("licensed_solar")).alias("solar"),
-    )
+    return forecast_columns(forecast_hours, *MIX_FEEDS, required=MIX_FEEDS).select(*AREA_HOUR, *_mix_columns())
 
 
-def newest_live_responses(responses: DataFrame) -> DataFrame:
-    """Each area's newest good live response. Its ``cutoff``, yesterday's midnight, ends settled history."""
+def live_directions(responses: DataFrame) -> DataFrame:
+    """One row per area, from its newest good live response: ``fetched_at``, ``cutoff`` and the ``published`` hours.
+
+    The cutoff, yesterday's midnight, ends settled history. The feed shows zero for hours that are not published
+    yet, so its trailing zeros are left out of that map from hour to system direction.
+    """
     good = market.good_responses(market.answered(responses, ["live_balancing"]), ["net"])
-    newest = first_per_key(good, AREA, descending(*RESPONSE_VERSION))
-    return newest.withColumn("cutoff", day_anchor("fetched_at", days=-1))
+    response, ts = [*AREA, "fetched_at", "cutoff"], F.col("ts")
+    hours = (
+        first_per_key(good, AREA, descending(*RESPONSE_VERSION))
+        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
+        .withColumns({"cutoff": day_anchor("fetched_at", days=-1), "ts": market.item_time(F.col("entry"))})
+        .groupBy(*response, F.when(ts >= F.col("cutoff"), ts).alias("ts"))
+        .agg(F.max_by("entry.net", "position").alias(TARGET))
+    )
+    published = F.map_from_entries(F.collect_list(F.when(ts.isNotNull(), F.struct(ts, TARGET))))
+    return trim_trailing_zeros(hours, TARGET, AREA).groupBy(*response).agg(published.alias("published"))
 
 
 def system_direction_splice(market_hours: DataFrame, responses: DataFrame) -> DataFrame:
-    """Settled system direction up to the cutoff, then the live feed. Areas without a live feed have no rows.
-
-    The live feed shows zero for hours that are not published yet, so its trailing zeros are cut off.
-    """
-    newest = newest_live_responses(responses)
+    """Settled system direction up to the cutoff, then the live feed. Areas without a live feed have no rows."""
+    live = live_directions(responses)
     stored = (
-        salted_join(market_columns(market_hours, "net"), newest.select("area_id", "cutoff"), AREA)
+        salted_join(market_columns(market_hours, "net"), live.select("area_id", "cutoff"), AREA)
         .where(F.col("ts") < F.col("cutoff"))
         .select(*AREA_HOUR, F.col("net").alias(TARGET), F.lit("stored").alias("source"))
     )
-    live = (
-        market.items_of(newest, ["net"])
-        .where(F.col("ts") >= F.col("cutoff"))
-        .groupBy(*AREA_HOUR)
-        .agg(F.max_by("net", "position").alias(TARGET), F.lit("live").alias("source"))
-    )
-    return stored.unionByName(trim_trailing_zeros(live, TARGET, AREA))
+    return stored.union(live.select(*AREA, F.explode("published"), F.lit("live")))
 
 
 def hourly_model_frame(inputs: ModelInputs) -> DataFrame:
     """Forecasts, prices, outages, system direction and calendars on the day-ahead price hours."""
-    return _align(price_spread(inputs.market_hours), inputs).select(*AREA_HOUR, *_FRAME_COLUMNS)
+    return _numbered_frame(inputs).drop("row_no")
 
 
 def imbalance_features(inputs: ModelInputs) -> DataFrame:
@@ -122,9 +114,7 @@ def imbalance_features(inputs: ModelInputs) -> DataFrame:
     Lags count rows, not hours; see :func:`clock_lag_features` for the other kind. The same hour's marginal
     price would give the target away and is left out, as is each area's first week, which only feeds the lags.
     """
-    spine = number_rows(price_spread(inputs.market_hours), AREA)
-    frame = _align(spine, inputs).select(*AREA_HOUR, *_FRAME_COLUMNS, "row_no")
-    demand = F.col("demand")
+    frame, demand = _numbered_frame(inputs), F.col("demand")
     derived = {
         "demand_renewable_diff": demand - F.col("wind") - F.col("solar") - F.col("hydro"),
         "demand_diff24": demand - BY_ROW.lag(demand, DAY),
@@ -184,17 +174,53 @@ def feature_target_correlations(features: DataFrame) -> DataFrame:
     )
 
 
-def _align(spine: DataFrame, inputs: ModelInputs) -> DataFrame:
-    """Left-join everything to the price hours. Daily tables come first, while the rows are still narrow."""
-    direction = system_direction_splice(inputs.market_hours, inputs.market_responses)
-    outages = daily_outage(inputs.outage_notices).withColumnRenamed("failure_day", "day")
-    special_days = inputs.calendar_days.groupBy(F.col("cal_day").alias("day")).agg(
-        *[F.max(F.when(F.col("kind") == kind, 1.0)).alias(f"is_{kind}") for kind in ("holiday", "fasting")]
+def _mix_columns() -> list[Column]:
+    hydro = F.col("dam_hydro") + F.col("runofriver_hydro")
+    solar = F.col("unlicensed_solar") + F.col("licensed_solar")
+    return [F.col("demand"), F.col("wind"), hydro.alias("hydro"), solar.alias("solar")]
+
+
+def _numbered_frame(inputs: ModelInputs) -> DataFrame:
+    """The model frame with ``row_no``. One aggregate aligns the nine hourly series, and one join adds the rest."""
+    feed, ts, day = F.col("feed"), F.col("ts"), F.to_date("ts")
+    forecasts = inputs.forecast_hours.where(feed.isin(*MIX_FEEDS)).withColumnRenamed("forecast", "amount")
+    series = inputs.market_hours.where(feed.isin(*_MARKET_FEEDS)).unionByName(forecasts)
+    hours = side_by_side(series, AREA_HOUR, "feed", "amount", [*_MARKET_FEEDS, *MIX_FEEDS], ["ptf"], MIX_FEEDS)
+    placed = hours.withColumn("_block", time_block(ts, _BLOCK_HOURS)).join(_block_facts(inputs), _AREA_BLOCK)
+    frame = placed.select(
+        *AREA_HOUR,
+        *_mix_columns(),
+        "smf",
+        "ptf",
+        (F.col("smf") - F.col("ptf")).alias("smf_ptf_diff"),
+        F.try_element_at("outages", day).alias("failure_mw"),
+        F.when(ts < F.col("cutoff"), F.col("net")).otherwise(F.try_element_at("published", ts)).alias(TARGET),
+        F.when(F.array_contains("holiday", day), 1.0).otherwise(0.0).alias("is_holiday"),
+        F.when(F.array_contains("fasting", day), 1.0).alias("is_fasting"),
+        "_block",
+        "rows_before",
+    )
+    row_no = F.col("rows_before") + F.row_number().over(Window.partitionBy(*_AREA_BLOCK).orderBy(ts))
+    return frame.withColumn("row_no", row_no).drop("_block", "rows_before")
+
+
+def _block_facts(inputs: ModelInputs) -> DataFrame:
+    """Per area and block of days: the price hours before it, the live feed, its special days and its outages."""
+
+    def block(ts: str) -> Column:
+        return time_block(F.col(ts).cast("timestamp_ntz"), _BLOCK_HOURS).alias("_block")
+
+    special_days = inputs.calendar_days.groupBy(block("cal_day")).agg(
+        *[F.collect_set(F.when(F.col("kind") == kind, F.col("cal_day"))).alias(kind) for kind in ("holiday", "fasting")]
     )
+    by_day = F.map_from_entries(F.collect_list(F.struct("failure_day", "failure_mw"))).alias("outages")
+    outages = daily_totals(governing_notices(inputs.notices)).groupBy(*AREA, block("failure_day")).agg(by_day)
     return (
-        spine.join(special_days, "day", "left")
-        .join(outages, ["area_id", "day"], "left")
-        .join(generation_mix(inputs.forecast_hours), AREA_HOUR, "left")
-        .join(direction, AREA_HOUR, "left")
-        .fillna({"is_holiday": 0.0})
+        inputs.market_hours.where(F.col("feed") == "ptf")
+        .groupBy(*AREA, block("ts"))
+        .agg(F.size(F.collect_set("ts")).alias("n_rows"))
+        .withColumn("rows_before", F.sum("n_rows").over(Window.partitionBy(*AREA).orderBy("_block")) - F.col("n_rows"))
+        .join(inputs.live, AREA, "left")
+        .join(special_days, "_block", "left")
+        .join(outages, _AREA_BLOCK, "left")
     )
