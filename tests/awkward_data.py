@@ -57,7 +57,8 @@ def awkward_tables(seed):
         for key in ("0", "02", "2.5", "x")
     }
     code_files = [("conditions.json", json.dumps(codes)), ("other.json", '{"7": {"day": {"description": "no"}}}')]
-    return tables | {"load_runs": runs, "forecast_archives": list(_archives(rng, ids)), "weather_codes": code_files}
+    tables |= {"load_runs": runs, "forecast_archives": list(_archives(rng, ids)), "weather_codes": code_files}
+    return tables | {"weather_sites": _with_copies(rng, list(_sites(rng))), "network_weights": list(_weights(rng))}
 
 
 def _with_copies(rng, rows):
@@ -220,3 +221,16 @@ def _weather_blocks(rng, ids, runs):
             lists = [_mostly(rng, rng.choices(readings, k=n), [None, [1.0], [1.0] * (n + 1)], 0.02) for _ in range(6)]
             grid = first, first + n * step - rng.choice([0, 1]), _mostly(rng, step, [0, -3600])
             yield next(ids), run_id, area, site, started + rng.choice([0, 1]) * HOUR, *grid, *lists
+
+
+def _sites(rng):
+    for area in list(AREAS)[1:]:
+        for site in rng.sample(range(1, 8), 5):
+            place = [_mostly(rng, rng.choice([39.5, 41.0]), [None], 0.2) for _ in range(2)]
+            yield area, site, rng.choice([None, "North", "Süd"]), *place
+
+
+def _weights(rng):
+    shapes = {"state": (4, 30), "ahead": (3, 26), **{f"head_{horizon}": (11, 8) for horizon in range(1, 6)}}
+    for name, (n_rows, n_cols) in shapes.items():
+        yield name, n_rows, n_cols, [rng.gauss(0, 0.3) for _ in range(n_rows * n_cols)]

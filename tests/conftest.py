@@ -27,9 +27,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    """The folder that holds the sample data sets. Without it, only the tests that build their own input run."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Ten areas of realistic data."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

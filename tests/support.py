@@ -5,6 +5,7 @@ import json
 import math
 import zipfile
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +22,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<float>": pa.list_(pa.float32()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 
@@ -75,6 +77,29 @@ def read_rows(folder, name):
     return pq.read_table(table_path(folder, name)).to_pylist()
 
 
+def stored_tables(output_dir):
+    """The rows of every table under a location, read without the library."""
+    return {
+        marker.parent.name: [
+            tuple(row.values())
+            for path in marker.parent.glob("part_*/**/*.parquet")
+            for row in pq.ParquetFile(path).read().to_pylist()
+        ]
+        for marker in Path(output_dir).glob("*/_TABLE")
+    }
+
+
+def data_files(output_dir):
+    return set(Path(output_dir).glob("*/part_*/**/*.parquet"))
+
+
+def assert_same_tables(output_dir, other_dir):
+    actual, expected = stored_tables(output_dir), stored_tables(other_dir)
+    assert actual.keys() == expected.keys() and any(expected.values())
+    for name, rows in expected.items():
+        assert_same_rows(actual[name], rows)
+
+
 def run_sql(folder, sql):
     """Column names and rows of a DuckDB query over the input tables."""
     with duckdb.connect() as connection:
@@ -106,4 +131,7 @@ def _sort_key(row):
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
+    if isinstance(got, list) and isinstance(wanted, list):
+        # As text, so that a missing reading, which is NaN, equals itself.
+        return repr(got) == repr(wanted)
     return got == wanted and type(got) is type(wanted)

@@ -2,34 +2,14 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, market_response, read_rows, rows_of, vendor_body
+from tests.support import assert_same_rows, assert_same_tables, at, market_response, rows_of, stored_tables, vendor_body
 from wattshed.cli import JOBS
 from wattshed.jobs import actuals, backfill, curves, forecasts, market, weather
 from wattshed.sources.vendor import POINT_FEEDS
 
 
-def stored_tables(output_dir):
-    """The rows of every table under a location, read without the library."""
-    return {
-        marker.parent.name: [
-            tuple(row.values())
-            for path in marker.parent.glob("part_*/**/*.parquet")
-            for row in pq.ParquetFile(path).read().to_pylist()
-        ]
-        for marker in Path(output_dir).glob("*/_TABLE")
-    }
-
-
-def assert_same_tables(output_dir, other_dir):
-    actual, expected = stored_tables(output_dir), stored_tables(other_dir)
-    assert actual.keys() == expected.keys() and any(expected.values())
-    for name, rows in expected.items():
-        assert_same_rows(actual[name], rows)
-
-
 @pytest.mark.parametrize(
     ("job", "stops"),
     [
@@ -45,6 +25,7 @@ def assert_same_tables(output_dir, other_dir):
         ("curves", [3, 3]),
         ("sweep-curves", [2]),
         ("latest-forecasts", [1, 3]),
+        ("forecast-measures", [2]),
         ("price-bands", [1]),
         ("pinned-forecasts", [1]),
         ("ensembles", [3]),
@@ -64,29 +45,11 @@ def test_restarts_and_a_rerun_leave_the_tables_of_one_clean_run(
         assert_same_tables(f"{tmp_path}/stopped", f"{tmp_path}/clean")
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        ("daily-market", "market_responses"),
-        ("hourly-market", "market_responses"),
-        ("pass-through", "market_responses"),
-        ("latest-forecasts", "vendor_responses"),
-        ("weather", "weather_blocks"),
-    ],
-)
-def test_runs_may_be_loaded_separately_and_out_of_order(spark, awkward_dir, inputs, tmp_path, job, table):
-    rows = [tuple(row.values()) for row in read_rows(awkward_dir, table)]
-    JOBS[job](spark, inputs(**{table: rows}), f"{tmp_path}/together")
-    for half in (0, 1):
-        JOBS[job](spark, inputs(**{table: [row for row in rows if row[1] % 2 == half]}), f"{tmp_path}/separately")
-    assert_same_tables(f"{tmp_path}/separately", f"{tmp_path}/together")
-
-
 def test_an_incomplete_run_is_reported_until_its_last_feed_arrives(spark, inputs, output_dir):
     def load(price_status):
         statuses = dict.fromkeys(market.HOURLY_FEEDS, 200) | {"marginal_price": price_status}
         responses = [
-            market_response(n, feed, at(2), (at(1), {}), status=status)
+            market_response(n + status, feed, at(2), (at(1), {}), status=status)
             for n, (feed, status) in enumerate(statuses.items())
         ]
         market.load_hourly_market(spark, inputs(market_responses=responses), output_dir)

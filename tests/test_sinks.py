@@ -6,9 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import Stop, at, rows_of
+from tests.support import Stop, at, market_response, rows_of
+from wattshed.jobs.market import publish_hourly_market
+from wattshed.session import session_settings
 from wattshed.sinks.database import Database, embedded_database
-from wattshed.sinks.table import StoredTable, Table, by_day, by_week
+from wattshed.sinks.table import AREA_BUCKETS_SETTING, StoredTable, Table, by_day, by_week
 from wattshed.workspace import new_folder
 
 READINGS = Table("readings", "ts timestamp_ntz, value int", by_day("ts"))
@@ -37,6 +39,18 @@ def test_a_batch_rewrites_only_its_own_partitions(spark, readings, output_dir):
     assert not any(Path(output_dir, READINGS.name, "_staging").iterdir())
 
 
+def test_revising_one_area_rewrites_only_its_bucket(spark, output_dir):
+    hours = Table("hours", "area_id bigint, ts timestamp_ntz, value int", by_day("ts"))
+    with session_settings(spark, {AREA_BUCKETS_SETTING: "8"}):
+        hours.open(spark, output_dir).seed(spark.createDataFrame([(n, at(1), 1) for n in range(64)], hours.columns))
+    before = set(Path(output_dir).rglob("*.parquet"))
+
+    hours.open(spark, output_dir).replace(spark.createDataFrame([(5, at(1), 2)], hours.columns), ["area_id", "ts"])
+
+    assert len(before) == 8 and len(before - set(Path(output_dir).rglob("*.parquet"))) == 1
+    assert dict(rows_of(hours.read(spark, output_dir), "area_id", "value")) == dict.fromkeys(range(64), 1) | {5: 2}
+
+
 def test_deleted_rows_leave_the_disk_even_if_nothing_remains(spark, readings, output_dir):
     table = READINGS.open(spark, output_dir)
     table.seed(readings((at(1), 1), (at(2), 1)))
@@ -107,6 +121,14 @@ def test_database_tables_change_together_or_not_at_all(spark, readings, database
 def test_rows_that_a_retried_task_staged_twice_are_published_once(spark, readings, database, monkeypatch):
     write = Database._write
     monkeypatch.setattr(Database, "_write", lambda self, rows, *args: write(self, rows.union(rows), *args))
-    batch = readings((at(1), 1), (at(1), 1), (at(2), 2))
+    batch = readings((at(1), 1), (at(1), 1), (at(2), 2)).withColumn("label", F.expr("if(value = 1, 'a', NULL)"))
     database.publish(spark, {"first": batch}, ["ts"])
     assert rows_of(database.read(spark, "first", "value")) == rows_of(batch)
+
+
+def test_published_actuals_keep_their_hour_labels(spark, inputs, database):
+    items = {"realtime_generation": {"hour": "07:00"}, "realtime_consumption": {"time": "07:00"}, "marginal_price": {}}
+    responses = [market_response(n, feed, at(2), (at(1, 7), item)) for n, (feed, item) in enumerate(items.items())]
+    publish_hourly_market(spark, inputs(market_responses=responses), database)
+    assert rows_of(database.read(spark, "realtime_generation", "area_id"), "hour") == [("07:00",)]
+    assert rows_of(database.read(spark, "realtime_consumption", "area_id"), "time") == [("07:00",)]

@@ -9,10 +9,12 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import assert_same_rows, at, market_body, rows_of, vendor_body, zipped
 from wattshed.jobs.landing import (
     FETCH_STATUS,
+    LANDED_RESPONSES,
     QUARANTINED_ENTRIES,
     QUARANTINED_RESPONSES,
     fetch_and_land,
@@ -102,6 +104,21 @@ def test_planned_requests_are_fetched_landed_and_retried_only_where_they_failed(
     assert rows_of(market.marginal_price(spark, output_dir)) == [(1, at(8), 42.0)]
 
 
+def test_a_backfill_uses_its_connections_and_lands_each_request_once_across_a_stop(spark, output_dir, stopping_after):
+    requests = market_request_plan(spark.createDataFrame([(1, 1, "curves", at(9, 6))], SCHEMAS["load_runs"]))
+
+    def names_its_task(request, try_no):
+        return Answer(200 if try_no == 3 else 429, str(TaskContext.get().partitionId()))
+
+    with stopping_after(1):
+        fetch_and_land(requests, names_its_task, output_dir, wait=lambda seconds: None, connections=6)
+    fetch_and_land(requests, names_its_task, output_dir, wait=lambda seconds: None)
+
+    landed = LANDED_RESPONSES.read(spark, output_dir)
+    assert rows_of(landed.groupBy("body").count()) == [(str(task), 4) for task in range(6)]
+    assert rows_of(FETCH_STATUS.read(spark, output_dir), "outcome", "tries", "wait_seconds") == [("ok", 3, 15)] * 24
+
+
 @pytest.mark.parametrize(
     ("failure", "answer"),
     [

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.keys import AREA, AREA_FEED_HOUR, AREA_HOUR
+from wattshed.keys import AREA, AREA_FEED_HOUR, AREA_HOUR, RESPONSE_VERSION
+from wattshed.operators.joins import salted_join
 from wattshed.operators.windows import number_rows
-from wattshed.plans.features import BY_ROW, DAY, PRICE_LAGS, WEEK, price_lags
-from wattshed.plans.market import revised_actuals
+from wattshed.plans.features import BY_ROW, PRICE_LAGS, WEEK, price_lags
+from wattshed.plans.market import versioned_actuals
 from wattshed.plans.prices import price_spread
-from wattshed.sinks.table import Table, by_week
+from wattshed.sinks.table import StoredTable, Table, by_week
 from wattshed.sources.tables import SCHEMAS, read_tables
-from wattshed.workspace import cached, materialize
+from wattshed.workspace import Stage, cached, materialize, scratch_tables
 
-HISTORY = Table("market_history", SCHEMAS["market_hours"], by_week("ts"))
+_VERSIONED_HOURS = f"{SCHEMAS['market_hours']}, fetched_at timestamp_ntz, response_id bigint"
+
+HISTORY = Table("market_history", _VERSIONED_HOURS, by_week("ts"))
+FEATURE_PRICES = Table("feature_prices", _VERSIONED_HOURS, by_week("ts"))
 PRICE_FEATURES = Table(
     "price_features",
     "area_id bigint, ts timestamp_ntz, row_no bigint, smf double, ptf double, "
@@ -26,25 +30,27 @@ PRICE_FEATURES = Table(
 def merge_actuals(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Merge current prices, consumption and system direction into the history table; a null replaces too.
 
-    Returns the merged table with each hour's ``old_amount`` and ``action``: kept (not in the batch),
-    inserted, updated or unchanged. Only weeks with an inserted or updated hour are rewritten.
+    Returns the merged table with each hour's ``old_amount`` and ``action``: inserted, updated, unchanged, or kept
+    if the batch lacks it or is older than what is stored. History that the table has not seen is added first.
     """
     market_hours, responses = read_tables(spark, input_dir, "market_hours", "market_responses")
     table = HISTORY.open(spark, output_dir)
-    table.seed(market_hours.distinct())
+    _add_history(table, market_hours)
+    version, stored_version = F.struct(*RESPONSE_VERSION), F.col("stored_version")
     action = (
-        F.when(F.col("was_stored").isNull(), "inserted")
+        F.when(stored_version.isNull(), "inserted")
         .when(F.col("amount").eqNullSafe(F.col("old_amount")), "unchanged")
         .otherwise("updated")
     )
-    with cached(revised_actuals(responses)) as batch:
+    with cached(versioned_actuals(responses)) as batch:
         stored = table.read_around(batch)
-        before = stored.withColumnRenamed("amount", "old_amount").withColumn("was_stored", F.lit(True))
-        changes = materialize(batch.join(before, AREA_FEED_HOUR, "left").withColumn("action", action), "changes")
-    table.replace(changes.where(F.col("action") != "unchanged"), AREA_FEED_HOUR)
+        before = stored.select(*AREA_FEED_HOUR, F.col("amount").alias("old_amount"), version.alias("stored_version"))
+        current = batch.join(before, AREA_FEED_HOUR, "left").where(version >= F.coalesce(stored_version, version))
+        changes = materialize(current.withColumn("action", action), "changes")
+    table.replace(changes.where(~version.eqNullSafe(stored_version)), AREA_FEED_HOUR)
     return (
         table.read()
-        .join(changes.drop("amount"), AREA_FEED_HOUR, "left")
+        .join(changes.select(*AREA_FEED_HOUR, "old_amount", "action"), AREA_FEED_HOUR, "left")
         .select(
             *AREA_FEED_HOUR,
             "amount",
@@ -62,39 +68,37 @@ def price_features(market_hours: DataFrame) -> DataFrame:
 def refresh_price_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Bring the stored price features up to the current marginal prices; returns the rows whose lags changed.
 
-    No window is computed again. A revised price is sent straight to its own row and to the two rows that lag it.
+    History that the table has not seen is taken in first, and is not itself reported as a change.
     """
     market_hours, responses = read_tables(spark, input_dir, "market_hours", "market_responses")
-    table = PRICE_FEATURES.open(spark, output_dir)
-    table.seed(price_features(market_hours))
-    current = revised_actuals(responses, ["marginal_price"]).select(*AREA_HOUR, "amount")
-    patched = materialize(_patch_prices(table.read(), current), "patched")
-    table.replace(patched, AREA_HOUR)
-    return patched.where("lags_changed").select(*AREA_HOUR, *PRICE_LAGS)
-
-
-def _patch_prices(features: DataFrame, current: DataFrame) -> DataFrame:
-    """The feature rows that differ once each hour's ``smf`` is the ``amount`` of ``current``."""
-    amount, distances = F.col("amount"), {"own": 0, "day_before": DAY, "week_before": WEEK}
-    revision = F.struct(amount.alias("smf"), (amount - F.col("ptf")).alias("spread"))
-    patches = (
-        features.join(current, AREA_HOUR)
-        .where(~amount.eqNullSafe(F.col("smf")))
-        .withColumn("distance", F.explode(F.lit(list(distances.values()))))
-        .groupBy("area_id", (F.col("row_no") + F.col("distance")).alias("row_no"))
-        .agg(*[F.max(F.when(F.col("distance") == rows, revision)).alias(name) for name, rows in distances.items()])
-    )
+    prices, table = FEATURE_PRICES.open(spark, output_dir), PRICE_FEATURES.open(spark, output_dir)
+    with scratch_tables(spark) as stage:
+        _add_history(prices, market_hours.where(F.col("feed").isin("ptf", "smf")))
+        table.replace(_outdated_rows(table.read(), prices.read(), stage), AREA_HOUR)
+        prices.replace(versioned_actuals(responses, ["marginal_price"]), AREA_FEED_HOUR, RESPONSE_VERSION)
+        revised = materialize(_outdated_rows(table.read(), prices.read(), stage), "revised")
+    table.replace(revised, AREA_HOUR)
+    lags_changed = "NOT (smf_lag24 <=> stored.smf_lag24 AND smf_lag168 <=> stored.smf_lag168)"
+    return revised.where(lags_changed).select(*AREA_HOUR, *PRICE_LAGS)
 
-    def revised(column: str, patch: str, field: str) -> Column:
-        return F.nvl2(patch, F.col(patch)[field], column)
-
-    return features.join(patches, ["area_id", "row_no"]).select(
-        *AREA_HOUR,
-        "row_no",
-        "ptf",
-        revised("smf", "own", "smf").alias("smf"),
-        revised("smf_lag24", "day_before", "smf").alias("smf_lag24"),
-        revised("smf_lag168", "week_before", "smf").alias("smf_lag168"),
-        revised("smf_ptf_diff_lag24", "day_before", "spread").alias("smf_ptf_diff_lag24"),
-        F.coalesce("day_before", "week_before").isNotNull().alias("lags_changed"),
-    )
+
+def _add_history(table: StoredTable, market_hours: DataFrame) -> None:
+    """History has no response, so any response replaces it."""
+    table.insert_new(market_hours.distinct().withColumns(dict.fromkeys(RESPONSE_VERSION, F.lit(None))), AREA_FEED_HOUR)
+
+
+def _outdated_rows(features: DataFrame, prices: DataFrame, stage: Stage) -> DataFrame:
+    """The feature rows that ``prices`` add or change, each beside what is ``stored`` for it.
+
+    An area is recomputed only from a week of rows before its earliest new or revised price.
+    """
+    values, ts = F.struct("row_no", "smf", "ptf", *PRICE_LAGS), F.col("ts")
+    hours = stage(price_spread(prices).join(features.select(*AREA_HOUR, values.alias("stored")), AREA_HOUR, "left"))
+    moved = hours.where("stored IS NULL OR NOT (smf <=> stored.smf AND ptf <=> stored.ptf)")
+    affected = salted_join(hours, moved.groupBy(*AREA).agg(F.min(ts).alias("first_moved")), AREA)
+    rows_before = F.greatest(F.count_if(ts < F.col("first_moved")) - WEEK, F.lit(0))
+    skipped = affected.groupBy(*AREA, "first_moved").agg(rows_before.alias("skipped"))
+    tails = salted_join(hours, skipped, AREA).where("stored IS NULL OR stored.row_no > skipped")
+    numbered = number_rows(tails, AREA).withColumn("row_no", F.col("row_no") + F.col("skipped"))
+    recomputed = BY_ROW.with_columns(numbered, price_lags(BY_ROW)).where(ts >= F.col("first_moved"))
+    return recomputed.where(~values.eqNullSafe(F.col("stored")))

@@ -10,17 +10,27 @@ from wattshed.keys import RUN
 from wattshed.operators.joins import salted_join
 from wattshed.operators.revisions import without_keys
 from wattshed.plans.requests import market_request_plan
-from wattshed.sinks.table import StoredTable, Table, by_bucket, by_day, by_week
+from wattshed.sinks.table import BY_AREA, StoredTable, Table, by_day, by_week
 from wattshed.sources import market
+from wattshed.sources.envelopes import landed_once
 from wattshed.sources.tables import SCHEMAS, read_table, read_tables
-from wattshed.workspace import materialize, run_together
+from wattshed.workspace import cached, materialize, run_together
 
 RETENTION_DAYS = 14
 POINT = ["area_id", "ts", "price", "supply", "demand"]
 
-CURVES = Table("supply_demand", f"{SCHEMAS['curve_points']}, response_id bigint, position int", by_day("ts"))
+CURVES = Table(
+    "supply_demand",
+    f"{SCHEMAS['curve_points']}, response_id bigint, position int, started_utc timestamp_ntz, run_id bigint",
+    by_day("ts"),
+)
+APPLIED_PAGES = Table(
+    "applied_curve_pages",
+    "response_id bigint, area_id bigint, run_id bigint, page_no int, fetched_at timestamp_ntz, is_good boolean",
+    by_week("fetched_at"),
+)
 APPLIED_RUNS = Table("applied_curve_runs", SCHEMAS["load_runs"], by_week("started_utc"))
-MISSING_PAGES = Table("missing_curve_pages", "area_id bigint, run_id bigint, page_no int", by_bucket("area_id"))
+MISSING_PAGES = Table("missing_curve_pages", "area_id bigint, run_id bigint, page_no int", BY_AREA)
 
 _FEED = "curve_page"
 _AREA_DAY = ["area_id", "day"]
@@ -30,32 +40,31 @@ def load_curves(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Apply the curve runs that were not applied yet: each expires exactly one old day, then appends its pages.
 
     The outcome is that of applying the runs one by one in order of their start. A day that two runs fetched is
-    stored twice and a day whose run was missed stays; :func:`sweep_curves` repairs both. A run is applied
-    only once, so list it in ``load_runs`` no sooner than its pages have landed.
+    stored twice and a day whose run was missed stays; :func:`sweep_curves` repairs both. Expiry is tracked per
+    run and appending per response, so a page that lands after its run was applied is still loaded.
     """
-    responses, runs = read_tables(spark, input_dir, "market_responses", "load_runs")
-    applied = APPLIED_RUNS.open(spark, output_dir)
-    pending = without_keys(_curve_runs(runs), applied.read(), RUN)
-    expiries = pending.groupBy("area_id", F.col("expired_day").alias("day")).agg(F.max("turn").alias("last_expiry"))
-    pages = market.answered(responses, [_FEED]).join(pending.select(*RUN, "turn"), RUN)
-
-    def unexpired(stored: DataFrame) -> DataFrame:
-        return salted_join(_with_day(stored), expiries, _AREA_DAY, "left_anti", salt=F.spark_partition_id())
-
-    def expire_and_append() -> None:
-        table = _open_curves(spark, input_dir, output_dir)
-        table.rewrite(_days(expiries), unexpired)
-        points = _with_day(market.scan_items(pages, [_FEED], market.FEED_FIELDS[_FEED]))
-        dated = salted_join(points, expiries, _AREA_DAY, "left", salt="response_id")
-        surviving = dated.where(F.col("turn") >= F.coalesce("last_expiry", "turn"))
-        table.insert_new(surviving, ["response_id", "position"])
-
-    def report_missing_pages() -> None:
-        missing = without_keys(market_request_plan(pending), market.good_responses(pages), [*RUN, "page_no"])
-        MISSING_PAGES.open(spark, output_dir).refresh(pending, RUN, missing)
-
-    run_together(spark, [expire_and_append, report_missing_pages])
-    applied.insert_new(pending, RUN)
+    responses, listed = read_tables(spark, input_dir, "market_responses", "load_runs")
+    applied_runs, applied_pages = APPLIED_RUNS.open(spark, output_dir), APPLIED_PAGES.open(spark, output_dir)
+    pending = without_keys(_curve_runs(listed), applied_runs.read(), RUN)
+    runs, fields = pending.unionByName(_curve_runs(applied_runs.read())), market.FEED_FIELDS[_FEED]
+    unseen = without_keys(market.answered(responses), applied_pages.read(), ["response_id"])
+    with cached(landed_once(market.flag_good(unseen, [_FEED], fields)).join(runs, RUN)) as pages:
+
+        def expire_and_append() -> None:
+            table = _open_curves(spark, input_dir, output_dir)
+            expired_days = pending.select("area_id", F.col("expired_day").alias("ts"))
+            table.rewrite(expired_days, lambda stored: _unexpired(stored, pending))
+            table.insert_new(_unexpired(market.items_of(pages, fields), runs), ["response_id", "position"])
+
+        def report_missing_pages() -> None:
+            changed = runs.join(pending.select(*RUN).union(pages.select(*RUN)), RUN, "left_semi")
+            good = applied_pages.read().unionByName(APPLIED_PAGES.conform(pages)).where("is_good")
+            missing = without_keys(market_request_plan(changed), good, [*RUN, "page_no"])
+            MISSING_PAGES.open(spark, output_dir).refresh(changed, RUN, missing)
+
+        run_together(spark, [expire_and_append, report_missing_pages])
+        applied_pages.append(pages)
+    applied_runs.append(pending)
 
 
 def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -94,15 +103,22 @@ def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 def _open_curves(spark: SparkSession, input_dir: str, output_dir: str) -> StoredTable:
     table = CURVES.open(spark, output_dir)
     history = read_table(spark, input_dir, "curve_points")
-    table.seed(history.withColumns({"response_id": F.lit(None), "position": F.lit(None)}))
+    table.seed(history.withColumns({name: F.lit(None) for name in CURVES.types if name not in POINT}))
     return table
 
 
 def _curve_runs(runs: DataFrame) -> DataFrame:
-    """The curve runs, each with the day it expires and its ``turn`` in the order of applying."""
+    """The curve runs, each with the day it expires."""
     expired_day = F.date_sub(F.to_date(to_market_time("started_utc")), RETENTION_DAYS)
-    curve_runs = runs.where(F.col("job") == "curves")
-    return curve_runs.withColumns({"expired_day": expired_day, "turn": F.struct("started_utc", "run_id")})
+    return runs.where(F.col("job") == "curves").withColumn("expired_day", expired_day)
+
+
+def _unexpired(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """The points whose day none of ``runs`` expires after their own run. History comes before every run."""
+    turn = F.struct("started_utc", "run_id")
+    expiries = runs.groupBy("area_id", F.col("expired_day").alias("day")).agg(F.max(turn).alias("last_expiry"))
+    dated = salted_join(_with_day(points), expiries, _AREA_DAY, "left", salt=F.spark_partition_id())
+    return dated.where(turn >= F.coalesce("last_expiry", turn))
 
 
 def _with_day(points: DataFrame) -> DataFrame:
@@ -110,4 +126,4 @@ def _with_day(points: DataFrame) -> DataFrame:
 
 
 def _days(area_days: DataFrame) -> DataFrame:
-    return area_days.select(F.col("day").alias("ts"))
+    return area_days.select("area_id", F.col("day").alias("ts"))

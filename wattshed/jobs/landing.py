@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from wattshed.operators.revisions import without_keys
 from wattshed.plans.quality import judge_responses
-from wattshed.sinks.table import Table, by_bucket, by_day
+from wattshed.sinks.table import BY_AREA, Table, by_day
 from wattshed.sources import fetch
 from wattshed.sources.market import HTTP_OK
 from wattshed.sources.tables import SCHEMAS, read_table
-from wattshed.workspace import cached, materialize, run_together
+from wattshed.workspace import cached, run_together, scratch_tables
 
 # Named and shaped so that the output location of a fetch is an input location for the market loads.
 LANDED_RESPONSES = Table("market_responses.parquet", SCHEMAS["market_responses"], by_day("fetched_at"))
-FETCH_STATUS = Table("fetch_status", fetch.STATUS_COLUMNS, by_bucket("area_id"))
+FETCH_STATUS = Table("fetch_status", fetch.STATUS_COLUMNS, BY_AREA)
 
 VERDICTS = Table(
     "response_verdicts",
@@ -37,17 +37,26 @@ QUARANTINED_ENTRIES = Table(
 
 
 def fetch_and_land(
-    requests: DataFrame, transport: fetch.Transport, output_dir: str, wait: Callable[[float], object] = time.sleep
+    requests: DataFrame,
+    transport: fetch.Transport,
+    output_dir: str,
+    wait: Callable[[float], object] = time.sleep,
+    connections: int = fetch.DEFAULT_CONNECTIONS,
 ) -> None:
-    """Fetch the requests that have not succeeded before, land their bodies and keep a status row for each."""
-    spark = requests.sparkSession
-    status, succeeded = FETCH_STATUS.open(spark, output_dir), F.col("outcome") == "ok"
-    outstanding = without_keys(requests, status.read().where(succeeded), fetch.REQUEST)
-    # Written at once, so that neither the second use below nor a lost executor calls the server again.
-    fetched = materialize(fetch.fetch_requests(outstanding, transport, wait), "fetched")
-    bodies = fetched.where(succeeded).withColumns({"attempt": F.col("tries"), "http_status": F.lit(HTTP_OK)})
-    LANDED_RESPONSES.open(spark, output_dir).insert_new(bodies, ["response_id"])
-    status.replace(fetched, fetch.REQUEST)
+    """Fetch the requests that have not landed before, in ``connections`` tasks, and keep a status row for each.
+
+    Bodies land before their status is written. After a stop between the two, the status is read off the bodies.
+    """
+    spark, succeeded = requests.sparkSession, F.col("outcome") == "ok"
+    landed, status = LANDED_RESPONSES.open(spark, output_dir), FETCH_STATUS.open(spark, output_dir)
+    earlier = fetch.status_of_landed(landed.read())
+    unrecorded = without_keys(earlier, status.read().where(succeeded), fetch.REQUEST)
+    outstanding = without_keys(requests, earlier, fetch.REQUEST)
+    with scratch_tables(spark) as stage:
+        # Written at once, so that neither the second use below nor a lost executor calls the server again.
+        fetched = stage(fetch.fetch_requests(outstanding, transport, wait, connections=connections))
+        landed.append(fetched.where(succeeded).withColumns({"attempt": F.col("tries"), "http_status": F.lit(HTTP_OK)}))
+        status.replace(FETCH_STATUS.conform(fetched).unionByName(unrecorded), fetch.REQUEST)
 
 
 def replay_fetches(spark: SparkSession, input_dir: str, output_dir: str) -> None:

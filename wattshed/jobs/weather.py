@@ -6,11 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.jobs.inbox import Inbox
+from wattshed.keys import RUN
 from wattshed.plans import weather
 from wattshed.sinks.table import Table, by_week
-from wattshed.sources.tables import read_tables
+from wattshed.sources.tables import SCHEMAS, read_tables
 from wattshed.sources.weather import BLOCK_VERSION, is_sound
-from wattshed.workspace import materialize, run_together
+from wattshed.workspace import run_together, scratch_tables
 
 
 def _site_table(name: str, kind: str) -> Table:
@@ -19,6 +21,11 @@ def _site_table(name: str, kind: str) -> Table:
     return Table(name, columns, by_week("ts_utc"))
 
 
+BLOCK_INBOX = Inbox(
+    Table("received_weather_blocks", SCHEMAS["weather_blocks"], by_week("fetched_at")),
+    lambda blocks: blocks.dropDuplicates(["block_id"]),
+    keys=["block_id"],
+)
 VARIABLE_TABLES = {variable: _site_table(name, "double") for name, variable in weather.NUMERIC_TABLES.items()}
 CONDITIONS = _site_table("weather_condition", "string")
 UNSOUND_BLOCKS = Table(
@@ -29,16 +36,21 @@ UNSOUND_BLOCKS = Table(
 
 
 def load_weather(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Replace the forecast hours of five numeric tables and of the decoded conditions; report unsound blocks."""
-    blocks, code_files = read_tables(spark, input_dir, "weather_blocks", "weather_codes")
-    readings = materialize(weather.site_readings(blocks), "site-readings")
+    """Replace the forecast hours of five numeric tables and of the decoded conditions; report unsound blocks.
+
+    A run's rows are rebuilt from all its blocks whenever it gains one, so its sites may come in separate loads.
+    """
+    landed, code_files = read_tables(spark, input_dir, "weather_blocks", "weather_codes")
+    with BLOCK_INBOX.receive(landed, output_dir) as (recent, runs), scratch_tables(spark) as stage:
+        blocks = recent.join(runs, RUN, "left_semi")
+        readings = stage(weather.site_readings(blocks))
 
-    def store(table: Table, rows: DataFrame) -> None:
-        table.open(spark, output_dir).replace(rows, weather.AREA_UTC_HOUR, BLOCK_VERSION)
+        def store(table: Table, rows: DataFrame) -> None:
+            table.open(spark, output_dir).replace(rows, weather.AREA_UTC_HOUR, BLOCK_VERSION)
 
-    def report() -> None:
-        unsound = UNSOUND_BLOCKS.conform(blocks.where(~is_sound())).distinct()
-        UNSOUND_BLOCKS.open(spark, output_dir).insert_new(unsound, ["block_id"])
+        def report() -> None:
+            UNSOUND_BLOCKS.open(spark, output_dir).insert_new(blocks.where(~is_sound()), ["block_id"])
 
-    numeric = [partial(store, table, weather.variable_table(readings, name)) for name, table in VARIABLE_TABLES.items()]
-    run_together(spark, [*numeric, partial(store, CONDITIONS, weather.condition_table(readings, code_files)), report])
+        tables = [(table, weather.variable_table(readings, name)) for name, table in VARIABLE_TABLES.items()]
+        tables.append((CONDITIONS, weather.condition_table(readings, code_files)))
+        run_together(spark, [*[partial(store, table, rows) for table, rows in tables], report])

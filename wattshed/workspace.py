@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -38,9 +38,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which freezes its rows and cuts its lineage."""
-    return _written(df, new_folder(df.sparkSession, purpose), partition_by)
+    return _written(df, new_folder(df.sparkSession, purpose))
 
 
 @contextmanager
@@ -77,6 +77,6 @@ def _local_root() -> str:
     return tempfile.mkdtemp(prefix="wattshed-")
 
 
-def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    df.write.partitionBy(*partition_by).parquet(path)
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
