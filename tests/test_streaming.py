@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, at, read_rows, rows_of, run_sql, write_rows
+from tests.support import assert_same_rows, at, data_files, read_rows, rows_of, run_sql, write_rows
 from wattshed.cli import STREAMS
 from wattshed.jobs.notices import NOTICES
 from wattshed.queries.definitions import sql_definition
 from wattshed.sources.tables import table_path
 from wattshed.streaming import forecasts, market, outages
-from wattshed.streaming.runner import drain, read_stream, replay_table, start
+from wattshed.streaming.runner import drain, read_stream, replay_table
 
 CASES = {
     "market-upsert": (market.LATEST_AMOUNTS, "stream_market_upsert", "fetched_at"),
@@ -72,7 +72,7 @@ def test_an_open_ended_notice_removes_the_days_of_the_one_it_displaces(spark, ou
 def test_an_old_file_in_a_new_partition_folder_still_counts(spark, tmp_path, output_dir):
     folder = Path(table_path(tmp_path, "market_hours"))
     folder.mkdir()
-    query = start(market.emit_price_spreads(read_stream(spark, str(tmp_path), "market_hours"), output_dir))
+    query = market.emit_price_spreads(read_stream(spark, str(tmp_path), "market_hours"), output_dir).start()
     try:
         for feed, days_old in (("ptf", 0), ("smf", 400)):
             incoming = folder / f"_{feed}"
@@ -98,8 +98,21 @@ def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, output
     assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == len(read_rows(awkward_dir, "market_hours"))
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, output_dir, deliver):
-    before = spark.conf.getAll
-    deliver("price-spreads", [(1, "ptf", at(1), 100.0)])
-    assert any(Path(output_dir).rglob("*.changelog"))
-    assert spark.conf.getAll == before
+def test_a_price_waits_in_a_table_only_until_its_spread_is_emitted(spark, output_dir, deliver):
+    def waiting_after(*rows):
+        deliver("price-spreads", rows)
+        return rows_of(market.UNMATCHED_PRICES.read(spark, output_dir))
+
+    first, second = (1, "ptf", at(1), 100.0), (1, "ptf", at(2), 90.0)
+    assert waiting_after(first, second) == [first, second]
+    assert waiting_after((1, "smf", at(1), 120.0)) == waiting_after(first) == [second]
+    assert not any(Path(output_dir).glob("_checkpoints/*/state"))
+
+
+def test_a_repeated_or_outranked_notice_rewrites_nothing(output_dir, deliver):
+    start = at(1).isoformat()
+    longer, shorter = ((1, at(1), "Owner", "Plant", "A", start, at(day).isoformat(), 9.0, 2.0, "") for day in (3, 2))
+    deliver("daily-outage", [longer])
+    files = data_files(output_dir)
+    deliver("daily-outage", [longer, shorter])
+    assert data_files(output_dir) == files

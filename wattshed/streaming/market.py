@@ -1,7 +1,7 @@
 """Streams of market responses and hourly market values.
 
 Revisions arrive days late and must still count, so there is no watermark. The upsert and the features use their
-own table as their state. The spread and the health counts keep one small state row per hour or response.
+own table as their state. The spread keeps a table of unmatched prices, and the health counts one of the tries seen.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattshed.functions.clock import add_hours, hour_number
 from wattshed.keys import AREA, AREA_FEED_HOUR, AREA_HOUR, RESPONSE_VERSION
 from wattshed.operators.filters import where_known
+from wattshed.operators.revisions import without_keys
 from wattshed.operators.windows import Lookback
 from wattshed.plans.features import MEAN_SIZES, TARGET_LAG, TARGET_MEANS, target_means
 from wattshed.plans.market import ACTUAL_MEASURES, latest_amounts
@@ -20,8 +21,9 @@ from wattshed.plans.series import market_columns
 from wattshed.sinks.table import StoredTable, Table, by_day, by_week
 from wattshed.sources.fetch import HTTP_THROTTLED
 from wattshed.sources.market import HTTP_OK, answered
+from wattshed.sources.tables import SCHEMAS
 from wattshed.streaming.runner import into_table
-from wattshed.workspace import cached
+from wattshed.workspace import cached, scratch_tables
 
 STREAMED_MEASURES = {**ACTUAL_MEASURES, "realtime_generation": "total"}
 
@@ -33,6 +35,7 @@ LATEST_AMOUNTS = Table(
 PRICE_SPREADS = Table(
     "price_spreads", "area_id bigint, ts timestamp_ntz, ptf double, smf double, smf_ptf_diff double", by_week("ts")
 )
+UNMATCHED_PRICES = Table("unmatched_prices", SCHEMAS["market_hours"], by_week("ts"))
 DIRECTION_FEATURES = Table(
     "direction_features",
     "area_id bigint, ts timestamp_ntz, " + ", ".join(f"{name} double" for name in (TARGET_LAG, *TARGET_MEANS)),
@@ -44,7 +47,11 @@ FETCH_HEALTH = Table(
     "n_network bigint, n_other bigint",
     by_day("window_start"),
 )
+SEEN_TRIES = Table(
+    "seen_tries", "response_id bigint, feed string, fetched_at timestamp_ntz, http_status int", by_day("fetched_at")
+)
 
+_HEALTH_WINDOW = ["feed", "window_start"]
 _MEANS = Lookback(AREA, "hour_no", reach=max(MEAN_SIZES) - 1)
 
 
@@ -58,14 +65,23 @@ def upsert_amounts(responses: DataFrame, output_dir: str) -> DataStreamWriter:
 
 
 def emit_price_spreads(market_hours: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Append an hour's spread once, as soon as both of its prices have arrived."""
+    """Append an hour's spread once, as soon as both of its prices have arrived.
+
+    A price waits in a table of its own until then, and leaves it with the spread.
+    """
 
-    def apply(table: StoredTable, changed: DataFrame) -> None:
-        spreads = changed.withColumn("smf_ptf_diff", F.col("smf") - F.col("ptf"))
-        table.insert_new(where_known(spreads, "smf_ptf_diff"), AREA_HOUR)
+    def apply(table: StoredTable, batch: DataFrame) -> None:
+        waiting = UNMATCHED_PRICES.open(batch.sparkSession, output_dir)
+        with cached(batch.distinct()) as arrived, scratch_tables(batch.sparkSession) as stage:
+            prices = waiting.read_around(arrived).join(arrived, AREA_HOUR, "left_semi").unionByName(arrived)
+            pairs = without_keys(market_columns(prices, "ptf", "smf"), table.read_around(arrived), AREA_HOUR)
+            pairs = stage(pairs.withColumn("smf_ptf_diff", F.col("smf") - F.col("ptf")))
+            table.append(where_known(pairs, "smf_ptf_diff"))
+            single = pairs.where("smf_ptf_diff IS NULL").unpivot(AREA_HOUR, ["ptf", "smf"], "feed", "amount")
+            waiting.refresh(arrived, AREA_HOUR, where_known(single, "amount"))
 
-    pairs = market_columns(where_known(market_hours, "amount"), "ptf", "smf")
-    return into_table(pairs, PRICE_SPREADS, output_dir, apply).outputMode("update")
+    known = where_known(market_hours, "amount").where(F.col("feed").isin("ptf", "smf"))
+    return into_table(known, PRICE_SPREADS, output_dir, apply)
 
 
 def keep_direction_features(market_hours: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -77,7 +93,7 @@ def keep_direction_features(market_hours: DataFrame, output_dir: str) -> DataStr
     def apply(table: StoredTable, batch: DataFrame) -> None:
         with cached(batch):
             reachable = F.array(*[add_hours("ts", hours) for hours in (-_MEANS.reach, 0, _MEANS.reach)])
-            nearby = table.read_around(batch.select(F.explode(reachable).alias("ts")))
+            nearby = table.read_around(batch.select(*AREA, F.explode(reachable).alias("ts")))
             hours = (
                 nearby.select(*batch.columns, F.lit(False).alias("arrived"))
                 .unionByName(batch.withColumn("arrived", F.lit(True)))
@@ -95,23 +111,30 @@ def keep_direction_features(market_hours: DataFrame, output_dir: str) -> DataStr
 
 
 def watch_fetch_health(responses: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Count each feed's tries by result in one-hour windows that start every quarter hour."""
+    """Count each feed's tries by result in one-hour windows that start every quarter hour.
+
+    The windows that a batch falls into are counted again from the tries seen on the days around them.
+    """
     status = F.col("http_status")
-    counts = (
-        responses.select("response_id", "feed", "fetched_at", status)
-        .dropDuplicates(["response_id"])
-        .groupBy("feed", F.window("fetched_at", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("n_tries"),
-            F.count_if(status == HTTP_OK).alias("n_ok"),
-            F.count_if(status == HTTP_THROTTLED).alias("n_throttled"),
-            F.count_if(status.isNull()).alias("n_network"),
-            F.count_if(~status.isin(HTTP_OK, HTTP_THROTTLED)).alias("n_other"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def apply(table: StoredTable, changed: DataFrame) -> None:
-        table.replace(changed, ["feed", "window_start"])
-
-    return into_table(counts, FETCH_HEALTH, output_dir, apply).outputMode("update")
+
+    def apply(table: StoredTable, batch: DataFrame) -> None:
+        seen = SEEN_TRIES.open(batch.sparkSession, output_dir)
+        with cached(batch.distinct()) as arrived:
+            seen.insert_new(arrived, ["response_id"])
+            reachable = F.array(*[add_hours("fetched_at", hours) for hours in (-1, 1)])
+            nearby = seen.read_around(arrived.select(F.explode(reachable).alias("fetched_at")))
+            counts = _in_windows(nearby).groupBy(*_HEALTH_WINDOW).agg(
+                F.count("*").alias("n_tries"),
+                F.count_if(status == HTTP_OK).alias("n_ok"),
+                F.count_if(status == HTTP_THROTTLED).alias("n_throttled"),
+                F.count_if(status.isNull()).alias("n_network"),
+                F.count_if(~status.isin(HTTP_OK, HTTP_THROTTLED)).alias("n_other"),
+            )
+            touched = _in_windows(arrived).select(*_HEALTH_WINDOW).distinct()
+            table.replace(counts.join(touched, _HEALTH_WINDOW, "left_semi"), _HEALTH_WINDOW)
+
+    return into_table(SEEN_TRIES.conform(responses), FETCH_HEALTH, output_dir, apply)
+
+
+def _in_windows(tries: DataFrame) -> DataFrame:
+    return tries.withColumn("window_start", F.window("fetched_at", "1 hour", "15 minutes")["start"])

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattshed.jobs.notices import NOTICE_COLUMNS, NOTICES
 from wattshed.keys import AREA
+from wattshed.operators.revisions import without_keys
 from wattshed.plans.outages import NOTICE, daily_totals, distinct_notices, governing_notices, parse_notices
-from wattshed.sinks.table import DEFAULT_BUCKETS, StoredTable, Table, by_bucket
+from wattshed.sinks.table import BY_AREA, StoredTable, Table
 from wattshed.streaming.runner import into_table
-from wattshed.workspace import cached
+from wattshed.workspace import cached, scratch_tables
 
 # One notice can move any day of its area, so both tables are split by area instead of by time.
-GOVERNING_NOTICES = Table("governing_notices", NOTICE_COLUMNS, by_bucket("area_id"))
-DAILY_OUTAGE = Table("daily_outage", "area_id bigint, failure_day date, failure_mw double", by_bucket("area_id"))
+GOVERNING_NOTICES = Table("governing_notices", NOTICE_COLUMNS, BY_AREA)
+DAILY_OUTAGE = Table("daily_outage", "area_id bigint, failure_day date, failure_mw double", BY_AREA)
 
 
 def append_new_notices(fetched: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -28,18 +27,21 @@ def append_new_notices(fetched: DataFrame, output_dir: str) -> DataStreamWriter:
     return into_table(fetched, NOTICES, output_dir, apply)
 
 
-def keep_daily_outage(fetched: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+def keep_daily_outage(fetched: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep unavailable MW per day current. A notice that displaces another can lower or remove a day.
 
-    A batch recomputes its own areas and rewrites their buckets, so choose many ``buckets`` if batches are narrow.
+    Most notices are repeats, so only the areas whose governing notices change are recomputed. The totals are
+    written first: a batch that comes again after a stop then still finds the same changes.
     """
-    layout = by_bucket("area_id", buckets)
 
     def apply(daily: StoredTable, batch: DataFrame) -> None:
-        kept = replace(GOVERNING_NOTICES, partitions=layout).open(batch.sparkSession, output_dir)
-        with cached(governing_notices(parse_notices(batch))) as arrived:
-            kept.merge(arrived, lambda stored, rows: governing_notices(stored.unionByName(rows)))
-            areas = arrived.select(*AREA).distinct()
-            daily.refresh(areas, AREA, daily_totals(kept.read_around(areas).join(areas, AREA, "left_semi")))
-
-    return into_table(fetched, replace(DAILY_OUTAGE, partitions=layout), output_dir, apply)
+        kept = GOVERNING_NOTICES.open(batch.sparkSession, output_dir)
+        with cached(parse_notices(batch).select(*NOTICE)) as arrived, scratch_tables(batch.sparkSession) as stage:
+            stored = kept.read_around(arrived).join(arrived.select(*AREA).distinct(), AREA, "left_semi")
+            governing = governing_notices(stored.unionByName(arrived))
+            areas = without_keys(governing, stored, NOTICE).select(*AREA).distinct()
+            changed = stage(governing.join(areas, AREA, "left_semi"))
+            daily.refresh(changed, AREA, daily_totals(changed))
+            kept.replace(changed, AREA)
+
+    return into_table(fetched, DAILY_OUTAGE, output_dir, apply)

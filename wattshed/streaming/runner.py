@@ -1,37 +1,27 @@
 """Reading input tables as file streams, and running the writers of this package.
 
 Every streaming job takes a streaming DataFrame and an output location and returns a configured writer.
-Hand that to :func:`start` to follow new files, or to :func:`drain` to catch up and stop.
+Start that to follow new files, or hand it to :func:`drain` to catch up and stop. No stream keeps state of its own:
+what it must remember is in tables, so a row is never too late.
 """
 
 from __future__ import annotations
 
 import math
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wattshed.session import session_settings
 from wattshed.sinks.folders import Folder
 from wattshed.sinks.table import StoredTable, Table
 from wattshed.sources.tables import SCHEMAS, read_table, table_path
 from wattshed.workspace import new_folder
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # By default a file source ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
-_starting = threading.Lock()
-
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow an input table as files land in it."""
@@ -47,14 +37,11 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
     """Stream a table that is already complete, in about ``batches`` batches.
 
-    A batch is made of whole files, so a table of fewer files is first copied to the shared folder in pieces.
+    A batch is made of whole files, so the table is first copied to the shared folder in enough pieces.
     """
-    table = read_table(spark, folder, name)
-    if len(table.inputFiles()) < batches:
-        folder = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path(folder, name))
-        table = read_table(spark, folder, name)
-    return read_stream(spark, folder, name, max(len(table.inputFiles()) // batches, 1))
+    table, copy = read_table(spark, folder, name), new_folder(spark, "replay")
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path(copy, name))
+    return read_stream(spark, copy, name, max(len(read_table(spark, copy, name).inputFiles()) // batches, 1))
 
 
 def into_table(
@@ -66,21 +53,12 @@ def into_table(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off, but table writes rely on it to size their files.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            apply(table.open(batch.sparkSession, output_dir), batch)
+        apply(table.open(batch.sparkSession, output_dir), batch)
 
     checkpoint = f"{output_dir}/_checkpoints/{table.name}"
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
-def start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. Unless the session says otherwise, its state lives on disk instead of on the heap."""
-    spark = SparkSession.active()
-    with _starting, session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
-        return writer.start()
-
-
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has landed so far, batch by batch, then stop."""
-    start(writer.trigger(availableNow=True)).awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
