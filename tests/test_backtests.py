@@ -1,6 +1,7 @@
 """The backtest protocol, as every model must follow it, and the job that publishes its results."""
 
 import csv
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -9,11 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, read_rows, rows_of
 from wattshed.forecasting.baseline import seasonal_baseline
-from wattshed.forecasting.network import QuantileNetwork, pretrain
-from wattshed.forecasting.pretrained import FrameNetwork, PretrainedModel
-from wattshed.forecasting.protocol import as_forecasts, backtest, hold_out, long_forecasts
+from wattshed.forecasting.pretrained import load_network
+from wattshed.forecasting.protocol import as_forecasts, backtest, long_forecasts
 from wattshed.forecasting.ridge import covariate_ridge
 from wattshed.forecasting.scores import best_quantiles, leaderboard, quantile_scores
 from wattshed.jobs.backtest import EXPORTS, IRREGULAR_AREAS, SCORECARDS, run_backtest
@@ -25,10 +25,6 @@ from wattshed.sources.tables import read_table
 from wattshed.workspace import materialize
 
 
-def small_network(history):
-    return pretrain(history).as_model()(history)
-
-
 @pytest.fixture(scope="module")
 def feature_tables(spark, sample_dir, awkward_dir):
     return {
@@ -42,11 +38,8 @@ def labelled_hours(feature_table):
     return hours.assign(held_out=hours.ts > hours.groupby("area_id").ts.transform("max") - timedelta(hours=72))
 
 
-@pytest.mark.parametrize(("model", "min_training_hours"), [(covariate_ridge, 168), (small_network, 1)])
-def test_learned_model_covers_every_origin_and_beats_the_usual_spread(
-    feature_tables, data_dir, model, min_training_hours
-):
-    forecasts = long_forecasts(backtest(feature_tables[data_dir], model)).toPandas()
+def test_ridge_covers_every_origin_and_beats_the_usual_spread(feature_tables, data_dir):
+    forecasts = long_forecasts(backtest(feature_tables[data_dir], covariate_ridge)).toPandas()
     forecasts = forecasts.sort_values(["area_id", "origin", "horizon", "quantile_pct"])
     assert np.isfinite(forecasts.forecast).all()
     assert (np.diff(forecasts.forecast.to_numpy().reshape(-1, 10)) >= 0).all()
@@ -54,8 +47,8 @@ def test_learned_model_covers_every_origin_and_beats_the_usual_spread(
     wins = []
     for area, hours in labelled_hours(feature_tables[data_dir]).groupby("area_id"):
         training, of_area = hours[~hours.held_out][TARGET], forecasts[forecasts.area_id == area]
-        if len(training) < min_training_hours:
-            assert of_area.empty or model is small_network
+        if len(training) < 168:
+            assert of_area.empty
             continue
         held_out = dict(zip(hours[hours.held_out].ts, hours[hours.held_out][TARGET]))
         origins = [ts - timedelta(hours=1) for ts in held_out]
@@ -70,9 +63,9 @@ def test_learned_model_covers_every_origin_and_beats_the_usual_spread(
     assert np.mean(wins) >= 0.5
 
 
-@pytest.mark.parametrize("model", [seasonal_baseline, covariate_ridge, small_network])
-def test_nothing_after_the_origin_reaches_a_forecast(feature_tables, sample_dir, model):
-    table = feature_tables[sample_dir]
+@pytest.mark.parametrize("model", [seasonal_baseline, covariate_ridge, pytest.param(None, id="pretrained_network")])
+def test_nothing_after_the_origin_reaches_a_forecast(spark, feature_tables, sample_dir, model):
+    table, model = feature_tables[sample_dir], model or load_network(read_table(spark, sample_dir, "network_weights"))
     cut = f"TIMESTAMP_NTZ '{labelled_hours(table).query('area_id == 1').ts.max() - timedelta(hours=30)}'"
     # A row's lag and means cover the hours before it, so they are tainted from the second hour after the cut.
     tainted = {name: int(name != TARGET) for name in table.columns if name.startswith(TARGET)}
@@ -88,27 +81,36 @@ def test_nothing_after_the_origin_reaches_a_forecast(feature_tables, sample_dir,
     assert_same_rows(rows_of(after), rows_of(before))
 
 
-def test_a_foundation_model_gets_each_origins_context_and_future_covariates(feature_tables, sample_dir):
-    class LastValuePlusPrice:
-        def predict_df(self, context, future_df, id_column, prediction_length, quantile_levels):
-            assert "target" not in future_df and (future_df.groupby(id_column).size() == prediction_length).all()
-            point = future_df[id_column].map(context.groupby(id_column).target.last()) + future_df.ptf
-            return future_df.assign(**{str(level): point + level for level in quantile_levels})
+def plain_network_outputs(weights, context, target_row, horizon):
+    centre, scale = context.mean(), np.sqrt(context.var(ddof=0) + 1)
+    state = np.zeros(len(weights["state"]))
+    for standard in ((context - centre) / scale).fillna(0).to_numpy():
+        state = np.tanh(weights["state"] @ [*standard, *state, 1])
+    ahead = ((target_row - centre) / scale).fillna(0).mask(context.columns.str.startswith(TARGET), 0)
+    outputs = weights[f"head_{horizon}"] @ [*state, *np.tanh(weights["ahead"] @ [*ahead, 1]), 1]
+    return outputs * scale[TARGET] + centre[TARGET]
 
-    table = feature_tables[sample_dir]
-    model = PretrainedModel(lambda: FrameNetwork(LastValuePlusPrice()), context_hours=48)
-    at_origin = table.select("area_id", F.col("ts").alias("origin"), TARGET)
-    checked = backtest(table, model).join(at_origin, ["area_id", "origin"]).join(
-        table.select("area_id", "ts", "ptf"), ["area_id", "ts"]
-    )
-    gaps = [gap for (gap,) in rows_of(checked, F.col("forecast")[0] - F.col(TARGET) - F.col("ptf")) if gap is not None]
-    assert len(gaps) > 2000 and gaps == pytest.approx([0.05] * len(gaps))
 
+def test_the_network_forecasts_every_origin_from_all_earlier_rows(spark, feature_tables, data_dir):
+    matrices = read_rows(data_dir, "network_weights")
+    weights = {row["matrix_name"]: np.reshape(row["weights"], (row["n_rows"], -1)) for row in matrices}
+    table = feature_tables[data_dir].toPandas().set_index(["area_id", "ts"]).sort_index()
+    forecasts = models.pretrained_quantile_backtest(spark, data_dir).toPandas().sort_values("quantile_pct")
+    targets = forecasts.groupby(["area_id", "origin", "horizon", "ts"])
+
+    hour, labelled = timedelta(hours=1), labelled_hours(feature_tables[data_dir])
+    held_out = set(zip(*labelled[labelled.held_out][["area_id", "ts"]].to_dict("list").values()))
+    first_label = labelled.groupby("area_id").ts.min()
+    origins = [(area, ts - hour) for area, ts in held_out if ts > first_label[area]]
+    expected = {(area, origin, n, origin + n * hour) for area, origin in origins for n in range(1, 6)}
+    assert set(targets.groups) == {target for target in expected if (target[0], target[3]) in held_out}
 
-def test_pretrained_weights_survive_saving(spark, feature_tables, awkward_dir, output_dir):
-    network = pretrain(hold_out(feature_tables[awkward_dir]), passes=1)
-    network.save(spark, output_dir)
-    assert np.array_equal(QuantileNetwork.load(spark, output_dir).weights, network.weights)
+    for (area, origin, horizon, ts), rows in list(targets)[::53]:
+        own = table.loc[area]
+        point, *quantiles = plain_network_outputs(weights, own.loc[:origin], own.loc[ts], horizon)
+        assert [*rows.iloc[0][["actual", "prediction"]], *rows.forecast] == pytest.approx(
+            [own[TARGET][ts], point, *sorted(quantiles)], abs=1e-6
+        )
 
 
 def hand_made_forecasts(spark, *areas):
@@ -147,18 +149,20 @@ def test_ridge_leads_the_leaderboard(spark, sample_dir):
     assert rows_of(leaders, "model") == [("covariate_ridge",)] * 5
 
 
-def test_backtest_job_takes_any_model_and_publishes_once(spark, sample_dir, output_dir):
+def test_backtest_job_takes_any_model_and_keeps_each_models_results_apart(spark, sample_dir, output_dir):
     def hindsight(history):
         targets = history.where("is_validation").withColumn("horizon", F.lit(2))
         return as_forecasts(targets, F.col(TARGET), F.lit([float(index - 3) for index in range(10)]))
 
-    run_backtest(spark, sample_dir, output_dir, hindsight)
-    published = rows_of(SCORECARDS.read(spark, output_dir), "area_id", "t1_best_q", "t2_best_q", "t2_r2")
-    run_backtest(spark, sample_dir, output_dir)
+    for model in (hindsight, seasonal_baseline, hindsight):
+        run_backtest(spark, sample_dir, output_dir, model)
 
-    assert published and {row[1:] for row in published} == {(None, 0.35, 1.0)}
-    assert rows_of(SCORECARDS.read(spark, output_dir), "area_id", "t1_best_q", "t2_best_q", "t2_r2") == published
-    assert len(list(Path(output_dir, EXPORTS, "January").glob("export_name=*"))) >= 5
+    cards = SCORECARDS.read(spark, output_dir)
+    published = rows_of(cards.where("model = 'hindsight'"), "area_id", "t1_best_q", "t2_best_q", "t2_r2")
+    assert len(set(published)) == len(published) and {row[1:] for row in published} == {(None, 0.35, 1.0)}
+    assert cards.where("model = 'seasonal_baseline' AND t1_best_q IS NOT NULL").count() > 0
+    exports = Counter(path.parts[-3] for path in Path(output_dir, EXPORTS).glob("*/January/export_name=*"))
+    assert exports == {"hindsight": 1, "seasonal_baseline": 5}
     hours = features.hourly_model_frame(spark, sample_dir).select("area_id", "ts").toPandas().groupby("area_id").ts
     missing = (hours.max() - hours.min()) // timedelta(hours=1) + 1 - hours.size()
     reported = dict(rows_of(IRREGULAR_AREAS.read(spark, output_dir), "area_id", "n_missing"))

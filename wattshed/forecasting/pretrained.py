@@ -1,138 +1,76 @@
-"""Backtesting a pretrained time-series network, which forecasts any area from its recent hours alone.
+"""Backtesting a pretrained recurrent network, whose weights are a small table, on every area's whole history.
 
-Spark cuts the history into stretches no longer than the network's context plus the hours to forecast. A task
-loads the network once and slides a window over each stretch, so no history is copied per origin.
+The network standardises its context, the feature rows up to the origin, and folds them in time order into a
+state. One head per horizon maps that state, and the target hour's own features without system direction, to a
+point forecast and ten quantiles. Each origin standardises differently, so each reads the context afresh; all
+origins of an area do so together, as the rows of one matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import Any, NamedTuple, Protocol
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.forecasting.protocol import HORIZONS
-from wattshed.functions.calendar import daily_harmonics
+from wattshed.forecasting.protocol import HORIZONS, Model
 from wattshed.functions.clock import from_hour_number
-from wattshed.keys import TARGET
-from wattshed.operators.quantiles import QUANTILE_LEVELS
-from wattshed.plans.features import MARKET_FEATURES
-
-COVARIATES = (*MARKET_FEATURES, "week_part_weekday", "is_holiday", "sin1", "cos1")
-STRETCH = ["area_id", "opens"]
-
-
-class Network(Protocol):
-    """What a pretrained network must offer. It is called once per area, with all origins together."""
-
-    def predict(self, past: np.ndarray, covariates: np.ndarray) -> np.ndarray:
-        """Quantiles as ``[origin, horizon, quantile]``.
-
-        ``past`` is ``[origin, hour]`` and ends at the origin. ``covariates`` is ``[origin, hour, covariate]``
-        and goes on through the last horizon. Unknown values are NaN.
-        """
-
-
-class Windows(NamedTuple):
-    """A stretch seen from each of its origins. ``first_hours`` are the hour numbers of horizon 1."""
-
-    first_hours: np.ndarray
-    past: np.ndarray
-    covariates: np.ndarray
-    actuals: np.ndarray
-
-
-@dataclass(frozen=True)
-class PretrainedModel:
-    """A backtest model around the network that ``load`` returns on an executor."""
-
-    load: Callable[[], Network]
-    context_hours: int
-
-    def __call__(self, history: DataFrame) -> DataFrame:
-        in_reach = history.where(F.col("hour_no") >= F.col("validation_from") - self.context_hours)
-        stretches = gather_stretches(in_reach.withColumn("opens", F.col("validation_from")))
-        schema = "area_id bigint, hour_no bigint, horizon int, actual double, prediction double, forecast array<double>"
-        return stretches.mapInPandas(self._forecast, schema).select(
-            "area_id",
-            from_hour_number(F.col("hour_no") - F.col("horizon")).alias("origin"),
-            "horizon",
-            from_hour_number(F.col("hour_no")).alias("ts"),
-            "actual",
-            "prediction",
-            "forecast",
-        )
-
-    def _forecast(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        network = self.load()
-        for batch in batches:
-            for stretch in batch.itertuples():
-                windows = slide_windows(stretch, self.context_hours)
-                if not len(windows.first_hours):
-                    continue
-                quantiles = np.sort(network.predict(windows.past, windows.covariates).astype(float), axis=-1)
-                origin, step = np.nonzero(~np.isnan(windows.actuals))
-                forecasts = {
-                    "area_id": stretch.area_id,
-                    "hour_no": windows.first_hours[origin] + step,
-                    "horizon": step + 1,
-                    "actual": windows.actuals[origin, step],
-                    "prediction": quantiles[origin, step].mean(axis=-1),
-                    "forecast": list(quantiles[origin, step]),
-                }
-                yield pd.DataFrame(forecasts)
-
-
-def gather_stretches(hours: DataFrame) -> DataFrame:
-    """One row per area and ``opens``, the first hour to forecast, with its ``hours`` and their ``readings``.
-
-    The caller has limited each such group to a context's length before ``opens`` and a fixed span after it.
+from wattshed.keys import AREA, AREA_HOUR, TARGET
+
+MATRICES = ("state", "ahead", *(f"head_{horizon}" for horizon in HORIZONS))
+_NOT_FEATURES = (*AREA_HOUR, "hour_no", "validation_from", "is_validation")
+_OUTPUTS = "area_id bigint, hour_no bigint, horizon int, actual double, prediction double, forecast array<double>"
+
+
+def load_network(weights: DataFrame) -> Model:
+    """The model whose seven matrices ``weights`` holds. Its history may include hours without a label.
+
+    The recurrence cannot be cut, so an area's hours meet in one task: at most 8,784 rows for each year it spans.
+    Quantiles that cross are put in order.
     """
-    hour = F.struct("hour_no", F.array(TARGET, *COVARIATES).alias("readings"))
-    return (
-        hours.withColumns(daily_harmonics("ts"))
-        .groupBy(*STRETCH)
-        .agg(F.collect_list(hour).alias("rows"))
-        .select(*STRETCH, F.col("rows.hour_no").alias("hours"), F.flatten("rows.readings").alias("readings"))
-    )
-
-
-def slide_windows(stretch: Any, context_hours: int, span: int | None = None) -> Windows:
-    """The windows of a stretch's known hours from ``opens`` on, for ``span`` hours, that have any past."""
-    offsets = stretch.hours - stretch.opens + context_hours
-    grid = np.full((max(offsets.max(), context_hours) + len(HORIZONS), 1 + len(COVARIATES)), np.nan)
-    grid[offsets] = np.asarray(stretch.readings, dtype=float).reshape(len(offsets), -1)
-    views = sliding_window_view(grid, context_hours + len(HORIZONS), axis=0).transpose(0, 2, 1)[:span]
-    known = ~np.isnan(views[:, :, 0])
-    usable = np.flatnonzero(known[:, context_hours] & known[:, :context_hours].any(axis=1))
-    target = views[usable, :, 0]
-    return Windows(stretch.opens + usable, target[:, :context_hours], views[usable, :, 1:], target[:, context_hours:])
-
-
-@dataclass(frozen=True)
-class FrameNetwork:
-    """A :class:`Network` around a foundation model whose ``predict_df`` takes long pandas frames."""
-
-    model: Any
-
-    def predict(self, past: np.ndarray, covariates: np.ndarray) -> np.ndarray:
-        n_origins, n_hours, _ = covariates.shape
-        index = pd.MultiIndex.from_product(
-            [range(n_origins), pd.date_range("2000-01-01", periods=n_hours, freq="h")], names=["id", "timestamp"]
-        )
-        hours = pd.DataFrame(covariates.reshape(len(index), -1), index, COVARIATES).reset_index()
-        is_past = np.tile(np.arange(n_hours) < past.shape[1], n_origins)
-        forecasts = self.model.predict_df(
-            hours[is_past].assign(target=past.ravel()),
-            future_df=hours[~is_past],
-            id_column="id",
-            prediction_length=len(HORIZONS),
-            quantile_levels=list(QUANTILE_LEVELS),
-        )
-        quantiles = forecasts.sort_values(["id", "timestamp"])[[str(level) for level in QUANTILE_LEVELS]]
-        return quantiles.to_numpy().reshape(n_origins, len(HORIZONS), -1)
+    rows = weights.where(F.col("matrix_name").isin(*MATRICES)).collect()
+    matrices = {row.matrix_name: np.reshape(row.weights, (row.n_rows, row.n_cols)) for row in rows}
+
+    def pretrained_network(history: DataFrame) -> DataFrame:
+        features = [name for name in history.columns if name not in _NOT_FEATURES]
+
+        def forecast(hours: pd.DataFrame) -> pd.DataFrame:
+            return _forecast_area(hours.sort_values("hour_no"), features, matrices)
+
+        hour_no, horizon = F.col("hour_no"), F.col("horizon")
+        times = [from_hour_number(hour_no - horizon).alias("origin"), horizon, from_hour_number(hour_no).alias("ts")]
+        outputs = history.drop("ts").groupBy(*AREA).applyInPandas(forecast, _OUTPUTS)
+        return outputs.select(*AREA, *times, "actual", "prediction", "forecast")
+
+    return pretrained_network
+
+
+def _forecast_area(hours: pd.DataFrame, features: Sequence[str], matrices: Mapping[str, np.ndarray]) -> pd.DataFrame:
+    def layer(name: str, *inputs: np.ndarray) -> np.ndarray:
+        return np.hstack(inputs) @ matrices[name][:, :-1].T + matrices[name][:, -1]
+
+    values, hour_no, target = hours[features].to_numpy(float), hours["hour_no"].to_numpy(), features.index(TARGET)
+    labelled = ~np.isnan(values[:, target])
+    held_out = labelled & hours["is_validation"].to_numpy(bool)
+    # The context of an origin is all rows before the held-out hour that follows it, and needs a label.
+    firsts = np.flatnonzero(held_out & (np.cumsum(labelled) > 1))
+    so_far = pd.DataFrame(values).expanding()
+    centre, scale = so_far.mean().to_numpy()[firsts - 1], np.sqrt(so_far.var(ddof=0).to_numpy()[firsts - 1] + 1)
+
+    state = np.zeros((len(firsts), len(matrices["state"])))
+    for row in range(firsts.max(initial=0)):
+        reading = slice(np.searchsorted(firsts, row, side="right"), None)
+        standard = np.nan_to_num((values[row] - centre[reading]) / scale[reading])
+        state[reading] = np.tanh(layer("state", standard, state[reading]))
+
+    known_ahead, parts = [not name.startswith(TARGET) for name in features], []
+    for horizon in HORIZONS:
+        due = np.isin(hour_no[firsts] + horizon - 1, hour_no[held_out])
+        rows = np.searchsorted(hour_no, hour_no[firsts[due]] + horizon - 1)
+        ahead = np.tanh(layer("ahead", np.nan_to_num((values[rows] - centre[due]) / scale[due]) * known_ahead))
+        outputs = layer(f"head_{horizon}", state[due], ahead) * scale[due, target, None] + centre[due, target, None]
+        part = hours.iloc[rows][["area_id", "hour_no"]].assign(horizon=horizon, actual=values[rows, target])
+        parts.append(part.assign(prediction=outputs[:, 0], forecast=list(np.sort(outputs[:, 1:]))))
+    return pd.concat([part for part in parts if len(part)] or [pd.DataFrame()])
