@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, market_response, rows_of, vendor_body
 from wattshed.queries import features, forecasts, intake, market, models, outages, prices
+from wattshed.sources.vendor import POINT_FEEDS
 
 
 def notice(unit, start, end, power, capacity):
@@ -93,3 +94,85 @@ def test_the_nearest_issue_is_the_earlier_one_on_ties(spark, inputs, minutes, ne
     folder = inputs(load_runs=[(1, 1, "pinned_forecast", at(5, 9))], forecast_vintages=issues)
     missing = forecasts.missing_pinned_issues(spark, folder).where("feed = 'demand'")
     assert rows_of(missing, "offset_minutes") == [(nearest,)]
+
+
+def test_a_value_that_comes_back_opens_a_new_version(spark, inputs):
+    values = [5, 5, None, 5]
+    responses = [market_response(n, "balancing", at(2, n), (at(1), {"net": net})) for n, net in enumerate(values)]
+    history = market.market_revision_history(spark, inputs(market_responses=responses))
+    assert_same_rows(
+        rows_of(history, "version", "amount", "valid_from", "valid_to", "n_responses"),
+        [(1, 5.0, at(2), at(2, 2), 2), (2, None, at(2, 2), at(2, 3), 1), (3, 5.0, at(2, 3), None, 1)],
+    )
+
+
+def test_the_price_grid_looks_down_for_supply_and_up_for_demand(spark, inputs):
+    points = [(1, at(1), *point) for point in [(100, 10, 90), (500, 40, 50), (500, 30, 60), (600, None, 1)]]
+    grid = prices.curve_price_grid(spark, inputs(curve_points=points))
+    assert_same_rows(
+        rows_of(grid, "grid_price", "supply", "demand", "excess_supply"),
+        [(0, None, 90.0, None), (250, 10.0, 60.0, -50.0), (500, 40.0, 60.0, -20.0)]
+        + [(price, 40.0, None, None) for price in range(750, 3001, 250)],
+    )
+
+
+def test_a_revision_step_compares_the_hours_that_both_issues_know(spark, inputs):
+    issues = {at(1): [10, 20, 30, 40], at(2): [16, 14, None, 43]}
+    rows = [(1, "wind", issued, at(3, hour), mw) for issued, values in issues.items() for hour, mw in enumerate(values)]
+    steps = forecasts.forecast_revision_steps(spark, inputs(forecast_vintages=rows)).drop("area_id", "feed")
+    assert rows_of(steps) == [(at(1), None, 0, None, None, None), (at(2), at(1), 3, 1.0, 6.0, at(3))]
+
+
+def test_drift_counts_mistyped_absent_and_new_fields(spark, inputs):
+    items = [(at(1), fields) for fields in ({"price": 1}, {"price": "1"}, {"price": None}, {"Price": 1})]
+    response = market_response(1, "reserve_price", at(2), *items)
+    drift = intake.feed_schema_drift(spark, inputs(market_responses=[response]))
+    assert rows_of(drift.drop("feed", "fetch_day", "n_areas")) == [
+        ("Price", False, 1, 0, 0, 3),
+        ("date", True, 0, 4, 0, 0),
+        ("price", True, 1, 1, 1, 1),
+    ]
+
+
+def test_yesterdays_best_quantile_is_scored_on_today(spark, inputs):
+    # One reading a day. The daily changes are 0, 100, 100 and 0.
+    hours = [(1, "net", at(day), net) for day, net in enumerate([0, 0, 100, 200, 200], start=1)]
+    choice = models.walk_forward_quantile_choice(spark, inputs(market_hours=hours))
+    assert_same_rows(
+        rows_of(choice.drop("area_id", "horizon", "n_hours")),
+        [
+            (date(2025, 1, 3), 5, 100.0, None, None),
+            (date(2025, 1, 4), 95, 5.0, 5, 95.0),
+            (date(2025, 1, 5), 5, 10.0, 95, 100.0),
+        ],
+    )
+
+
+def test_a_weather_request_is_due_until_a_sound_block_answers_it(spark, inputs):
+    sites = [(1, 1, "North", None, 30.0), (1, 2, "North", 41.0, 30.0), (1, 3, None, 41.0, None)]
+    blocks = [(n, 7, 1, site, at(2), 0, 3600, step, *[[1.0]] * 6) for n, site, step in [(1, 1, 3600), (2, 2, 0)]]
+    folder = inputs(load_runs=[(7, 1, "weather", at(1, 23))], weather_sites=sites * 2, weather_blocks=blocks)
+    plan = intake.weather_request_plan(spark, folder)
+    statuses = rows_of(plan, "site_no", "block_id", "status")
+    assert statuses == [(1, 1, "answered"), (2, None, "due"), (3, None, "no_position")]
+    assert set(rows_of(plan, "first_day_utc", "last_day_utc")) == {(date(2025, 1, 1), date(2025, 1, 16))}
+
+
+def test_a_forecast_is_fresh_from_its_runs_last_feed_until_the_run_is_spoilt(spark, inputs):
+    def response(response_id, run_id, feed, fetched_at, mw):
+        return response_id, run_id, 1, feed, fetched_at, vendor_body((at(9, run_id), {"forecast": mw}))
+
+    responses = [
+        *[response(10 + n, 1, feed, at(1, 3), 1) for n, feed in enumerate(POINT_FEEDS)],
+        *[response(20 + n, 2, feed, at(2, 5 if feed == "price" else 3), 1) for n, feed in enumerate(POINT_FEEDS)],
+        response(30, 2, "wind", at(4, 3), 1.5),
+    ]
+    runs = [(n, 1, "backtest", utc) for n, utc in enumerate([at(0), at(2, 1), at(2, 2), at(3), at(4)])]
+    freshness = intake.model_input_freshness(spark, inputs(load_runs=runs, vendor_responses=responses))
+    assert rows_of(freshness.where("feed = 'demand'"), "run_id", "response_id", "age_minutes", "last_ts") == [
+        (0, None, None, None),
+        (1, 16, 1500.0, at(9, 1)),
+        (2, 26, 120.0, at(9, 2)),
+        (3, 26, 1440.0, at(9, 2)),
+        (4, 16, 4320.0, at(9, 1)),
+    ]

@@ -7,36 +7,43 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from inspect import Parameter, signature
 
 from pyspark.sql import SparkSession
 
 from wattshed.jobs import actuals, backfill, backtest, curves, forecasts, landing, market, notices, weather
+from wattshed.jobs.end_to_end import load_and_backtest
+from wattshed.jobs.vendor_landing import fetch_vendor_runs
 from wattshed.queries.catalog import all_queries
 from wattshed.session import build_session
 from wattshed.sinks.database import Database
 from wattshed.streaming.forecasts import keep_first_price_bands, keep_latest_vintages
 from wattshed.streaming.market import emit_price_spreads, keep_direction_features, upsert_amounts, watch_fetch_health
 from wattshed.streaming.outages import append_new_notices, keep_daily_outage
-from wattshed.streaming.runner import drain, read_stream, start
+from wattshed.streaming.runner import drain, read_stream
 
 JOBS = {
     "replay-fetches": landing.replay_fetches,
+    "fetch-vendor": fetch_vendor_runs,
     "validate-responses": landing.validate_responses,
     "daily-market": market.load_daily_market,
     "hourly-market": market.load_hourly_market,
     "pass-through": market.load_pass_through,
     "backfill-market": backfill.backfill_market,
     "notices": notices.load_notices,
+    "notice-responses": notices.load_notice_responses,
     "merge-actuals": actuals.merge_actuals,
     "refresh-price-features": actuals.refresh_price_features,
     "curves": curves.load_curves,
     "sweep-curves": curves.sweep_curves,
     "latest-forecasts": forecasts.load_latest_forecasts,
+    "forecast-measures": forecasts.load_forecast_measures,
     "price-bands": forecasts.capture_price_bands,
     "pinned-forecasts": forecasts.load_pinned_forecasts,
     "ensembles": forecasts.load_ensembles,
     "weather": weather.load_weather,
     "backtest": backtest.run_backtest,
+    "load-and-backtest": load_and_backtest,
     "export-baseline": backtest.export_baseline,
 }
 
@@ -46,8 +53,18 @@ JOB_OPTIONS = {
         "instalments": (int, "number of parts to cut the backlog into"),
         "stop_after": (int, "number of parts to apply now"),
     },
-    "notices": {"until": (datetime.fromisoformat, "leave out later fetches")},
-    "backtest": {"model": (pkgutil.resolve_name, "the model to backtest, as module:attribute")},
+    "fetch-vendor": {
+        "transport": (pkgutil.resolve_name, "the function that answers a request, as module:attribute"),
+        "connections": (int, "number of tasks that make requests"),
+    },
+    **dict.fromkeys(
+        ["daily-market", "hourly-market", "latest-forecasts", "notices"],
+        {"until": (datetime.fromisoformat, "leave out later fetches")},
+    ),
+    **dict.fromkeys(
+        ["backtest", "load-and-backtest"],
+        {"model": (pkgutil.resolve_name, "the model to backtest, as module:attribute")},
+    ),
 }
 
 # Each streaming job, and the input table that it follows.
@@ -80,7 +97,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, table = STREAMS[args.name]
     writer = job(read_stream(spark, args.input, table, args.files_per_batch), args.output)
     if args.follow:
-        start(writer).awaitTermination()
+        writer.start().awaitTermination()
     else:
         drain(writer)
 
@@ -104,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in _subcommands(commands.add_parser("job", help="run a batch job"), JOBS, _run_job).items():
         job.add_argument("--output", required=True, help="folder of the tables to maintain")
         for option, (kind, text) in JOB_OPTIONS.get(name, {}).items():
-            job.add_argument(f"--{option.replace('_', '-')}", type=kind, help=text, default=argparse.SUPPRESS)
+            flag, default = f"--{option.replace('_', '-')}", signature(JOBS[name]).parameters[option].default
+            job.add_argument(flag, type=kind, help=text, default=argparse.SUPPRESS, required=default is Parameter.empty)
 
     writers = {name: writer for name, (writer, _) in STREAMS.items()}
     for stream in _subcommands(commands.add_parser("stream", help="run a stream"), writers, _run_stream).values():

@@ -17,11 +17,15 @@ from wattshed.functions.clock import (
     to_market_time,
 )
 from wattshed.functions.labels import choose
+from wattshed.keys import AREA, RUN
+from wattshed.operators.joins import salted_join
 from wattshed.plans.market import OFFER_FEEDS
 from wattshed.sources.vendor import ENSEMBLE_ISSUE_TIMES, PINNED_ISSUE_TIMES, issue_minute
+from wattshed.sources.weather import BLOCK_VERSION, VARIABLES, is_sound
 
 # The local hour from which tomorrow's auction results are published.
 PUBLICATION_HOUR = 14
+WEATHER_DAYS = 16
 
 
 def market_request_plan(runs: DataFrame) -> DataFrame:
@@ -104,3 +108,32 @@ def vendor_request_plan(runs: DataFrame) -> DataFrame:
         "first_day",
         "last_day",
     )
+
+
+def weather_request_plan(runs: DataFrame, sites: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One request per weather run and site of its area, with the newest sound block that answered it.
+
+    A request without one is ``due``, or has ``no_position`` if the site lacks a coordinate. Days are UTC days.
+    """
+    request, first_day = [*RUN, "site_no"], F.to_date("started_utc")
+    answers = blocks.where(is_sound()).groupBy(*request).agg(F.max(F.struct(*BLOCK_VERSION)).alias("newest"))
+    status = (
+        F.when(F.col("newest").isNotNull(), "answered")
+        .when(F.isnull("latitude") | F.isnull("longitude"), "no_position")
+        .otherwise("due")
+    )
+    requests = salted_join(runs.where(F.col("job") == "weather"), sites.distinct(), AREA, salt="run_id")
+    return requests.join(answers, request, "left").select(
+        "run_id",
+        "site_no",
+        "area_id",
+        "site_name",
+        "latitude",
+        "longitude",
+        F.lit(",".join(VARIABLES)).alias("variables"),
+        F.lit(WEATHER_DAYS).alias("forecast_days"),
+        first_day.alias("first_day_utc"),
+        F.date_add(first_day, WEATHER_DAYS - 1).alias("last_day_utc"),
+        "newest.block_id",
+        status.alias("status"),
+    )

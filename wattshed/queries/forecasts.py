@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.forecasting import least_squares
 from wattshed.jobs import forecasts as loads
+from wattshed.keys import AREA_FEED_HOUR
 from wattshed.plans import vendor, vintages
 from wattshed.sources.tables import read_table, read_tables
 from wattshed.workspace import new_folder
@@ -15,7 +17,14 @@ def latest_forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted runs of the seven point feeds into the stored forecasts; returns the whole store."""
     output_dir = new_folder(spark, "latest-forecasts")
     loads.load_latest_forecasts(spark, data_dir, output_dir)
-    return loads.LATEST_FORECASTS.read(spark, output_dir).drop("fetched_at")
+    return loads.LATEST_FORECASTS.read(spark, output_dir).drop("fetched_at", "position")
+
+
+def forecast_measures_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the point feeds with all their measures, such as percentiles; returns a row per record and measure."""
+    output_dir = new_folder(spark, "forecast-measures")
+    loads.load_forecast_measures(spark, data_dir, output_dir)
+    return loads.LATEST_MEASURES.read(spark, output_dir).select(*AREA_FEED_HOUR, F.inline("measures"), "response_id")
 
 
 def price_band_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +81,9 @@ def missing_pinned_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two demand ensembles against actual consumption, by lead day."""
-    members = vendor.ensemble_members(read_table(spark, data_dir, "forecast_archives"))
+    issues = vendor.ensemble_issues(vendor.ensemble_members(read_table(spark, data_dir, "forecast_archives")))
     actuals = read_tables(spark, data_dir, "market_hours", "market_responses")
-    return vintages.ensemble_band_coverage(vendor.ensemble_demand_by_lead(members), *actuals)
+    return vintages.ensemble_band_coverage(vendor.ensemble_demand_by_lead(issues), *actuals)
 
 
 def price_band_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs import landing
 from wattshed.jobs.market import DAILY_FEEDS, HOURLY_FEEDS
-from wattshed.plans import quality, requests
+from wattshed.plans import freshness, quality, requests
 from wattshed.sources.tables import read_table, read_tables
-from wattshed.workspace import new_folder
+from wattshed.workspace import materialize, new_folder
+
+_MARKET_JOBS = {"daily_market": DAILY_FEEDS, "hourly_market": HOURLY_FEEDS}
 
 
 def market_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,11 @@ def vendor_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.vendor_request_plan(read_table(spark, data_dir, "load_runs"))
 
 
+def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather run's 16-day request for every site, and whether it is answered or still due."""
+    return requests.weather_request_plan(*read_tables(spark, data_dir, "load_runs", "weather_sites", "weather_blocks"))
+
+
 def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every logged market request under its retry policy; returns one status row per request."""
     output_dir = new_folder(spark, "fetch")
@@ -38,7 +45,13 @@ def market_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market and forecast runs that cannot be loaded and must be repeated, each with its reason."""
     responses = read_tables(spark, data_dir, "market_responses", "vendor_responses")
-    return quality.rejected_runs(*responses, {"daily_market": DAILY_FEEDS, "hourly_market": HOURLY_FEEDS})
+    return quality.rejected_runs(*responses, _MARKET_JOBS)
+
+
+def model_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each loaded model input was when each backtest started, which shows scorecards built on stale feeds."""
+    runs, *responses = read_tables(spark, data_dir, "load_runs", "market_responses", "vendor_responses")
+    return freshness.input_freshness(runs, materialize(freshness.good_fetches(*responses, _MARKET_JOBS), "fetches"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-import pkgutil
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.forecasting import baseline, load_shapes, protocol, recurrences, scores
 from wattshed.forecasting.deficit import deficit_probabilities
-from wattshed.forecasting.network import pretrain
+from wattshed.forecasting.pretrained import load_network
 from wattshed.forecasting.quantile_lines import spread_lines
 from wattshed.forecasting.ridge import covariate_ridge
-from wattshed.jobs.backtest import SCORECARDS, export_baseline, run_backtest
+from wattshed.jobs.backtest import FEATURE_TOTALS, RESULT, SCORECARDS, export_baseline, run_backtest
+from wattshed.jobs.end_to_end import load_and_backtest, load_model_inputs
 from wattshed.keys import TARGET
+from wattshed.operators.filters import fetch_cutoffs
 from wattshed.plans.series import market_columns, stored_direction
 from wattshed.queries import features
 from wattshed.sources.tables import read_table, read_tables
 from wattshed.workspace import materialize, new_folder
 
-PRETRAINED_MODEL_SETTING = "spark.wattshed.pretrained.model"
-
 
 def imbalance_backtest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the features, backtest three days and export them; returns the best quantile per horizon."""
     output_dir = new_folder(spark, "backtest")
     run_backtest(spark, data_dir, output_dir)
-    return SCORECARDS.read(spark, output_dir)
+    return SCORECARDS.read(spark, output_dir).drop("model")
+
+
+def load_to_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the earlier fetches, then the rest, and backtest on the tables; returns the scorecard and feature totals."""
+    output_dir = new_folder(spark, "load-and-backtest")
+    for until in fetch_cutoffs(read_table(spark, data_dir, "market_responses"), parts=2)[:-1]:
+        load_model_inputs(spark, data_dir, output_dir, until)
+    load_and_backtest(spark, data_dir, output_dir)
+    return SCORECARDS.read(spark, output_dir).drop("model").join(FEATURE_TOTALS.read(spark, output_dir), RESULT)
 
 
 def backtest_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +87,9 @@ def covariate_quantile_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def pretrained_quantile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-day backtest of one pretrained network, given each area's recent hours and features.
-
-    ``spark.wattshed.pretrained.model`` may name a ``PretrainedModel`` as ``module:attribute``. Without it, the
-    library's own small network is first pretrained on the training hours of all areas together.
-    """
-    history = protocol.hold_out(_frozen_features(spark, data_dir))
-    named = spark.conf.get(PRETRAINED_MODEL_SETTING, None)
-    model = pkgutil.resolve_name(named) if named else pretrain(history).as_model()
-    return protocol.long_forecasts(model(history))
+    """The three-day backtest of the pretrained network, given all of each area's feature rows up to the origin."""
+    network = load_network(read_table(spark, data_dir, "network_weights"))
+    return protocol.long_forecasts(network(protocol.hold_out(_frozen_features(spark, data_dir), unlabelled=True)))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,6 @@
--- uses: good_market_responses, good_vendor_responses, vendor_records
+-- uses: job_feeds, good_market_responses, good_vendor_responses, vendor_records
 WITH needs AS (
-    SELECT job, unnest(string_split(feeds, ' ')) AS feed
-    FROM (
-        VALUES ('hourly_market', 'realtime_generation realtime_consumption marginal_price'),
-            ('daily_market', 'balancing offer_independent offer_block offer_submitted offer_cleared offer_flexible '
-                || 'generation_plan available_capacity reserve_amount reserve_price'),
-            ('latest_forecast', 'price unlicensed_solar licensed_solar wind dam_hydro runofriver_hydro demand')
-    ) AS jobs(job, feeds)
+    SELECT job, feed FROM job_feeds
 ), runs AS (
     SELECT area_id, run_id, job FROM market_responses JOIN needs USING (feed) WHERE job <> 'latest_forecast'
     UNION
