@@ -33,7 +33,8 @@ int main() {}
 
 def licenses_of(frame, texts, **options):
     rows = [(n, "repo", f"{n}.txt", text) for n, text in enumerate(texts)]
-    return [row[1:] for row in sorted(rows_of(scan_licenses(frame(rows, FILES), **options), "doc_id", "license", "similarity"))]
+    scanned = scan_licenses(frame(rows, FILES), **options)
+    return [row[1:] for row in sorted(rows_of(scanned, "doc_id", "license", "similarity"))]
 
 
 def test_every_notice_of_the_sample_is_found_and_nothing_else(frame, sample_texts):
@@ -68,7 +69,8 @@ def test_similarity_is_the_plain_cosine(frame):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     for text, found in zip(texts, licenses_of(frame, texts, templates=templates, min_similarity=0)):
-        scores = {n: sum(w * unit_vector(t).get(term, 0) for term, w in unit_vector(text).items()) for n, t in templates}
+        own = unit_vector(text)
+        scores = {name: sum(own.get(term, 0) * w for term, w in unit_vector(t).items()) for name, t in templates}
         assert found == (max(scores, key=scores.get), pytest.approx(max(scores.values()), abs=1e-6))
 
 

@@ -1,5 +1,3 @@
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -23,8 +21,8 @@ def marked(frame):
     return frame([*texts.items(), (1, texts[1]), (None, "good")]), frame([*grades.items(), *odd_ratings], RATINGS)
 
 
-def test_held_out_documents_are_sorted_by_grade(spark):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def test_held_out_documents_are_sorted_by_grade(spark, data_root):
+    folder = f"{data_root}/sf0.1"
     docs = read_corpus_table(spark, folder)
     ratings = quality.grades_from_labels(read_corpus_table(spark, folder, "labels"))
     model = quality.train_grader(docs, ratings.where("doc_id % 4 > 0"))
@@ -48,8 +46,9 @@ def test_the_fit_recovers_a_known_model():
 def test_odd_rows_are_graded_and_clashing_columns_replaced(frame, marked):
     model = quality.train_grader(*marked)
     assert model.grades.tolist() == [1, 3, 5]
-    texts = [f"{prose(30, 500)} Poor!", f"{prose(30, 501)} fair", f"{prose(30, 502)} good", prose(50_000, 1), *ODD_TEXTS]
-    docs = frame([(n, text, "x") for n, text in [*enumerate(texts), (None, "")]], "doc_id long, text string, keep string")
+    texts = [f"{prose(30, 500 + n)} {mark}" for n, mark in enumerate(["Poor!", "fair", "good"])]
+    rows = [*enumerate([*texts, prose(50_000, 1), *ODD_TEXTS]), (None, "")]
+    docs = frame([(*row, "x") for row in rows], "doc_id long, text string, keep string")
     graded = {row.doc_id: row for row in quality.grade_documents(docs, model, min_grade=3).collect()}
     assert [(round(graded[n].expected_grade), graded[n].keep) for n in range(3)] == [(1, False), (3, True), (5, True)]
     assert all(1 <= row.expected_grade <= 5 and 0 <= row.tail_probability <= 1 for row in graded.values())

@@ -49,7 +49,8 @@ def test_no_link_is_lost_in_crowded_buckets(frame, distance, bucket_size):
     draw = random.Random(distance)
     base = draw.getrandbits(64) | 1 << 63
     scattered = [base ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7))) for _ in range(120)]
-    same_half = [base ^ draw.getrandbits(32) for _ in range(60)] + [~base % 2**64 ^ draw.getrandbits(14) for _ in range(60)]
+    same_half = [base ^ draw.getrandbits(32) for _ in range(60)]
+    same_half += [~base % 2**64 ^ draw.getrandbits(14) for _ in range(60)]
     prints = dict(enumerate(draw.sample(scattered + same_half, 240)))
     rows = frame([(doc_id, signed(bits)) for doc_id, bits in prints.items()], "doc_id long, fingerprint long")
     found = fingerprint_classes(rows, distance, bucket_size)

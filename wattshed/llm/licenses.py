@@ -133,7 +133,8 @@ def _best_matches(scanned: DataFrame, postings: DataFrame, n_templates: int, min
     squared = F.max(F.when(F.isnull("template"), F.col("product"))).over(Window.partitionBy("file", "passage"))
     scored = products.withColumn("similarity", F.round(F.col("product") / F.sqrt(squared), 6))
     close = scored.where(F.col("template").isNotNull() & (F.col("similarity") >= min_similarity))
-    return close.groupBy("file").agg(F.min(_match(F.col("license"), F.col("similarity"), F.col("n_terms"))).alias("own"))
+    best = F.min(_match(F.col("license"), F.col("similarity"), F.col("n_terms")))
+    return close.groupBy("file").agg(best.alias("own"))
 
 
 def _match(license_id: Column, similarity: Column, n_terms: Column) -> Column:

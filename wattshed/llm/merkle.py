@@ -108,5 +108,6 @@ def _unmatched(nodes: DataFrame, position: str) -> DataFrame:
     """The nodes left when the n-th with a digest on one side cancels the n-th on the other."""
     same = Window.partitionBy("doc_id", "digest")
     same_side = Window.partitionBy("doc_id", "digest", "change")
-    is_surplus = F.row_number().over(same_side.orderBy(position)) > F.count("*").over(same) - F.count("*").over(same_side)
+    on_other_side = F.count("*").over(same) - F.count("*").over(same_side)
+    is_surplus = F.row_number().over(same_side.orderBy(position)) > on_other_side
     return nodes.repartition("doc_id").withColumn("surplus", is_surplus).where("surplus").drop("surplus")

@@ -84,7 +84,8 @@ def _newton(
     """
     n_weights, n_thresholds = len(weights), len(thresholds)
     unit, has_lower, has_upper = np.eye(n_thresholds), levels > 0, levels < n_thresholds
-    margins = np.block([[-design[has_lower], unit[levels[has_lower] - 1]], [design[has_upper], -unit[levels[has_upper]]]])
+    lower, upper = unit[levels[has_lower] - 1], unit[levels[has_upper]]
+    margins = np.block([[-design[has_lower], lower], [design[has_upper], -upper]])
     gaps = np.hstack([np.zeros((n_thresholds - 1, n_weights)), np.diff(unit, axis=0)])
     in_gap = np.bincount(levels)[1:-1]
     penalty = np.r_[np.full(n_weights, LASSO), np.full(n_thresholds, 1e-6)]

@@ -81,7 +81,7 @@ def build_index(vectors: DataFrame, max_pivots: int = 256) -> PivotIndex:
 
 
 def search(index: PivotIndex, queries: DataFrame, k: int = 10, block_rows: int = QUERIES_PER_BLOCK) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best for each of ``queries`` (``query_id``, ``vector``).
+    """``rank``, ``vec_id`` and ``score`` of the ``k`` best for each of ``queries`` (``query_id``, ``vector``).
 
     Ties go to the smaller ``vec_id``, and a query never finds the vector with its own id. Each query first searches
     the shard of its nearest pivot. The k-th score there is a floor, and only the shards of pivots whose bound

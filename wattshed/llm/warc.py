@@ -69,7 +69,8 @@ def write_warc(
     with staging(spark) as stage, archive.scratch() as pending:
         marked = _with_referents(pages, min_revisit_bytes, stage)
         records = stage(marked.mapInArrow(partial(_records, date), "page_id long, size long, record binary"))
-        numbered = records.withColumn("number", range_number(F.col("page_id"), _file_borders(records, file_bytes, stage)))
+        borders = _file_borders(records, file_bytes, stage)
+        numbered = records.withColumn("number", range_number(F.col("page_id"), borders))
         archive_uri, pending_uri = archive.uri(), pending.uri()
 
         def write(file: pa.Table) -> pa.Table:
