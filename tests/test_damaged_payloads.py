@@ -5,9 +5,13 @@ import random
 import re
 from datetime import datetime
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tests.support import assert_same_rows, at, rows_of, vendor_body, zipped
 from wattshed.queries.intake import archive_member_catalog
 from wattshed.sources import market
+from wattshed.sources.envelopes import open_envelopes
 from wattshed.sources.tables import read_table
 
 BODY = (
@@ -79,3 +83,10 @@ def test_no_damaged_archive_stops_the_scan(spark, inputs):
     catalog = rows_of(archive_member_catalog(spark, inputs(forecast_archives=archives)), "archive_id", "verdict")
     assert {archive_id for archive_id, _ in catalog} == set(range(5000))
     assert {verdict for _, verdict in catalog} >= {"usable", "malformed", "foreign", "unreadable"}
+
+
+def test_a_mistyped_body_too_large_to_salvage_stops_the_job(spark):
+    items = """repeat(concat('{"net":"', repeat('x', 1000), '"},'), 135000 + CAST(id AS INT))"""
+    body = spark.range(1, numPartitions=1).selectExpr(f"""concat('{{"items":[', {items}, '{{"net":1}}]}}') AS body""")
+    with pytest.raises(PySparkException, match="too large to salvage"):
+        open_envelopes(body, "items", "struct<net double>").select("is_object").collect()
