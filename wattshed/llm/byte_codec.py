@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from functools import cached_property
-from itertools import pairwise
+import string
+from functools import cached_property, partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wattshed.llm.batches import SPACE, pack, unpack
 from wattshed.llm.token_counts import load_tokenizer
 
-REMEMBERED_BYTES = 48 << 20
-_ENTRY_BYTES = 150
+REMEMBERED_BYTES = 32 << 20
 _PHRASES_PER_CALL = 256
 # The splitting pattern looks at most four characters, of four bytes each, around a border; this is twice that.
 _PATTERN_REACH = 32
@@ -32,23 +33,12 @@ class ByteCodec:
         self._definition = definition
         self._added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._margin = _PATTERN_REACH + max(map(len, self._added.values()), default=0)
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._phrases, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Null is empty.
-
-        A space starts a token if a visible ASCII character precedes it, or follows it without opening a special
-        token. The texts are cut there into phrases, mostly single words, and each distinct phrase is encoded once.
-        """
+        """The ids of each text. Null is empty. Each distinct phrase, mostly a single word, is encoded only once."""
         data, offsets = unpack(texts)
-        visible = (data > SPACE) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        ordinary = visible & ~np.isin(data, [special[0] for special in self._added.values()])
-        visible_next = np.roll(ordinary, -1) & ~is_cut[1:]
-        is_cut[:-1] |= (data == SPACE) & (np.roll(visible, 1) | visible_next)
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._phrase_borders(data, offsets)
         phrases = pack(data, cuts).dictionary_encode()
         packed, ends = unpack(self._packed_ids(phrases.dictionary).take(phrases.indices))
         return pa.ListArray.from_arrays((ends[np.searchsorted(cuts, offsets)] // 4).astype(np.int32), packed.view("i"))
@@ -73,7 +63,7 @@ class ByteCodec:
             start = self._character_border(ids, len(left) - reach, -1)
             stop = self._character_border(ids, len(left) + reach, 1)
             data, old_borders = unpack(self._pieces.take(ids[start:stop]))
-            fresh = self.encode(pack(data, old_borders[[0, -1]])).values.to_numpy()
+            fresh = np.array(self._tokenizer.encode(str(data, "utf-8"), add_special_tokens=False).ids, np.int32)
             fresh_starts = unpack(self._pieces.take(fresh))[1][:-1]
             _, old, new = np.intersect1d(old_borders[:-1], fresh_starts, return_indices=True)
             agrees, seam = ids[start + old] == fresh[new], old_borders[len(left) - start]
@@ -102,22 +92,44 @@ class ByteCodec:
         pieces |= self._added
         return pa.array([pieces.get(n, b"") for n in range(max(pieces) + 2)], pa.large_binary())
 
+    def _phrase_borders(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ends of the texts, and places where the splitting pattern cuts whatever else the text holds.
+
+        Going by ASCII alone, those lie between a visible character and white space, between a letter or digit and
+        punctuation, and before a space that leads a visible character. Special tokens are steered clear of.
+        """
+
+        def among(characters: str, unless: bytes = b"") -> np.ndarray:
+            return np.isin(np.arange(256), list(set(characters.encode()) - set(unless)))[data]
+
+        alphanumeric, specials = string.ascii_letters + string.digits, self._added.values()
+        visible, is_border = alphanumeric + string.punctuation, np.zeros(len(data) + 1, bool)
+        is_border[offsets] = True
+        is_led = among(visible, bytes(special[0] for special in specials))[1:] & ~is_border[1:-1]
+        is_border[:-2] |= (data == SPACE)[:-1] & is_led
+        is_border[1:-1] |= among(visible)[:-1] & among(" \n")[1:]
+        is_border[1:-1] |= among(alphanumeric)[:-1] & among(string.punctuation, b"".join(specials))[1:]
+        return np.flatnonzero(is_border)
+
     def _character_border(self, ids: np.ndarray, place: int, step: int) -> int:
         while 0 < place < len(ids) and self._pieces[ids[place]].as_py()[0] & 0xC0 == 0x80:
             place += step
         return min(max(place, 0), len(ids))
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._remembered_bytes > REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        phrases, known = distinct.to_numpy(zero_copy_only=False), self._remembered
-        missing = [phrase for phrase in phrases if phrase not in known]
-        for first in range(0, len(missing), _PHRASES_PER_CALL):
-            some = missing[first : first + _PHRASES_PER_CALL]
-            for phrase, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[phrase] = packed = array("i", encoding.ids).tobytes()
-                self._remembered_bytes += _ENTRY_BYTES + len(phrase) + len(packed)
-        return pa.array([known[phrase] for phrase in phrases], pa.large_binary())
+    def _packed_ids(self, phrases: pa.Array) -> pa.Array:
+        """The ids of each distinct phrase as bytes, from the phrases remembered so far or from the tokenizer."""
+        if self._phrases.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._phrases, self._ids = self._phrases[:0], self._ids[:0]
+        places = pc.index_in(phrases, self._phrases).fill_null(-1).to_numpy().copy()
+        missing = phrases.filter(places < 0)
+        places[places < 0] = len(self._phrases) + np.arange(len(missing))
+        groups = (missing[first : first + _PHRASES_PER_CALL] for first in range(0, len(missing), _PHRASES_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([group.to_pylist()])[0].ids for group in groups), np.int32)
+        first_tokens = np.searchsorted(unpack(self._pieces.take(ids))[1], unpack(missing)[1])
+        self._phrases = pa.concat_arrays([self._phrases, missing])
+        self._ids = pa.concat_arrays([self._ids, pack(ids, ids.itemsize * first_tokens).cast(pa.large_binary())])
+        return self._ids.take(places)
 
 
 def _splits_locally(settings: dict) -> bool:
@@ -130,8 +142,9 @@ def _splits_locally(settings: dict) -> bool:
         (model.get("type"), splitter.get("type"), settings["normalizer"]) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
         and not any(model.get(option) for option in options)
         and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-        and not any(" " in special for special in specials)
+        and not any(" " in special or "\n" in special for special in specials)
         and not any(special[cut:] in beginnings for special in specials for cut in range(1, len(special)))
     )
