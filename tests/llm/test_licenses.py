@@ -48,6 +48,7 @@ def test_templates_headers_and_deep_notices_are_recognised(frame):
     cases = {
         **{wording: name for name, wording in TEMPLATES},
         GNU_HEADER: "LGPL-2.1",
+        "# " + dict(TEMPLATES)["BSD-3-Clause"].replace(". ", ".\n#\n# ") + "\nimport os": "BSD-3-Clause",
         "# Licence: GPLv3\nimport os": "GPL-3.0",
         f"{prose(40_000, 1)}\nReleased under the MIT License.\n{prose(9, 2)}": "MIT",
         "The driver lost her license after the third offence.": None,

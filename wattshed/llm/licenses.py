@@ -19,6 +19,7 @@ MAX_TEMPLATE_CHARS = 4_000_000
 _LICENSE_FILE_NAME = r"(?i)^((un)?licen[sc]e|copying)([-_.].*)?$"
 # A line of nothing but white space and comment marks ends a paragraph, in prose and in a header alike.
 _PARAGRAPH_BREAK = r"\n[\s#*/;%!-]*\n"
+_COMMENT_BREAK = r"(?m)^(?![ \t]*[#*/;%!-]).*$"
 _SENTENCE_BREAK = r"\n|(?<=\.)\s(?!\d)"
 
 
@@ -30,7 +31,7 @@ def scan_licenses(
 ) -> DataFrame:
     """The ``license`` of every row of ``files`` (``doc_id``, ``repo``, ``path``, ``text``).
 
-    Every sentence and paragraph of a text that matches ``cue``, wherever it stands, and the whole of a licence
+    Every sentence, paragraph and comment block that matches ``cue``, wherever it stands, and the whole of a licence
     file are compared with the ``templates`` (licence, wording) by the cosine of their TF-IDF vectors of words and
     word pairs. The best match of at least ``min_similarity`` wins, then the longer template, then the first name.
 
@@ -73,7 +74,7 @@ def scan_licenses(
 
 
 def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
-    pieces = F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    pieces = F.concat(*[F.split(text, border) for border in (_COMMENT_BREAK, _PARAGRAPH_BREAK, _SENTENCE_BREAK)])
     notices = F.when(text.rlike(cue), F.filter(pieces, lambda piece: piece.rlike(cue))).otherwise(F.array())
     return F.array_compact(F.array_append(notices, F.when(is_license_file, text)))
 
