@@ -55,6 +55,10 @@ def pack(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
 
 
+def is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def hash_strings(values: pa.Array) -> np.ndarray:
     encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(values))
@@ -88,7 +92,7 @@ class Words:
     def __init__(self, texts: pa.Array):
         data, offsets = unpack(texts)
         data = np.insert(data, offsets[1:], SPACE)
-        blank = (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))
+        blank = is_blank(data)
         ends_word = blank & ~np.roll(blank, 1)
         data[ends_word] = SPACE
         joined = data[ends_word | ~blank]

@@ -15,15 +15,15 @@ Edges and nodes are named by the coordinates of an earlier occurrence, their ori
 from __future__ import annotations
 
 import hashlib
-import re
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import WORD_PATTERN, Words, map_slices
+from wattshed.llm.batches import Words, is_blank, map_slices, pack, unpack
 from wattshed.llm.kmers import repeated_edges
 from wattshed.llm.staging import shuffle_partitions, staging
 from wattshed.operators.joins import skew_join
@@ -157,24 +157,32 @@ def _regrouped_edges(walks: DataFrame, texts: DataFrame, k: int, stage: Stage) -
 
 
 def _unitig_digests(texts: pa.Array, paths: pa.Array, k: int) -> pa.Array:
-    words = Words(texts)
-
-    def along(path: dict, first_word: int) -> bytes:
-        nodes = np.array(path["nodes"]) + path["shift"] + first_word
-        return b"".join(hashlib.sha256(span).digest() for span in words.spans(nodes[:-1], nodes[1:] + k - 1))
-
-    digests = [[along(path, first) for path in own] for first, own in zip(words.first, paths.to_pylist())]
-    return pa.array(digests, pa.list_(pa.binary()))
+    words, n_paths, flat = Words(texts), paths.value_lengths().to_numpy(), paths.flatten()
+    n_nodes = flat.field("nodes").value_lengths().to_numpy()
+    shifts = np.repeat(words.first[:-1], n_paths) + flat.field("shift").to_numpy()
+    nodes, ends = flat.field("nodes").flatten().to_numpy() + np.repeat(shifts, n_nodes), np.cumsum(n_nodes)
+    unitigs = words.spans(np.delete(nodes, ends - 1), np.delete(nodes, ends - n_nodes) + k - 1)
+    digests = b"".join([hashlib.sha256(unitig).digest() for unitig in unitigs])
+    by_path = pack(digests, np.r_[0, np.cumsum(n_nodes - 1)] * _DIGEST_BYTES).cast(pa.binary())
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(n_paths)].astype(np.int32), by_path)
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    cleaned, n_removed = texts.to_pylist(), np.zeros(len(texts), np.int64)
-    for row, own in enumerate(spans.to_pylist()):
-        if own:
-            words = re.findall(WORD_PATTERN + r"[\x20\x09-\x0D]*", cleaned[row])
-            indent = cleaned[row][: cleaned[row].index(words[0])]
-            for start, stop in own:
-                words[start:stop] = [""] * (stop - start)
-            cleaned[row], n_removed[row] = indent + "".join(words), words.count("")
-    fields = [pa.array(cleaned, pa.string()), pa.array(Words(texts).counts), pa.array(n_removed)]
-    return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
+    data, offsets = unpack(texts)
+    blank, opens_text = np.append(is_blank(data), True), np.zeros(len(data) + 1, bool)
+    opens_text[offsets] = True
+    # A piece is a word with the white space after it, or the white space that opens a text.
+    borders = np.flatnonzero(opens_text | ~blank & np.roll(blank, 1))
+    is_word, lengths = ~blank[borders[:-1]], np.diff(borders)
+    first_words = np.searchsorted(borders[:-1][is_word], offsets)
+
+    shifts = np.repeat(first_words[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    starts, stops = spans.flatten().flatten().to_numpy().reshape(-1, 2).T + shifts
+    opened, closed = (np.bincount(ends, minlength=first_words[-1] + 1) for ends in (starts, stops))
+    is_covered, is_kept = np.cumsum(opened - closed)[:-1] > 0, ~is_word
+    is_kept[is_word] = ~is_covered
+
+    kept_before = np.r_[0, np.cumsum(lengths * is_kept)][np.searchsorted(borders, offsets)]
+    cleaned = pc.if_else(texts.is_null(), texts, pack(data[np.repeat(is_kept, lengths)], kept_before).cast(texts.type))
+    n_removed = np.diff(np.r_[0, np.cumsum(is_covered)][first_words])
+    return pa.StructArray.from_arrays([cleaned, np.diff(first_words), n_removed], ["text", "n_words", "n_removed"])
