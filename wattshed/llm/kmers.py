@@ -22,7 +22,9 @@ def repeated_edges(docs: DataFrame, k: int, n_buckets: int, tag_bits: int = 32)
     travel packed, a row per slice of input and bucket. A slice sends each k-mer to its bucket once and settles
     its own repeats in a bucket of its own, so a passage that fills the corpus does not fill a bucket.
     """
-    blocks = docs.mapInArrow(partial(_blocks, k=k, n_buckets=n_buckets, tag_bits=tag_bits), _BLOCKS)
+    # In a fixed order, a task that runs again after a lost executor cuts the same slices and sends the same rows.
+    ordered = docs.sortWithinPartitions("doc_id")
+    blocks = ordered.mapInArrow(partial(_blocks, k=k, n_buckets=n_buckets, tag_bits=tag_bits), _BLOCKS)
     return blocks.groupBy("bucket").applyInArrow(_bucket_repeats, _REPEATS)
 
 
