@@ -94,6 +94,19 @@ def test_neither_an_older_archive_nor_the_other_ensemble_undoes_an_issue(spark,
     assert rows_of(stored, "forecast_ens_avg", "forecast_ensext_avg") == [(200.0, 50.0)]
 
 
+def test_an_hour_that_a_late_offer_response_lacks_falls_back_to_the_run_before(spark, inputs, output_dir):
+    def run(run_id, hours):
+        items = [(at(1, hour), {"matchedBlockSales": run_id}) for hour in hours]
+        feeds = enumerate(market.DAILY_FEEDS, start=100 * run_id)
+        return [market_response(n, feed, at(2, run_id), *items, run_id=run_id) for n, feed in feeds]
+
+    late = market_response(999, "offer_block", at(3), (at(1), {"matchedBlockSales": 9}), run_id=2)
+    for responses in (run(1, [0, 1]) + run(2, [0, 1, 2]), [late]):
+        market.load_daily_market(spark, inputs(market_responses=responses), output_dir)
+    stored = market.SALES_OFFERS.read(spark, output_dir)
+    assert rows_of(stored, "ts", "matched_block_sales") == [(at(1), 9.0), (at(1, 1), 1.0)]
+
+
 def test_price_features_grow_with_the_history_and_report_revised_lags(spark, inputs, output_dir):
     def refresh(n_hours, *responses):
         history = [(1, feed, at(1, hour), 10.0) for feed in ("ptf", "smf") for hour in range(n_hours)]
