@@ -12,7 +12,7 @@ import xxhash
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SPACE = 0x20
 
 
@@ -33,12 +33,20 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         for rows in text_slices(batch[column]):
             yield batch[rows]
+        release_memory()
 
 
 def map_slices(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
     """``function(texts, *others)``, computed one slice at a time."""
     slices = text_slices(texts) or [slice(0, 0)]
-    return pa.concat_arrays([function(texts[rows], *(other[rows] for other in others)) for rows in slices])
+    result = pa.concat_arrays([function(texts[rows], *(other[rows] for other in others)) for rows in slices])
+    release_memory()
+    return result
+
+
+def release_memory() -> None:
+    """Python workers outlive their tasks, and Arrow's allocator would keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
 
 
 def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -49,7 +49,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
 
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("spans"))
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
-    cleaned, row = joined.select("row", cut("row.text", "spans").alias("cut")), F.col("row")
+    # Marked so that a later filter on its result is not pushed below it, where it would run a second time.
+    cleaned, row = joined.select("row", cut.asNondeterministic()("row.text", "spans").alias("cut")), F.col("row")
     for name in ("text", "n_words", "n_removed"):
         row = row.withField(name, F.col("cut")[name])
     return cleaned.select(row.alias("row")).select("row.*")
