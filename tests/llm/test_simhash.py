@@ -36,7 +36,7 @@ def test_sample_matches_all_pairs(spark, sample_dir, sample_texts):
 
 def test_odd_texts_missing_ids_and_repeated_rows(frame):
     texts = dict(enumerate([*ODD_TEXTS, "two words", "a b c d", prose(60_000, 1), "la " * 500]))
-    texts |= {n: f"{prose(400, 2)} ending{n}" for n in range(100, 110)}
+    texts |= {n: f"{prose(400, 2)} {prose(5, n)}" for n in range(100, 110)}
     prints = {doc_id: plain_simhash(text) for doc_id, text in texts.items()}
     assert len(set(all_pairs_classes(prints).values())) < len(set(prints.values()))
     expected = [(doc_id, signed(prints[doc_id]), root) for doc_id, root in all_pairs_classes(prints).items()]

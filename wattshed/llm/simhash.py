@@ -118,7 +118,8 @@ def _buckets(cells: DataFrame, width: int) -> DataFrame:
     is_set = F.col("value").bitwiseAND(F.col("wildcard")) != 0
     flipped = F.col("value").bitwiseXOR(F.col("wildcard"))
     ones = variants.where(is_set).select("scope", "wildcard", flipped.alias("value"), F.col("size").alias("others"))
-    pairs = variants.where(~is_set).join(ones, ["scope", "wildcard", "value"])
+    # Spark sizes the variants as if they were the values, and might broadcast them.
+    pairs = variants.where(~is_set).join(ones.hint("merge"), ["scope", "wildcard", "value"])
     paired = pairs.select(
         "scope",
         F.xxhash64("scope", "value", "wildcard").alias("bucket"),
