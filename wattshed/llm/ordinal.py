@@ -13,6 +13,8 @@ FEATURES_PER_STEP = 16
 # The penalty's corner at zero is rounded off over this width, which makes it twice differentiable.
 _CORNER = 0.01
 _NEWTON_TOLERANCE = 0.01
+# The matrix is worked on in parts, which keeps the temporary arrays small beside it.
+_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,13 @@ def fit_ordinal(matrix: SparseRows, ratings: np.ndarray, max_weights: int) -> Or
     grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1]
     model = OrdinalModel(grades, np.log(below / (len(ratings) - below)), np.empty(0, np.int64), np.empty(0))
-    candidates, columns = np.unique(matrix.features, return_inverse=True)
-    scores = np.zeros(len(ratings))
+    candidates, scores = np.unique(matrix.features), np.zeros(len(ratings))
+    parts = [SparseRows(*arrays) for arrays in zip(*[np.array_split(array, _PARTS) for array in matrix])]
+    columns = [np.searchsorted(candidates, part.features).astype(np.int32) for part in parts]
     while len(grades) > 1 and (room := max_weights - len(model.features)):
         too_low, too_high = _misses(scores, model.thresholds, levels)
-        steepness = np.abs(np.bincount(columns, matrix.values * (too_high - too_low)[matrix.rows]))
+        pulls = (part.values * (too_high - too_low)[part.rows] for part in parts)
+        steepness = np.abs(sum(np.bincount(own, pull, len(candidates)) for own, pull in zip(columns, pulls)))
         waiting = np.flatnonzero((steepness > LASSO) & ~np.isin(candidates, model.features))
         if not len(waiting):
             break
@@ -52,8 +56,8 @@ def fit_ordinal(matrix: SparseRows, ratings: np.ndarray, max_weights: int) -> Or
         features = np.union1d(model.features, candidates[entering])
         weights, design = np.zeros(len(features)), np.zeros((len(ratings), len(features)))
         weights[np.searchsorted(features, model.features)] = model.weights
-        rows, places, values = _entries(matrix, features)
-        np.add.at(design, (rows, places), values)
+        for rows, places, values in (_entries(part, features) for part in parts):
+            np.add.at(design, (rows, places), values)
         weights, thresholds = _newton(design, levels, weights, model.thresholds)
         model, scores = OrdinalModel(grades, thresholds, features, weights), design @ weights
     return model

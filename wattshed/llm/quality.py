@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import map_slices
+from wattshed.llm.batches import map_slices, release_memory
 from wattshed.llm.hashed_text import SparseRows, hashed_features
 from wattshed.llm.ordinal import OrdinalModel, fit_ordinal
 from wattshed.llm.staging import staging
@@ -49,10 +49,12 @@ def train_grader(
         sizes = hashed.select("doc_id", F.size("entries").alias("size"))
         fitting = sizes.withColumn("total", F.sum("size").over(Window.orderBy(*draw))).where(f"total <= {max_entries}")
         sample = hashed.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
-    lists = sample["entries"].combine_chunks()
+    lists, grades = sample["entries"].combine_chunks(), sample["grade"].to_numpy()
+    del sample
+    release_memory()
     features, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
-    return fit_ordinal(SparseRows(rows, features.view(np.uint32), values), sample["grade"].to_numpy(), max_weights)
+    return fit_ordinal(SparseRows(rows, features.view(np.uint32), values), grades, max_weights)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
