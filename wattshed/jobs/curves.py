@@ -47,8 +47,8 @@ def load_curves(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     applied_runs, applied_pages = APPLIED_RUNS.open(spark, output_dir), APPLIED_PAGES.open(spark, output_dir)
     pending = without_keys(_curve_runs(listed), applied_runs.read(), RUN)
     runs, fields = pending.unionByName(_curve_runs(applied_runs.read())), market.FEED_FIELDS[_FEED]
-    unseen = without_keys(market.answered(responses), applied_pages.read(), ["response_id"])
-    with cached(landed_once(market.flag_good(unseen, [_FEED], fields)).join(runs, RUN)) as pages:
+    unseen = without_keys(market.answered(responses, [_FEED]), applied_pages.read(), ["response_id"])
+    with cached(market.flag_good(landed_once(unseen), [_FEED], fields).join(runs, RUN)) as pages:
 
         def expire_and_append() -> None:
             table = _open_curves(spark, input_dir, output_dir)

@@ -102,7 +102,8 @@ def parsed_entries(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
     ``is_good`` describes the response, and only items have a ``ts``. A response that landed twice counts once.
     """
     fields, entry = fields_of(feeds), F.posexplode_outer("entries").alias("position", "entry")
-    entries = landed_once(flag_good(responses, feeds, fields)).select("*", entry)
+    distinct = landed_once(responses.where(F.col("feed").isin(*feeds)))
+    entries = flag_good(distinct, feeds, fields).select("*", entry)
     return entries.withColumns({"ts": item_time(F.col("entry")), **_field_values(fields)}).drop("entries", "entry")
 
 
