@@ -49,6 +49,11 @@ def test_a_passage_in_most_documents_and_a_very_long_copy(frame):
     assert covered_by(repeated_spans(frame(texts.items()))) == covered_words(texts, 20)
 
 
+def test_the_laps_of_a_cycle_are_one_span(frame):
+    spans = repeated_spans(frame([(1, "to fro " * 400), (2, "to fro " * 300)]))
+    assert_same_rows(rows_of(spans), [(1, 2, 800), (2, 0, 21), (2, 2, 600)])
+
+
 def test_white_space_other_columns_and_ambiguous_rows_are_kept(frame):
     rows = [
         (1, "a b c", 0, "r"),

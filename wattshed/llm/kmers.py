@@ -41,9 +41,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], k: int, n_buckets: int, tag_bits:
             "doc_ids": batch["doc_id"].to_numpy()[rows],
             "positions": (starts - words.first[rows]).astype(np.int32),
         }
-        later, earliest = _repeats(hashes, columns["doc_ids"], columns["positions"])
+        later, origins = _repeats(hashes, columns["doc_ids"], columns["positions"])
         if len(later):
-            own = np.union1d(later, earliest)
+            own = np.union1d(later, origins)
             yield _packed(columns, own, np.full(len(own), ~(columns["doc_ids"][0] % (1 << 62))))
         buckets = ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
         sent = np.delete(np.arange(len(hashes)), later)
@@ -61,23 +61,28 @@ def _bucket_repeats(blocks: pa.Table) -> pa.Table:
     tags, doc_ids, positions = (
         blocks[name].combine_chunks().flatten().to_numpy() for name in ("tags", "doc_ids", "positions")
     )
-    later, earliest = _repeats(tags, doc_ids, positions)
+    later, origins = _repeats(tags, doc_ids, positions)
     repeats = {
         "doc_id": doc_ids[later],
         "position": positions[later],
-        "origin_id": doc_ids[earliest],
-        "origin_position": positions[earliest],
+        "origin_id": doc_ids[origins],
+        "origin_position": positions[origins],
     }
-    is_elsewhere = (doc_ids[later] != doc_ids[earliest]) | (positions[later] != positions[earliest])
+    is_elsewhere = (doc_ids[later] != doc_ids[origins]) | (positions[later] != positions[origins])
     return pa.table({name: values[is_elsewhere] for name, values in repeats.items()})
 
 
 def _repeats(hashes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries that are not the earliest with their hash, and that earliest entry for each."""
+    """The entries that are not the earliest with their hash, and the origin of each.
+
+    That is the previous entry in its own document, or else the earliest of all. A text that goes round a cycle of
+    the graph thus follows itself in one walk, instead of starting a new one with every lap.
+    """
     order = np.argsort(hashes)
     sizes = np.diff(run_bounds(hashes[order]))
     order = order[np.repeat(sizes > 1, sizes)]
     order = order[np.lexsort((positions[order], doc_ids[order], hashes[order]))]
     bounds = run_bounds(hashes[order])
-    earliest = np.repeat(order[bounds[:-1]], np.diff(bounds))
-    return order[order != earliest], earliest[order != earliest]
+    first, previous = np.repeat(order[bounds[:-1]], np.diff(bounds)), np.roll(order, 1)
+    origins = np.where(doc_ids[order] == doc_ids[previous], previous, first)
+    return order[order != first], origins[order != first]
