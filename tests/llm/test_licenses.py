@@ -51,7 +51,7 @@ def test_templates_headers_and_deep_notices_are_recognised(frame):
         "# " + dict(TEMPLATES)["BSD-3-Clause"].replace(". ", ".\n#\n# ") + "\nimport os": "BSD-3-Clause",
         "# Licence: GPLv3\nimport os": "GPL-3.0",
         f"{prose(40_000, 1)}\nReleased under the MIT License.\n{prose(9, 2)}": "MIT",
-        "The driver lost her license after the third offence.": None,
+        "The pub lost its license after the third offence.": None,
     }
     assert [name for name, _ in licenses_of(frame, cases)] == list(cases.values())
 
