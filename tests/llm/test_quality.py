@@ -21,18 +21,34 @@ def marked(frame):
     return frame([*texts.items(), (1, texts[1]), (None, "good")]), frame([*grades.items(), *odd_ratings], RATINGS)
 
 
-def test_held_out_documents_are_sorted_by_grade(spark, data_root):
+@pytest.fixture(scope="module")
+def held_out_means(spark, data_root):
+    """For a least probability, the share kept and the mean expected grade of unseen junk, toxic and clean texts."""
     folder = f"{data_root}/sf0.1"
     docs = read_corpus_table(spark, folder)
     ratings = quality.grades_from_labels(read_corpus_table(spark, folder, "labels"))
     model = quality.train_grader(docs, ratings.where("doc_id % 4 > 0"))
-    graded = quality.grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, quality.CLEAN)
-    means = graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int")).alias("kept"), F.avg("expected_grade"))
-    junk, toxic, clean = means.orderBy("grade").collect()
+    held_out = docs.join(ratings.where("doc_id % 4 = 0"), "doc_id")
+
+    def means(min_probability):
+        graded = quality.grade_documents(held_out, model, quality.CLEAN, min_probability)
+        kept = F.avg(F.col("keep").cast("int")).alias("kept")
+        return graded.groupBy("grade").agg(kept, F.avg("expected_grade")).orderBy("grade").collect()
+
+    return means
+
+
+def test_held_out_documents_are_sorted_by_grade(held_out_means):
+    junk, toxic, clean = held_out_means(0.5)
     assert junk.kept < 0.03 and toxic.kept < 0.3 and clean.kept > 0.98
     assert junk[2] < 0.2 < toxic[2] < 1.5 < clean[2]
 
 
+def test_a_stricter_selection_gives_up_few_clean_documents_to_catch_toxic_ones(held_out_means):
+    junk, toxic, clean = held_out_means(0.75)
+    assert junk.kept < 0.03 and toxic.kept < 0.15 and clean.kept > 0.97
+
+
 def test_the_fit_recovers_a_known_model():
     draw = np.random.default_rng(1)
     design, weights, thresholds = draw.normal(size=(8000, 3)), [1.5, -0.7, 0.0], [-2.0, 0.0, 0.5, 2.5]

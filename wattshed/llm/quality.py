@@ -62,6 +62,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
 
     A row is kept if that probability reaches ``min_probability``. A null text is graded as the empty one. A model
     that saw no rating gives null for both numbers and keeps everything.
+
+    If keeping a poor document costs c times as much as losing a good one, set ``min_probability`` to c / (c + 1).
     """
     graded = _graded(model, min_grade)
     return docs.withColumns(
