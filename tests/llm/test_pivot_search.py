@@ -12,10 +12,14 @@ VECTORS = "vec_id long, vector array<long>"
 QUERIES = "query_id long, vector array<long>"
 
 
+def inner_product(query, vector):
+    return max(1 - 2**63, min(sum(map(int.__mul__, query, vector)), 2**63 - 1))
+
+
 def brute_force(vectors, asked, k=10):
     rows = []
     for query_id, query in asked.items():
-        scores = [(-sum(map(int.__mul__, query, vector)), n) for n, vector in vectors.items() if n != query_id]
+        scores = [(-inner_product(query, vector), n) for n, vector in vectors.items() if n != query_id]
         rows += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
     return rows
 
@@ -53,14 +57,15 @@ def test_bounds_leave_most_annuli_unopened(frame, monkeypatch):
 
 def test_odd_vectors(frame):
     usable = {1: [2**31 + 1, 1], 2: [2**31 + 1, 2], 3: [-1], 4: [], 5: [0, 0, 7]}
-    rows = [*usable.items(), (3, [-1]), (3, [-2]), (6, None), (7, [1, None]), (8, [2**40]), (None, [1])]
+    usable |= {8: [2**40], 9: [-(2**62), 5], 10: [2**62, 2**62], 11: [2**62, 1 - 2**62]}
+    rows = [*usable.items(), (3, [-1]), (3, [-2]), (6, None), (7, [1, None]), (None, [1])]
     index = build_index(frame([(*row, 0) for row in rows], f"{VECTORS}, shard int"))
     assert_same_rows(rows_of(search(index, frame(rows, QUERIES))), brute_force(usable, usable))
 
 
 def test_components_that_are_not_finite_become_null(frame):
     values = [0.5, -0.0001, math.nan, math.inf, -math.inf, None, 1e30]
-    assert frame([(values,)], "e array<float>").select(quantize("e")).first()[0] == [512, -1, *[None] * 5]
+    assert frame([(values,)], "e array<float>").select(quantize("e")).first()[0] == [512, -1, *[None] * 4, 2**63 - 1]
 
 
 @pytest.mark.parametrize(("indexed", "asked"), [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 NO_SCORE = np.iinfo(np.int64).min
+MAX_SCORE = np.iinfo(np.int64).max
 # Far above the rounding error of a bound, relative to the squared lengths in it.
 _SLACK = 1e-6
 
@@ -36,7 +37,7 @@ def score_bounds(queries: np.ndarray, annuli: pa.Table, pivots: np.ndarray) -> n
     away = distances(queries, centres)
     gap = np.maximum(np.maximum(away - far, near - away), 0)
     bounds = np.minimum((own + longest - gap**2) / 2, queries @ centres.T + np.sqrt(own) * far)
-    return bounds + _SLACK * (own + longest + _squares(centres))
+    return np.maximum(bounds + _SLACK * (own + longest + _squares(centres)), -MAX_SCORE)
 
 
 def search_shard(queries: pa.Table, annuli: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
@@ -78,7 +79,10 @@ def _squares(points: np.ndarray) -> np.ndarray:
 
 
 def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Doubles multiply much faster than integers, and are exact while no partial sum can reach 2^53."""
-    if _squares(left).max() * _squares(right).max() < 2.0**104:
+    """The inner products, in the fastest type that holds every partial sum: doubles, longs or unbounded integers."""
+    largest_sum = np.sqrt(_squares(left).max() * _squares(right).max())
+    if largest_sum < 2.0**52:
         return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
-    return left @ right.T
+    if largest_sum < 2.0**62:
+        return left @ right.T
+    return np.clip(left.astype(object) @ right.T.astype(object), -MAX_SCORE, MAX_SCORE).astype(np.int64)

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, through an index keyed by nearest pivot and distance to it.
 
-Vectors are arrays of integers, so scores are exact. A vector takes no part if it or its id is null, if it has a
-null component, or if it is so long that a score might not fit a long. Shorter vectors are padded with zeros. Of
+Vectors are arrays of integers, so scores are exact; one that does not fit a long is held at ±(2^63 - 1). A vector
+takes no part if it or its id is null, or if it has a null component. Shorter vectors are padded with zeros. Of
 several vectors under one id, the greatest counts.
 """
 
@@ -36,11 +36,11 @@ class PivotIndex:
 
 
 def quantize(embedding: Column | str, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` of each component; null where that is not a finite number within a long."""
+    """``floor(scale * x)`` of each component, held within the range of a long; null where ``x`` is not finite."""
 
     def component(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        number = value.cast("double")
+        return F.when(F.abs(number) < math.inf, F.floor(number * scale))
 
     return F.transform(embedding, component)
 
@@ -123,7 +123,7 @@ def _squared_length() -> Column:
 
 def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
     vectors = vectors.select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>"))
-    usable = vectors.where(F.col(id_column).isNotNull() & (_squared_length() < 2.0**63))
+    usable = vectors.where(F.col(id_column).isNotNull() & F.forall("vector", F.isnotnull))
     return usable.groupBy(id_column).agg(F.max("vector").alias("vector"))
 
 
