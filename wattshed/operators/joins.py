@@ -18,16 +18,16 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals each key's rows out by the hash of ``salt``.
 
-    A lookup with one row per area grows with the data, so it is never forced into a broadcast; Spark still
-    chooses one when it measures the lookup as small. Adaptive execution alone would not help here, since it
-    cannot split a join whose other side was just aggregated on the same key.
+    A lookup with one row per area grows with the data, and Spark's estimate of its size leaves the copies out.
+    So it is never broadcast; each task hashes its own share. Adaptive execution alone would not help with a hot
+    key, since it cannot split a join whose other side was just aggregated on the same key.
 
     No column tells exact copies apart. For a scan that may be full of them, salt with ``spark_partition_id()``,
     which unlike a random number stays the same when a task is retried.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(SALTS)).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
 def skew_join(

@@ -66,9 +66,11 @@ def outage_price_impact(curve_points: DataFrame, daily_outage: DataFrame) -> Dat
     price, supply, demand = F.col("price"), F.col("supply"), F.col("demand")
     clears_if_restored = supply + F.col("failure_mw") > demand - _VOLUME_TOLERANCE
     points = _complete_points(curve_points).withColumn("failure_day", F.to_date("ts"))
-    outages = where_known(daily_outage, "failure_mw")
+    # Notices may cover years and curves only weeks, so the other days go before the join makes copies of them.
+    days = curve_points.select("area_id", F.to_date("ts").alias("failure_day")).distinct()
+    outages = where_known(daily_outage, "failure_mw").join(days.hint("merge"), days.columns, "left_semi")
     return (
-        salted_join(points, outages, ["area_id", "failure_day"], salt=F.spark_partition_id())
+        salted_join(points, outages, days.columns, salt=F.spark_partition_id())
         .groupBy(*AREA_HOUR, "failure_mw")
         .agg(
             F.min(F.when(supply >= demand, price)).alias("clearing_price"),
