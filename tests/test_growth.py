@@ -1,9 +1,14 @@
 """What must stay small when the data grows: broadcasts, the share of one task, and the number of shuffles."""
 
+import re
+
 import pytest
 
 from tests.support import at, rows_of
+from wattshed.keys import AREA_FEED_HOUR
+from wattshed.operators.revisions import replace_by_key, without_keys
 from wattshed.queries.catalog import all_queries
+from wattshed.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -26,3 +31,18 @@ def test_outage_days_reach_the_curves_without_a_broadcast(spark, inputs, plan_of
     impact = QUERIES["outage_price_impact"](spark, inputs(curve_points=points, outage_notices=[notice]))
     assert "Broadcast" not in plan_of(impact)
     assert rows_of(impact) == [(1, at(2), 5.0, 20.0, 15.0, 5.0)]
+
+
+def test_stored_keys_are_not_broadcast_however_small_their_files(spark, inputs, plan_of):
+    stored, batch = (
+        read_table(spark, inputs(market_hours=[(1, "ptf", at(1), amount)]), "market_hours") for amount in (1.0, 2.0)
+    )
+    assert "Broadcast" not in plan_of(without_keys(batch, stored, AREA_FEED_HOUR))
+    merged = replace_by_key(stored, batch, AREA_FEED_HOUR, ["amount"])
+    assert set(re.findall(r"Broadcast\w+Join \[(\w+)", plan_of(merged))) == {"_key_hash"}
+    assert rows_of(merged) == [(1, "ptf", at(1), 2.0)]
+
+
+def test_features_broadcast_only_the_calendar(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["imbalance_features"](spark, awkward_dir))
+    assert re.findall(r"Broadcast\w+Join \[(\w+)", plan) == ["_block"]

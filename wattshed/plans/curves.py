@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.calendar import peak_band
 from wattshed.keys import AREA_HOUR
 from wattshed.operators.filters import where_known
-from wattshed.operators.joins import salted_join
+from wattshed.operators.joins import never_broadcast, salted_join
 from wattshed.operators.quantiles import approx_quantiles
 from wattshed.plans.series import market_columns
 
@@ -68,7 +68,7 @@ def outage_price_impact(curve_points: DataFrame, daily_outage: DataFrame) -> Dat
     points = _complete_points(curve_points).withColumn("failure_day", F.to_date("ts"))
     # Notices may cover years and curves only weeks, so the other days go before the join makes copies of them.
     days = curve_points.select("area_id", F.to_date("ts").alias("failure_day")).distinct()
-    outages = where_known(daily_outage, "failure_mw").join(days.hint("merge"), days.columns, "left_semi")
+    outages = where_known(daily_outage, "failure_mw").join(never_broadcast(days), days.columns, "left_semi")
     return (
         salted_join(points, outages, days.columns, salt=F.spark_partition_id())
         .groupBy(*AREA_HOUR, "failure_mw")
