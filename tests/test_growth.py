@@ -3,14 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, rows_of
 from wattshed.keys import AREA_FEED_HOUR
+from wattshed.operators import partitions
 from wattshed.operators.revisions import replace_by_key, without_keys
 from wattshed.queries.catalog import all_queries
+from wattshed.session import session_settings
+from wattshed.sinks.table import OPEN_FILES_SETTING, StoredTable, Table, by_day
 from wattshed.sources.tables import read_table
 
 QUERIES = all_queries()
+READINGS = Table("readings", "ts timestamp_ntz, id bigint", by_day("ts"))
 
 
 @pytest.fixture
@@ -24,6 +29,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plan of every batch that is written to a table, in order."""
+    plans, clustered = [], StoredTable._clustered
+
+    def record(table, rows):
+        plans.append(plan_of(rows))
+        return clustered(table, rows)
+
+    monkeypatch.setattr(StoredTable, "_clustered", record)
+    return plans
+
+
+def readings(spark, n):
+    return spark.range(n, numPartitions=1).withColumn("ts", F.expr("TIMESTAMP_NTZ '2025-01-01 00:00:00'"))
+
+
 def test_outage_days_reach_the_curves_without_a_broadcast(spark, inputs, plan_of):
     # The notice is made up for the test.
     notice = (1, at(1), "org", "plant", "unit", "2024-01-01T00:00:00+03:00", "2026-01-01T00:00:00+03:00", 9.0, 4.0, "")
@@ -46,3 +68,24 @@ def test_stored_keys_are_not_broadcast_however_small_their_files(spark, inputs,
 def test_features_broadcast_only_the_calendar(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["imbalance_features"](spark, awkward_dir))
     assert re.findall(r"Broadcast\w+Join \[(\w+)", plan) == ["_block"]
+
+
+def test_more_points_are_swept_by_more_tasks(spark, inputs, written_plans, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2)
+    n = spark.sparkContext.defaultParallelism + 9
+    points = [(1, at(1, 0, minute), 1.0, None, 3.0) for minute in range(n)] * 2
+    swept = QUERIES["curve_retention_sweep"](spark, inputs(curve_points=points))
+    assert rows_of(swept) == [(1, at(1).date(), 2 * n, 0, n, n)]
+    first_shuffle = written_plans[-1].partition("FileScan")[0].rpartition("Exchange")[2]
+    assert f", {n}), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
+
+
+def test_tables_are_written_through_open_files_unless_the_session_says_otherwise(spark, output_dir):
+    table = READINGS.open(spark, output_dir)
+    with session_settings(spark, {OPEN_FILES_SETTING: "0"}):
+        table.append(readings(spark, 1))
+        assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+        spark.conf.unset(OPEN_FILES_SETTING)
+        table.append(readings(spark, 1))
+        assert int(spark.conf.get(OPEN_FILES_SETTING)) > 1
+    assert rows_of(table.read()) == [(at(1), 0)] * 2

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import to_market_time
-from wattshed.keys import RUN
-from wattshed.operators.joins import salted_join
+from wattshed.keys import AREA_HOUR, RUN
+from wattshed.operators.joins import never_broadcast, salted_join
+from wattshed.operators.partitions import spread_rows
 from wattshed.operators.revisions import without_keys
 from wattshed.plans.requests import market_request_plan
 from wattshed.sinks.table import BY_AREA, StoredTable, Table, by_day, by_week
@@ -78,10 +79,10 @@ def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     limits = runs.groupBy("area_id").agg(F.max("expired_day").alias("expired_day"))
     is_expired = (F.col("day") <= F.col("expired_day")).eqNullSafe(True)
     tally = materialize(
-        _with_day(table.read().groupBy(*POINT).count())
+        _with_day(spread_rows(table.read(), AREA_HOUR).groupBy(*POINT).count())
         .groupBy(*_AREA_DAY)
         .agg(F.sum("count").alias("n_before"), F.sum(F.col("count") - 1).alias("n_copies"))
-        .join(limits, "area_id", "left")
+        .join(never_broadcast(limits), "area_id", "left")
         .select(
             *_AREA_DAY,
             "n_before",
@@ -92,12 +93,12 @@ def sweep_curves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     )
 
     def repair(stored: DataFrame) -> DataFrame:
-        points = _with_day(stored.dropDuplicates(POINT))
-        return salted_join(points, limits, ["area_id"], "left", salt=F.struct(*POINT)).where(~is_expired)
+        points = _with_day(spread_rows(stored, AREA_HOUR).dropDuplicates(POINT))
+        return salted_join(points, limits, ["area_id"], "left").where(~is_expired)
 
     table.rewrite(_days(tally.where(F.col("n_expired") + F.col("n_repeated") > 0)), repair)
     left = _with_day(table.read()).groupBy(*_AREA_DAY).agg(F.count("*").alias("n_after"))
-    return tally.join(left, _AREA_DAY, "left").fillna({"n_after": 0})
+    return tally.join(never_broadcast(left), _AREA_DAY, "left").fillna({"n_after": 0})
 
 
 def _open_curves(spark: SparkSession, input_dir: str, output_dir: str) -> StoredTable:
