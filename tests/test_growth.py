@@ -89,3 +89,12 @@ def test_tables_are_written_through_open_files_unless_the_session_says_otherwise
         table.append(readings(spark, 1))
         assert int(spark.conf.get(OPEN_FILES_SETTING)) > 1
     assert rows_of(table.read()) == [(at(1), 0)] * 2
+
+
+def test_the_price_grid_takes_one_shuffle_that_grows_with_the_points(spark, inputs, plan_of, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2)
+    n = spark.sparkContext.defaultParallelism + 9
+    points = [(1, at(1, hour), 250.0, *volumes) for hour in range(n) for volumes in ((1.0, 4.0), (2.0, 3.0))]
+    grid = QUERIES["curve_price_grid"](spark, inputs(curve_points=points))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(grid)) == [str(n)]
+    assert rows_of(grid.where("grid_price = 250"), "supply", "demand") == [(2.0, 4.0)] * n

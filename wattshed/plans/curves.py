@@ -1,4 +1,4 @@
-"""Day-ahead supply and demand curves. Everything here is an aggregate, so no curve is ever gathered whole."""
+"""Day-ahead supply and demand curves. Everything here is an aggregate, so no curve is ever held in one row."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from wattshed.functions.calendar import peak_band
 from wattshed.keys import AREA_HOUR
 from wattshed.operators.filters import where_known
 from wattshed.operators.joins import never_broadcast, salted_join
+from wattshed.operators.partitions import spread_rows
 from wattshed.operators.quantiles import approx_quantiles
 from wattshed.plans.series import market_columns
 
@@ -51,7 +52,7 @@ def price_grid(curve_points: DataFrame, grid: Sequence[int] = PRICE_GRID) -> Dat
         for level in grid
     ]
     return (
-        _complete_points(curve_points)
+        _complete_points(spread_rows(curve_points, AREA_HOUR))
         .groupBy(*AREA_HOUR, "price")
         .agg(F.max("supply").alias("supply"), F.max("demand").alias("demand"))
         .groupBy(*AREA_HOUR)
