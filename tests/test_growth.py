@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of
+from tests.support import at, market_response, rows_of
+from wattshed.jobs import backfill
 from wattshed.keys import AREA_FEED_HOUR
 from wattshed.operators import partitions
 from wattshed.operators.revisions import replace_by_key, without_keys
@@ -98,3 +99,16 @@ def test_the_price_grid_takes_one_shuffle_that_grows_with_the_points(spark, inpu
     grid = QUERIES["curve_price_grid"](spark, inputs(curve_points=points))
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(grid)) == [str(n)]
     assert rows_of(grid.where("grid_price = 250"), "supply", "demand") == [(2.0, 4.0)] * n
+
+
+def test_a_backfill_merges_new_and_stored_items_in_one_shuffle(spark, inputs, output_dir, written_plans):
+    def response(number, *hours):
+        return market_response(number, "balancing", at(2, number), *[(at(1, hour), {"net": 1}) for hour in hours])
+
+    backfill.backfill_market(spark, inputs(market_responses=[response(2, 0, 1)]), output_dir)
+    backfill.backfill_market(spark, inputs(market_responses=[response(1, 0, 2), response(3, 1, 1)]), output_dir)
+
+    stored = rows_of(backfill.ITEMS.read(spark, output_dir), F.hour("ts"), "response_id")
+    assert stored == [(0, 2), (1, 3), (1, 3), (2, 1)]
+    merge = written_plans[-2].partition("InMemoryRelation")[0]
+    assert merge.count("Exchange") == 1 and "Union" in merge and "Join" not in merge

@@ -6,12 +6,15 @@ If it is stopped after the items changed, the ledger is already complete and kee
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.keys import AREA_FEED_HOUR, RESPONSE_VERSION
-from wattshed.operators.filters import fetch_cutoffs, fetched_until
-from wattshed.operators.revisions import without_keys
+from wattshed.keys import RESPONSE_VERSION
+from wattshed.operators.filters import fetch_cutoffs, fetched_since, fetched_until
+from wattshed.operators.partitions import spread_rows
+from wattshed.operators.revisions import descending, winning_rows, without_keys
 from wattshed.sinks.table import Table, by_day, by_feed_and_week
 from wattshed.sources import market
 from wattshed.sources.envelopes import landed_once
@@ -35,6 +38,9 @@ LEDGER = Table(
 )
 PROGRESS = Table("backfill_progress", "response_id bigint, fetched_at timestamp_ntz", by_day("fetched_at"))
 
+_WEEK = ["area_id", "feed", "week"]
+_HOUR = [*_WEEK, "ts"]
+
 
 def backfill_market(
     spark: SparkSession, input_dir: str, output_dir: str, instalments: int = 1, stop_after: int | None = None
@@ -52,11 +58,13 @@ def backfill_market(
 
     for cutoff in fetch_cutoffs(backlog(), instalments)[:stop_after]:
         due = fetched_until(backlog(), cutoff)
-        entries = market.entries_as_json(landed_once(due))
+        # This bound reaches the scan, so the bodies of earlier instalments are not shuffled again.
+        oldest = due.agg(F.min("fetched_at")).first()[0]
+        entries = market.entries_as_json(landed_once(fetched_since(due, oldest)))
         with cached(ITEMS.conform(entries)) as parsed:
             items = parsed.where(F.col("ts").isNotNull())
             ledger.insert_new(ledger_rows(parsed, stored.read_around(items)), ["response_id"])
-            stored.replace(market.keep_latest(items), AREA_FEED_HOUR, RESPONSE_VERSION)
+            stored.rewrite(items, partial(_newest_items, items))
         progress.append(due.select(*RESPONSE_VERSION).distinct())
 
 
@@ -66,7 +74,7 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     In any hour, a response deletes just what the previous response with that hour inserted. A response that
     turns up after a newer one was applied counts only for the hours in which it is still the newest.
     """
-    hour, version, is_new = Window.partitionBy(*AREA_FEED_HOUR), F.struct(*RESPONSE_VERSION), F.col("is_new")
+    hour, version, is_new = Window.partitionBy(*_HOUR), F.struct(*RESPONSE_VERSION), F.col("is_new")
     superseded = F.max(F.when(~is_new, version)).over(hour) > version
     steps = {
         "applies": F.col("ts").isNotNull() & ~superseded.eqNullSafe(True),
@@ -74,12 +82,22 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     }
     counts = (F.col("replaced"), F.col("count"), (F.col("replaced") == 0).cast("long"))
     return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(parsed.withColumn("is_new", F.lit(True)))
-        .groupBy(*AREA_FEED_HOUR, *RESPONSE_VERSION, is_new)
+        _week_by_week(parsed, stored)
+        .groupBy(*_HOUR, *RESPONSE_VERSION, is_new)
         .count()
         .withColumns(steps)
         .where(is_new)
         .groupBy("area_id", "feed", *RESPONSE_VERSION)
         .agg(*[F.sum(F.when(F.col("applies"), n).otherwise(0)).alias(name) for name, n in zip(LEDGER_COUNTS, counts)])
     )
+
+
+def _newest_items(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per hour, all items of its newest response. One that is applied again after a stop replaces itself."""
+    return winning_rows(_week_by_week(items, stored), _HOUR, descending(*RESPONSE_VERSION, "is_new"))
+
+
+def _week_by_week(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """New and stored rows after one shuffle. The hours of a week travel together, which compresses them well."""
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(parsed.withColumn("is_new", F.lit(True)))
+    return spread_rows(rows.withColumn("week", F.trunc(F.to_date("ts"), "week")), _WEEK)
