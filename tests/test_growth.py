@@ -1,11 +1,12 @@
 """What must stay small when the data grows: broadcasts, the share of one task, and the number of shuffles."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, market_response, rows_of
+from tests.support import at, market_response, rows_of, zipped
 from wattshed.jobs import backfill
 from wattshed.keys import AREA_FEED_HOUR
 from wattshed.operators import partitions
@@ -13,6 +14,7 @@ from wattshed.operators.revisions import replace_by_key, without_keys
 from wattshed.queries.catalog import all_queries
 from wattshed.session import session_settings
 from wattshed.sinks.table import OPEN_FILES_SETTING, StoredTable, Table, by_day
+from wattshed.sources.archives import scan_members
 from wattshed.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -112,3 +114,12 @@ def test_a_backfill_merges_new_and_stored_items_in_one_shuffle(spark, inputs, ou
     assert stored == [(0, 2), (1, 3), (1, 3), (2, 1)]
     merge = written_plans[-2].partition("InMemoryRelation")[0]
     assert merge.count("Exchange") == 1 and "Union" in merge and "Join" not in merge
+
+
+def test_the_archives_of_one_file_are_unpacked_a_few_at_a_time(spark, monkeypatch):
+    packed, n = zipped([("member", "text")]), 16 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(partitions, "BYTES_PER_TASK", 4 * len(packed))
+    members = scan_members(spark.range(n, numPartitions=1).withColumn("zip_bytes", F.lit(packed)))
+    found = rows_of(members, "id", "body", F.spark_partition_id())
+    assert sorted(row[:2] for row in found) == [(number, "text") for number in range(n)]
+    assert max(Counter(row[2] for row in found).values()) < 16

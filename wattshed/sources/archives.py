@@ -1,4 +1,4 @@
-"""ZIP archives of past forecast issues, unpacked inside the tasks that scan them."""
+"""ZIP archives of past forecast issues, unpacked in tasks of a few megabytes each."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattshed.functions.clock import parse_issue_id
+from wattshed.operators.partitions import spread_bytes
 
 _MEMBER = pa.schema(
     [("member_no", pa.int32()), ("member_name", pa.string()), ("n_bytes", pa.int64()), ("body", pa.binary())]
@@ -44,7 +45,8 @@ def scan_members(archives: DataFrame, name_part: Column | None = None) -> DataFr
     is null for the others, for damaged members and for those that are not UTF-8.
     """
     carried = archives.drop("zip_bytes").schema
-    packed = archives.select(
+    # Spark hands Python thousands of rows at once, which would be all the archives of a scan task.
+    packed = spread_bytes(archives, "zip_bytes").select(
         *carried.names, "zip_bytes", (F.lit("") if name_part is None else name_part).alias("name_part")
     )
     members = packed.mapInArrow(_unpack, StructType([*carried, *from_arrow_schema(_MEMBER)]))
