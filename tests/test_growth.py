@@ -3,18 +3,22 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, market_response, rows_of, zipped
+from tests.support import at, data_files, market_response, rows_of, zipped
 from wattshed.jobs import backfill
 from wattshed.keys import AREA_FEED_HOUR
 from wattshed.operators import partitions
 from wattshed.operators.revisions import replace_by_key, without_keys
+from wattshed.plans.market import OFFER_FEEDS, sales_offer_table
 from wattshed.queries.catalog import all_queries
 from wattshed.session import session_settings
-from wattshed.sinks.table import OPEN_FILES_SETTING, StoredTable, Table, by_day
+from wattshed.sinks.table import OPEN_FILES_SETTING, ROWS_PER_GROUP, StoredTable, Table, by_day
+from wattshed.sources import envelopes
 from wattshed.sources.archives import scan_members
+from wattshed.sources.market import parsed_entries
 from wattshed.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -123,3 +127,35 @@ def test_the_archives_of_one_file_are_unpacked_a_few_at_a_time(spark, monkeypatc
     found = rows_of(members, "id", "body", F.spark_partition_id())
     assert sorted(row[:2] for row in found) == [(number, "text") for number in range(n)]
     assert max(Counter(row[2] for row in found).values()) < 16
+
+
+def test_a_file_of_many_small_rows_can_be_shared_by_several_readers(spark, output_dir):
+    READINGS.open(spark, output_dir).append(readings(spark, ROWS_PER_GROUP + 1))
+    (file,) = map(pq.read_metadata, data_files(output_dir))
+    assert [file.row_group(number).num_rows for number in range(file.num_row_groups)] == [ROWS_PER_GROUP, 1]
+
+
+def test_more_offers_are_combined_by_more_tasks(spark, inputs, plan_of, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", len(OFFER_FEEDS))
+    n = spark.sparkContext.defaultParallelism + 9
+    responses = [
+        market_response(number, feed, at(2), *[(at(1, hour), dict.fromkeys(fields, 1)) for hour in range(n)])
+        for number, (feed, fields) in enumerate(OFFER_FEEDS.items())
+    ]
+    landed = read_table(spark, inputs(market_responses=responses), "market_responses")
+    offers = sales_offer_table(parsed_entries(landed, OFFER_FEEDS))
+    assert re.search(rf"Exchange hashpartitioning\(area_id#\w+, run_id#\w+, {n}\)", plan_of(offers))
+    assert rows_of(offers, "total_sales_offer") == [(1.0,)] * n
+
+
+@pytest.mark.parametrize(("copies", "is_spread"), [(2, True), (3, False)])
+def test_bodies_are_sorted_in_shares_unless_copies_would_overfill_one(
+    spark, inputs, plan_of, monkeypatch, copies, is_spread
+):
+    n = spark.sparkContext.defaultParallelism + 9
+    responses = [market_response(number, "balancing", at(2), (at(1), {"net": 1})) for number in range(n)]
+    monkeypatch.setattr(envelopes, "BODY_BYTES_PER_TASK", 2 * len(responses[0][-1]))
+    landed = read_table(spark, inputs(market_responses=responses * copies), "market_responses")
+    entries = parsed_entries(landed, ["balancing"])
+    assert (f", {n}), REPARTITION_BY_NUM" in plan_of(entries)) == is_spread
+    assert sorted(rows_of(entries, "response_id", "net")) == [(number, 1.0) for number in range(n)]
