market_backfill_restart: read items and the backlog less often

Symptom: Each instalment read the same rows again only to count them or to learn which partitions they fall into.
Evidence: For 81,812 landed responses the job read 18,554,580 rows: 8 scans of the input, 4 of the stored items and 4 of the staged items, in 71 stages.
Fix: Work those facts out once. The backlog's ids and a tally of each instalment's weeks are shared, staged partitions are told by their folders, and an empty table is written without staging.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1497 -> 1336 s, shuffle 5.89 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 30.74 -> 17.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 7126 -> 5920 s, shuffle 35.33 -> 35.36 GB, spill 4.76 -> 4.74 GB, read 140.30 -> 78.06 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1678 -> 1845 MB; with hot keys, at 1 GB of input CPU 1451 -> 1316 s, shuffle 5.66 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 30.64 -> 17.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -6,6 +6,7 @@ If it is stopped after the items changed, the ledger is already complete and kee
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from wattshed.keys import RESPONSE_VERSION
 from wattshed.operators.filters import fetch_cutoffs, fetched_since, fetched_until
 from wattshed.operators.partitions import spread_rows
 from wattshed.operators.revisions import descending, winning_rows, without_keys
-from wattshed.sinks.table import Table, by_day, by_feed_and_week
+from wattshed.sinks.table import StoredTable, Table, by_day, by_feed_and_week
 from wattshed.sources import market
 from wattshed.sources.envelopes import landed_once
 from wattshed.sources.tables import read_table
@@ -56,23 +57,23 @@ def backfill_market(
     def backlog() -> DataFrame:
         return without_keys(responses, progress.read(), ["response_id"])
 
-    for cutoff in fetch_cutoffs(backlog(), instalments)[:stop_after]:
-        due = fetched_until(backlog(), cutoff)
-        # This bound reaches the scan, so the bodies of earlier instalments are not shuffled again.
-        oldest = due.agg(F.min("fetched_at")).first()[0]
-        entries = market.entries_as_json(landed_once(fetched_since(due, oldest)))
-        with cached(ITEMS.conform(entries)) as parsed:
-            items = parsed.where(F.col("ts").isNotNull())
-            ledger.insert_new(ledger_rows(parsed, stored.read_around(items)), ["response_id"])
-            stored.rewrite(items, partial(_newest_items, items))
-        progress.append(due.select(*RESPONSE_VERSION).distinct())
+    with cached(backlog().select(*RESPONSE_VERSION).distinct()) as waiting:
+        for cutoff in fetch_cutoffs(waiting, instalments)[:stop_after]:
+            due = fetched_until(waiting, cutoff)
+            # This bound reaches the scan, so the bodies of earlier instalments are not shuffled again.
+            oldest = due.agg(F.min("fetched_at")).first()[0]
+            _apply(fetched_since(fetched_until(backlog(), cutoff), oldest), stored, ledger)
+            progress.append(due)
+            waiting = fetched_since(waiting, cutoff + timedelta.resolution)
 
 
-def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+def ledger_rows(parsed: DataFrame, stored: DataFrame, n_rows: int | None = None) -> DataFrame:
     """What each response would delete and insert if they were applied one by one, without doing so.
 
     In any hour, a response deletes just what the previous response with that hour inserted. A response that
     turns up after a newer one was applied counts only for the hours in which it is still the newest.
+
+    ``n_rows`` is how many rows both sides hold together at most. Without it they are counted.
     """
     hour, version, is_new = Window.partitionBy(*_HOUR), F.struct(*RESPONSE_VERSION), F.col("is_new")
     superseded = F.max(F.when(~is_new, version)).over(hour) > version
@@ -82,7 +83,7 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     }
     counts = (F.col("replaced"), F.col("count"), (F.col("replaced") == 0).cast("long"))
     return (
-        _week_by_week(parsed, stored)
+        _week_by_week(parsed, stored, n_rows)
         .groupBy(*_HOUR, *RESPONSE_VERSION, is_new)
         .count()
         .withColumns(steps)
@@ -92,12 +93,31 @@ def ledger_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _newest_items(items: DataFrame, stored: DataFrame) -> DataFrame:
+def _apply(responses: DataFrame, stored: StoredTable, ledger: StoredTable) -> None:
+    """Write an instalment's ledger rows and items. One tally of its weeks sizes both and names their partitions."""
+    entries = market.entries_as_json(landed_once(responses))
+    with cached(ITEMS.conform(entries)) as parsed, cached(_tally_weeks(parsed)) as weeks:
+        items, scope = (rows.where(F.col("ts").isNotNull()) for rows in (parsed, weeks))
+        before = stored.read_around(scope)
+        n_rows = weeks.select("n_rows").union(before.select(F.lit(1))).agg(F.sum("n_rows")).first()[0] or 0
+        ledger.insert_new(ledger_rows(parsed, before, n_rows), ["response_id"])
+        stored.rewrite(scope, partial(_newest_items, items, n_rows=n_rows))
+
+
+def _tally_weeks(parsed: DataFrame) -> DataFrame:
+    return _with_week(parsed).groupBy(*_WEEK).agg(F.min("ts").alias("ts"), F.count("*").alias("n_rows"))
+
+
+def _newest_items(items: DataFrame, stored: DataFrame, n_rows: int) -> DataFrame:
     """Per hour, all items of its newest response. One that is applied again after a stop replaces itself."""
-    return winning_rows(_week_by_week(items, stored), _HOUR, descending(*RESPONSE_VERSION, "is_new"))
+    return winning_rows(_week_by_week(items, stored, n_rows), _HOUR, descending(*RESPONSE_VERSION, "is_new"))
 
 
-def _week_by_week(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+def _week_by_week(parsed: DataFrame, stored: DataFrame, n_rows: int | None) -> DataFrame:
     """New and stored rows after one shuffle. The hours of a week travel together, which compresses them well."""
     rows = stored.withColumn("is_new", F.lit(False)).unionByName(parsed.withColumn("is_new", F.lit(True)))
-    return spread_rows(rows.withColumn("week", F.trunc(F.to_date("ts"), "week")), _WEEK)
+    return spread_rows(_with_week(rows), _WEEK, n_rows)
+
+
+def _with_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("week", F.trunc(F.to_date("ts"), "week"))

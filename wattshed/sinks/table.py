@@ -185,13 +185,16 @@ class StoredTable:
         """Rewrite the partitions that ``scope`` falls into as ``change(stored)``, which may delete rows.
 
         ``scope`` needs only the columns that the table is partitioned by. Rows that the change adds must
-        fall into the same partitions.
+        fall into the same partitions. An empty table has nothing to lose in a swap, so its rows are not staged.
         """
         touched = self._partitions_of(scope)
         if not touched:
             return
-        with self._staged(change(self._read_partitions(touched))) as attempt:
-            remaining = self._partitions_of(self._scan(attempt.child("rows")))
+        if self._is_new():
+            self._overwrite_partitions(self._clustered(change(self._no_rows)))
+            return
+        with self._staged(change(self._read_partitions(touched)), in_folders=True) as attempt:
+            remaining = set(filter(attempt.child("rows").has, touched))
             self._publish(attempt)
         # A dynamic overwrite only sees partitions that still have rows; the others are written empty.
         emptied = [self._folder.child(name).path for name in sorted(touched - remaining) if self._folder.has(name)]
@@ -244,9 +247,12 @@ class StoredTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[Folder]:
+    def _staged(self, rows: DataFrame, in_folders: bool = False) -> Iterator[Folder]:
+        """Staged ``in_folders`` like the table's own, the rows need not be read to tell which partitions they fill."""
         with self._folder.child(_STAGING).scratch() as attempt:
-            self._clustered(rows).write.parquet(attempt.child("rows").path)
+            clustered = self._clustered(rows)
+            writer = self._writer(clustered) if in_folders else clustered.write
+            writer.parquet(attempt.child("rows").path)
             attempt.mark(_STAGED)
             yield attempt
 
