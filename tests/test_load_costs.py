@@ -1,14 +1,16 @@
 """How often the loads read and shuffle their rows, and that the shortcuts hold for odd rows too."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, market_response, rows_of
-from wattshed.jobs import backfill
+from tests.support import assert_same_rows, at, data_files, market_response, rows_of
+from wattshed.jobs import backfill, market
 from wattshed.sinks.table import StoredTable, Table, by_feed_and_week
+from wattshed.sources import envelopes
 from wattshed.sources.tables import read_table
 
 
@@ -26,6 +28,29 @@ def rows_read(spark, monkeypatch):
     return lambda name: counters[name].value
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of the last write to each table, by folder name."""
+    plans, writer = {}, StoredTable._writer
+
+    def record(table, rows):
+        plans[Path(table._folder.path).name] = rows._jdf.queryExecution().executedPlan().toString()
+        return writer(table, rows)
+
+    monkeypatch.setattr(StoredTable, "_writer", record)
+    return plans
+
+
+def shuffles_of_first_scan(plan):
+    return len(re.findall(r"\bExchange", plan.partition("FileScan")[0]))
+
+
+def daily_run(run_id, fetched_at, hours, area_id=1, feeds=market.DAILY_FEEDS):
+    items = [(at(1, hour), dict.fromkeys(["matchedBlockSales", "amount"], run_id)) for hour in hours]
+    numbered = enumerate(feeds, start=100 * run_id)
+    return [market_response(n, feed, fetched_at, *items, run_id=run_id, area_id=area_id) for n, feed in numbered]
+
+
 def balancing(response_id, fetched_at, hours, **where):
     return market_response(response_id, "balancing", fetched_at, *[(at(1, h), {"net": 1}) for h in hours], **where)
 
@@ -71,3 +96,53 @@ def test_a_rewrite_empties_only_the_partitions_that_lose_all_their_rows(spark, o
     table.rewrite(rows, rows.unionByName)
     table.rewrite(rows, lambda stored: stored.where("value = 1"))
     assert_same_rows(rows_of(table.read()), kept)
+
+
+def test_daily_entries_are_written_where_they_are_parsed_and_offers_shuffled_by_run_once(
+    spark, inputs, output_dir, write_plans
+):
+    responses = [row for run_id in range(1, 29) for row in daily_run(run_id, at(6 + run_id % 14), [0])]
+    market.load_daily_market(spark, inputs(market_responses=responses), output_dir)
+
+    assert shuffles_of_first_scan(write_plans["daily_entries"]) == 1
+    assert shuffles_of_first_scan(write_plans["sales_offer"]) == 3
+    files = Counter(path.parent for path in data_files(output_dir) if "daily_entries" in path.parts)
+    assert len(files) == 2 * len(market.DAILY_FEEDS)
+    assert files.total() <= len(files) + spark.sparkContext.defaultParallelism
+
+
+def test_a_daily_load_takes_copies_and_leaves_out_incomplete_and_keyless_runs(spark, inputs, output_dir):
+    *answered, last = daily_run(4, at(5), [0])
+    responses = [
+        *daily_run(1, at(2), [0, 1]) * 2,
+        *daily_run(2, at(3), [0], feeds=market.DAILY_FEEDS[1:]),
+        *daily_run(3, at(4), [0], area_id=None),
+        *answered,
+        (*last[:-1], None),
+        *daily_run(5, at(16), []),
+        *daily_run(6, None, [0]),
+    ]
+    market.load_daily_market(spark, inputs(market_responses=responses), output_dir)
+
+    tables, expected = market.read_daily_market(spark, output_dir), [(1, at(1), 1.0), (1, at(1, 1), 1.0)]
+    assert rows_of(tables["sales_offer"], "area_id", "ts", "matched_block_sales") == expected
+    assert rows_of(tables["reserve_amount"], "area_id", "ts", "amount") == expected
+    report = rows_of(market.INCOMPLETE_DAILY_RUNS.read(spark, output_dir))
+    assert report == [(1, 2, ["balancing"]), (1, 4, ["reserve_price"])]
+
+
+@pytest.mark.parametrize(("copies", "day", "thin_first"), [(1, 1, False), (50, 1, True), (1, 3, True)])
+def test_a_large_group_gets_more_tasks_and_each_id_is_kept_once(spark, inputs, monkeypatch, copies, day, thin_first):
+    n = 40 * spark.sparkContext.defaultParallelism
+    responses = [balancing(number, at(1 if number < n else 2), [0]) for number in range(n + 3)]
+    monkeypatch.setattr(envelopes, "BODY_BYTES_PER_TASK", 10 * len(responses[0][-1]))
+    folder = inputs(market_responses=responses + [balancing(0, at(day), [0])] * copies)
+    landed, group = read_table(spark, folder, "market_responses"), F.day("fetched_at")
+
+    shares = envelopes.measure_shares(landed, group)
+    found = rows_of(envelopes.landed_once_in_shares(landed, shares), "response_id", F.spark_partition_id(), group)
+
+    assert shares.thin_first == thin_first
+    assert sorted(row[0] for row in found) == list(range(n + 3))
+    tasks = Counter(row[1] for row in found)
+    assert len({row[1:] for row in found}) == len(tasks) and max(tasks.values()) < 30

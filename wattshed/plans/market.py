daily_market_load: let neighbouring steps share a shuffle

Symptom: The load shuffled 336 MB for 26 MB of input.
Evidence: Bodies were shuffled to drop copies (70 MB), then all their entries again to be written (99 MB). Offers were shuffled to find complete runs (26 MB), then again to be combined by run (23 MB).
Fix: Partition once for both steps of each pair. Bodies go in bounded shares to the partition their entries are stored in, and offers meet the complete runs in their shuffle by run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1630 -> 1775 s, shuffle 3.68 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 122 -> 109 MB; at 6 GB of input CPU 5221 -> 5181 s, shuffle 22.04 -> 14.39 GB, spill 0.12 -> 0.09 GB, read 4.99 -> 4.94 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1260 -> 1444 s, shuffle 2.39 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.90 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -91,12 +91,16 @@ def sales_offers(responses: DataFrame) -> DataFrame:
     return _offers(market.items_of(first_per_key(good, [*RUN, "feed"], descending(*RESPONSE_VERSION)), fields))
 
 
-def sales_offer_table(entries: DataFrame, n_entries: int | None = None) -> DataFrame:
+def sales_offer_table(entries: DataFrame, n_entries: int | None = None, runs: DataFrame | None = None) -> DataFrame:
     """:func:`sales_offers` from the parsed entries of good responses.
 
     ``n_entries`` is how many of them belong to the offer feeds at most. Without it they are counted.
+    With ``runs``, which lists no run twice, the others are left out. That shares the entries' shuffle by run.
     """
     by_run = spread_rows(entries.where(F.col("feed").isin(*OFFER_FEEDS)), RUN, n_entries)
+    if runs is not None:
+        # Spark would move a semi join in front of that shuffle, and give it one of its own.
+        by_run = by_run.join(runs.select(*RUN).hint("shuffle_hash"), RUN)
     return _offers(where_known(winning_rows(by_run, [*RUN, "feed"], descending(*RESPONSE_VERSION)), "ts"))
 
 

@@ -259,3 +259,14 @@ class StoredTable:
     def _publish(self, attempt: Folder) -> None:
         self._overwrite_partitions(self._scan(attempt.child("rows")))
         attempt.mark(_PUBLISHED)
+
+
+class PrearrangedTable(StoredTable):
+    """A stored table whose writer deals the rows out by partition itself, so that a write does not shuffle them."""
+
+    def partition_hash(self) -> Column:
+        """A number that the rows of a partition share, made from the columns that the table is partitioned by."""
+        return F.xxhash64(*map(F.expr, self._partitions.values()))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return self._partitioned(self._conform(rows))

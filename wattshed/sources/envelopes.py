@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.evaluation import computed_once
-from wattshed.operators.partitions import spread
+from wattshed.operators.partitions import TASK, spread, spread_groups
 
 ANY_ENTRY = "variant"
 BODY_BYTES_PER_TASK = 32 << 20
@@ -79,16 +81,48 @@ def explode_fields(df: DataFrame) -> DataFrame:
     return df.select("*", F.explode(fields).alias("field_name", "value")).drop("entry")
 
 
-def landed_once(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that landed more than once, before any of them is parsed."""
-    return responses.dropDuplicates(["response_id"])
+def landed_once(responses: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Drop the copies of responses that landed more than once, before any of them is parsed.
+
+    ``within`` names columns that copies share. Responses that are partitioned by them are not shuffled again.
+    """
+    return responses.dropDuplicates([*within, "response_id"])
+
+
+@dataclass(frozen=True)
+class Shares:
+    """How many ``tasks`` the bodies of each ``group`` fill, and whether copies must go before they are dealt out."""
+
+    group: Column | None
+    tasks: Mapping[int, float]
+    thin_first: bool
 
 
-def landed_once_in_shares(responses: DataFrame) -> DataFrame:
-    """:func:`landed_once`, which sorts whole bodies, in tasks of bounded size. The bodies are measured right away."""
-    sizes = responses.groupBy("response_id").agg(F.sum(F.octet_length("body")).alias("n_bytes"))
-    total, largest = sizes.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
+def measure_shares(responses: DataFrame, group: Column | None = None) -> Shares:
+    """Measure the bodies right away. ``group`` is a number with few values and no nulls, such as a partition's."""
+    number = F.lit(0) if group is None else group
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("body")))
     # A flood of copies of one response is better thinned out where it is read than sent to one task.
-    if not total or largest > BODY_BYTES_PER_TASK:
-        return landed_once(responses)
-    return landed_once(spread(responses, ["response_id"], total / BODY_BYTES_PER_TASK))
+    # Rows of one id in different groups would not meet at all.
+    thin_first = (n_bytes > BODY_BYTES_PER_TASK) | (F.min(number) != F.max(number))
+    sizes = responses.groupBy("response_id").agg(
+        F.min(number).alias("group"), n_bytes.alias("n_bytes"), thin_first.alias("thin_first")
+    )
+    groups = sizes.groupBy("group").agg(F.sum("n_bytes").alias("n_bytes"), F.bool_or("thin_first").alias("thin_first"))
+    found = sorted(groups.collect())
+    tasks = {row.group: row.n_bytes / BODY_BYTES_PER_TASK for row in found}
+    return Shares(group, tasks, any(row.thin_first for row in found))
+
+
+def landed_once_in_shares(responses: DataFrame, shares: Shares | None = None) -> DataFrame:
+    """:func:`landed_once`, which sorts whole bodies, in tasks of bounded size that never mix two groups.
+
+    ``shares`` may have been measured on more rows than ``responses``. Without them the bodies are measured right away.
+    """
+    shares = shares or measure_shares(responses)
+    if shares.group is None or not shares.tasks:
+        tasks = sum(shares.tasks.values())
+        return landed_once(responses if shares.thin_first or not tasks else spread(responses, ["response_id"], tasks))
+    deal = partial(spread_groups, keys=["response_id"], group=shares.group, tasks=shares.tasks)
+    dealt = deal(landed_once(responses)) if shares.thin_first else landed_once(deal(responses), within=[TASK])
+    return dealt.drop(TASK)

@@ -18,6 +18,7 @@ from wattshed.keys import AREA_FEED_HOUR, RESPONSE_VERSION
 from wattshed.operators.revisions import descending, first_per_key, winning_rows
 from wattshed.sources.envelopes import (
     ANY_ENTRY,
+    Shares,
     entry_schema,
     explode_dated,
     landed_once,
@@ -103,13 +104,13 @@ def flag_good(responses: DataFrame, feeds: Collection[str], fields: Sequence[str
     return judged.drop("is_object", "body")
 
 
-def parsed_entries(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
+def parsed_entries(responses: DataFrame, feeds: Collection[str], shares: Shares | None = None) -> DataFrame:
     """One row per entry with all fields of ``feeds``, or a single one for a response without entries.
 
     ``is_good`` describes the response, and only items have a ``ts``. A response that landed twice counts once.
     """
     fields, entry = fields_of(feeds), F.posexplode_outer("entries").alias("position", "entry")
-    distinct = landed_once_in_shares(responses.where(F.col("feed").isin(*feeds)))
+    distinct = landed_once_in_shares(responses.where(F.col("feed").isin(*feeds)), shares)
     entries = flag_good(distinct, feeds, fields).select("*", entry)
     return entries.withColumns({"ts": item_time(F.col("entry")), **_field_values(fields)}).drop("entries", "entry")
 
