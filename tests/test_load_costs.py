@@ -7,11 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, data_files, market_response, rows_of
-from wattshed.jobs import backfill, market
+from tests.support import assert_same_rows, at, data_files, market_response, rows_of, vendor_body
+from wattshed.jobs import backfill, forecasts, market
+from wattshed.keys import AREA_FEED_HOUR
+from wattshed.operators.revisions import outlasting
 from wattshed.sinks.table import StoredTable, Table, by_feed_and_week
 from wattshed.sources import envelopes
 from wattshed.sources.tables import read_table
+from wattshed.sources.vendor import POINT_FEEDS
 
 
 @pytest.fixture
@@ -146,3 +149,44 @@ def test_a_large_group_gets_more_tasks_and_each_id_is_kept_once(spark, inputs, m
     assert sorted(row[0] for row in found) == list(range(n + 3))
     tasks = Counter(row[1] for row in found)
     assert len({row[1:] for row in found}) == len(tasks) and max(tasks.values()) < 30
+
+
+def test_a_first_forecast_load_shuffles_neither_parsed_records_nor_distant_history_twice(
+    spark, inputs, output_dir, write_plans, monkeypatch
+):
+    joined = []
+
+    def record(stored, *others):
+        joined.extend(rows_of(stored, "ts"))
+        return outlasting(stored, *others)
+
+    monkeypatch.setattr("wattshed.sinks.table.outlasting", record)
+    body = vendor_body(*[(at(day), {"forecast": 7}) for day in (5, 7, 7)])
+    responses = [(number, 1, 1, feed, at(1), body) for number, feed in enumerate(POINT_FEEDS)]
+    history = [(1, "wind", at(day), 1.0) for day in range(1, 10)]
+    folder = inputs(vendor_responses=[*responses * 2, (99, 2, 1, "wind", at(9), None)], forecast_hours=history)
+    forecasts.load_latest_forecasts(spark, folder, output_dir)
+
+    stored = rows_of(forecasts.LATEST_FORECASTS.read(spark, output_dir).where("feed = 'wind'"), F.day("ts"), "forecast")
+    assert stored == [(day, 7.0 if day in (5, 7) else 1.0) for day in (1, 2, 3, 4, 5, 6, 7, 7, 8, 9)]
+    assert rows_of(forecasts.REJECTED_RUNS.read(spark, output_dir), "run_id") == [(2,)]
+    assert joined == [(at(5),), (at(6),), (at(7),)]
+    assert shuffles_of_first_scan(write_plans["forecast_records"]) == 1
+
+
+@pytest.mark.parametrize(
+    "revised",
+    [[], [(None, None, None)], [(1, "wind", None), (None, "", at(68, 2, 30))], [(1, "wind", at(1)), (10, None, at(2))]],
+)
+def test_history_with_null_and_repeated_keys_gives_way_only_to_its_own_key(spark, output_dir, revised):
+    hours = Table("hours", "area_id bigint, feed string, ts timestamp_ntz, version int", by_feed_and_week("ts"))
+    # The session's zone skips the last of these times.
+    times = (None, at(1), at(2), at(68, 2, 30))
+    keys = [(area, feed, ts) for area in (None, 1, 2, 10) for feed in (None, "", "wind") for ts in times] * 2
+    history, batch = ([(*key, version) for key in some] for some, version in [(keys, None), (revised * 2, 1)])
+    table = hours.open(spark, output_dir)
+
+    frames = [spark.createDataFrame(rows, hours.columns) for rows in (history, batch)]
+    table.replace_over(*frames, AREA_FEED_HOUR, ["version"])
+
+    assert_same_rows(rows_of(table.read()), [row for row in history if row[:3] not in revised] + batch)

latest_forecast_load: keep rows out of shuffles they do not need

Symptom: The load shuffled 341 MB for 22 MB of input.
Evidence: All 4,515,325 history rows were counted by key and joined (144 MB), though only 578,352 lay in the range of the new forecasts. Parsed records were shuffled once more only to be written (29 MB).
Fix: Send such rows straight on to their write. On a first load, history outside the batch's range of keys skips the join, and records are written by the task that parsed them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1508 -> 1393 s, shuffle 4.00 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 344 -> 168 MB; at 6 GB of input CPU 5164 -> 4127 s, shuffle 24.26 -> 12.48 GB, spill 0.08 -> 0.11 GB, read 6.16 -> 6.81 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 810 -> 807 MB; with hot keys, at 1 GB of input CPU 1398 -> 1298 s, shuffle 3.34 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.71 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 370 -> 120 MB.

@@ -15,6 +15,20 @@ def where_known(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(reduce(and_, [F.col(name).isNotNull() for name in columns]))
 
 
+def in_key_range(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's ``keys`` all lie between their lowest and highest values in ``df``, which is read right away.
+
+    A null counts as in range, so the result is never null, and false only for a key that ``df`` cannot have.
+    """
+    ranges = df.agg(*[F.array(F.min(key), F.max(key)).cast("array<string>").alias(key) for key in keys]).first()
+
+    def in_range(key: str) -> Column:
+        value, ends = F.col(key), [F.lit(end).cast(df.schema[key].dataType) for end in ranges[key] if end is not None]
+        return (value.isNull() | value.between(*ends)) if ends else value.isNull()
+
+    return reduce(and_, map(in_range, keys))
+
+
 def with_lead_day(df: DataFrame, issued: Column | str, first: Column | int, last: Column | int) -> DataFrame:
     """Add ``lead_day``, the calendar days from ``issued`` to ``ts``, and keep leads ``first`` to ``last``."""
     lead = F.datediff(F.to_date("ts"), F.to_date(issued))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattshed.operators.filters import in_key_range
 from wattshed.operators.revisions import outlasting, replace_by_key, without_keys
 from wattshed.sinks.folders import Folder
 from wattshed.workspace import cached, run_together
@@ -155,10 +156,15 @@ class StoredTable:
         self.merge(batch, lambda stored, rows: replace_by_key(stored, rows, keys, version))
 
     def replace_over(self, history: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
-        """Like :meth:`replace`, and in the same write add the rows of ``history`` whose key is still unknown."""
+        """Like :meth:`replace`, and in the same write add the rows of ``history`` whose key is still unknown.
+
+        In an empty table only the batch can replace history, so what lies outside its range of keys skips the join.
+        """
         with cached(self._conform(batch)) as rows:
-            unseen = outlasting(self._conform(history), self.read_around(history).unionByName(rows), keys)
-            self.replace(unseen.unionByName(rows), keys, version)
+            past = self._conform(history)
+            contested = in_key_range(rows, keys) if self._is_new() else F.lit(True)
+            unseen = outlasting(past.where(contested), self.read_around(history).unionByName(rows), keys)
+            self.replace(unseen.unionByName(past.where(~contested)).unionByName(rows), keys, version)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``batch`` falls into as ``combine(stored, batch)``.
